@@ -36,13 +36,15 @@ GATED_LEAGUES = Table(
 
 
 def build_silver(
-    lake: Lakehouse, bronze: DataFrame, league_id: int, rules: Sequence[Rule] = SILVER_RULES
+    lake: Lakehouse,
+    bronze: DataFrame,
+    league_id: int,
+    latest: Sequence[str] = silver.BY_LOAD_ORDER,
+    rules: Sequence[Rule] = SILVER_RULES,
 ) -> DataFrame:
     """Replace the silver table and its rule counts. A broken fail rule raises before anything is written."""
-    numbered = "record_id" in bronze.columns
-    entries = silver.flat_entries(bronze, keep=silver.BY_LOAD_ORDER if numbered else ["run_ts"])
-    order = silver.BY_LOAD_ORDER if numbered else silver.BY_CONTENT
-    candidates = silver.candidates(silver.filter_league(entries, league_id), order)
+    entries = silver.flat_entries(bronze, keep=[name for name in latest if name not in FLAT_COLUMNS])
+    candidates = silver.candidates(silver.filter_league(entries, league_id), latest)
     rows, report = expect(candidates.selectExpr(*SILVER_COLUMNS), rules)
     return lake.write_all({PLAYERS_CLEANED: rows, SILVER_QUALITY: report})[PLAYERS_CLEANED]
 

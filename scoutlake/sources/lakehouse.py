@@ -3,41 +3,58 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
+from datetime import date
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoutlake.functions.columns import sql_name, sql_text
-from scoutlake.session import run_together, shared_folder
+from scoutlake.session import observed, run_together, shared_folder
 from scoutlake.sources import files
 
 BRONZE, SILVER, GOLD, AUDIT = LAYERS = ("bronze", "silver", "gold", "audit")
 
+Partition = int | date | None
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Table(NamedTuple):
-    """Where a table belongs and what it holds."""
+    """Where a table belongs and what it holds. A partition column is a number or a date with few values."""
 
     layer: str
     name: str
     comment: str
     partition_by: str | None = None
 
+    def in_partitions(self, values: Collection[Partition]) -> Column:
+        """Whether a row belongs to one of the given partitions."""
+        column = F.col(self.partition_by)
+        listed = column.isin([value for value in values if value is not None])
+        return listed | column.isNull() if None in values else listed
+
+    @property
+    def partitions_present(self) -> str:
+        """A SQL aggregate that lists the partitions of some rows, each in a struct so that null counts."""
+        return f"collect_set(struct({self.partition_by}))"
+
 
 class Lakehouse:
     """The tables ``<prefix>_<layer>.<name>``, with their files in ``<root>/<layer>/<name>``.
 
     Landing files, stream checkpoints and stored schemas lie under the same root. The files are the truth: a
-    session whose catalog does not know a table yet finds it by its folder. Use one prefix per root.
+    session whose catalog does not know a table yet finds it by its folder. Use one prefix per root, and one
+    writing job per table at a time.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "scoutlake", table_format: str = "parquet"):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "scoutlake", file_format: str = "parquet"):
         self.spark = spark
         self.root = files.qualified(spark, root)
         self.prefix = prefix
-        self.table_format = table_format
+        self.file_format = file_format
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -63,13 +80,22 @@ class Lakehouse:
             namespace = sql_name(f"{self.prefix}_{layer}")
             self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {sql_text(self.path(layer))}")
 
+    def exists(self, table: Table) -> bool:
+        """Whether anything has been written to the table."""
+        return bool(files.list_names(self.spark, self.location(table)))
+
+    def read(self, table: Table, schema: StructType | None = None) -> DataFrame:
+        """The whole table, written by this session or an earlier one. Given a schema, it may be absent."""
+        if not self.spark.catalog.tableExists(self.identifier(table)):
+            self.register(table, schema)
+        return self.spark.table(self.identifier(table))
+
     def write(self, df: DataFrame, table: Table) -> DataFrame:
         """Store ``df`` as the table, in place of any earlier version, and return it read back."""
         self.create_namespaces(table.layer)
         identifier = self.identifier(table)
-        df.write.saveAsTable(
-            identifier, self.table_format, "overwrite", partitionBy=table.partition_by, path=self.location(table)
-        )
+        writer = df.write.format(self.file_format).option("path", self.location(table))
+        writer.saveAsTable(identifier, mode="overwrite", partitionBy=table.partition_by)
         self.spark.sql(f"COMMENT ON TABLE {identifier} IS {sql_text(table.comment)}")
         return self.spark.table(identifier).selectExpr(*map(sql_name, df.columns))
 
@@ -79,31 +105,40 @@ class Lakehouse:
         written = run_together(self.spark, [partial(self.write, df, table) for table, df in contents.items()])
         return dict(zip(contents, written, strict=True))
 
-    def replace_partition(self, df: DataFrame, table: Table, value: int) -> None:
-        """Replace one partition by its rows in ``df``, which may be none. No other file is touched."""
-        column = table.partition_by
-        others = ", ".join(sql_name(name) for name in self.read(table).columns if name != column)
-        partition = f"{sql_name(column)} = {int(value)}"
-        self.spark.sql(
-            f"INSERT OVERWRITE {self.identifier(table)} PARTITION ({partition}) "
-            f"SELECT {others} FROM {{rows}} WHERE {partition}",
-            rows=df,
-        )
-
-    def exists(self, table: Table) -> bool:
-        """Whether the table has been written."""
-        return files.exists(self.spark, self.location(table))
-
-    def read(self, table: Table) -> DataFrame:
-        """The whole table, written by this session or an earlier one."""
-        if not self.spark.catalog.tableExists(self.identifier(table)):
-            self.register(table)
-        return self.spark.table(self.identifier(table))
+    def append(self, df: DataFrame, table: Table) -> None:
+        """Add rows to a partitioned table."""
+        df.write.save(self.location(table), self.file_format, "append", partitionBy=table.partition_by)
+        self._refresh_partitions(table, df.schema)
+
+    def replace_partitions(self, df: DataFrame, table: Table, values: Collection[Partition]) -> None:
+        """Replace the given partitions by their rows in ``df``, even if none. No other file is touched."""
+        location = self.location(table)
+        rows, observation = observed(df.where(table.in_partitions(values)), {"filled": table.partitions_present})
+        writer = rows.write.format(self.file_format).option("partitionOverwriteMode", "dynamic")
+        writer.save(location, mode="overwrite", partitionBy=table.partition_by)
+        for value in set(values).difference(row[0] for row in observation.get["filled"]):
+            folder = f"{location}/{table.partition_by}={_NULL_PARTITION if value is None else value}"
+            if files.exists(self.spark, folder):
+                df.drop(table.partition_by).limit(0).write.save(folder, self.file_format, "overwrite")
+        self._refresh_partitions(table, df.schema)
 
     def register(self, table: Table, schema: StructType | None = None) -> None:
-        """Enter files that already lie in the table's folder in the catalog."""
+        """Enter the files in the table's folder in the catalog, or renew the entry with a new schema."""
         self.create_namespaces(table.layer)
-        identifier = self.identifier(table)
-        self.spark.catalog.createTable(identifier, self.location(table), self.table_format, schema, table.comment)
+        identifier, location = self.identifier(table), self.location(table)
+        files.make_folder(self.spark, location)
+        self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
+        columns = (schema or self.spark.read.load(location, self.file_format).schema).toNullable().toDDL()
+        partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+        self.spark.sql(
+            f"CREATE TABLE {identifier} ({columns}) USING {self.file_format} {partitioning} "
+            f"LOCATION {sql_text(location)} COMMENT {sql_text(table.comment)}"
+        )
         if table.partition_by:
             self.spark.catalog.recoverPartitions(identifier)
+
+    def _refresh_partitions(self, table: Table, schema: StructType) -> None:
+        if self.spark.catalog.tableExists(self.identifier(table)):
+            self.spark.catalog.recoverPartitions(self.identifier(table))
+        else:
+            self.register(table, schema)
