@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from scoutlake.domain.record import COUNTERS, FLAT_COLUMNS, LINE_KEY, RATES, fields_for
+from scoutlake.domain.record import COUNTERS, FLAT_COLUMNS, LINE_KEY, RATES, SILVER_COLUMNS, fields_for
 from scoutlake.functions.columns import add_measures
 from scoutlake.operators.dedup import dedup_by_key
 from scoutlake.operators.flatten import (
@@ -45,6 +46,12 @@ SILVER_RULES = (
 )
 
 
+def columns_checked_by(rules: Iterable[Rule]) -> list[str]:
+    """The silver columns whose names occur in the rules' conditions."""
+    words = {word for rule in rules for word in re.findall(r"\w+", rule.condition.lower())}
+    return [name for name in SILVER_COLUMNS if name in words]
+
+
 def flat_entries(
     bronze: DataFrame, columns: Iterable[str] = FLAT_COLUMNS, keep: Sequence[str] = BY_LOAD_ORDER
 ) -> DataFrame:

@@ -97,6 +97,8 @@ class Lakehouse:
         writer = df.write.format(self.file_format).option("path", self.location(table))
         writer.saveAsTable(identifier, mode="overwrite", partitionBy=table.partition_by)
         self.spark.sql(f"COMMENT ON TABLE {identifier} IS {sql_text(table.comment)}")
+        # A streaming batch is written by a session of its own, which leaves this one's file listing stale.
+        self.spark.catalog.refreshTable(identifier)
         return self.spark.table(identifier).selectExpr(*map(sql_name, df.columns))
 
     def write_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
