@@ -117,6 +117,8 @@ SILVER_COLUMNS = FLAT_COLUMNS + tuple(rate.name for rate in RATES)
 
 # A stat line is one player's totals for one team in one competition and season.
 LINE_KEY = ("league_id", "player_id", "team_id", "season")
+# The same key for windows, whose sorts are fastest when the first column tells most rows apart.
+PLAYER_FIRST_KEY = ("player_id", "league_id", "team_id", "season")
 
 
 def fields_for(columns: Iterable[str]) -> list[Field]:

@@ -34,13 +34,17 @@ def normalize_cohorts(rows: DataFrame, cohort: Sequence[str] = ()) -> DataFrame:
     return minmax_normalize(rows, NORMALIZED, cohort, gates={"saves": "position = 'goalkeeper'"})
 
 
-def score_cohorts(rows: DataFrame, cohort: Sequence[str] = (), weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
-    """Normalize stored ``rows`` and append ``composite_score``. A position without weights scores 0."""
-    matrix = {
+def weights_by_column(weights: Weights) -> Weights:
+    """Each position's weights under the names of the columns that they apply to."""
+    return {
         position: {SCORE_INPUTS[metric]: weight for metric, weight in row.items()}
         for position, row in weights.items()
     }
-    score = score_by_category("position", matrix)
+
+
+def score_cohorts(rows: DataFrame, cohort: Sequence[str] = (), weights: Weights = STANDARD_WEIGHTS) -> DataFrame:
+    """Normalize stored ``rows`` and append ``composite_score``. A position without weights scores 0."""
+    score = score_by_category("position", weights_by_column(weights))
     return normalize_cohorts(rows, cohort).selectExpr("*", f"{score} AS composite_score")
 
 

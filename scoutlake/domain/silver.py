@@ -7,7 +7,15 @@ from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 
-from scoutlake.domain.record import COUNTERS, FLAT_COLUMNS, LINE_KEY, RATES, SILVER_COLUMNS, fields_for
+from scoutlake.domain.record import (
+    COUNTERS,
+    FLAT_COLUMNS,
+    LINE_KEY,
+    PLAYER_FIRST_KEY,
+    RATES,
+    SILVER_COLUMNS,
+    fields_for,
+)
 from scoutlake.functions.columns import add_measures
 from scoutlake.operators.dedup import dedup_by_key
 from scoutlake.operators.flatten import (
@@ -18,6 +26,7 @@ from scoutlake.operators.flatten import (
     flatten_fields,
 )
 from scoutlake.operators.quality import (
+    Rule,
     expect_at_most,
     expect_drop,
     expect_fail,
@@ -52,12 +61,16 @@ def columns_checked_by(rules: Iterable[Rule]) -> list[str]:
     return [name for name in SILVER_COLUMNS if name in words]
 
 
+def nested_entries(bronze: DataFrame) -> DataFrame:
+    """One row per non-null element of ``statistics``, as the struct ``entry``, with its ``entry_no``."""
+    return drop_null_entries(explode_entries(bronze, "statistics"))
+
+
 def flat_entries(
     bronze: DataFrame, columns: Iterable[str] = FLAT_COLUMNS, keep: Sequence[str] = BY_LOAD_ORDER
 ) -> DataFrame:
     """One cleaned row per statistics entry, with the fields behind ``columns``. Nulls are not filled."""
-    entries = drop_null_entries(explode_entries(bronze, "statistics"))
-    return flatten_fields(entries, fields_for(columns), keep)
+    return flatten_fields(nested_entries(bronze), fields_for(columns), keep)
 
 
 def filter_league(entries: DataFrame, league_id: int) -> DataFrame:
@@ -65,12 +78,20 @@ def filter_league(entries: DataFrame, league_id: int) -> DataFrame:
     return entries.where(f"league_id = {int(league_id)}")
 
 
-def candidates(entries: DataFrame, order_by: Sequence[str] = BY_LOAD_ORDER) -> DataFrame:
-    """The latest entry of each stat line, enriched, before any quality rule has acted.
+def candidates(
+    bronze: DataFrame, columns: Iterable[str] = FLAT_COLUMNS, order_by: Sequence[str] = BY_LOAD_ORDER
+) -> DataFrame:
+    """The latest entry of each stat line, cleaned and enriched, before any quality rule has acted.
 
     Each run restates a player's totals, so the latest entry replaces the others even if it has no minutes.
+    Most entries are replaced, which is why only the fields that decide are cleaned beforehand. A later filter
+    on the key, such as one league, still takes effect before the shuffle.
     """
-    return enrich(dedup_by_key(entries, LINE_KEY, order_by))
+    deciding = fields_for(name for name in (*LINE_KEY, *order_by) if name in FLAT_COLUMNS)
+    entries = flatten_fields(nested_entries(bronze), deciding, keep=["*"])
+    latest = dedup_by_key(entries, PLAYER_FIRST_KEY, order_by)
+    others = [field for field in fields_for(columns) if field not in deciding]
+    return enrich(flatten_fields(latest, others, keep=[*order_by, *LINE_KEY]))
 
 
 def enrich(entries: DataFrame) -> DataFrame:
@@ -80,6 +101,8 @@ def enrich(entries: DataFrame) -> DataFrame:
     return derive_rates(fill_counters(entries, COUNTERS), rates)
 
 
-def silver_rows(entries: DataFrame, order_by: Sequence[str] = BY_LOAD_ORDER) -> DataFrame:
-    """The candidates that have a league, a player and minutes."""
-    return candidates(entries.where(IDENTIFIED), order_by).where(ACTIVE)
+def silver_rows(bronze: DataFrame, columns: Iterable[str] = SILVER_COLUMNS) -> DataFrame:
+    """The key, the minutes and ``columns`` of the candidates that have a league, a player and minutes."""
+    wanted = {*LINE_KEY, "minutes_played", *columns}
+    rows = candidates(bronze, wanted).where(f"{IDENTIFIED} AND {ACTIVE}")
+    return rows.selectExpr(*(name for name in SILVER_COLUMNS if name in wanted))

@@ -19,6 +19,11 @@ class Field(NamedTuple):
     path: str
     clean: Callable[[str], str]
 
+    @property
+    def source(self) -> str:
+        """SQL for the value before cleaning."""
+        return sql_name(*self.path.split("."))
+
 
 class Rate(NamedTuple):
     """A column that is the scaled quotient of two others."""
@@ -47,12 +52,11 @@ def drop_null_entries(df: DataFrame, column: str = "entry") -> DataFrame:
 def flatten_fields(df: DataFrame, fields: Iterable[Field], keep: Sequence[str] = ()) -> DataFrame:
     """The columns ``keep``, then the cleaned ``fields``. A path that the input lacks reads as null."""
     schema = df.schema
-
-    def source(path: str) -> str:
-        parts = path.split(".")
-        return sql_name(*parts) if _has_path(schema, parts) else "string(NULL)"
-
-    return df.selectExpr(*keep, *named({field.name: field.clean(source(field.path)) for field in fields}))
+    cleaned = {
+        field.name: field.clean(field.source if _has_path(schema, field.path) else "string(NULL)")
+        for field in fields
+    }
+    return df.selectExpr(*keep, *named(cleaned))
 
 
 def fill_counters(df: DataFrame, counters: Iterable[str]) -> DataFrame:
@@ -77,8 +81,8 @@ def filter_qualified(df: DataFrame, column: str, minimum: float) -> DataFrame:
     return df.where(F.col(column) >= minimum)
 
 
-def _has_path(data_type: DataType, parts: Sequence[str]) -> bool:
-    for part in parts:
+def _has_path(data_type: DataType, path: str) -> bool:
+    for part in path.split("."):
         if not isinstance(data_type, StructType) or part not in data_type.names:
             return False
         data_type = data_type[part].dataType

@@ -124,9 +124,9 @@ def _split_cells(points: DataFrame, crowded: DataFrame, cell_rows: int) -> DataF
     drawn = join_on(points, crowded, ["space", "cell"]).where(f"{lot} <= {_SAMPLE_ROWS} / row_count")
     samples = grouped_summary(drawn, crowded.columns, {"sample": "collect_list(x)"})
 
-    def boxes_of(sample: np.ndarray, low: np.ndarray, high: np.ndarray, enough: float, depth: int) -> list[dict]:
+    def boxes_of(sample: np.ndarray, low: np.ndarray, high: np.ndarray, enough: float, depth: int) -> list:
         if depth == 0 or len(sample) <= enough:
-            return [{"low": low, "high": high}]
+            return [[low.tolist(), high.tolist()]]
         # Cut just above or just below each median, and take the cut that parts the widest spread most evenly.
         median = np.median(sample, axis=0)
         cuts = np.stack([median, np.nextafter(median, -np.inf)])
@@ -149,6 +149,6 @@ def _split_cells(points: DataFrame, crowded: DataFrame, cell_rows: int) -> DataF
                 boxes.append(boxes_of(sample, low, high, enough, _SPLIT_DEPTH))
             yield batch.select(["space", "cell"]).append_column("boxes", pa.array(boxes))
 
-    columns = f"{crowded.select('space', 'cell').schema.toDDL()}, boxes array<struct<low array<double>, high array<double>>>"
+    columns = f"{crowded.select('space', 'cell').schema.toDDL()}, boxes array<array<array<double>>>"
     numbered = samples.mapInArrow(split, columns).selectExpr("space", "cell", "posexplode(boxes) AS (number, box)")
-    return numbered.selectExpr("space", "cell", "concat(cell, '/', number) AS child", "box.*")
+    return numbered.selectExpr("space", "cell", "concat(cell, '/', number) AS child", "box[0] AS low", "box[1] AS high")

@@ -7,15 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutlake.domain import silver
-from scoutlake.domain.record import FLAT_COLUMNS, LINE_KEY
+from scoutlake.domain.record import FIELDS, FLAT_COLUMNS, LINE_KEY, PLAYER_FIRST_KEY
 from scoutlake.domain.silver import ACTIVE, BY_LOAD_ORDER, IDENTIFIED, SILVER_RULES
 from scoutlake.domain.target import DEFAULT_TARGET, Target
-from scoutlake.functions.columns import clean_key, extract_number, sql_text, struct_of
+from scoutlake.functions.columns import clean_display, clean_key, extract_number, sql_text, struct_of
 from scoutlake.operators import quality
+from scoutlake.operators.dedup import dedup_by_key
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.quality import Rule
 from scoutlake.operators.summaries import count_rows, grouped_summary
-from scoutlake.plans.inputs import read_entries
+from scoutlake.plans.inputs import read_bronze, read_candidates, read_entries
 from scoutlake.session import materialize
 from scoutlake.sources.dataset import read_records, read_table
 from scoutlake.sources.responses import list_teams
@@ -28,14 +29,14 @@ def quality_report(
     rules: Sequence[Rule] = SILVER_RULES,
 ) -> DataFrame:
     """Count the league's stat lines that pass and fail each rule, without enforcing any."""
-    entries = read_entries(spark, data_dir, [*LINE_KEY, *silver.columns_checked_by(rules)])
-    return quality.quality_report(silver.candidates(silver.filter_league(entries, league_id)), rules)
+    candidates = read_candidates(spark, data_dir, silver.columns_checked_by(rules))
+    return quality.quality_report(silver.filter_league(candidates, league_id), rules)
 
 
 def quality_violations(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = SILVER_RULES) -> DataFrame:
     """List every stat line and rule that it breaks, with the bronze record to trace it to."""
-    entries = read_entries(spark, data_dir, [*LINE_KEY, "minutes_played", *silver.columns_checked_by(rules)])
-    broken = quality.violations(silver.candidates(entries), rules)
+    candidates = read_candidates(spark, data_dir, ["minutes_played", *silver.columns_checked_by(rules)])
+    broken = quality.violations(candidates, rules)
     return broken.selectExpr(*LINE_KEY, "rule", "action", "record_id", f"{IDENTIFIED} AND {ACTIVE} AS kept")
 
 
@@ -67,6 +68,59 @@ def measurement_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped_summary(distinct, ["field", "shape"], measures)
 
 
+def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the values that arrived but were lost in cleaning, such as ``6,85`` or a count beyond 32 bits."""
+    texts = (clean_display, clean_key)
+    lost = [
+        f"IF({field.source} IS NOT NULL AND {field.clean(field.source)} IS NULL, "
+        f"struct('{field.name}' AS field, string({field.source}) AS raw_value), NULL)"
+        for field in FIELDS
+        if field.clean not in texts
+    ]
+    values = silver.nested_entries(read_bronze(spark, data_dir)).selectExpr(
+        f"inline(array_compact(array({', '.join(lost)})))"
+    )
+    return count_rows(values, ["field", "raw_value"], "entries")
+
+
+def key_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each spelling of the texts that tables are grouped by, with the key that cleaning makes of it.
+
+    ``padded`` marks keys that still begin or end with white space, and so form a group of their own.
+    """
+    keys = [field for field in FIELDS if field.clean is clean_key]
+    pairs = ", ".join(f"'{field.name}', {field.source}" for field in keys)
+    entries = silver.nested_entries(read_bronze(spark, data_dir, [field.name for field in keys]))
+    texts = entries.selectExpr(f"stack({len(keys)}, {pairs}) AS (field, spelling)").where("spelling IS NOT NULL")
+    return count_rows(texts, ["field", "spelling"], "entries").selectExpr(
+        "*", f"{clean_key('spelling')} AS cleaned", r"cleaned RLIKE r'^\s|\s\z' AS padded"
+    )
+
+
+def records_without_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per run the records and array elements that unnesting drops, and that no later check can see."""
+    records = read_bronze(spark, data_dir, ["season"]).selectExpr(
+        "run_id", "array_size(statistics) AS elements", "array_size(array_compact(statistics)) AS entries"
+    )
+    measures = {
+        "records": "count(*)",
+        "records_without_entries": "count_if(coalesce(entries, 0) = 0)",
+        "null_elements": "sum(coalesce(elements - entries, 0))",
+        "entries": "sum(coalesce(entries, 0))",
+    }
+    return grouped_summary(records, ["run_id"], measures)
+
+
+def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the stat lines that their latest run sent with differing totals, so that load order decided silver."""
+    totals = ["minutes_played", "goals_total", "assists_total"]
+    entries = silver.enrich(read_entries(spark, data_dir, [*LINE_KEY, *totals]).where(IDENTIFIED))
+    spans = {f"{end}_{name}": f"{end}({name})" for name in totals for end in ("min", "max")}
+    per_run = grouped_summary(entries, [*LINE_KEY, "run_ts"], {"copies": "count(*)"} | spans)
+    latest = dedup_by_key(per_run, PLAYER_FIRST_KEY, ["run_ts"])
+    return latest.where(" OR ".join(f"min_{name} < max_{name}" for name in totals))
+
+
 def team_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find clubs with several names and names shared by clubs, which split or merge rows grouped by name."""
     entries = read_entries(spark, data_dir, ["team_id", "team_name", "season"]).dropna(subset=["team_id", "team_name"])

@@ -72,4 +72,5 @@ def season_over_season(spark: SparkSession, data_dir: str, min_minutes: int = MI
         f"sum(minutes) {CAREER} AS career_minutes",
     )
     streak_start = f"max(IF(minutes - minutes_change >= {min_minutes}, NULL, season)) {CAREER}"
-    return compared.selectExpr("*", f"IF(minutes >= {min_minutes}, 1L + season - {streak_start}, 0) AS qualified_streak")
+    streak = f"IF(minutes >= {min_minutes}, 1L + season - {streak_start}, 0)"
+    return compared.selectExpr("*", f"{streak} AS qualified_streak")

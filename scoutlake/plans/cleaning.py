@@ -13,7 +13,7 @@ from scoutlake.domain.target import DEFAULT_TARGET
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.quality import Rule, expect
 from scoutlake.operators.summaries import count_rows, grouped_summary
-from scoutlake.plans.inputs import read_bronze, read_entries
+from scoutlake.plans.inputs import read_bronze, read_candidates, read_entries
 from scoutlake.session import materialize
 from scoutlake.sources.lakehouse import AUDIT, SILVER, Lakehouse, Table
 
@@ -43,8 +43,7 @@ def build_silver(
     rules: Sequence[Rule] = SILVER_RULES,
 ) -> DataFrame:
     """Replace the silver table and its rule counts. A broken fail rule raises before anything is written."""
-    entries = silver.flat_entries(bronze, keep=[name for name in latest if name not in FLAT_COLUMNS])
-    candidates = silver.candidates(silver.filter_league(entries, league_id), latest)
+    candidates = silver.filter_league(silver.candidates(bronze, order_by=latest), league_id)
     rows, report = expect(candidates.selectExpr(*SILVER_COLUMNS), rules)
     return lake.write_all({PLAYERS_CLEANED: rows, SILVER_QUALITY: report})[PLAYERS_CLEANED]
 
@@ -67,7 +66,7 @@ def players_cleaned(
 def players_cleaned_all_leagues(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Build one silver table for all competitions. Lines without an id go to a quarantine, with the reason."""
     lake = lake or Lakehouse.scratch(spark)
-    candidates = materialize(silver.candidates(read_entries(spark, data_dir)))
+    candidates = materialize(read_candidates(spark, data_dir))
     reason = (
         "concat_ws(', ', IF(league_id IS NULL, 'no league id', NULL), IF(player_id IS NULL, 'no player id', NULL))"
     )
@@ -84,8 +83,8 @@ def fail_gate_by_league(spark: SparkSession, data_dir: str, lake: Lakehouse | No
     One bad record then holds back its own league instead of all of them.
     """
     lake = lake or Lakehouse.scratch(spark)
-    entries = read_entries(spark, data_dir).where("league_id IS NOT NULL")
-    candidates = materialize(silver.candidates(entries).selectExpr(*SILVER_COLUMNS))
+    in_leagues = read_candidates(spark, data_dir).where("league_id IS NOT NULL")
+    candidates = materialize(in_leagues.selectExpr(*SILVER_COLUMNS))
     measures = {"candidates": "count(*)", "null_ids": f"count_if({VALID_PLAYER_ID.violated})"}
     verdicts = materialize(grouped_summary(candidates, ["league_id"], measures))
 

@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoutlake.domain.record import record_schema
 from scoutlake.session import materialize_measured
+from scoutlake.sources import responses
 from scoutlake.sources.bronze import parse_lines
 from scoutlake.sources.dataset import read_table
 from scoutlake.sources.lakehouse import AUDIT, BRONZE, Lakehouse, Table
 from scoutlake.sources.landing import LandingZone
 from scoutlake.sources.paging import Rosters, read_rosters
-from scoutlake.sources.responses import classify_answers, preflight, resolve_league
 from scoutlake.sources.service import Fetch, Pace, lookup_scan, paged_scan
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ PAGE_REQUESTS = Table(BRONZE, "page_requests", "Every page request of the last l
 def validate_runs(lake: Lakehouse, league_responses: DataFrame, team_responses: DataFrame) -> DataFrame:
     """The rows of ``preflight``. Failed runs are stored with their messages and stop no other run."""
     measures = {"failed": "count(message)", "example": "min(message)"}
-    targets, found = materialize_measured(preflight(league_responses, team_responses), measures)
+    targets, found = materialize_measured(responses.preflight(league_responses, team_responses), measures)
     lake.write(targets.where("status <> 'ok'").drop("team_id"), FAILED_RUNS)
     if found["failed"]:
         log.warning("%d runs failed, see %s. One: %s", found["failed"], lake.identifier(FAILED_RUNS), found["example"])
@@ -52,7 +52,7 @@ def validate_live(lake: Lakehouse, runs: DataFrame, fetch: Fetch, pace: Pace) ->
     """``validate_runs`` against the live service, for rows with league_name, country and season."""
     by_name = {"name": "league_name", "country": "country"}
     leagues = lake.write(lookup_scan(runs, "leagues", by_name, fetch, pace), LEAGUE_LOOKUPS)
-    found = resolve_league(leagues).where("league_id IS NOT NULL").select("run_id", "league_id", "season")
+    found = responses.resolve_league(leagues).where("league_id IS NOT NULL").select("run_id", "league_id", "season")
     by_league = {"league": "league_id", "season": "season"}
     teams = lake.write(lookup_scan(found, "teams", by_league, fetch, pace), TEAM_LOOKUPS)
     return validate_runs(lake, leagues, teams)
@@ -63,6 +63,17 @@ def extract_live(lake: Lakehouse, teams: DataFrame, fetch: Fetch, pace: Pace) ->
     return store_rosters(lake, lake.write(paged_scan(teams, fetch, pace), PAGE_REQUESTS))
 
 
+def resolve_league(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which league id each run's name and country resolved to: the first match, or none."""
+    lookups = read_table(spark, data_dir, "league_responses")
+    return responses.resolve_league(lookups.select("run_id", "league_name", "country", "season", "body")).distinct()
+
+
+def list_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show the teams that the service listed for each run, whether or not the run went on."""
+    return responses.list_teams(read_table(spark, data_dir, "team_responses"))
+
+
 def preflight_targets(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Check each run's league and season against its two lookups and list the teams to extract."""
     lookups = (read_table(spark, data_dir, name) for name in ("league_responses", "team_responses"))
@@ -73,7 +84,7 @@ def preflight_targets(spark: SparkSession, data_dir: str, lake: Lakehouse | None
 def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Class every logged answer as data, empty, page cap, transient error or broken."""
     pages = read_table(spark, data_dir, "player_pages").select("request_id", "run_id", "team_id", "page", "body")
-    return classify_answers(pages).distinct()
+    return responses.classify_answers(pages).distinct()
 
 
 def extract_player_pages(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

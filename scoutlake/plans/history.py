@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlake.domain import silver
-from scoutlake.domain.record import LINE_KEY, fields_for
+from scoutlake.domain.record import LINE_KEY, PLAYER_FIRST_KEY, fields_for
 from scoutlake.domain.silver import ACTIVE, BY_LOAD_ORDER, IDENTIFIED
 from scoutlake.domain.target import DEFAULT_TARGET, Target
 from scoutlake.functions.columns import named, struct_of
@@ -31,8 +31,8 @@ _MONTH = "trunc(date(run_ts), 'MONTH')"
 def snapshot_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn running totals into the gains between successive runs, and flag totals that were taken back."""
     entries = read_entries(spark, data_dir, [*LINE_KEY, *_GAINS.values()]).where(IDENTIFIED)
-    snapshots = silver.enrich(dedup_by_key(entries, [*LINE_KEY, "run_ts"], BY_LOAD_ORDER))
-    history = f"OVER (PARTITION BY {', '.join(LINE_KEY)} ORDER BY run_ts)"
+    snapshots = silver.enrich(dedup_by_key(entries, [*PLAYER_FIRST_KEY, "run_ts"], BY_LOAD_ORDER))
+    history = f"OVER (PARTITION BY {', '.join(PLAYER_FIRST_KEY)} ORDER BY run_ts)"
     gains = {name: f"bigint({total}) - lag({total}) {history}" for name, total in _GAINS.items()}
     compared = snapshots.selectExpr(*LINE_KEY, "run_ts", f"lag(run_ts) {history} AS previous_run_ts", *named(gains))
     changed = compared.where(" OR ".join(f"{name} <> 0" for name in gains))
@@ -41,7 +41,8 @@ def snapshot_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def player_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep dated versions of each player's name, nationality and measurements, without gaps or overlaps."""
-    profiles = flatten_fields(read_records(spark, data_dir), fields_for(["player_id", *_PROFILE]), ["run_ts", "record_id"])
+    fields = fields_for(["player_id", *_PROFILE])
+    profiles = flatten_fields(read_records(spark, data_dir), fields, keep=["run_ts", "record_id"])
     return _stretches(profiles, struct_of(_PROFILE)).selectExpr(
         "player_id",
         f"row_number() {_STRETCHES} AS version",
@@ -96,8 +97,8 @@ def nationality_summary_history(spark: SparkSession, data_dir: str, target: Targ
     """
     entries = read_entries(spark, data_dir, [*LINE_KEY, "nationality", *_GAINS.values()]).where(IDENTIFIED)
     dated = silver.filter_league(entries, target.league_id).selectExpr("*", f"{_MONTH} AS since")
-    versions = silver.enrich(dedup_by_key(dated, [*LINE_KEY, "since"], BY_LOAD_ORDER)).selectExpr(
-        "*", f"lead(since) OVER (PARTITION BY {', '.join(LINE_KEY)} ORDER BY since) AS until"
+    versions = silver.enrich(dedup_by_key(dated, [*PLAYER_FIRST_KEY, "since"], BY_LOAD_ORDER)).selectExpr(
+        "*", f"lead(since) OVER (PARTITION BY {', '.join(PLAYER_FIRST_KEY)} ORDER BY since) AS until"
     )
     measures = {
         "total_players": "count(*)",

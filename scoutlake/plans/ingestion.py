@@ -5,20 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutlake.domain.record import record_schema
 from scoutlake.functions.columns import sql_name
 from scoutlake.functions.times import sql_time
+from scoutlake.operators.quality import require_rows
 from scoutlake.plans.extraction import extract_live, store_rosters, validate_live, validate_runs, work_list
 from scoutlake.session import small_frame
 from scoutlake.sources.bronze import BronzeTable, parse_lines
 from scoutlake.sources.dataset import read_table
 from scoutlake.sources.lakehouse import AUDIT, Lakehouse, Table
 from scoutlake.sources.landing import LandingZone
-from scoutlake.sources.schemas import SchemaStore, infer_schema, is_filled, leaves
+from scoutlake.sources.schemas import Leaf, SchemaStore, evolve_schema, infer_schema, is_filled, leaves
 from scoutlake.sources.service import Fetch, Pace
 from scoutlake.streaming.loading import ingest_incremental
 
 BAD_LINES = Table(AUDIT, "bad_lines", "Landed lines that are no JSON object or hold a value of a wrong type.")
 
+_NEW_FIELD = "path string, data_type string, first_run_ts timestamp_ntz"
+
 # What the loading jobs show of each bronze row.
 _DIGEST = (
     "run_ts",
@@ -42,8 +46,11 @@ def ingest_live(lake: Lakehouse, runs: DataFrame, fetch: Fetch, pace: Pace) -> D
     """The whole ingestion against the live service: validate, extract, land and load. Returns bronze.
 
     ``runs`` has one row per league and season to fetch: run_id, run_ts, league_name, country and season.
+    A run with a wrong setting is skipped, unless that leaves nothing to fetch, which is an error.
     """
-    teams = work_list(validate_live(lake, runs, fetch, pace)).select("run_id", "run_ts", "team_id", "season")
+    targets = validate_live(lake, runs, fetch, pace)
+    reason = targets.selectExpr("min(message)").first()[0] or "No run was given."
+    teams = require_rows(work_list(targets), reason).select("run_id", "run_ts", "team_id", "season")
     return load_pages(lake, extract_live(lake, teams, fetch, pace).accepted_pages)
 
 
@@ -83,6 +90,14 @@ def infer_json_schema(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     return small_frame(spark, paths, "path string, data_type string")
 
 
+def pending_schema_changes(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """List the fields that loading the landed lines would add to bronze, without loading anything."""
+    stored = BronzeTable(lake).record_schema() if lake else record_schema()
+    known = {leaf.steps for leaf in leaves(stored)}
+    widened = evolve_schema(stored, read_table(spark, data_dir, "landing_lines"))
+    return small_frame(spark, [_describe(leaf) for leaf in leaves(widened) if leaf.steps not in known], _NEW_FIELD)
+
+
 def evolve_bronze_schema(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Load the lines run by run, as the daily job would have, and list the fields that this added."""
     lake = lake or Lakehouse.scratch(spark)
@@ -102,14 +117,12 @@ def added_fields(bronze: BronzeTable) -> DataFrame:
     added = [(leaf, column.steps) for leaf, column in pairs if leaf.first_run_ts]
     counts = [F.count_if(is_filled(F.col(sql_name(steps[0])), steps[1:])) for _, steps in added]
     total, *filled = bronze.read().agg(F.count("*"), *counts).first()
-    return small_frame(
-        bronze.lake.spark,
-        [
-            (leaf.path, leaf.data_type.simpleString(), leaf.first_run_ts, rows, total - rows)
-            for (leaf, _), rows in zip(added, filled, strict=True)
-        ],
-        "path string, data_type string, first_run_ts timestamp_ntz, rows_filled bigint, rows_null bigint",
-    )
+    report = [(*_describe(leaf), rows, total - rows) for (leaf, _), rows in zip(added, filled, strict=True)]
+    return small_frame(bronze.lake.spark, report, f"{_NEW_FIELD}, rows_filled bigint, rows_null bigint")
+
+
+def _describe(leaf: Leaf) -> tuple:
+    return leaf.path, leaf.data_type.simpleString(), leaf.first_run_ts
 
 
 def rescue_bad_records(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

@@ -26,14 +26,16 @@ def read_bronze(
     return records.where(f"loaded_at < {sql_time(loaded_before)}") if loaded_before else records
 
 
-def read_entries(
-    spark: SparkSession,
-    data_dir: str,
-    columns: Sequence[str] = FLAT_COLUMNS,
-    loaded_before: datetime | None = None,
-) -> DataFrame:
+def read_entries(spark: SparkSession, data_dir: str, columns: Sequence[str] = FLAT_COLUMNS) -> DataFrame:
     """Every statistics entry, repeats included, with its load order and the fields behind ``columns``."""
-    return silver.flat_entries(read_bronze(spark, data_dir, columns, loaded_before), columns)
+    # Some field of the entry must be read, or there is no array to unnest.
+    return silver.flat_entries(read_bronze(spark, data_dir, ["season", *columns]), columns)
+
+
+def read_candidates(spark: SparkSession, data_dir: str, columns: Iterable[str] = FLAT_COLUMNS) -> DataFrame:
+    """The latest entry of every stat line, also of those without an id or minutes."""
+    wanted = [*LINE_KEY, *columns]
+    return silver.candidates(read_bronze(spark, data_dir, wanted), wanted)
 
 
 def read_silver(
@@ -43,9 +45,8 @@ def read_silver(
     loaded_before: datetime | None = None,
 ) -> DataFrame:
     """The silver rows of all competitions: their key, their minutes and ``columns``."""
-    wanted = {*LINE_KEY, "minutes_played", *columns}
-    rows = silver.silver_rows(read_entries(spark, data_dir, tuple(wanted), loaded_before))
-    return rows.selectExpr(*(name for name in SILVER_COLUMNS if name in wanted))
+    wanted = [*LINE_KEY, "minutes_played", *columns]
+    return silver.silver_rows(read_bronze(spark, data_dir, wanted, loaded_before), wanted)
 
 
 def read_qualified(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:

@@ -18,6 +18,7 @@ from scoutlake.domain.scores import (
     normalize_cohorts,
     rank_cohorts,
     score_cohorts,
+    weights_by_column,
 )
 from scoutlake.domain.target import DEFAULT_TARGET, POSITIONS, SCORE_INPUTS, Target
 from scoutlake.functions.columns import clean_key, sql_number, sql_text, zero_if_null
@@ -116,12 +117,22 @@ def score_breakdown(spark: SparkSession, data_dir: str, target: Target = DEFAULT
     return terms.selectExpr("*", "metric_value * weight AS points")
 
 
+def position_fit(spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET) -> DataFrame:
+    """Score each ranked player under every position's weights, to see how much hangs on the listed position."""
+    rows = normalize_cohorts(materialize(read_target_cohort(spark, data_dir, SCORED_COLUMNS, target)))
+    options = ", ".join(
+        f"struct({sql_text(position)} AS scored_as, {weighted_score(weights)} AS composite_score)"
+        for position, weights in weights_by_column(target.weights).items()
+    )
+    return rows.selectExpr(*_IN_LEAGUE, "position", f"inline(array({options}))")
+
+
 def ranking_under_weight_sets(spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET) -> DataFrame:
     """Show how many places each ranked player gains or loses under each user's own weights."""
     weights = read_table(spark, data_dir, "weight_sets").withColumnRenamed("position_name", "position")
     set_names = weights.selectExpr("collect_set(set_name)").scalar()
     standard = rank_cohorts(read_target_cohort(spark, data_dir, SCORED_COLUMNS, target), weights=target.weights)
-    per_set = standard.withColumnRenamed("performance_rank", "standard_rank").withColumn("set_name", F.explode(set_names))
+    per_set = standard.withColumns({"standard_rank": F.col("performance_rank"), "set_name": F.explode(set_names)})
     score = weighted_score({column: f"w_{metric}" for metric, column in SCORE_INPUTS.items()})
     rescored = per_set.join(weights, ["set_name", "position"], "left").selectExpr(
         "set_name", *_IN_LEAGUE, f"{score} AS composite_score", "rating", "minutes_played", "standard_rank"

@@ -9,7 +9,9 @@ listed AS (FROM {{list_teams}} WHERE run_id IN (SELECT run_id FROM loaded))
 SELECT
     run_id,
     team_id,
-    CASE WHEN loaded.run_id IS NULL THEN 'missing' WHEN listed.run_id IS NULL THEN 'unlisted' ELSE 'loaded' END AS status,
+    CASE
+        WHEN loaded.run_id IS NULL THEN 'missing' WHEN listed.run_id IS NULL THEN 'unlisted' ELSE 'loaded'
+    END AS status,
     coalesce(records, 0) AS records,
     coalesce(pages, 0) AS pages,
     coalesce(rescued, 0) AS rescued

@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutlake.domain import silver
-from scoutlake.domain.record import FLAT_COLUMNS, LINE_KEY, SILVER_COLUMNS
+from scoutlake.domain.record import FLAT_COLUMNS, LINE_KEY, PLAYER_FIRST_KEY, SILVER_COLUMNS
 from scoutlake.domain.silver import ACTIVE, BY_LOAD_ORDER, IDENTIFIED
 from scoutlake.functions.columns import cast_numeric, sql_text
 from scoutlake.functions.times import STAMP_PATTERN, parse_stamp, sql_time
@@ -36,7 +36,7 @@ _FILE_NAME = rf"^team_(\d+)_page_(\d+)_({STAMP_PATTERN})\.json\z"
 
 def merge_into_silver(lake: Lakehouse, bronze_batch: DataFrame) -> DataFrame:
     """Merge new bronze records into the stored silver table, which is returned. Safe to repeat or resume."""
-    table = KeyedTable(lake, MERGED_SILVER, LINE_KEY, version=BY_LOAD_ORDER, keep=ACTIVE)
+    table = KeyedTable(lake, MERGED_SILVER, PLAYER_FIRST_KEY, version=BY_LOAD_ORDER, keep=ACTIVE)
     table.merge(silver.enrich(silver.flat_entries(bronze_batch).where(IDENTIFIED)))
     return table.read()
 

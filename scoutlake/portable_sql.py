@@ -7,20 +7,31 @@ Each statement lies in the ``sql`` folder of its job's package and reads the inp
 from __future__ import annotations
 
 import re
+from functools import cache
 from importlib import resources
 
 _PACKAGES = ("scoutlake.plans", "scoutlake.streaming")
 
 
+def statement_names() -> set[str]:
+    """The names of all statements, those that only serve as parts of others included."""
+    return set(_sources())
+
+
 def statement(name: str) -> str:
     """The complete SQL of the statement ``name``."""
-    for package in _PACKAGES:
-        source = resources.files(package) / "sql" / f"{name}.sql"
-        if source.is_file():
-            return expand(source.read_text(encoding="utf-8"))
-    raise KeyError(f"There is no SQL statement called {name}.")
+    return expand(_sources()[name])
 
 
 def expand(sql: str) -> str:
     """``sql`` with every ``{{name}}`` replaced by that statement."""
     return re.sub(r"\{\{(\w+)}}", lambda match: f"(\n{statement(match[1])})", sql)
+
+
+@cache
+def _sources() -> dict[str, str]:
+    return {
+        source.name.removesuffix(".sql"): source.read_text(encoding="utf-8")
+        for package in _PACKAGES
+        for source in (resources.files(package) / "sql").iterdir()
+    }

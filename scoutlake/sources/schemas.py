@@ -12,7 +12,7 @@ from collections.abc import Iterator
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,8 +67,10 @@ def infer_schema(lines: DataFrame) -> T.StructType:
 
     Integers are bigint, other numbers double. A path with mixed kinds of value, or only nulls, is a string.
     """
-    (row,) = _collect(_records(lines).selectExpr("schema_of_variant_agg(value) AS shape"))
-    return _settle(_parse_shape(row.shape), only_nulls=T.StringType()) or T.StructType()
+    with session_settings(lines.sparkSession, _AS_JSON_SEES_KEYS):
+        shape = _records(lines).selectExpr("schema_of_variant_agg(value)").first()[0]
+    schema = _settle(_parse_shape(shape), only_nulls=T.StringType())
+    return schema if isinstance(schema, T.StructType) else T.StructType()
 
 
 def evolve_schema(stored: T.StructType, lines: DataFrame) -> T.StructType:
@@ -76,8 +78,7 @@ def evolve_schema(stored: T.StructType, lines: DataFrame) -> T.StructType:
 
     A stored type never changes, and new fields come after the old ones.
     """
-    records = _records(lines)
-    shapes = _shapes_by_run(records, (), stored)
+    shapes = _shapes_by_run(lines, (), stored)
     examined: set[Steps] = set()
     while True:
         schema, hidden = stored, {}
@@ -88,7 +89,7 @@ def evolve_schema(stored: T.StructType, lines: DataFrame) -> T.StructType:
             return schema
         # One line with plain text in place of an object must not hide what the other lines have below it.
         for steps in hidden.keys() - examined:
-            shapes += _shapes_by_run(records, steps, hidden[steps])
+            shapes += _shapes_by_run(lines, steps, hidden[steps])
             examined.add(steps)
 
 
@@ -116,15 +117,16 @@ def _records(lines: DataFrame) -> DataFrame:
     return lines.where(is_json_object("line_text")).withColumn("value", F.try_parse_json("line_text"))
 
 
-def _collect(shapes: DataFrame) -> list[Row]:
-    with session_settings(shapes.sparkSession, _AS_JSON_SEES_KEYS):
-        return shapes.collect()
+def _shapes_by_run(lines: DataFrame, steps: Steps, container: T.DataType) -> list[tuple[datetime | None, T.DataType]]:
+    """The distinct shapes that runs have at ``steps``, each with its first run, as parts of a whole record."""
+    with session_settings(lines.sparkSession, _AS_JSON_SEES_KEYS):
+        values = _containers_at(_records(lines), steps, container)
+        per_run = values.groupBy("run_ts").agg(F.expr("schema_of_variant_agg(value) AS shape"))
+        distinct = per_run.groupBy("shape").agg(F.expr("min(run_ts) AS run_ts")).collect()
+    return [(row.run_ts, _nest(_parse_shape(row.shape), steps)) for row in distinct]
 
 
-def _shapes_by_run(
-    records: DataFrame, steps: Steps, container: T.DataType
-) -> list[tuple[datetime | None, T.DataType]]:
-    """The distinct shapes that runs have at ``steps``, each with its first run, as parts of a whole record."""
+def _containers_at(records: DataFrame, steps: Steps, container: T.DataType) -> DataFrame:
     for step in steps:
         if step is None:
             inner = F.explode(F.col("value").try_cast("array<variant>"))
@@ -134,9 +136,7 @@ def _shapes_by_run(
     if steps:
         kind = "array<variant>" if isinstance(container, T.ArrayType) else "map<string, variant>"
         records = records.where(F.col("value").try_cast(kind).isNotNull())
-    per_run = records.groupBy("run_ts").agg(F.expr("schema_of_variant_agg(value) AS shape"))
-    distinct = _collect(per_run.groupBy("shape").agg(F.expr("min(run_ts) AS run_ts")))
-    return [(row.run_ts, _nest(_parse_shape(row.shape), steps)) for row in distinct]
+    return records
 
 
 def _parse_shape(shape: str) -> T.DataType:

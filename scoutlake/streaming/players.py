@@ -7,13 +7,15 @@ with the players is kept in keyed tables; Spark's state store holds only totals
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutlake.domain import silver
-from scoutlake.domain.record import LINE_KEY, SILVER_COLUMNS
+from scoutlake.domain.record import LINE_KEY, PLAYER_FIRST_KEY, SILVER_COLUMNS
 from scoutlake.domain.silver import ACTIVE, BY_LOAD_ORDER, IDENTIFIED, SILVER_RULES
 from scoutlake.domain.target import DEFAULT_TARGET, MIN_MINUTES
+from scoutlake.functions.json import MALFORMED, WRONG_TYPE
 from scoutlake.functions.times import epoch_micros, seconds_between
 from scoutlake.operators.quality import Rule, quality_report
 from scoutlake.operators.summaries import grouped_summary
@@ -24,7 +26,8 @@ from scoutlake.sources.bronze import parse_lines
 from scoutlake.sources.dataset import RAW_PLAYERS, read_table, table_path
 from scoutlake.sources.keyed_table import KeyedTable
 from scoutlake.sources.lakehouse import AUDIT, GOLD, SILVER, Lakehouse, Table
-from scoutlake.streaming.drain import drain_available, stream_table
+from scoutlake.sources.landing import LandingZone
+from scoutlake.streaming.drain import MAX_FILES_PER_BATCH, drain_available, stream_table
 
 LIVE_SILVER = Table(SILVER, "players_live", "The latest active stat lines, straight from landed lines.", "season")
 LIVE_BAD_LINES = Table(AUDIT, "bad_lines_live", "Faulty lines met while feeding players_live.", "batch_id")
@@ -33,6 +36,7 @@ CLUB_TOTALS = Table(GOLD, "club_totals_live", "Current totals per nationality, c
 QUALIFICATIONS = Table(GOLD, "qualifications", "The run in which each stat line first had enough minutes.", "season")
 RUN_QUALITY = Table(AUDIT, "run_quality", "Entries of each run that passed and failed each rule.")
 LOAD_FRESHNESS = Table(AUDIT, "load_freshness", "How many records each day loaded, and how late they were.")
+LANDING_HEALTH = Table(AUDIT, "landing_health", "The lines that each run landed, and the faulty ones.")
 
 _BY_LANDING_ORDER = ("run_ts", "file_path", "line_no", "entry_no")
 
@@ -45,7 +49,7 @@ def stream_players_cleaned(spark: SparkSession, data_dir: str, lake: Lakehouse |
     parsed = lines.selectExpr(
         "run_ts", "file_path", "line_no", "parsed", "fault", "IF(fault IS NULL, NULL, line_text) AS line_text"
     )
-    table = KeyedTable(lake, LIVE_SILVER, LINE_KEY, version=_BY_LANDING_ORDER, keep=ACTIVE)
+    table = KeyedTable(lake, LIVE_SILVER, PLAYER_FIRST_KEY, version=_BY_LANDING_ORDER, keep=ACTIVE)
 
     def entries_of(rows: DataFrame) -> DataFrame:
         records = rows.selectExpr("run_ts", "file_path", "line_no", "parsed.*")
@@ -54,10 +58,8 @@ def stream_players_cleaned(spark: SparkSession, data_dir: str, lake: Lakehouse |
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch)
         faulty = bad_lines(rows).selectExpr("*", f"{batch_id}L AS batch_id")
-        run_together(
-            spark,
-            [lambda: table.merge(entries_of(rows)), lambda: lake.replace_partitions(faulty, LIVE_BAD_LINES, [batch_id])],
-        )
+        quarantine = partial(lake.replace_partitions, faulty, LIVE_BAD_LINES, [batch_id])
+        run_together(spark, [partial(table.merge, entries_of(rows)), quarantine])
 
     drain_available(lake, LIVE_SILVER.name, parsed, apply)
     return table.read(entries_of(parsed).schema).selectExpr(*SILVER_COLUMNS)
@@ -74,7 +76,7 @@ def stream_team_contribution(
     lake = lake or Lakehouse.scratch(spark)
     columns = [*LINE_KEY, "nationality", "team_name", "minutes_played", "goals_total", "assists_total"]
     entries = silver.filter_league(_stream_entries(lake, CLUB_TOTALS, data_dir, columns), league_id).where(IDENTIFIED)
-    lines = KeyedTable(lake, CLUB_LINES, LINE_KEY, version=BY_LOAD_ORDER, keep=ACTIVE)
+    lines = KeyedTable(lake, CLUB_LINES, PLAYER_FIRST_KEY, version=BY_LOAD_ORDER, keep=ACTIVE)
     club = ["nationality", "team_name", "season"]
     measures = {
         "total_players": "count(*)",
@@ -99,7 +101,7 @@ def stream_qualification_alerts(
     entries = _stream_entries(lake, QUALIFICATIONS, data_dir, [*LINE_KEY, "nationality", "minutes_played"])
     reached = entries.where(f"{IDENTIFIED} AND minutes_played >= {min_minutes}")
     earliest = [f"~{epoch_micros('run_ts')}", "~record_id", "~entry_no"]
-    table = KeyedTable(lake, QUALIFICATIONS, LINE_KEY, version=earliest)
+    table = KeyedTable(lake, QUALIFICATIONS, PLAYER_FIRST_KEY, version=earliest)
     drain_available(lake, QUALIFICATIONS.name, reached, lambda batch, _: table.merge(batch))
     return table.read(reached.schema).selectExpr(*LINE_KEY, "run_ts AS qualified_at", "nationality", "minutes_played")
 
@@ -109,7 +111,7 @@ def stream_quality_counts(
 ) -> DataFrame:
     """Count, run by run, the entries that pass and fail each quality rule while bronze rows arrive."""
     lake = lake or Lakehouse.scratch(spark)
-    entries = _stream_entries(lake, RUN_QUALITY, data_dir, ["minutes_played", *silver.columns_checked_by(rules)])
+    entries = _stream_entries(lake, RUN_QUALITY, data_dir, silver.columns_checked_by(rules))
     return _monitor(lake, quality_report(entries, rules, ["run_ts"]), RUN_QUALITY)
 
 
@@ -132,6 +134,16 @@ def stream_load_freshness(
     return _monitor(lake, grouped_summary(records, ["load_date"], measures), LOAD_FRESHNESS)
 
 
+def stream_landing_health(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    """Watch the landing folder itself and count each run's malformed and ill-typed lines before they load."""
+    lake = lake or Lakehouse.scratch(spark)
+    landing = LandingZone(lake)
+    landing.land_lines(read_table(spark, data_dir, "landing_lines"))
+    measures = {"lines": "count(*)"} | {fault: f"count_if(fault = '{fault}')" for fault in (MALFORMED, WRONG_TYPE)}
+    lines = parse_lines(landing.stream(MAX_FILES_PER_BATCH))
+    return _monitor(lake, grouped_summary(lines, ["run_ts"], measures), LANDING_HEALTH)
+
+
 def _stream_entries(lake: Lakehouse, result: Table, data_dir: str, columns: Sequence[str]) -> DataFrame:
     bronze = read_bronze(lake.spark, data_dir, columns)
     needed = [name for name in bronze.columns if name in ("run_ts", "record_id", "player", "statistics")]

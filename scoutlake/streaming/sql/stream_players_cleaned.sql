@@ -1,5 +1,7 @@
 WITH lines AS (FROM landing_lines),
-records AS (SELECT row_number() OVER (ORDER BY file_path, line_no) AS record_id, run_ts, record.* FROM {{parsed_lines}}),
+records AS (
+    SELECT row_number() OVER (ORDER BY file_path, line_no) AS record_id, run_ts, record.* FROM {{parsed_lines}}
+),
 latest AS (
     FROM {{cleaned_entries}}
     QUALIFY row_number() OVER (
