@@ -79,19 +79,24 @@ def filter_league(entries: DataFrame, league_id: int) -> DataFrame:
 
 
 def candidates(
-    bronze: DataFrame, columns: Iterable[str] = FLAT_COLUMNS, order_by: Sequence[str] = BY_LOAD_ORDER
+    bronze: DataFrame,
+    columns: Iterable[str] = FLAT_COLUMNS,
+    order_by: Sequence[str] = BY_LOAD_ORDER,
+    per: Sequence[str] = (),
 ) -> DataFrame:
     """The latest entry of each stat line, cleaned and enriched, before any quality rule has acted.
 
     Each run restates a player's totals, so the latest entry replaces the others even if it has no minutes.
     Most entries are replaced, which is why only the fields that decide are cleaned beforehand. A later filter
     on the key, such as one league, still takes effect before the shuffle.
+
+    Naming columns of ``bronze`` in ``per``, such as a period, gives the latest entry for each of their values.
     """
     deciding = fields_for(name for name in (*LINE_KEY, *order_by) if name in FLAT_COLUMNS)
     entries = flatten_fields(nested_entries(bronze), deciding, keep=["*"])
-    latest = dedup_by_key(entries, PLAYER_FIRST_KEY, order_by)
+    latest = dedup_by_key(entries, [*PLAYER_FIRST_KEY, *per], order_by)
     others = [field for field in fields_for(columns) if field not in deciding]
-    return enrich(flatten_fields(latest, others, keep=[*order_by, *LINE_KEY]))
+    return enrich(flatten_fields(latest, others, keep=[*order_by, *LINE_KEY, *per]))
 
 
 def enrich(entries: DataFrame) -> DataFrame:

@@ -85,6 +85,11 @@ def add_measures(first: str, *others: str) -> str:
     return f"({' + '.join([f'bigint({first})', *others])})"
 
 
+def uniform_hash(*values: str) -> str:
+    """A number from 0 to 1 that looks random but is fixed by ``values``, so a retried task draws the same."""
+    return f"(xxhash64({', '.join(values)}) / pow(2, 64) + 0.5)"
+
+
 def comparable(value: str) -> str:
     """A double without its floating-point noise, for ordering and ties."""
     return f"round({value}, {COMPARED_DECIMALS})"

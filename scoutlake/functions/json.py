@@ -7,74 +7,59 @@ second is reached only if the text ends where its object does.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
+from scoutlake.functions.columns import sql_name, sql_text, struct_of
+
 MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_misfit",
-}
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
 
-def is_blank(text: str) -> Column:
-    """Whether the column ``text`` holds nothing but white space."""
-    return ~F.col(text).rlike(r"\S")
+def is_blank(text: str) -> str:
+    """SQL for whether ``text`` holds nothing but white space."""
+    return rf"({text} NOT RLIKE r'\S')"
 
 
-def is_json_object(text: str) -> Column:
-    """Whether the column ``text`` holds exactly one complete JSON object."""
-    pair = F.from_json(F.expr(f"concat('[', {text}, ',{{}}]')"), "array<struct<>>", _STRICT)
-    return F.to_json(pair).eqNullSafe("[{},{}]")
+def is_json_object(text: str) -> str:
+    """SQL for whether ``text`` holds exactly one complete JSON object."""
+    pair = _from_json(f"concat('[', {text}, ',{{}}]')", "array<struct<>>")
+    return f"(to_json({pair}) <=> '[{{}},{{}}]')"
 
 
-def parse_objects(
-    df: DataFrame, text: str, schema: StructType, checked: StructType | None = None
-) -> DataFrame:
+def parse_objects(df: DataFrame, text: str, schema: StructType, checked: StructType | None = None) -> DataFrame:
     """Add ``parsed``, the column ``text`` read as ``schema``, and ``fault``, null for a clean text.
 
     A text that is no JSON object is ``MALFORMED`` and parses to null. A value of another type than the
     schema's becomes null while everything around it stays; that is a ``WRONG_TYPE`` fault if the field
     belongs to ``checked``, by default the whole schema. Clean texts are parsed only once.
     """
-    storable = storable_type(schema)
     # A generator keeps later filters from being pushed below the parse, which would repeat it.
-    attempted = df.withColumn("_attempt", F.explode(F.array(_parse_pair(text, schema))))
-    record = F.expr("get(_attempt.pair, 0)")
-    clean = F.expr("_attempt._misfit IS NULL AND size(_attempt.pair) = 2") & record.isNotNull()
-    misfit = _parse_pair(text, checked or schema)["_misfit"].isNotNull()
-    graded = attempted.withColumn(
-        "_grade", F.when(clean, "clean").when(is_json_object(text), WRONG_TYPE).otherwise(MALFORMED)
+    attempted = df.selectExpr("*", f"explode(array({_parse_pair(text, schema)})) AS _attempt")
+    clean = "_attempt.misfit IS NULL AND size(_attempt.pair) = 2 AND get(_attempt.pair, 0) IS NOT NULL"
+    graded = attempted.selectExpr(
+        "*", f"IF({clean}, NULL, IF({is_json_object(text)}, '{WRONG_TYPE}', '{MALFORMED}')) AS _fault"
     )
-    grade = F.col("_grade")
-    return graded.withColumns(
-        {
-            "parsed": F.when(grade == "clean", record.cast(storable)).when(
-                grade == WRONG_TYPE, _salvage(F.col(text), schema)
-            ),
-            "fault": F.when((grade == MALFORMED) | ((grade == WRONG_TYPE) & misfit), grade),
-        }
-    ).drop("_attempt", "_grade")
-
-
-def array_texts(text: str, key: str) -> Column:
-    """Each element of the array under ``key`` as one line of JSON, whatever it holds."""
-    texts = F.from_json(text, f"{key} array<string>", _STRICT)[key]
-    values = F.from_json(text, f"{key} array<variant>", _STRICT)[key]
-    # Read as text, a string element loses its quotes; read as a variant, 81.0 would turn into 81.
-    return F.zip_with(
-        texts,
-        values,
-        lambda as_text, value: F.when(F.schema_of_variant(value) == "STRING", F.to_json(value)).otherwise(
-            F.coalesce(as_text, F.lit("null"))
-        ),
+    return graded.selectExpr(
+        "* EXCEPT (_attempt, _fault)",
+        f"""CASE WHEN _fault IS NULL THEN CAST(get(_attempt.pair, 0) AS {_ddl(storable_type(schema))})
+                 WHEN _fault = '{WRONG_TYPE}' THEN {_salvage(text, schema)} END AS parsed""",
+        f"""CASE WHEN _fault = '{WRONG_TYPE}' AND {_parse_pair(text, checked or schema)}.misfit IS NULL THEN NULL
+                 ELSE _fault END AS fault""",
     )
 
 
+def array_texts(text: str, key: str) -> str:
+    """SQL for the elements of the array under ``key``, each as one line of JSON, whatever it holds."""
+    texts, values = (f"{_from_json(text, f'{key} array<{kind}>')}.{key}" for kind in ("string", "variant"))
+    only_objects = f"""forall(texts, t -> startswith(t, '{{')) AND NOT contains({text}, '"{{')"""
+    # Read as text, a string element loses its quotes; read as a variant, 81.0 would turn into 81.
+    mixed = f"zip_with(texts, {values}, (t, v) -> IF(schema_of_variant(v) = 'STRING', to_json(v), nvl(t, 'null')))"
+    return _let("texts", texts, f"IF({only_objects}, texts, {mixed})")
+
+
 def storable_type(data_type: DataType, reserved: tuple[str, ...] = ()) -> DataType:
     """``data_type`` with field names that a table can hold.
 
@@ -96,17 +81,33 @@ def storable_type(data_type: DataType, reserved: tuple[str, ...] = ()) -> DataTy
     return StructType(fields)
 
 
-def _parse_pair(text: str, schema: StructType) -> Column:
-    wrapper = StructType().add("pair", ArrayType(schema)).add("_misfit", StringType())
-    return F.from_json(F.expr(f"""concat('{{"pair":[', {text}, ',{{}}]}}')"""), wrapper, _STRICT)
+def _ddl(data_type: DataType) -> str:
+    if isinstance(data_type, ArrayType):
+        return f"array<{_ddl(data_type.elementType)}>"
+    if isinstance(data_type, StructType):
+        fields = (f"{sql_name(field.name)}:{_ddl(field.dataType)}" for field in data_type)
+        return f"struct<{','.join(fields)}>"
+    return data_type.simpleString()
+
+
+def _from_json(text: str, ddl: str) -> str:
+    return f"from_json({text}, {sql_text(ddl)}, {_STRICT})"
+
+
+def _let(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is evaluated once however often it is used."""
+    return f"transform(array({value}), {name} -> {body})[0]"
+
 
+def _parse_pair(text: str, schema: StructType) -> str:
+    return _from_json(f"""concat('{{"pair":[', {text}, ',{{}}]}}')""", f"pair array<{_ddl(schema)}>, misfit string")
 
-def _salvage(text: Column, data_type: DataType) -> Column:
+
+def _salvage(text: str, data_type: DataType) -> str:
     """Parse arrays element by element, since Spark drops a whole array for one ill-typed element."""
     shallow = _arrays_as_text(data_type)
-    wrapped = F.concat(F.lit('{"value":'), text, F.lit("}"))
-    value = F.from_json(wrapped, StructType().add("value", shallow), _STRICT)["value"]
-    return _parse_arrays(value.cast(storable_type(shallow)), data_type)
+    parsed = _from_json(f"""concat('{{"value":', {text}, '}}')""", f"value {_ddl(shallow)}")
+    return _parse_arrays(f"CAST({parsed}.value AS {_ddl(storable_type(shallow))})", data_type)
 
 
 def _arrays_as_text(data_type: DataType) -> DataType:
@@ -117,16 +118,13 @@ def _arrays_as_text(data_type: DataType) -> DataType:
     return data_type
 
 
-def _parse_arrays(value: Column, data_type: DataType) -> Column:
-    if _arrays_as_text(data_type) == data_type:
+def _parse_arrays(value: str, data_type: DataType) -> str:
+    if _arrays_as_text(data_type).simpleString() == data_type.simpleString():
         return value
     if isinstance(data_type, ArrayType):
-        return F.transform(value, lambda element: _salvage(element, data_type.elementType))
-
-    def rebuild(struct: Column) -> Column:
-        fields = zip(storable_type(data_type).names, data_type, strict=True)
-        parts = [_parse_arrays(struct[name], field.dataType).alias(name) for name, field in fields]
-        return F.when(struct.isNotNull(), F.struct(*parts))
-
-    # Passing the struct through a lambda evaluates it once rather than once per field.
-    return F.transform(F.array(value), rebuild)[0]
+        return f"transform({value}, element -> {_salvage('element', data_type.elementType)})"
+    fields = struct_of(
+        f"{_parse_arrays(sql_name('shallow', name), field.dataType)} AS {sql_name(name)}"
+        for name, field in zip(storable_type(data_type).names, data_type, strict=True)
+    )
+    return _let("shallow", value, f"IF(shallow IS NULL, NULL, {fields})")

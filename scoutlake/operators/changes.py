@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoutlake.functions.columns import sql_text, struct_of
 from scoutlake.operators.joins import join_on
-from scoutlake.operators.slices import SLICE_ROWS, slices_for, with_slice
-from scoutlake.operators.summaries import grouped_summary
-from scoutlake.session import materialize_counted
+from scoutlake.operators.slices import SLICE_ROWS, Slices
+from scoutlake.operators.summaries import count_rows
 
 
 def pair_versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -22,48 +22,77 @@ def pair_versions(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFr
     return join_on(packed(old, "old"), packed(new, "new"), keys, "full")
 
 
-def diff_tables(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows of ``pair_versions`` that differ, with ``change_type`` and an update's ``changed_columns``."""
-    compared = sorted(set(new.columns).difference(keys))
+def describe_changes(pairs: DataFrame) -> DataFrame:
+    """The rows whose structs ``old`` and ``new`` differ, with ``change_type`` and an update's ``changed_columns``."""
+    compared = sorted(pairs.schema["new"].dataType.names)
     differing = ", ".join(f"IF(old.{name} <=> new.{name}, NULL, {sql_text(name)})" for name in compared)
-    changed = pair_versions(old, new, keys).where("NOT old <=> new")
-    return changed.selectExpr(
+    return pairs.where("NOT old <=> new").selectExpr(
         "*",
         "CASE WHEN old IS NULL THEN 'insert' WHEN new IS NULL THEN 'delete' ELSE 'update' END AS change_type",
         f"IF(change_type = 'update', concat_ws(',', {differing}), NULL) AS changed_columns",
     )
 
 
-def fold_repeats(
-    df: DataFrame, keys: Sequence[str], order_by: Sequence[str], content: str, slice_rows: int = SLICE_ROWS
-) -> DataFrame:
-    """One row per stretch of a key's consecutive rows with equal ``content``, nulls equal.
+def fold_repeats(df: DataFrame, keys: Sequence[str], order_by: Sequence[str], content: Sequence[str]) -> DataFrame:
+    """The first row of each stretch of a key's consecutive rows with equal ``content``, nulls equal.
+
+    ``order_by`` must tell the rows of a key apart. Appended are the stretch's number of ``copies`` and, as the
+    struct ``last``, the ``order_by`` columns of its last row. A key's rows meet in one task; if they can be
+    many, use ``fold_long_repeats``.
+    """
+    return _fold(df.selectExpr("*", "1L AS copies", f"{struct_of(order_by)} AS last"), keys, order_by, content)
 
-    ``order_by`` must tell the rows of a key apart. The result has the keys, ``content``, the number of
-    ``copies``, and the ``order_by`` columns of the stretch's ends as the structs ``first`` and ``last``.
 
-    Large inputs are folded slice by slice. After that only the two outer stretches of each slice are brought
-    together, so a key with most of the rows never meets in one task.
+def fold_long_repeats(
+    stored: DataFrame,
+    keys: Sequence[str],
+    order_by: Sequence[str],
+    content: Sequence[str],
+    slice_rows: int = SLICE_ROWS,
+) -> DataFrame:
+    """``fold_repeats`` for stored rows of which one key may own most.
+
+    The ordered rows are cut into slices, and a key that holds several cuts is hot. Its rows are folded slice by
+    slice, after which only the two outer stretches of each slice are brought together.
     """
-    place = struct_of(order_by)
-    rows, row_count = materialize_counted(df.selectExpr(*keys, f"{place} AS first", f"{content} AS content"))
-    slices = slices_for(row_count, slice_rows)
-    singles = rows.selectExpr("*", "first AS last", "1L AS copies", f"{struct_of([*keys, 'first'])} AS _key")
-    folded = _fold(with_slice(singles, "_key", row_count, slices), [*keys, "_slice"], "true")
-    if slices == 1:
-        return folded.drop("_slice")
-
-    window = f"OVER (PARTITION BY {', '.join(keys)}, _slice ORDER BY first)"
-    marked = folded.selectExpr(
-        "*", f"lag(copies) {window} IS NULL AS _opens", f"lead(copies) {window} IS NULL AS _closes"
+    place = f"struct({struct_of(keys)} AS owner, {', '.join(order_by)}) AS _place"
+    slices = Slices(stored.selectExpr(place), "_place", stored.count(), slice_rows)
+    owners = stored.sparkSession.range(0, 1, numPartitions=1).select(F.inline(slices.cuts["owner"]))
+    hot_keys = F.broadcast(count_rows(owners, keys).where("row_count > 1").select(*keys))
+    if hot_keys.isEmpty():
+        return fold_repeats(stored, keys, order_by, content)
+
+    ordinary = fold_repeats(join_on(stored, hot_keys, keys, "anti"), keys, order_by, content)
+    hot = slices.assign(join_on(stored, hot_keys, keys, "semi").selectExpr("*", place)).drop("_place")
+    pieces = fold_repeats(hot, [*keys, "_slice"], order_by, content)
+    in_slice = f"OVER (PARTITION BY {', '.join(keys)}, _slice ORDER BY {', '.join(order_by)})"
+    marked = pieces.selectExpr(
+        "*",
+        f"lag(copies) {in_slice} IS NULL AS _opens",
+        f"IF(lag(copies) {in_slice} IS NULL OR lead(copies) {in_slice} IS NULL, NULL, _slice) AS _inside",
     )
-    apart = marked.selectExpr("*", "IF(_opens OR _closes, NULL, _slice) AS _inside")
-    return _fold(apart, [*keys, "_inside"], "_opens").drop("_inside")
+    joined = _fold(marked, [*keys, "_inside"], order_by, content, adjacent="_opens")
+    return ordinary.unionByName(joined.drop("_slice", "_opens", "_inside"))
 
 
-def _fold(stretches: DataFrame, partition: Sequence[str], adjacent: str) -> DataFrame:
-    window = f"OVER (PARTITION BY {', '.join(partition)} ORDER BY first)"
-    marked = stretches.selectExpr("*", f"{adjacent} AND lag(content) {window} <=> content AS _continues")
-    numbered = marked.selectExpr("*", f"count_if(NOT _continues) {window} AS _stretch")
-    measures = {"content": "any_value(content)", "first": "min(first)", "last": "max(last)", "copies": "sum(copies)"}
-    return grouped_summary(numbered, [*partition, "_stretch"], measures).drop("_stretch")
+def _fold(
+    stretches: DataFrame, keys: Sequence[str], order_by: Sequence[str], content: Sequence[str], adjacent: str = "true"
+) -> DataFrame:
+    """Merge each stretch for which ``adjacent`` holds into the one before it, if their content is equal."""
+    history = f"PARTITION BY {', '.join(keys)} ORDER BY {', '.join(order_by)}"
+    earlier = f"OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    entire = f"OVER ({history} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+    same = " AND ".join(f"lag({column}) OVER ({history}) <=> {column}" for column in content)
+    marked = stretches.selectExpr(
+        "* EXCEPT (copies, last)",
+        f"{adjacent} AND {same} AS _same",
+        f"struct(sum(copies) {earlier} AS copies, lag(last) OVER ({history}) AS last) AS _before",
+        f"struct(sum(copies) {entire} AS copies, last_value(last) {entire} AS last) AS _end",
+    )
+    # A stretch ends with whatever came just before the next one, or with the history.
+    through = f"coalesce(lead(_before) OVER ({history}), _end)"
+    return marked.where("NOT _same OR _before.copies IS NULL").selectExpr(
+        "* EXCEPT (_same, _before, _end)",
+        f"{through}.copies - coalesce(_before.copies, 0) AS copies",
+        f"{through}.last AS last",
+    )

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from scoutlake.functions.columns import sql_number
+from scoutlake.functions.columns import sql_number, uniform_hash
 from scoutlake.operators.summaries import grouped_summary
 
 _SAMPLE_ROWS = 4000
@@ -71,8 +71,7 @@ def _coreset(
     """About ``_SAMPLE_ROWS`` rows with weights. Far rows are likelier, as they could be clusters of their own."""
     remoteness = f"({' + '.join(f'pow({name}, 2)' for name in columns)}) / {len(columns)}"
     chance = f"least({sql_number(_SAMPLE_ROWS / row_count)} * (1 + {remoteness}) / 2, 1D)"
-    lot = f"(xxhash64({', '.join(row_key)}) / pow(2, 64) + 0.5)"
-    drawn = df.where(f"{lot} <= {chance}").selectExpr(*columns, f"1 / {chance}").collect()
+    drawn = df.where(f"{uniform_hash(*row_key)} <= {chance}").selectExpr(*columns, f"1 / {chance}").collect()
     if len({row[:-1] for row in drawn}) < k:
         drawn += df.selectExpr(*columns, "1D").distinct().orderBy(*columns).take(k)
     sample = np.array(sorted(drawn))

@@ -9,9 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scoutlake.functions.columns import sql_number
-from scoutlake.operators.joins import join_on, with_group_summary
+from scoutlake.operators.joins import broadcast_if_small, join_on, with_group_summary
 from scoutlake.operators.summaries import grouped_summary
-from scoutlake.session import materialize, materialize_counted, materialize_measured
+from scoutlake.session import materialize, materialize_sized, materialize_measured
 
 # A graph that has been contracted to this many edges, about 3 MB, is finished by a single task.
 FINAL_EDGES = 200_000
@@ -39,10 +39,10 @@ def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> Da
     merges = []
     while True:
         simple = edges.where("src <> dst").selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
-        edges, edge_count = materialize_counted(simple.distinct())
+        edges, edge_count = materialize_sized(simple.distinct())
         if edge_count <= final_edges:
             break
-        merges.append(materialize(_merge_neighbours(edges, seed=len(merges))))
+        merges.append(materialize_sized(_merge_neighbours(edges, seed=len(merges)))[0])
         for end, other in (("src", "dst"), ("dst", "src")):
             renamed = merges[-1].withColumnRenamed("node", end)
             edges = join_on(edges, renamed, [end]).selectExpr(f"merged AS {end}", other)
@@ -69,7 +69,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     received = nodes.selectExpr("node", "0D AS received").limit(0)
     base = 1 / node_count
     for _ in range(iterations):
-        flows = links.join(received, "node", "left").selectExpr(
+        flows = links.join(broadcast_if_small(received, node_count), "node", "left").selectExpr(
             "dst AS node", f"share * (coalesce(received, 0) + {sql_number(base)}) AS flow"
         )
         received, measured = materialize_measured(

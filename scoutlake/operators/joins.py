@@ -9,6 +9,13 @@ from pyspark.sql import functions as F
 
 from scoutlake.operators.summaries import grouped_summary
 
+BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(narrow: DataFrame, row_count: int) -> DataFrame:
+    """Have a frame of a few numbers per row broadcast if ``row_count`` allows; else it is joined as usual."""
+    return F.broadcast(narrow) if row_count <= BROADCAST_ROWS else narrow
+
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on equal ``keys``, nulls included, and keep one copy of each key column.

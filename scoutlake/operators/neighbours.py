@@ -13,11 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scoutlake.functions.columns import struct_of
+from scoutlake.functions.columns import struct_of, uniform_hash
 from scoutlake.operators.dedup import greatest_per_key
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.summaries import count_rows, grouped_summary
-from scoutlake.session import materialize, materialize_counted
+from scoutlake.session import materialize_sized, spread_out
 
 CELL_ROWS = 192
 _SPLIT_DEPTH = 5
@@ -38,91 +38,100 @@ def nearest_neighbours(
     """For each row that meets ``is_query``, the ``k`` nearest rows of its group that have another ``owner``.
 
     Gives ``query`` and ``match``, both structs of the ``key`` columns, ``match_no`` from 1 and the Euclidean
-    ``distance`` over the finite, non-null ``columns``. ``points`` is read three times, so pass stored rows.
+    ``distance`` over the finite ``columns``, in which null counts as 0. ``points`` is read twice.
     """
-    packed = points.selectExpr(
+    located = points.selectExpr(
         f"{struct_of(key)} AS id",
-        f"{struct_of(groups)} AS space",
         f"{owner} AS owner",
-        f"array({', '.join(columns)}) AS x",
+        *(f"coalesce({column}, 0D) AS x{axis}" for axis, column in enumerate(columns)),
+        f"to_json({struct_of(groups)}) AS cell",
         f"({is_query}) AS asks",
-        "'' AS cell",
     )
-    grid = _Grid(_without_surplus_copies(packed, k), len(columns), max(cell_rows, 8 * k))
-    queries = packed.where("asks")
+    grid = _Grid(len(columns))
+    grid.index(_without_surplus_copies(located.drop("asks"), grid.per_axis("x{0}"), k), max(cell_rows, 8 * k))
 
-    at_home = grid.candidates(grid.descend(queries))
-    radii = grouped_summary(at_home, ["id"], {"reach": f"get(sort_array(collect_list(squared)), {k - 1})"})
-    searching = join_on(queries, radii, ["id"], "left").fillna(float("inf"), ["reach"])
-    in_reach = grid.candidates(grid.descend(searching, within="reach")).where("squared <= reach")
+    queries = located.where("asks").selectExpr("* EXCEPT (asks)", "cell AS root")
+    kth = f"coalesce(get(sort_array(collect_list(squared)), {k - 1}), double('inf'))"
+    at_home = grouped_summary(grid.candidates(spread_out(queries)), queries.drop("cell").columns, {"reach": kth})
+    searching, _ = materialize_sized(at_home.withColumnRenamed("root", "cell"))
+    in_reach = grid.candidates(spread_out(searching), within="reach").where("squared <= reach")
 
     number = "row_number() OVER (PARTITION BY id ORDER BY squared, match)"
     found = in_reach.selectExpr("id AS query", "match", f"{number} AS match_no", "sqrt(squared) AS distance")
     return found.where(f"match_no <= {k}")
 
 
-def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+def _without_surplus_copies(points: DataFrame, coordinates: Sequence[str], k: int) -> DataFrame:
     """Thin out candidates at the very same spot, which no box could separate.
 
     Up to k stay per owner and 2k in all. Whoever asks, k of other owners are left if there were k, and the
     ones removed tie with them, so no answer gets worse.
     """
-    per_owner = greatest_per_key(points, ["space", "x", "owner"], ["id"], k)
-    return greatest_per_key(per_owner, ["space", "x"], ["id"], 2 * k)
+    per_owner = greatest_per_key(points, [*coordinates, "cell", "owner"], ["id"], k)
+    return greatest_per_key(per_owner, [*coordinates, "cell"], ["id"], 2 * k)
 
 
 class _Grid:
-    """Candidates in cells of at most ``cell_rows``, and one table of boxes per level that leads to them."""
+    """Candidates in cells of bounded size, and one table of boxes per level that leads to them."""
 
-    def __init__(self, points: DataFrame, dimensions: int, cell_rows: int):
-        self._axes = range(dimensions)
+    def __init__(self, dimensions: int):
+        self._dimensions = dimensions
         self._levels: list[DataFrame] = []
-        points = materialize(points)
+        self._points: DataFrame | None = None
+
+    def per_axis(self, *templates: str) -> list[str]:
+        """Each template once for every axis, whose number replaces ``{0}``."""
+        return [template.format(axis) for template in templates for axis in range(self._dimensions)]
+
+    def index(self, points: DataFrame, cell_rows: int) -> None:
+        """Divide cells until none has more than ``cell_rows`` of the points."""
         while True:
-            sizes = count_rows(points, ["space", "cell"]).where(f"row_count > {cell_rows}")
-            crowded, crowded_count = materialize_counted(self._with_bounds(sizes))
+            points, _ = materialize_sized(points)
+            sizes = count_rows(points, ["cell"]).where(f"row_count > {cell_rows}")
+            crowded, crowded_count = materialize_sized(self._with_box(sizes))
             if not crowded_count:
                 break
-            self._levels.append(materialize(_split_cells(points, crowded, cell_rows)))
-            points = materialize(self._step_down(points, self._levels[-1], within=None))
-        self._points = points.selectExpr("space", "cell", "id AS match", "owner AS match_owner", "x AS y")
+            self._levels.append(materialize_sized(self._divide(points, crowded, cell_rows))[0])
+            points = self._step_down(points, self._levels[-1], within=None)
+        self._points = points.selectExpr("cell", "id AS match", "owner AS match_owner", *self.per_axis("x{0} AS y{0}"))
+
+    def candidates(self, queries: DataFrame, within: str | None = None) -> DataFrame:
+        """Each query with every ``match`` in its own cell, or in all cells within a squared distance.
 
-    def descend(self, queries: DataFrame, within: str | None = None) -> DataFrame:
-        """Each query with the cell that contains it, or once for every cell within a squared distance."""
+        ``squared`` is their squared distance, or null for a match of the same owner.
+        """
         for boxes in self._levels:
             queries = self._step_down(queries, boxes, within)
-        return queries
+        squared = " + ".join(self.per_axis("(x{0} - y{0}) * (x{0} - y{0})"))
+        pairs = join_on(queries, self._points, ["cell"])
+        return pairs.selectExpr("*", f"IF(owner <=> match_owner, NULL, {squared}) AS squared")
 
-    def candidates(self, queries: DataFrame) -> DataFrame:
-        """Each query with every ``match`` of another owner in its cell, and their ``squared`` distance."""
-        pairs = join_on(queries, self._points, ["space", "cell"]).where("NOT owner <=> match_owner")
-        return pairs.selectExpr("*", f"{self._sum_of_squares('x[{0}] - y[{0}]')} AS squared")
-
-    def _with_bounds(self, cells: DataFrame) -> DataFrame:
+    def _with_box(self, cells: DataFrame) -> DataFrame:
         if self._levels:
-            boxes = self._levels[-1].selectExpr("space", "child AS cell", "low", "high")
-            return join_on(cells, boxes, ["space", "cell"])
-        low, high = (f"array_repeat(double('{end}'), {len(self._axes)})" for end in ("-inf", "inf"))
-        return cells.selectExpr("*", f"{low} AS low", f"{high} AS high")
+            return cells.join(self._levels[-1].selectExpr("child AS cell", "box"), "cell")
+        low, high = (f"array_repeat(double('{end}'), {self._dimensions})" for end in ("-inf", "inf"))
+        return cells.selectExpr("*", f"array({low}, {high}) AS box")
+
+    def _divide(self, points: DataFrame, crowded: DataFrame, cell_rows: int) -> DataFrame:
+        drawn = points.join(crowded, "cell").where(f"{uniform_hash('id', 'cell')} <= {_SAMPLE_ROWS} / row_count")
+        sample = {"sample": f"collect_list(array({', '.join(self.per_axis('x{0}'))}))"}
+        samples = grouped_summary(drawn, ["cell"], sample).join(crowded, "cell")
+        boxes = _split_boxes(samples, cell_rows).selectExpr("cell", "posexplode(boxes) AS (number, box)")
+        bounds = self.per_axis("box[0][{0}] AS low{0}", "box[1][{0}] AS high{0}")
+        return boxes.selectExpr("cell", "concat(cell, '/', number) AS child", "box", *bounds)
 
     def _step_down(self, rows: DataFrame, boxes: DataFrame, within: str | None) -> DataFrame:
         if within:
-            wanted = f"{self._sum_of_squares('greatest(low[{0}] - x[{0}], x[{0}] - high[{0}], 0D)')} <= {within}"
+            gap = "greatest(low{0} - x{0}, x{0} - high{0}, 0D)"
+            wanted = f"{' + '.join(self.per_axis(f'{gap} * {gap}'))} <= {within}"
         else:
-            wanted = " AND ".join(f"x[{axis}] > low[{axis}] AND x[{axis}] <= high[{axis}]" for axis in self._axes)
-        matched = join_on(rows, boxes, ["space", "cell"], "left").where(f"child IS NULL OR ({wanted})")
-        others = [name for name in rows.columns if name != "cell"]
-        return matched.selectExpr(*others, "coalesce(child, cell) AS cell")
-
-    def _sum_of_squares(self, term: str) -> str:
-        return " + ".join(f"pow({term.format(axis)}, 2)" for axis in self._axes)
+            wanted = " AND ".join(self.per_axis("x{0} > low{0} AND x{0} <= high{0}"))
+        matched = join_on(rows, boxes, ["cell"], "left").where(f"child IS NULL OR ({wanted})")
+        return matched.selectExpr(*rows.drop("cell").columns, "coalesce(child, cell) AS cell")
 
 
-def _split_cells(points: DataFrame, crowded: DataFrame, cell_rows: int) -> DataFrame:
-    """Divide each crowded cell's box into up to 32, at the medians of a bounded sample of its points."""
-    lot = "xxhash64(id, cell) / pow(2, 64) + 0.5"
-    drawn = join_on(points, crowded, ["space", "cell"]).where(f"{lot} <= {_SAMPLE_ROWS} / row_count")
-    samples = grouped_summary(drawn, crowded.columns, {"sample": "collect_list(x)"})
+def _split_boxes(samples: DataFrame, cell_rows: int) -> DataFrame:
+    """Divide each cell's box, a low and a high corner, into up to 32 at the medians of its sample."""
 
     def boxes_of(sample: np.ndarray, low: np.ndarray, high: np.ndarray, enough: float, depth: int) -> list:
         if depth == 0 or len(sample) <= enough:
@@ -132,6 +141,8 @@ def _split_cells(points: DataFrame, crowded: DataFrame, cell_rows: int) -> DataF
         cuts = np.stack([median, np.nextafter(median, -np.inf)])
         below = (sample <= cuts[:, None, :]).sum(axis=1)
         merit = np.minimum(below, len(sample) - below) ** 2 * np.abs(sample - median).mean(axis=0)
+        if not merit.any():
+            return boxes_of(sample, low, high, enough, 0)
         side, axis = np.unravel_index(merit.argmax(), merit.shape)
         cut, on_axis = cuts[side, axis], np.arange(len(low)) == axis
         lower = sample[:, axis] <= cut
@@ -143,12 +154,9 @@ def _split_cells(points: DataFrame, crowded: DataFrame, cell_rows: int) -> DataF
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             boxes = []
-            for cell in batch.to_pylist():
-                sample, low, high = (np.array(cell[name]) for name in ("sample", "low", "high"))
-                enough = len(sample) / cell["row_count"] * cell_rows / 2
-                boxes.append(boxes_of(sample, low, high, enough, _SPLIT_DEPTH))
-            yield batch.select(["space", "cell"]).append_column("boxes", pa.array(boxes))
-
-    columns = f"{crowded.select('space', 'cell').schema.toDDL()}, boxes array<array<array<double>>>"
-    numbered = samples.mapInArrow(split, columns).selectExpr("space", "cell", "posexplode(boxes) AS (number, box)")
-    return numbered.selectExpr("space", "cell", "concat(cell, '/', number) AS child", "box[0] AS low", "box[1] AS high")
+            for sample, box, row_count in zip(batch["sample"], batch["box"], batch["row_count"], strict=True):
+                enough = len(sample) / row_count.as_py() * cell_rows / 2
+                boxes.append(boxes_of(np.array(sample.as_py()), *np.array(box.as_py()), enough, _SPLIT_DEPTH))
+            yield pa.record_batch({"cell": batch["cell"], "boxes": boxes})
+
+    return samples.mapInArrow(split, "cell string, boxes array<array<array<double>>>")

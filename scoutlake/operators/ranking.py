@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scoutlake.functions.columns import struct_of
 from scoutlake.operators.dedup import greatest_per_key
 from scoutlake.operators.joins import join_on
-from scoutlake.operators.slices import SLICE_ROWS, slices_for, with_slice
+from scoutlake.operators.slices import SLICE_ROWS, Slices
 from scoutlake.operators.summaries import count_rows
 from scoutlake.session import materialize_counted
 
@@ -38,20 +38,20 @@ def rank_rows(
     """
     if row_count is None:
         df, row_count = materialize_counted(df)
-    slices = slices_for(row_count, slice_rows)
     keyed = df.selectExpr("*", f"{_sort_key([*groups, *order_by])} AS _key")
-    sliced = with_slice(keyed, "_key", row_count, slices)
+    slices = Slices(keyed, "_key", row_count, slice_rows)
+    sliced = slices.assign(keyed)
 
     # The rows of an odd slice are all tied, so they can be spread over any number of tasks.
-    spread = f"IF(_slice % 2 = 1, pmod(xxhash64(*), {slices}), 0)"
+    spread = f"IF(_slice % 2 = 1, pmod(xxhash64(*), {slices.count}), 0)"
     partition = ", ".join([*groups, "_slice", "_spread"])
     ranked = sliced.selectExpr("*", f"{spread} AS _spread").selectExpr(
         "*", f"bigint(rank() OVER (PARTITION BY {partition} ORDER BY _key DESC)) AS {name}"
     )
-    if slices > 1:
+    if slices.count > 1:
         # Only a group that crosses a cut has rows ahead of a slice: at most two such rows per cut.
-        ahead = F.broadcast(_rows_ahead(count_rows(sliced, [*groups, "_slice"]), groups, "_slice").where("_ahead > 0"))
-        ranked = join_on(ranked, ahead, [*groups, "_slice"], "left")
+        ahead = _rows_ahead(count_rows(sliced, [*groups, "_slice"]), groups, "_slice").where("_ahead > 0")
+        ranked = join_on(ranked, F.broadcast(ahead), [*groups, "_slice"], "left")
         ranked = ranked.withColumn(name, F.expr(f"{name} + coalesce(_ahead, 0)"))
     return ranked.drop("_key", "_slice", "_spread", "_ahead")
 

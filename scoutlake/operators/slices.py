@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -15,30 +15,31 @@ MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 16
 
 
-def slices_for(row_count: int, slice_rows: int = SLICE_ROWS) -> int:
-    """How many slices ``row_count`` rows are cut into."""
-    return min(max(math.ceil(row_count / slice_rows), 1), MAX_SLICES)
+class Slices:
+    """The ``count`` ranges into which the values of the column ``key`` are divided by the sorted ``cuts``.
 
-
-def with_slice(df: DataFrame, key: str, row_count: int, slices: int) -> DataFrame:
-    """Add ``_slice``, a number that never falls as the column ``key`` rises.
-
-    The cuts come from a sample of a few rows per slice and enter the plan as a constant, so a row gets
-    the same slice each time it is computed. A key that equals a cut has an odd-numbered slice to itself.
-    Any key frequent enough to fill a slice is among the cuts, which keeps the even slices small.
+    The cuts come from a sample of a few rows per slice and enter the plan as a constant, so a row gets the
+    same slice each time it is computed. An input that fits one slice is not sampled.
     """
-    cuts_json = _sample_cuts(df, key, row_count, slices) if slices > 1 else "[]"
-    cuts = F.array_distinct(F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(df.schema[key].dataType))))
-    located = df.withColumn("_slice", count_below(cuts, F.col(key), slices))
-    return located.withColumn("_slice", _slice_number(cuts, F.col(key), F.col("_slice")))
-
-
-def _slice_number(cuts: Column, key: Column, cuts_below: Column) -> Column:
-    return cuts_below * 2 + F.get(cuts, cuts_below).eqNullSafe(key).cast("int")
-
 
-def _sample_cuts(df: DataFrame, key: str, row_count: int, slices: int) -> str:
-    sample = df.select(key).sample(fraction=min(slices * _SAMPLES_PER_SLICE / row_count, 1.0), seed=0)
-    evenly_spaced = f"transform(sequence(1, {slices - 1}), i -> get(keys, int(size(keys) * (i / {slices}))))"
-    ordered = sample.selectExpr(f"sort_array(collect_list({key})) AS keys")
-    return ordered.selectExpr(f"to_json(array_compact({evenly_spaced}))").first()[0]
+    def __init__(self, df: DataFrame, key: str, row_count: int, slice_rows: int = SLICE_ROWS):
+        self._key = key
+        self.count = min(max(math.ceil(row_count / slice_rows), 1), MAX_SLICES)
+        as_json = self._sample_cuts(df, row_count) if self.count > 1 else "[]"
+        self.cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(df.schema[key].dataType)))
+
+    def assign(self, df: DataFrame) -> DataFrame:
+        """Add ``_slice``, a number that never falls as the key rises.
+
+        A key that equals a cut has an odd-numbered slice to itself. Any key frequent enough to fill a slice
+        is among the cuts, which keeps the even slices small.
+        """
+        key, below = F.col(self._key), F.col("_slice")
+        located = df.withColumn("_slice", count_below(self.cuts, key, self.count))
+        return located.withColumn("_slice", below * 2 + F.get(self.cuts, below).eqNullSafe(key).cast("int"))
+
+    def _sample_cuts(self, df: DataFrame, row_count: int) -> str:
+        sample = df.select(self._key).sample(fraction=min(self.count * _SAMPLES_PER_SLICE / row_count, 1.0), seed=0)
+        ordered = sample.selectExpr(f"sort_array(collect_list({self._key})) AS keys")
+        evenly_spaced = f"transform(sequence(1, {self.count - 1}), i -> get(keys, int(i / {self.count} * size(keys))))"
+        return ordered.selectExpr(f"to_json(array_compact({evenly_spaced}))").first()[0]

@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from scoutlake.domain.record import record_schema
-from scoutlake.session import materialize_measured
+from scoutlake.session import materialize, materialize_measured
 from scoutlake.sources import responses
 from scoutlake.sources.bronze import parse_lines
 from scoutlake.sources.dataset import read_table
@@ -95,7 +95,7 @@ def extract_player_pages(spark: SparkSession, data_dir: str, lake: Lakehouse | N
 def land_player_files(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Land the records of all accepted pages as JSON lines, and return the landing folder read back."""
     landing = LandingZone(lake or Lakehouse.scratch(spark))
-    landing.land_pages(read_rosters(read_table(spark, data_dir, "player_pages")).accepted_pages)
+    landing.land_pages(materialize(read_rosters(read_table(spark, data_dir, "player_pages")).accepted_pages))
     return parse_lines(landing.read(), record_schema(["player.id", "entry.team.id"])).selectExpr(
         "run_ts", "parsed.player.id AS player_id", "array_size(parsed.statistics) AS entries", "line_text"
     )

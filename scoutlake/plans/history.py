@@ -6,6 +6,8 @@ history grows with the calendar only, however many records the key has.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from scoutlake.domain import silver
 from scoutlake.domain.record import LINE_KEY, PLAYER_FIRST_KEY, fields_for
 from scoutlake.domain.silver import ACTIVE, BY_LOAD_ORDER, IDENTIFIED
 from scoutlake.domain.target import DEFAULT_TARGET, Target
-from scoutlake.functions.columns import named, struct_of
+from scoutlake.functions.columns import named
 from scoutlake.operators.changes import fold_repeats
 from scoutlake.operators.dedup import dedup_by_key
 from scoutlake.operators.flatten import flatten_fields
@@ -24,7 +26,7 @@ from scoutlake.sources.dataset import read_records
 
 _PROFILE = ("player_name", "nationality", "height_cm", "weight_kg")
 _GAINS = {"minutes_gained": "minutes_played", "goals_gained": "goals_total", "assists_gained": "assists_total"}
-_STRETCHES = "OVER (PARTITION BY player_id ORDER BY first)"
+_STRETCHES = "OVER (PARTITION BY player_id ORDER BY run_ts)"
 _MONTH = "trunc(date(run_ts), 'MONTH')"
 
 
@@ -43,25 +45,25 @@ def player_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep dated versions of each player's name, nationality and measurements, without gaps or overlaps."""
     fields = fields_for(["player_id", *_PROFILE])
     profiles = flatten_fields(read_records(spark, data_dir), fields, keep=["run_ts", "record_id"])
-    return _stretches(profiles, struct_of(_PROFILE)).selectExpr(
+    return _stretches(profiles, _PROFILE).selectExpr(
         "player_id",
         f"row_number() {_STRETCHES} AS version",
-        "content.*",
-        "first.run_ts AS valid_from",
-        f"lead(first.run_ts) {_STRETCHES} AS valid_to",
+        *_PROFILE,
+        "run_ts AS valid_from",
+        f"lead(run_ts) {_STRETCHES} AS valid_to",
     )
 
 
 def injury_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive injury spells from the point-in-time flag that bronze keeps and silver drops."""
     flags = read_records(spark, data_dir).selectExpr("player.id AS player_id", "player.injured", "run_ts", "record_id")
-    stretches = _stretches(flags.where("injured IS NOT NULL"), "injured").selectExpr(
-        "content AS injured",
+    stretches = _stretches(flags.where("injured IS NOT NULL"), ["injured"]).selectExpr(
+        "injured",
         "player_id",
-        "first.run_ts AS first_seen",
+        "run_ts AS first_seen",
         "last.run_ts AS last_seen",
         "copies AS observations",
-        f"lead(first.run_ts) {_STRETCHES} AS recovered_at",
+        f"lead(run_ts) {_STRETCHES} AS recovered_at",
     )
     return stretches.where("injured").drop("injured")
 
@@ -114,7 +116,7 @@ def nationality_summary_history(spark: SparkSession, data_dir: str, target: Targ
     return grouped_summary(in_force, ["month_start", "nationality"], {name: f"sum({name})" for name in measures})
 
 
-def _stretches(records: DataFrame, content: str) -> DataFrame:
+def _stretches(records: DataFrame, content: Sequence[str]) -> DataFrame:
     """Each player's spans of equal ``content``, judged by the last record of each run start."""
     observations = dedup_by_key(records.where("player_id IS NOT NULL"), ["player_id", "run_ts"], ["record_id"])
     return fold_repeats(observations, ["player_id"], ["run_ts"], content)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,12 +13,12 @@ from scoutlake.functions.columns import sql_name
 from scoutlake.functions.times import sql_time
 from scoutlake.operators.quality import require_rows
 from scoutlake.plans.extraction import extract_live, store_rosters, validate_live, validate_runs, work_list
-from scoutlake.session import small_frame
+from scoutlake.session import small_frame, spread_out
 from scoutlake.sources.bronze import BronzeTable, parse_lines
 from scoutlake.sources.dataset import read_table
 from scoutlake.sources.lakehouse import AUDIT, Lakehouse, Table
 from scoutlake.sources.landing import LandingZone
-from scoutlake.sources.schemas import Leaf, SchemaStore, evolve_schema, infer_schema, is_filled, leaves
+from scoutlake.sources.schemas import Leaf, SchemaStore, evolve_schema, infer_schema, is_filled, leaves, schema_versions
 from scoutlake.sources.service import Fetch, Pace
 from scoutlake.streaming.loading import ingest_incremental
 
@@ -85,7 +88,7 @@ def split_newest_run(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 def infer_json_schema(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Infer the nested schema of all landed records, store it, and list the stored paths with their types."""
     store = SchemaStore(lake or Lakehouse.scratch(spark), "landing_lines")
-    store.save(infer_schema(read_table(spark, data_dir, "landing_lines")))
+    store.save(infer_schema(spread_out(read_table(spark, data_dir, "landing_lines"))))
     paths = [(leaf.path, leaf.data_type.simpleString()) for leaf in leaves(store.load())]
     return small_frame(spark, paths, "path string, data_type string")
 
@@ -94,20 +97,25 @@ def pending_schema_changes(spark: SparkSession, data_dir: str, lake: Lakehouse |
     """List the fields that loading the landed lines would add to bronze, without loading anything."""
     stored = BronzeTable(lake).record_schema() if lake else record_schema()
     known = {leaf.steps for leaf in leaves(stored)}
-    widened = evolve_schema(stored, read_table(spark, data_dir, "landing_lines"))
+    widened = evolve_schema(stored, spread_out(read_table(spark, data_dir, "landing_lines")))
     return small_frame(spark, [_describe(leaf) for leaf in leaves(widened) if leaf.steps not in known], _NEW_FIELD)
 
 
-def evolve_bronze_schema(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Load the lines run by run, as the daily job would have, and list the fields that this added."""
-    lake = lake or Lakehouse.scratch(spark)
+def evolve_bronze_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the runs in time order into a new bronze table, and list the fields that they add to it.
+
+    Each run is loaded under the schema as it then stands. A run that adds no field shares a load with the
+    one before, so a long history needs few loads.
+    """
+    lake = Lakehouse.scratch(spark)
     landing, bronze = LandingZone(lake), BronzeTable(lake)
-    lines = read_table(spark, data_dir, "landing_lines")
-    landing.land_lines(lines)
+    landing.land_lines(read_table(spark, data_dir, "landing_lines"))
     landed = landing.read()
-    for run_ts in lines.selectExpr("sort_array(collect_set(run_ts))").first()[0]:
+    versions = schema_versions(bronze.record_schema(), landed)
+    for start, end in pairwise([*versions, datetime.max]):
         # The run is read off the path, so each load opens its own files only.
-        bronze.append(landed.where(f"run_ts = {sql_time(run_ts)}"), f"run-{run_ts:%Y%m%d_%H%M%S_%f}")
+        runs = landed.where(f"run_ts >= {sql_time(start)} AND run_ts < {sql_time(end)}")
+        bronze.append(runs, f"from-{start:%Y%m%d_%H%M%S_%f}", versions[start])
     return added_fields(bronze)
 
 
@@ -127,7 +135,7 @@ def _describe(leaf: Leaf) -> tuple:
 
 def rescue_bad_records(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
     """Quarantine the landed lines that are malformed or changed a field's type, whole, for auditing."""
-    lines = parse_lines(read_table(spark, data_dir, "landing_lines"))
+    lines = parse_lines(spread_out(read_table(spark, data_dir, "landing_lines")))
     return (lake or Lakehouse.scratch(spark)).write(bad_lines(lines), BAD_LINES)
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoutlake.domain.record import fields_for
 from scoutlake.operators.flatten import flatten_fields
 from scoutlake.operators.graph import linked_groups, page_rank
-from scoutlake.operators.joins import join_on, with_group_summary
+from scoutlake.operators.joins import broadcast_if_small, join_on, with_group_summary
 from scoutlake.operators.summaries import count_rows, grouped_summary
 from scoutlake.plans.careers import MAIN_TEAM, PLAYER_SEASON, club_minutes, last_season
 from scoutlake.plans.inputs import read_silver
@@ -27,7 +27,7 @@ def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     clues = players.where("player_id IS NOT NULL").selectExpr(
         "player_id", f"explode(array(array(photo), array({', '.join(parts)}))) AS clue"
     )
-    usable = clues.selectExpr("player_id", "IF(NOT array_contains(clue, ''), to_json(clue), NULL) AS clue")
+    usable = clues.selectExpr("player_id", "IF(forall(clue, part -> part <> ''), to_json(clue), NULL) AS clue")
     clusters = materialize(linked_groups(materialize(usable), "player_id", via="clue"))
     sized = with_group_summary(clusters, ["component"], {"cluster_size": "count(*)"})
     return sized.withColumnRenamed("component", "cluster_id")
@@ -69,15 +69,19 @@ def league_adjusted_ratings(
     rated = read_silver(spark, data_dir, ["rating"]).where("rating IS NOT NULL")
     sums = {"lines": "count(*)", "minutes": "sum(minutes_played)", "points": "sum(rating * minutes_played)"}
     spells = materialize(grouped_summary(rated, ["league_id", "player_id"], sums))
+    league_count = spells.select("league_id").distinct().count()
     per_league = {
         "rated_rows": "sum(lines)",
         "mean_rating": "sum(points) / sum(minutes)",
         "offset": f"sum(points - minutes * ability) / ({prior_minutes} + sum(minutes))",
     }
+    # A player has one row per competition. All iterations share this one shuffle while the offsets are few.
+    by_player = spells.repartition("player_id")
+    of_player = "OVER (PARTITION BY player_id)"
+    ability = f"sum(points - minutes * coalesce(offset, 0)) {of_player} / sum(minutes) {of_player} AS ability"
     leagues = spells.selectExpr("league_id", "0D AS offset").limit(0)
     for _ in range(iterations):
-        shifted = join_on(spells, leagues, ["league_id"], "left")
-        ability = {"ability": "sum(points - minutes * coalesce(offset, 0)) / sum(minutes)"}
-        judged = join_on(spells, grouped_summary(shifted, ["player_id"], ability), ["player_id"])
-        leagues = materialize(grouped_summary(judged, ["league_id"], per_league))
+        offsets = broadcast_if_small(leagues.select("league_id", "offset"), league_count)
+        judged = join_on(by_player, offsets, ["league_id"], "left").selectExpr("*", ability)
+        leagues = grouped_summary(judged, ["league_id"], per_league)
     return leagues.selectExpr("league_id", "rated_rows", "mean_rating", "mean_rating - offset AS adjusted_rating")

@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from scoutlake.domain import silver
 from scoutlake.domain.record import FLAT_COLUMNS, LINE_KEY, PLAYER_FIRST_KEY, SILVER_COLUMNS
 from scoutlake.domain.silver import ACTIVE, BY_LOAD_ORDER, IDENTIFIED
-from scoutlake.functions.columns import cast_numeric, sql_text
+from scoutlake.functions.columns import cast_numeric, sql_text, struct_of
 from scoutlake.functions.times import STAMP_PATTERN, parse_stamp, sql_time
-from scoutlake.operators.changes import diff_tables, fold_repeats
+from scoutlake.operators.changes import describe_changes, fold_long_repeats
 from scoutlake.operators.summaries import grouped_summary
 from scoutlake.operators.timeline import trailing_sum
 from scoutlake.plans.cleaning import ALL_LEAGUES
@@ -37,7 +37,7 @@ _FILE_NAME = rf"^team_(\d+)_page_(\d+)_({STAMP_PATTERN})\.json\z"
 def merge_into_silver(lake: Lakehouse, bronze_batch: DataFrame) -> DataFrame:
     """Merge new bronze records into the stored silver table, which is returned. Safe to repeat or resume."""
     table = KeyedTable(lake, MERGED_SILVER, PLAYER_FIRST_KEY, version=BY_LOAD_ORDER, keep=ACTIVE)
-    table.merge(silver.enrich(silver.flat_entries(bronze_batch).where(IDENTIFIED)))
+    table.merge(silver.candidates(bronze_batch).where(IDENTIFIED).selectExpr(*SILVER_COLUMNS, *BY_LOAD_ORDER))
     return table.read()
 
 
@@ -57,9 +57,19 @@ def silver_upsert(
 
 
 def silver_change_feed(spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 2, 15)) -> DataFrame:
-    """List the silver rows that the records loaded from ``since`` on inserted, updated or deleted."""
-    old, new = (read_silver(spark, data_dir, FLAT_COLUMNS, loaded_before) for loaded_before in (since, None))
-    return diff_tables(old, new, LINE_KEY).selectExpr(
+    """List the silver rows that the records loaded from ``since`` on inserted, updated or deleted.
+
+    Neither table is built. One pass finds each stat line's latest entry among the earlier and among the newer
+    records, and only a line whose newer entry is also the later one can have changed.
+    """
+    records = read_bronze(spark, data_dir).selectExpr("*", f"loaded_at >= {sql_time(since)} AS newer")
+    versions = silver.candidates(records, per=["newer"]).where(IDENTIFIED)
+    row = f"IF({ACTIVE}, {struct_of(name for name in FLAT_COLUMNS if name not in LINE_KEY)}, NULL)"
+    line = f"OVER (PARTITION BY {', '.join(PLAYER_FIRST_KEY)} ORDER BY {', '.join(BY_LOAD_ORDER)})"
+    pairs = versions.selectExpr("*", f"{row} AS new").selectExpr(
+        *LINE_KEY, f"lag(new) {line} AS old", "new", f"newer AND lead(newer) {line} IS NULL AS wins"
+    )
+    return describe_changes(pairs.where("wins")).selectExpr(
         *LINE_KEY,
         "change_type",
         "changed_columns",
@@ -89,21 +99,16 @@ def season_backfill(
 def compact_records(records: DataFrame) -> DataFrame:
     """The records that differ from the one before in their roster, whole, with ``copies`` and ``last_run_ts``.
 
-    Records without a player id and rescued ones always stay. The others are compared by SHA-256 digest, so
-    only some fifty bytes of each are sorted.
+    Records without a player id and rescued ones stand only for themselves.
     """
-    foldable = "player.id IS NOT NULL AND _rescued_data IS NULL"
-    stretches = fold_repeats(
-        records.where(foldable).selectExpr("*", "player.id AS player_id"),
-        keys=["player_id", "roster_team_id", "roster_season"],
+    alone = "IF(player.id IS NULL OR _rescued_data IS NOT NULL, record_id, NULL) AS alone"
+    kept = fold_long_repeats(
+        records.selectExpr("*", "player.id AS player_id", alone),
+        keys=["player_id", "roster_team_id", "roster_season", "alone"],
         order_by=["run_ts", "record_id"],
-        content="unhex(sha2(to_json(struct(player, statistics)), 256))",
-    )
-    heads = stretches.selectExpr("first.record_id", "last.run_ts AS last_run_ts", "copies")
-    kept = records.join(heads, "record_id", "left").where(f"copies IS NOT NULL OR NOT ({foldable})")
-    return kept.selectExpr(
-        *records.columns, "coalesce(last_run_ts, run_ts) AS last_run_ts", "coalesce(copies, 1) AS copies"
+        content=["player", "statistics"],
     )
+    return kept.selectExpr(*records.columns, "last.run_ts AS last_run_ts", "copies")
 
 
 def compact_bronze(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tempfile
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -77,6 +78,24 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     return rows, values["row_count"]
 
 
+def materialize_sized(df: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize_counted`` as a Parquet table in the shared folder, for the state of a loop.
+
+    A checkpoint inherits the size estimate of its plan, which joins multiply beyond all bounds from pass to
+    pass. Files have a true size, by which Spark can also tell when to broadcast them.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/scoutlake_step_{uuid.uuid4().hex}"
+    rows, observation = observed(df, {"row_count": "count(*)"})
+    rows.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder), observation.get["row_count"]
+
+
+def spread_out(stored: DataFrame) -> DataFrame:
+    """Give every core a share of rows that are costly to process. A large input is left as it is."""
+    cores = stored.sparkSession.sparkContext.defaultParallelism
+    return stored.repartition(cores) if stored.rdd.getNumPartitions() * 2 < cores else stored
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) -> DataFrame:
     """A handful of local rows, such as a report, as a DataFrame that needs no Python worker to be read."""
     schema = StructType.fromDDL(ddl)

@@ -25,7 +25,8 @@ def parse_lines(lines: DataFrame, schema: StructType | None = None) -> DataFrame
     Only the service's documented fields can make a line faulty; fields that were discovered later cannot.
     """
     known = record_schema()
-    return parse_objects(lines.where(~is_blank("line_text")), "line_text", schema or known, checked=known)
+    filled = lines.where(f"NOT {is_blank('line_text')}")
+    return parse_objects(filled, "line_text", schema or known, checked=known)
 
 
 class BronzeTable:
@@ -48,11 +49,14 @@ class BronzeTable:
         reserved = tuple(StructType.fromDDL(_LINEAGE).names)
         return storable_type(records or self.record_schema(), reserved)
 
-    def append(self, lines: DataFrame, load_id: str) -> None:
-        """Add one row for each line that is not blank. A bad line is kept whole in ``_rescued_data``."""
+    def append(self, lines: DataFrame, load_id: str, schema: StructType | None = None) -> None:
+        """Add one row for each line that is not blank. A bad line is kept whole in ``_rescued_data``.
+
+        The stored schema is first widened to hold the lines; pass the wider ``schema`` if it is known already.
+        """
         if self._is_loaded(load_id):
             return
-        schema = evolve_schema(self.record_schema(), lines)
+        schema = schema or evolve_schema(self.record_schema(), lines)
         self._schemas.save(schema)
         parsed = parse_lines(lines, schema).withColumn("parsed", F.col("parsed").cast(self.column_schema(schema)))
         rescued = "IF(fault IS NULL, NULL, line_text) AS _rescued_data"

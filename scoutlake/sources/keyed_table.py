@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from scoutlake.operators.dedup import dedup_by_key
-from scoutlake.session import materialize_measured, observed, run_together
+from scoutlake.session import materialize_measured, run_together
 from scoutlake.sources import files
 from scoutlake.sources.lakehouse import AUDIT, Lakehouse, Partition, Table
 
@@ -46,37 +46,34 @@ class KeyedTable:
         return self._lake.read(self._table, schema)
 
     def merge(self, batch: DataFrame) -> set[Partition]:
-        """Insert, update and delete rows as ``batch`` demands, and return the partitions it touched.
+        """Insert, update and delete as ``batch``, one row per key, demands. Returns the partitions it touched.
 
         The new content of those partitions is staged in full before any of them is replaced. If the job
         dies while replacing them, the next merge or read finishes the work from the staged copy.
         """
         self._finish_stopped_merge()
-        present = {"partitions": self._table.partitions_present}
-        merged = dedup_by_key(batch, self._keys, self._version)
-        if stored_parts := [part for part in self._parts if self._lake.exists(part)]:
-            merged, measured = materialize_measured(merged, present)
-            touched = self._table.in_partitions([row[0] for row in measured["partitions"]])
-            for part in stored_parts:
-                merged = merged.unionByName(self._lake.read(part, batch.schema).where(touched))
-            merged = dedup_by_key(merged, self._keys, self._version)
-
-        with files.working_folder(self._lake.spark, self._staging) as folder:
-            merged, observation = observed(merged, present)
-            merged.write.parquet(folder)
-            partitions = {row[0] for row in observation.get["partitions"]}
-            self._publish(folder, batch.schema, partitions)
+        rows, measured = materialize_measured(batch, {"partitions": self._table.partitions_present})
+        partitions = {row[0] for row in measured["partitions"]}
+        stored_parts = [part for part in self._parts if self._lake.exists(part)]
+        if not stored_parts:
+            self._publish(rows, partitions)
+            return partitions
+
+        for part in stored_parts:
+            rows = rows.unionByName(self._lake.read(part, batch.schema).where(part.in_partitions(partitions)))
+        spark = self._lake.spark
+        with files.working_folder(spark, self._staging) as folder:
+            dedup_by_key(rows, self._keys, self._version).write.parquet(folder)
+            self._publish(spark.read.schema(batch.schema).parquet(folder), partitions)
+            files.make_folder(spark, f"{folder}/{_PUBLISHED}")
         return partitions
 
-    def _publish(self, folder: str, schema: StructType, partitions: set[Partition]) -> None:
-        spark = self._lake.spark
-        staged = spark.read.schema(schema).parquet(folder)
+    def _publish(self, rows: DataFrame, partitions: set[Partition]) -> None:
         writes = [
-            partial(self._lake.replace_partitions, staged.where(condition), part, partitions)
+            partial(self._lake.replace_partitions, rows.where(condition), part, partitions)
             for part, condition in self._parts.items()
         ]
-        run_together(spark, writes)
-        files.make_folder(spark, f"{folder}/{_PUBLISHED}")
+        run_together(self._lake.spark, writes)
 
     def _finish_stopped_merge(self) -> None:
         spark = self._lake.spark
@@ -85,4 +82,5 @@ class KeyedTable:
             if files.is_committed(spark, folder) and not files.exists(spark, f"{folder}/{_PUBLISHED}"):
                 staged = spark.read.parquet(folder)
                 partitions = staged.selectExpr(self._table.partitions_present).first()[0]
-                self._publish(folder, staged.schema, {row[0] for row in partitions})
+                self._publish(staged, {row[0] for row in partitions})
+                files.make_folder(spark, f"{folder}/{_PUBLISHED}")

@@ -94,7 +94,7 @@ class Lakehouse:
         """Store ``df`` as the table, in place of any earlier version, and return it read back."""
         self.create_namespaces(table.layer)
         identifier = self.identifier(table)
-        writer = df.write.format(self.file_format).option("path", self.location(table))
+        writer = df.write.format(self.file_format).options(path=self.location(table), partitionOverwriteMode="static")
         writer.saveAsTable(identifier, mode="overwrite", partitionBy=table.partition_by)
         self.spark.sql(f"COMMENT ON TABLE {identifier} IS {sql_text(table.comment)}")
         # A streaming batch is written by a session of its own, which leaves this one's file listing stale.

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from scoutlake.functions.json import array_texts
 from scoutlake.functions.times import format_stamp, parse_stamp, sql_time
@@ -30,8 +29,8 @@ class LandingZone:
 
     def land_pages(self, pages: DataFrame) -> None:
         """Land each element of the ``response`` array of accepted pages as one line."""
-        origin = F.expr("concat_ws('/', run_id, team_id, page) AS origin")
-        self._deliver(pages.select(origin, "run_ts", array_texts("body", "response").alias("lines")))
+        origin = "concat_ws('/', run_id, team_id, page) AS origin"
+        self._deliver(pages.selectExpr(origin, "run_ts", f"{array_texts('body', 'response')} AS lines"))
 
     def land_lines(self, lines: DataFrame) -> None:
         """Land, unchanged, the ``line_text`` of whole files that are named by ``file_path``."""

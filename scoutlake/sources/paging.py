@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from scoutlake.operators.dedup import dedup_by_key
-from scoutlake.operators.joins import join_on
+from scoutlake.operators.joins import join_on, with_group_summary
 from scoutlake.operators.summaries import grouped_summary
 from scoutlake.session import materialize
 from scoutlake.sources.responses import ACCEPTED, RETRIED, classify_answers
@@ -34,41 +34,37 @@ class Rosters(NamedTuple):
 def read_rosters(pages: DataFrame) -> Rosters:
     """Apply the paging rules to logged answers, which are taken in ``request_id`` order."""
     answers = materialize(classify_answers(pages.select("request_id", *_PAGE, "body")).distinct())
-    verdicts = _page_verdicts(answers)
-    teams = _team_progress(verdicts)
-
-    reached = join_on(verdicts.select(*_PAGE, "settled_by"), teams, _TEAM).where("page <= last_page")
-    used = join_on(answers, reached, _PAGE).where("settled_by IS NULL OR request_id <= settled_by")
-    totals = grouped_summary(used, _TEAM, {"requests": "count(*)", "records": "sum(records)"})
-    outcomes = teams.join(totals, _TEAM, "left").drop("last_page").fillna(0, ["requests", "records"])
-
-    accepted_ids = used.where(ACCEPTED).select("run_id", "request_id")
-    accepted = pages.join(accepted_ids, accepted_ids.columns, "semi")
-    return Rosters(outcomes, dedup_by_key(accepted, accepted_ids.columns))
+    verdicts = materialize(_page_verdicts(answers))
+    progress = {
+        "pages_expected": "greatest(max(paging_total) FILTER (WHERE page = 1), 1L)",
+        "first_gap": "min(page) FILTER (WHERE request_id IS NULL)",
+    }
+    asked = with_group_summary(verdicts, _TEAM, progress).where("page <= least(pages_expected, first_gap)")
+    totals = {
+        "outcome": """CASE WHEN any(capped) THEN 'capped' WHEN any(request_id IS NULL) THEN 'failed'
+                           ELSE 'complete' END""",
+        "pages_expected": "max(pages_expected)",
+        "pages_read": "count(request_id)",
+        "requests": "sum(requests)",
+        "records": "coalesce(sum(records), 0)",
+    }
+    request = ["request_id", "run_id"]
+    return Rosters(grouped_summary(asked, _TEAM, totals), dedup_by_key(pages.join(asked, request, "semi"), request))
 
 
 def _page_verdicts(answers: DataFrame) -> DataFrame:
-    """Per page, the first answer that is not retried. Pages that could be asked next get a row without one."""
-    askable = answers.selectExpr(*_TEAM, "explode(array(1L, page + 1L)) AS page")
-    final = answers.where(f"NOT {RETRIED}").selectExpr(
-        *_PAGE, "struct(request_id AS settled_by, page_class, paging_total) AS answer"
-    )
-    pages = askable.unionByName(final, allowMissingColumns=True).where("page >= 1")
-    return grouped_summary(pages, _PAGE, {"answer": "min(answer)"}).selectExpr(*_PAGE, "answer.*")
-
+    """What asking for a page would yield: the requests it takes and the ``request_id`` of the accepted answer.
 
-def _team_progress(verdicts: DataFrame) -> DataFrame:
+    Page 1 and each page after a logged one get a row even without answers, as reading could stop there.
+    """
+    settled = grouped_summary(answers.where(f"NOT {RETRIED}"), _PAGE, {"settled_by": "min(request_id)"})
+    used = join_on(answers, settled, _PAGE, "left").where("settled_by IS NULL OR request_id <= settled_by")
+    askable = answers.selectExpr(*_TEAM, "explode(array(1L, page + 1L)) AS page")
     measures = {
-        "pages_expected": f"greatest(max(paging_total) FILTER (WHERE page = 1 AND {ACCEPTED}), 1L)",
-        "first_gap": f"min(page) FILTER (WHERE ({ACCEPTED}) IS NOT TRUE)",
-        "first_cap": "min(page) FILTER (WHERE page_class = 'hard_limit')",
+        "requests": "count(request_id)",
+        "records": "sum(records)",
+        "capped": "any(page_class = 'hard_limit')",
+        "paging_total": f"max(paging_total) FILTER (WHERE {ACCEPTED})",
+        "request_id": f"max(request_id) FILTER (WHERE {ACCEPTED})",
     }
-    return grouped_summary(verdicts, _TEAM, measures).selectExpr(
-        *_TEAM,
-        """CASE WHEN first_gap > pages_expected THEN 'complete'
-                WHEN first_gap = first_cap THEN 'capped'
-                ELSE 'failed' END AS outcome""",
-        "pages_expected",
-        "least(first_gap - 1, pages_expected) AS pages_read",
-        "least(first_gap, pages_expected) AS last_page",
-    )
+    return grouped_summary(used.unionByName(askable, allowMissingColumns=True).where("page >= 1"), _PAGE, measures)

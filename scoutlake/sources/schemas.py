@@ -10,6 +10,7 @@ import json
 import re
 from collections.abc import Iterator
 from datetime import datetime
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -78,15 +79,22 @@ def evolve_schema(stored: T.StructType, lines: DataFrame) -> T.StructType:
 
     A stored type never changes, and new fields come after the old ones.
     """
+    versions = schema_versions(stored, lines)
+    return versions[max(versions)]
+
+
+def schema_versions(stored: T.StructType, lines: DataFrame) -> dict[datetime, T.StructType]:
+    """The schemas that ``evolve_schema`` passes through, in order, by the run from which each is in force."""
     shapes = _shapes_by_run(lines, (), stored)
     examined: set[Steps] = set()
     while True:
-        schema, hidden = stored, {}
-        for run_ts, shape in sorted(shapes, key=lambda each: each[0] or datetime.min):
+        versions, schema, hidden = {datetime.min: stored}, stored, {}
+        for run_ts, shape in sorted(shapes, key=itemgetter(0)):
             hidden.update(_hidden_containers(schema, shape))
-            schema = _widen(schema, shape, {_FIRST_RUN: run_ts.isoformat()} if run_ts else {})
+            if (wider := _widen(schema, shape, {_FIRST_RUN: run_ts.isoformat()})) != schema:
+                versions[run_ts] = schema = wider
         if hidden.keys() <= examined:
-            return schema
+            return versions
         # One line with plain text in place of an object must not hide what the other lines have below it.
         for steps in hidden.keys() - examined:
             shapes += _shapes_by_run(lines, steps, hidden[steps])
@@ -117,13 +125,13 @@ def _records(lines: DataFrame) -> DataFrame:
     return lines.where(is_json_object("line_text")).withColumn("value", F.try_parse_json("line_text"))
 
 
-def _shapes_by_run(lines: DataFrame, steps: Steps, container: T.DataType) -> list[tuple[datetime | None, T.DataType]]:
+def _shapes_by_run(lines: DataFrame, steps: Steps, container: T.DataType) -> list[tuple[datetime, T.DataType]]:
     """The distinct shapes that runs have at ``steps``, each with its first run, as parts of a whole record."""
     with session_settings(lines.sparkSession, _AS_JSON_SEES_KEYS):
         values = _containers_at(_records(lines), steps, container)
         per_run = values.groupBy("run_ts").agg(F.expr("schema_of_variant_agg(value) AS shape"))
         distinct = per_run.groupBy("shape").agg(F.expr("min(run_ts) AS run_ts")).collect()
-    return [(row.run_ts, _nest(_parse_shape(row.shape), steps)) for row in distinct]
+    return [(row.run_ts or datetime.min, _nest(_parse_shape(row.shape), steps)) for row in distinct]
 
 
 def _containers_at(records: DataFrame, steps: Steps, container: T.DataType) -> DataFrame:

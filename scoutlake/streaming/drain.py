@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from scoutlake.session import session_settings
 from scoutlake.sources import files
 from scoutlake.sources.lakehouse import Lakehouse
 
@@ -17,14 +18,26 @@ MAX_FILES_PER_BATCH = 10_000
 BatchSink = Callable[[DataFrame, int], object]
 
 
-def drain_available(lake: Lakehouse, job: str, stream: DataFrame, sink: BatchSink, mode: str = "append") -> None:
+def drain_available(
+    lake: Lakehouse,
+    job: str,
+    stream: DataFrame,
+    sink: BatchSink,
+    mode: str = "append",
+    state_partitions: int | None = None,
+) -> None:
     """Hand every pending batch to ``sink`` and return when the last is committed.
 
     Progress is kept in the job's checkpoint. After a stop the batch that was under way comes again, with the
     same rows and number, so a sink must give the same result when it sees a batch twice.
+
+    State is spread over the session's shuffle partitions, each of which writes files in every batch. A stream
+    whose state stays small can ask for fewer.
     """
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", lake.path("checkpoints", job))
-    query = writer.trigger(availableNow=True).foreachBatch(sink).start()
+    settings = {"spark.sql.shuffle.partitions": str(state_partitions)} if state_partitions else {}
+    with session_settings(lake.spark, settings):
+        query = writer.trigger(availableNow=True).foreachBatch(sink).start()
     try:
         query.awaitTermination()
     finally:
@@ -42,8 +55,8 @@ def stream_table(lake: Lakehouse, job: str, path: str, schema: StructType) -> Da
     if len(rows.inputFiles()) < MIN_BATCHES:
         copy = lake.path("inbox", job)
         if not files.is_committed(spark, copy):
-            dealt = rows.selectExpr("*", f"monotonically_increasing_id() % {MIN_BATCHES} AS pile")
-            dealt.write.parquet(copy, mode="overwrite", partitionBy="pile")
+            parts = max(spark.sparkContext.defaultParallelism, MIN_BATCHES)
+            rows.repartition(parts).write.parquet(copy, mode="overwrite")
         path = copy
     file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
     per_batch = min(max(math.ceil(file_count / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)

@@ -17,6 +17,7 @@ from scoutlake.domain.silver import ACTIVE, BY_LOAD_ORDER, IDENTIFIED, SILVER_RU
 from scoutlake.domain.target import DEFAULT_TARGET, MIN_MINUTES
 from scoutlake.functions.json import MALFORMED, WRONG_TYPE
 from scoutlake.functions.times import epoch_micros, seconds_between
+from scoutlake.operators.dedup import dedup_by_key
 from scoutlake.operators.quality import Rule, quality_report
 from scoutlake.operators.summaries import grouped_summary
 from scoutlake.plans.ingestion import bad_lines
@@ -51,18 +52,19 @@ def stream_players_cleaned(spark: SparkSession, data_dir: str, lake: Lakehouse |
     )
     table = KeyedTable(lake, LIVE_SILVER, PLAYER_FIRST_KEY, version=_BY_LANDING_ORDER, keep=ACTIVE)
 
-    def entries_of(rows: DataFrame) -> DataFrame:
+    def lines_of(rows: DataFrame) -> DataFrame:
         records = rows.selectExpr("run_ts", "file_path", "line_no", "parsed.*")
-        return silver.enrich(silver.flat_entries(records, keep=_BY_LANDING_ORDER).where(IDENTIFIED))
+        latest = silver.candidates(records, order_by=_BY_LANDING_ORDER).where(IDENTIFIED)
+        return latest.selectExpr(*SILVER_COLUMNS, *_BY_LANDING_ORDER)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch)
         faulty = bad_lines(rows).selectExpr("*", f"{batch_id}L AS batch_id")
         quarantine = partial(lake.replace_partitions, faulty, LIVE_BAD_LINES, [batch_id])
-        run_together(spark, [partial(table.merge, entries_of(rows)), quarantine])
+        run_together(spark, [partial(table.merge, lines_of(rows)), quarantine])
 
     drain_available(lake, LIVE_SILVER.name, parsed, apply)
-    return table.read(entries_of(parsed).schema).selectExpr(*SILVER_COLUMNS)
+    return table.read(lines_of(parsed).schema).selectExpr(*SILVER_COLUMNS)
 
 
 def stream_team_contribution(
@@ -75,7 +77,7 @@ def stream_team_contribution(
     """
     lake = lake or Lakehouse.scratch(spark)
     columns = [*LINE_KEY, "nationality", "team_name", "minutes_played", "goals_total", "assists_total"]
-    entries = silver.filter_league(_stream_entries(lake, CLUB_TOTALS, data_dir, columns), league_id).where(IDENTIFIED)
+    records = _stream_records(lake, CLUB_TOTALS, data_dir, columns)
     lines = KeyedTable(lake, CLUB_LINES, PLAYER_FIRST_KEY, version=BY_LOAD_ORDER, keep=ACTIVE)
     club = ["nationality", "team_name", "season"]
     measures = {
@@ -85,12 +87,16 @@ def stream_team_contribution(
         "total_minutes": "sum(minutes_played)",
     }
 
+    def lines_of(rows: DataFrame) -> DataFrame:
+        return silver.filter_league(silver.candidates(rows, columns), league_id).where(IDENTIFIED)
+
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        seasons = lines.merge(batch)
+        seasons = lines.merge(lines_of(batch))
         lake.replace_partitions(grouped_summary(lines.read(), club, measures), CLUB_TOTALS, seasons)
 
-    drain_available(lake, CLUB_TOTALS.name, entries, apply)
-    return lake.read(CLUB_TOTALS, grouped_summary(entries, club, measures).schema).selectExpr(*club, *measures)
+    drain_available(lake, CLUB_TOTALS.name, records, apply)
+    schema = grouped_summary(lines_of(records), club, measures).schema
+    return lake.read(CLUB_TOTALS, schema).select(schema.names)
 
 
 def stream_qualification_alerts(
@@ -98,11 +104,16 @@ def stream_qualification_alerts(
 ) -> DataFrame:
     """Report the run in which each stat line first had the minutes to be ranked. A late run can move it back."""
     lake = lake or Lakehouse.scratch(spark)
-    entries = _stream_entries(lake, QUALIFICATIONS, data_dir, [*LINE_KEY, "nationality", "minutes_played"])
+    columns = [*LINE_KEY, "nationality", "minutes_played"]
+    entries = silver.flat_entries(_stream_records(lake, QUALIFICATIONS, data_dir, columns), columns)
     reached = entries.where(f"{IDENTIFIED} AND minutes_played >= {min_minutes}")
-    earliest = [f"~{epoch_micros('run_ts')}", "~record_id", "~entry_no"]
+    earliest = [f"-{epoch_micros('run_ts')}", "-record_id", "-entry_no"]
     table = KeyedTable(lake, QUALIFICATIONS, PLAYER_FIRST_KEY, version=earliest)
-    drain_available(lake, QUALIFICATIONS.name, reached, lambda batch, _: table.merge(batch))
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        table.merge(dedup_by_key(batch, PLAYER_FIRST_KEY, earliest))
+
+    drain_available(lake, QUALIFICATIONS.name, reached, apply)
     return table.read(reached.schema).selectExpr(*LINE_KEY, "run_ts AS qualified_at", "nationality", "minutes_played")
 
 
@@ -111,7 +122,8 @@ def stream_quality_counts(
 ) -> DataFrame:
     """Count, run by run, the entries that pass and fail each quality rule while bronze rows arrive."""
     lake = lake or Lakehouse.scratch(spark)
-    entries = _stream_entries(lake, RUN_QUALITY, data_dir, silver.columns_checked_by(rules))
+    columns = ["season", *silver.columns_checked_by(rules)]
+    entries = silver.enrich(silver.flat_entries(_stream_records(lake, RUN_QUALITY, data_dir, columns), columns))
     return _monitor(lake, quality_report(entries, rules, ["run_ts"]), RUN_QUALITY)
 
 
@@ -144,14 +156,15 @@ def stream_landing_health(spark: SparkSession, data_dir: str, lake: Lakehouse |
     return _monitor(lake, grouped_summary(lines, ["run_ts"], measures), LANDING_HEALTH)
 
 
-def _stream_entries(lake: Lakehouse, result: Table, data_dir: str, columns: Sequence[str]) -> DataFrame:
+def _stream_records(lake: Lakehouse, result: Table, data_dir: str, columns: Sequence[str]) -> DataFrame:
     bronze = read_bronze(lake.spark, data_dir, columns)
     needed = [name for name in bronze.columns if name in ("run_ts", "record_id", "player", "statistics")]
-    records = stream_table(lake, result.name, table_path(data_dir, RAW_PLAYERS), bronze.select(needed).schema)
-    return silver.enrich(silver.flat_entries(records, columns))
+    return stream_table(lake, result.name, table_path(data_dir, RAW_PLAYERS), bronze.select(needed).schema)
 
 
 def _monitor(lake: Lakehouse, totals: DataFrame, table: Table) -> DataFrame:
     """Keep a streaming aggregate with a few rows per run or day in ``table``, rewritten after each batch."""
-    drain_available(lake, table.name, totals, lambda batch, _: lake.write(batch, table), mode="complete")
+    drain_available(
+        lake, table.name, totals, lambda batch, _: lake.write(batch, table), mode="complete", state_partitions=4
+    )
     return lake.read(table, totals.schema)

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlake.functions.columns import named
+from scoutlake.operators.dedup import dedup_by_key
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.summaries import grouped_summary
 from scoutlake.operators.timeline import first_following, sessionize
@@ -93,7 +94,7 @@ def stream_extraction_sessions(
         if overall["earliest"]:
             formed = sessions_of(_logged_requests(lake, SESSION_LOG, spans, **overall), batch_id)
             withdrawn = reopened.selectExpr(*key, "day", "0L AS requests", f"{batch_id}L AS batch_id")
-            table.merge(formed.unionByName(withdrawn, allowMissingColumns=True))
+            table.merge(dedup_by_key(formed.unionByName(withdrawn, allowMissingColumns=True), key, ["requests"]))
 
     drain_available(lake, SESSIONS.name, requests, apply)
     return table.read(schema).select(*key, *measures)

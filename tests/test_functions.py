@@ -93,6 +93,6 @@ def test_parsing_is_strict_on_syntax_and_lenient_on_types(spark):
 )
 def test_array_elements_keep_their_content(spark, elements):
     body = small_frame(spark, [(json.dumps({"response": elements}, indent=1),)], "body string")
-    lines = body.select(array_texts("body", "response")).first()[0]
+    lines = body.selectExpr(array_texts("body", "response")).first()[0]
     assert repr([json.loads(line) for line in lines]) == repr(elements)
     assert not any("\n" in line for line in lines)

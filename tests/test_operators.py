@@ -10,11 +10,11 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
-from scoutlake.operators.changes import fold_repeats
+from scoutlake.operators.changes import fold_long_repeats
 from scoutlake.operators.graph import linked_groups
 from scoutlake.operators.neighbours import nearest_neighbours
 from scoutlake.operators.ranking import rank_rows, top_ranked
-from scoutlake.operators.slices import with_slice
+from scoutlake.operators.slices import Slices
 from scoutlake.session import small_frame
 from tests.compare import assert_same_rows
 
@@ -60,7 +60,7 @@ def test_top_ranks_keep_ties(spark, rows):
 
 def test_slices_are_even_and_a_hot_value_stands_alone(spark):
     values = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0D, pow(id, 3)) AS score")
-    sizes = dict(with_slice(values, "score", 30_000, 30).groupBy("_slice").count().collect())
+    sizes = dict(Slices(values, "score", 30_000, 1_000).assign(values).groupBy("_slice").count().collect())
     assert sizes.pop(1) == 10_000
     assert max(sizes.values()) < 2_500
 
@@ -75,11 +75,11 @@ def test_repeats_fold_across_slices(spark, slice_rows):
         places = [row[1] for row in stretch]
         expected.append((key, content, places[0], places[-1], len(places)))
     df = small_frame(spark, rows, "player int, place int, text string").repartition(3)
-    folded = fold_repeats(df, ["player"], ["place"], "text", slice_rows)
-    assert_same_rows(folded.select("player", "content", "first.place", "last.place", "copies").collect(), expected)
+    folded = fold_long_repeats(df, ["player"], ["place"], ["text"], slice_rows)
+    assert_same_rows(folded.select("player", "text", "place", "last.place", "copies").collect(), expected)
 
 
-@pytest.mark.parametrize("final_edges", [30, 10_000])
+@pytest.mark.parametrize("final_edges", [0, 30, 10_000])
 def test_chains_and_hubs_form_groups(spark, final_edges):
     chain = Random(1).sample(range(-50, 50), 100)
     ties = [(node, f"link {index + side}") for index, node in enumerate(chain) for side in (0, 1)]
