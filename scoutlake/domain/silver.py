@@ -43,6 +43,7 @@ IDENTIFIED = "league_id IS NOT NULL AND player_id IS NOT NULL"
 ACTIVE = "minutes_played > 0"
 GOAL_CONTRIBUTIONS = add_measures("goals_total", "assists_total")
 
+# The standard checks on a stat line: one is fatal, one drops the line, and five only count.
 VALID_PLAYER_ID = expect_fail("valid_player_id", "player_id IS NOT NULL")
 SILVER_RULES = (
     VALID_PLAYER_ID,

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from scoutlake.functions.columns import sql_text, struct_of
 from scoutlake.operators.joins import join_on
-from scoutlake.operators.slices import SLICE_ROWS, Slices
+from scoutlake.operators.slices import TASK_ROWS, Slices
 from scoutlake.operators.summaries import count_rows
 
 
@@ -48,7 +48,7 @@ def fold_long_repeats(
     keys: Sequence[str],
     order_by: Sequence[str],
     content: Sequence[str],
-    slice_rows: int = SLICE_ROWS,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """``fold_repeats`` for stored rows of which one key may own most.
 
@@ -56,7 +56,7 @@ def fold_long_repeats(
     slice, after which only the two outer stretches of each slice are brought together.
     """
     place = f"struct({struct_of(keys)} AS owner, {', '.join(order_by)}) AS _place"
-    slices = Slices(stored.selectExpr(place), "_place", stored.count(), slice_rows)
+    slices = Slices(stored.selectExpr(place), "_place", stored.count(), task_rows)
     owners = stored.sparkSession.range(0, 1, numPartitions=1).select(F.inline(slices.cuts["owner"]))
     hot_keys = F.broadcast(count_rows(owners, keys).where("row_count > 1").select(*keys))
     if hot_keys.isEmpty():

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from scoutlake.functions.columns import struct_of
 from scoutlake.operators.dedup import greatest_per_key
 from scoutlake.operators.joins import join_on
-from scoutlake.operators.slices import SLICE_ROWS, Slices
+from scoutlake.operators.slices import TASK_ROWS, Slices
 from scoutlake.operators.summaries import count_rows
 from scoutlake.session import materialize_counted
 
@@ -26,7 +26,7 @@ def rank_rows(
     name: str = "rank",
     *,
     row_count: int | None = None,
-    slice_rows: int = SLICE_ROWS,
+    task_rows: int = TASK_ROWS,
 ) -> DataFrame:
     """Append ``name``: 1 plus the number of rows of the group that are strictly ahead, as a bigint.
 
@@ -39,7 +39,7 @@ def rank_rows(
     if row_count is None:
         df, row_count = materialize_counted(df)
     keyed = df.selectExpr("*", f"{_sort_key([*groups, *order_by])} AS _key")
-    slices = Slices(keyed, "_key", row_count, slice_rows)
+    slices = Slices(keyed, "_key", row_count, task_rows)
     sliced = slices.assign(keyed)
 
     # The rows of an odd slice are all tied, so they can be spread over any number of tasks.

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from scoutlake.functions.arrays import count_below
 
-SLICE_ROWS = 100_000
+# The rows that one task may be left to sort. It gets several slices, so that uneven hashing evens out.
+TASK_ROWS = 100_000
+_SLICES_PER_TASK = 8
 MAX_SLICES = 8192
 _SAMPLES_PER_SLICE = 16
 
@@ -19,12 +19,12 @@ class Slices:
     """The ``count`` ranges into which the values of the column ``key`` are divided by the sorted ``cuts``.
 
     The cuts come from a sample of a few rows per slice and enter the plan as a constant, so a row gets the
-    same slice each time it is computed. An input that fits one slice is not sampled.
+    same slice each time it is computed. An input that fits one task is a single slice.
     """
 
-    def __init__(self, df: DataFrame, key: str, row_count: int, slice_rows: int = SLICE_ROWS):
+    def __init__(self, df: DataFrame, key: str, row_count: int, task_rows: int = TASK_ROWS):
         self._key = key
-        self.count = min(max(math.ceil(row_count / slice_rows), 1), MAX_SLICES)
+        self.count = 1 if row_count <= task_rows else min(_SLICES_PER_TASK * row_count // task_rows, MAX_SLICES)
         as_json = self._sample_cuts(df, row_count) if self.count > 1 else "[]"
         self.cuts = F.sort_array(F.from_json(F.lit(as_json), ArrayType(df.schema[key].dataType)))
 

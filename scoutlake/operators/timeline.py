@@ -14,8 +14,8 @@ from scoutlake.operators.joins import join_on
 from scoutlake.operators.summaries import grouped_summary
 
 
-def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap_seconds: int) -> DataFrame:
-    """Append ``session_start``. A pause of more than ``gap_seconds`` begins a new session.
+def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap_seconds: int, name: str) -> DataFrame:
+    """Append the start of each event's session. A pause of more than ``gap_seconds`` begins a new one.
 
     Events in one bucket as long as the gap always share a session, so only the buckets are put in order.
     The input is read twice.
@@ -25,7 +25,7 @@ def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap_seconds: i
     window = f"OVER (PARTITION BY {', '.join(keys)} ORDER BY _bucket)"
     continues = f"{seconds_between(f'lag(closes) {window}', 'opens')} <= {gap_seconds}"
     starts = spans.selectExpr(*keys, "_bucket", f"IF({continues}, NULL, opens) AS starts")
-    sessions = starts.selectExpr(*keys, "_bucket", f"max(starts) {window} AS session_start")
+    sessions = starts.selectExpr(*keys, "_bucket", f"max(starts) {window} AS {name}")
     return join_on(bucketed, sessions, [*keys, "_bucket"]).drop("_bucket")
 
 

@@ -49,7 +49,8 @@ def read_rosters(pages: DataFrame) -> Rosters:
         "records": "coalesce(sum(records), 0)",
     }
     request = ["request_id", "run_id"]
-    return Rosters(grouped_summary(asked, _TEAM, totals), dedup_by_key(pages.join(asked, request, "semi"), request))
+    accepted_pages = dedup_by_key(pages, request).join(asked.select(request), request)
+    return Rosters(grouped_summary(asked, _TEAM, totals), accepted_pages)
 
 
 def _page_verdicts(answers: DataFrame) -> DataFrame:

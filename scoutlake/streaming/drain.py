@@ -14,6 +14,7 @@ from scoutlake.sources.lakehouse import Lakehouse
 
 MIN_BATCHES = 2
 MAX_FILES_PER_BATCH = 10_000
+_FILES_FROM_ONE = 8
 
 BatchSink = Callable[[DataFrame, int], object]
 
@@ -48,15 +49,15 @@ def stream_table(lake: Lakehouse, job: str, path: str, schema: StructType) -> Da
     """The columns ``schema`` of the Parquet table at ``path`` as a stream of at least two batches.
 
     A folder of several files is followed where it lies, so a later run picks up the files added since. A
-    single file would be one batch; its rows are dealt out, once, to several files in the lakehouse.
+    single file would be one batch; its rows are copied, once, to several files in the lakehouse.
     """
     spark = lake.spark
     rows = spark.read.schema(schema).parquet(path)
     if len(rows.inputFiles()) < MIN_BATCHES:
         copy = lake.path("inbox", job)
         if not files.is_committed(spark, copy):
-            parts = max(spark.sparkContext.defaultParallelism, MIN_BATCHES)
-            rows.repartition(parts).write.parquet(copy, mode="overwrite")
+            rows_per_file = math.ceil(rows.count() / _FILES_FROM_ONE)
+            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(copy, mode="overwrite")
         path = copy
     file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
     per_batch = min(max(math.ceil(file_count / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)

@@ -1,17 +1,17 @@
 """Monitors that follow the log of page requests during extraction.
 
-A request may be logged twice, any time apart, and may arrive after later ones. None of these jobs has a
-watermark: each request counts exactly once, and a late one corrects the stored result.
+A request may be logged twice, any time apart, and may arrive after later ones. A watermark would lose such
+rows, and Spark's state would grow for ever without one. So each batch is appended, without its bodies, to a
+table partitioned by day, and the results are worked out again for just the stretch of time that it touches.
 """
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.functions.columns import named
 from scoutlake.operators.dedup import dedup_by_key
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.summaries import grouped_summary
@@ -23,37 +23,66 @@ from scoutlake.sources.lakehouse import AUDIT, Lakehouse, Table
 from scoutlake.sources.responses import ACCEPTED, RETRIED, classify_answers
 from scoutlake.streaming.drain import drain_available, stream_table
 
-REQUEST_WINDOWS = Table(AUDIT, "request_windows", "Each account's requests and errors in sliding windows.", "day")
+WINDOWS = Table(AUDIT, "request_windows", "Each account's requests and errors in sliding windows.", "day")
 SESSIONS = Table(AUDIT, "extraction_sessions", "Each account's bursts of requests.", "day")
-SESSION_LOG = Table(AUDIT, "session_requests", "The requests behind extraction_sessions, with repeats.", "day")
 RECOVERIES = Table(AUDIT, "retry_recoveries", "Each failed request and the retry that made up for it.", "day")
-RECOVERY_LOG = Table(AUDIT, "recovery_requests", "The requests behind retry_recoveries, with repeats.", "day")
 
+_ACCOUNT = ["account_id"]
 _PAGE = ["run_id", "team_id", "page"]
-_SPAN = {"earliest": "min(earliest)", "latest": "max(latest)"}
+
+_WINDOW_KEY = [*_ACCOUNT, "window_start"]
+_WINDOW_MEASURES = {
+    "requests": "count(*)",
+    "failures": f"count_if({RETRIED})",
+    "capped": "count_if(page_class = 'hard_limit')",
+    "records": "sum(records)",
+}
+_SESSION_KEY = [*_ACCOUNT, "first_request"]
+_SESSION_MEASURES = {
+    "last_request": "max(requested_at)",
+    "requests": "count(*)",
+    "runs": "count(DISTINCT run_id)",
+    "teams": "count(DISTINCT team_id)",
+}
+
+
+def request_windows(answers: DataFrame, minutes: int, wanted: str = "true") -> DataFrame:
+    """Counts of distinct, classed answers per account, in the ``wanted`` windows that begin each minute."""
+    windowed = answers.withColumn("window", F.window("requested_at", f"{minutes} minutes", "1 minute"))
+    started = windowed.where(wanted).selectExpr("*", "window.start AS window_start")
+    return grouped_summary(started, _WINDOW_KEY, _WINDOW_MEASURES).selectExpr("*", "date(window_start) AS day")
+
+
+def extraction_sessions(requests: DataFrame, gap_seconds: int) -> DataFrame:
+    """The bursts in each account's distinct requests."""
+    started = sessionize(requests, _ACCOUNT, "requested_at", gap_seconds, name="first_request")
+    return grouped_summary(started, _SESSION_KEY, _SESSION_MEASURES).selectExpr("*", "date(first_request) AS day")
+
+
+def retry_recoveries(answers: DataFrame, within_seconds: int, wanted: str = "true") -> DataFrame:
+    """The ``wanted`` failures among distinct, classed answers, each with the next good answer for its page."""
+    failures = answers.where(RETRIED).where(wanted)
+    good = answers.where(ACCEPTED).select(*_PAGE, "requested_at", "request_id")
+    return first_following(failures, good, _PAGE, "requested_at", within_seconds, name="retry").selectExpr(
+        "request_id", *_PAGE, "retry.request_id AS recovered_by", "retry.requested_at AS recovered_at", "day"
+    )
 
 
 def stream_request_windows(
-    spark: SparkSession, data_dir: str, window_minutes: int = 5, lake: Lakehouse | None = None
+    spark: SparkSession, data_dir: str, minutes: int = 5, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Watch each account's request and error rates in windows that begin at every whole minute."""
     lake = lake or Lakehouse.scratch(spark)
-    answers = classify_answers(_stream_requests(lake, REQUEST_WINDOWS, data_dir, "account_id", "body"))
-    measures = {
-        "requests": "count(*)",
-        "failures": f"count_if({RETRIED})",
-        "capped": "count_if(page_class = 'hard_limit')",
-        "records": "sum(records)",
-    }
-    windows = (
-        answers.dropDuplicates(["request_id"])
-        .groupBy("account_id", F.window("requested_at", f"{window_minutes} minutes", "1 minute"))
-        .agg(*map(F.expr, named(measures)))
-        .selectExpr("account_id", "window.start AS window_start", *measures, "date(window.start) AS day")
-    )
-    table = KeyedTable(lake, REQUEST_WINDOWS, ["account_id", "window_start"], version=["requests"])
-    drain_available(lake, REQUEST_WINDOWS.name, windows, lambda batch, _: table.merge(batch), mode="update")
-    return table.read(windows.schema).drop("day")
+    answers = classify_answers(_stream_requests(lake, WINDOWS, data_dir, *_ACCOUNT, "body"))
+    table = KeyedTable(lake, WINDOWS, _WINDOW_KEY, version=["requests"])
+
+    def apply(batch: DataFrame, _batch_id: int) -> None:
+        spans = _log_batch(lake, WINDOWS, batch, _ACCOUNT, margin_seconds=minutes * 60)
+        read_whole = "window.start >= earliest AND window.end <= latest"
+        table.merge(request_windows(_logged_requests(lake, WINDOWS, spans), minutes, read_whole))
+
+    drain_available(lake, WINDOWS.name, answers, apply)
+    return table.read(request_windows(answers, minutes).schema).drop("day")
 
 
 def stream_extraction_sessions(
@@ -61,76 +90,49 @@ def stream_extraction_sessions(
 ) -> DataFrame:
     """Group each account's requests into bursts, to see how long extraction takes and which runs overlap.
 
-    A batch reopens only the stored sessions near its own requests. They are formed again from the logged
-    requests, and those that a late request has merged into an earlier one are deleted.
+    A batch reopens the stored sessions near its own requests. They are formed again, and those that a late
+    request has merged into an earlier one are deleted.
     """
     lake = lake or Lakehouse.scratch(spark)
-    requests = _stream_requests(lake, SESSIONS, data_dir, "account_id", "run_id", "team_id")
-    key = ["account_id", "first_request"]
-    table = KeyedTable(lake, SESSIONS, key, version=["batch_id", "requests"], keep="requests > 0")
-    measures = {
-        "last_request": "max(requested_at)",
-        "requests": "count(*)",
-        "runs": "count(DISTINCT run_id)",
-        "teams": "count(DISTINCT team_id)",
-    }
-
-    def sessions_of(rows: DataFrame, batch_id: int) -> DataFrame:
-        started = sessionize(rows, ["account_id"], "requested_at", gap_seconds)
-        sessions = grouped_summary(started.withColumnRenamed("session_start", "first_request"), key, measures)
-        return sessions.selectExpr("*", f"{batch_id}L AS batch_id", "date(first_request) AS day")
-
-    schema = sessions_of(read_table(spark, data_dir, "player_pages"), 0).schema
+    requests = _stream_requests(lake, SESSIONS, data_dir, *_ACCOUNT, "run_id", "team_id")
+    table = KeyedTable(lake, SESSIONS, _SESSION_KEY, version=["batch_id"], keep="requests > 0")
+    schema = _numbered(extraction_sessions(requests, gap_seconds), 0).schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        lake.append(batch, SESSION_LOG)
-        gap = f"INTERVAL {gap_seconds} SECONDS"
-        around = {"earliest": f"min(requested_at) - {gap}", "latest": f"max(requested_at) + {gap}"}
-        near = grouped_summary(batch, ["account_id"], around)
-        stored = join_on(table.read(schema), near, ["account_id"])
+        near = _log_batch(lake, SESSIONS, batch, _ACCOUNT, margin_seconds=gap_seconds)
+        stored = join_on(table.read(schema), near, _ACCOUNT)
         reopened = stored.where("last_request >= earliest AND first_request <= latest")
-        bounds = near.union(reopened.select("account_id", "first_request", "last_request"))
-        spans, overall = materialize_measured(grouped_summary(bounds, ["account_id"], _SPAN), _SPAN)
-        if overall["earliest"]:
-            formed = sessions_of(_logged_requests(lake, SESSION_LOG, spans, **overall), batch_id)
-            withdrawn = reopened.selectExpr(*key, "day", "0L AS requests", f"{batch_id}L AS batch_id")
-            table.merge(dedup_by_key(formed.unionByName(withdrawn, allowMissingColumns=True), key, ["requests"]))
+        bounds = near.union(reopened.select(*_ACCOUNT, "first_request", "last_request"))
+        spans = grouped_summary(bounds, _ACCOUNT, {"earliest": "min(earliest)", "latest": "max(latest)"})
+
+        formed = extraction_sessions(_logged_requests(lake, SESSIONS, spans), gap_seconds)
+        withdrawn = reopened.selectExpr(*_SESSION_KEY, "day", "0L AS requests")
+        changes = formed.unionByName(withdrawn, allowMissingColumns=True)
+        table.merge(_numbered(dedup_by_key(changes, _SESSION_KEY, ["requests"]), batch_id))
 
     drain_available(lake, SESSIONS.name, requests, apply)
-    return table.read(schema).select(*key, *measures)
+    return table.read(schema).drop("batch_id", "day")
 
 
 def stream_retry_recovery(
-    spark: SparkSession, data_dir: str, within: timedelta = timedelta(minutes=5), lake: Lakehouse | None = None
+    spark: SparkSession, data_dir: str, within_seconds: int = 300, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Match each failed page request with the first good answer for that page soon after, if there is one.
 
     A failure is stored at once, unmatched if need be, and matched anew when more requests for its page come.
     """
     lake = lake or Lakehouse.scratch(spark)
-    seconds = int(within.total_seconds())
     answers = classify_answers(_stream_requests(lake, RECOVERIES, data_dir, *_PAGE, "body"))
     table = KeyedTable(lake, RECOVERIES, ["request_id"], version=["batch_id"])
 
-    def recoveries_of(rows: DataFrame, batch_id: int, judged: str = "true") -> DataFrame:
-        good = rows.where(ACCEPTED).select(*_PAGE, "requested_at", "request_id")
-        matched = first_following(rows.where(RETRIED).where(judged), good, _PAGE, "requested_at", seconds, "retry")
-        recovery = ["retry.request_id AS recovered_by", "retry.requested_at AS recovered_at"]
-        return matched.selectExpr("request_id", *_PAGE, *recovery, f"{batch_id}L AS batch_id", "day")
-
     def apply(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        lake.append(batch, RECOVERY_LOG)
-        reach = f"INTERVAL {seconds} SECONDS"
-        around = {"earliest": f"min(requested_at) - {reach}", "latest": f"max(requested_at) + {reach}"}
-        spans, overall = materialize_measured(grouped_summary(batch, _PAGE, around), _SPAN)
-        if overall["earliest"]:
-            # A failure after the batch's last request gains nothing from it, and its retries were not read.
-            nearby = _logged_requests(lake, RECOVERY_LOG, spans, **overall)
-            table.merge(recoveries_of(nearby, batch_id, judged=f"requested_at + {reach} <= latest"))
+        spans = _log_batch(lake, RECOVERIES, batch, _PAGE, margin_seconds=within_seconds)
+        retries_were_read = f"requested_at + INTERVAL {within_seconds} SECONDS <= latest"
+        matched = retry_recoveries(_logged_requests(lake, RECOVERIES, spans), within_seconds, retries_were_read)
+        table.merge(_numbered(matched, batch_id))
 
     drain_available(lake, RECOVERIES.name, answers, apply)
-    return table.read(recoveries_of(answers, 0).schema).drop("batch_id", "day")
+    return table.read(_numbered(retry_recoveries(answers, within_seconds), 0).schema).drop("batch_id", "day")
 
 
 def _stream_requests(lake: Lakehouse, result: Table, data_dir: str, *columns: str) -> DataFrame:
@@ -139,8 +141,26 @@ def _stream_requests(lake: Lakehouse, result: Table, data_dir: str, *columns: st
     return requests.selectExpr("*", "date(requested_at) AS day")
 
 
-def _logged_requests(lake: Lakehouse, log: Table, spans: DataFrame, earliest: datetime, latest: datetime) -> DataFrame:
-    """The distinct logged requests inside their key's span of time, read from the days that the spans cover."""
-    keys = [name for name in spans.columns if name not in _SPAN]
-    days = lake.read(log).where(F.col("day").between(earliest.date(), latest.date()))
-    return materialize(join_on(days, spans, keys).where("requested_at BETWEEN earliest AND latest").distinct())
+def _log_of(result: Table) -> Table:
+    return Table(AUDIT, f"{result.name}_log", f"The requests behind {result.name}, with repeats.", "day")
+
+
+def _log_batch(lake: Lakehouse, result: Table, batch: DataFrame, keys: Sequence[str], margin_seconds: int) -> DataFrame:
+    """Append a batch to the log, and give the span of time, ``earliest`` to ``latest``, it touches per key."""
+    batch = materialize(batch)
+    lake.append(batch, _log_of(result))
+    margin = f"INTERVAL {margin_seconds} SECONDS"
+    span = {"earliest": f"min(requested_at) - {margin}", "latest": f"max(requested_at) + {margin}"}
+    return grouped_summary(batch, keys, span)
+
+
+def _logged_requests(lake: Lakehouse, result: Table, spans: DataFrame) -> DataFrame:
+    """The distinct logged requests inside their key's span, read from only the days that the spans cover."""
+    spans, days = materialize_measured(spans, {"first": "date(min(earliest))", "last": "date(max(latest))"})
+    logged = lake.read(_log_of(result)).where(F.col("day").between(days["first"], days["last"]))
+    inside = join_on(logged, spans, spans.drop("earliest", "latest").columns)
+    return materialize(inside.where("requested_at BETWEEN earliest AND latest").distinct())
+
+
+def _numbered(changes: DataFrame, batch_id: int) -> DataFrame:
+    return changes.selectExpr("*", f"{batch_id}L AS batch_id")

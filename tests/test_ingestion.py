@@ -10,11 +10,13 @@ import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
 from scoutlake.plans import extraction, ingestion, refresh
+from scoutlake.portable_sql import expand
 from scoutlake.sources.bronze import RAW_PLAYERS, BronzeTable
 from scoutlake.sources.dataset import read_table
 from scoutlake.sources.landing import LandingZone
 from scoutlake.streaming.loading import ingest_incremental
 from tests.builders import RUN, answer, bronze_row, day, entry, landed_line, page_request, record
+from tests.compare import run_sql
 
 
 @pytest.fixture
@@ -41,6 +43,13 @@ def test_pages_land_once_and_unchanged(spark, data_folder, lake):
     assert before.items() < landed_files(lake).items()
 
 
+def test_the_landing_folder_holds_exactly_the_accepted_records(spark, awkward_dir):
+    _, pages = run_sql(expand("SELECT answer FROM {{roster_walk}} WHERE page_class = 'data'"), awkward_dir)
+    sent = [content for (body,) in pages for content in json.loads(body)["response"]]
+    landed = [json.loads(row.line_text) for row in extraction.land_player_files(spark, awkward_dir).collect()]
+    assert sent and sorted(map(repr, landed)) == sorted(map(repr, sent))
+
+
 def test_a_delivery_that_fails_lands_nothing(lake, lines):
     landing = LandingZone(lake)
     sound = lines(landed_line(record(1)))

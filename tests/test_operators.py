@@ -40,13 +40,14 @@ def brute_force_ranks(rows, grouped):
     ]
 
 
+@pytest.mark.parametrize("task_rows", [7, 40])
 @few_examples
 @given(rows=scored_rows, grouped=st.booleans())
 @example(rows=[("hot", 0.0, 1)] * 40 + [("hot", 1.0, None), ("hot", None, None)], grouped=True)
 @example(rows=[], grouped=False)
-def test_sliced_ranks_equal_plain_ranks(spark, rows, grouped):
+def test_sliced_ranks_equal_plain_ranks(spark, task_rows, rows, grouped):
     df = small_frame(spark, rows, "cohort string, score double, minutes int").repartition(3)
-    ranked = rank_rows(df, ["score", "minutes"], ["cohort"] if grouped else [], slice_rows=7)
+    ranked = rank_rows(df, ["score", "minutes"], ["cohort"] if grouped else [], task_rows=task_rows)
     assert_same_rows(ranked.collect(), brute_force_ranks(rows, grouped))
 
 
@@ -62,12 +63,12 @@ def test_slices_are_even_and_a_hot_value_stands_alone(spark):
     values = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0D, pow(id, 3)) AS score")
     sizes = dict(Slices(values, "score", 30_000, 1_000).assign(values).groupBy("_slice").count().collect())
     assert sizes.pop(1) == 10_000
-    assert max(sizes.values()) < 2_500
+    assert max(sizes.values()) < 400
 
 
-@pytest.mark.parametrize("slice_rows", [5, 40, 1000])
-def test_repeats_fold_across_slices(spark, slice_rows):
-    random = Random(slice_rows)
+@pytest.mark.parametrize("task_rows", [5, 40, 100, 1000])
+def test_repeats_fold_across_slices(spark, task_rows):
+    random = Random(task_rows)
     rows = [(random.choice([1, 1, 1, 2, 3]), at, random.choice(["a", "a", "a", "b", None])) for at in range(250)]
     rows += [(4, at, "a") for at in range(100)]
     expected = []
@@ -75,7 +76,7 @@ def test_repeats_fold_across_slices(spark, slice_rows):
         places = [row[1] for row in stretch]
         expected.append((key, content, places[0], places[-1], len(places)))
     df = small_frame(spark, rows, "player int, place int, text string").repartition(3)
-    folded = fold_long_repeats(df, ["player"], ["place"], ["text"], slice_rows)
+    folded = fold_long_repeats(df, ["player"], ["place"], ["text"], task_rows)
     assert_same_rows(folded.select("player", "text", "place", "last.place", "copies").collect(), expected)
 
 
