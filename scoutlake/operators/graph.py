@@ -24,8 +24,9 @@ def linked_groups(ties: DataFrame, node: str, via: str, final_edges: int = FINAL
     linked to the least of them, not to each other, so a popular value costs no more edges than it has rows.
     ``ties`` is read three times, so pass stored rows.
     """
-    hubs = with_group_summary(ties.where(f"{via} IS NOT NULL"), [via], {"dst": f"min({node})"})
-    components = connected_components(hubs.selectExpr(f"{node} AS src", "dst"), final_edges)
+    values = grouped_summary(ties, [via], {"dst": f"min({node})", "shared": f"min({node}) < max({node})"})
+    edges = join_on(ties, values.where(f"shared AND {via} IS NOT NULL"), [via]).selectExpr(f"{node} AS src", "dst")
+    components = connected_components(edges, final_edges)
     nodes = ties.selectExpr(f"{node} AS node").distinct().join(components, "node", "left")
     return nodes.selectExpr(f"node AS {node}", "coalesce(component, node) AS component")
 

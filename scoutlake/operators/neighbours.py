@@ -1,27 +1,38 @@
 """Exact nearest neighbours without comparing every query with every candidate.
 
-The candidates of each group are divided, level by level, into boxes that hold a bounded number of them. A
-query first looks in the box it falls into. The k-th distance found there is a radius beyond which nothing
-can matter, and the query then visits just the boxes within that radius.
+The candidates of each group are divided into cells of bounded size by k-d trees, which are grown from
+samples, one level of trees below another. A query first searches the cell it falls into. The k-th distance
+found there is a radius beyond which nothing can matter, and it then visits just the cells within that radius.
+
+Spark brings a bounded block of rows together with its cell's tree or candidates; NumPy does the arithmetic.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import sys
+from collections.abc import Callable, Sequence
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from scoutlake.functions.columns import struct_of, uniform_hash
 from scoutlake.operators.dedup import greatest_per_key
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.summaries import count_rows, grouped_summary
-from scoutlake.session import materialize_sized, spread_out
+from scoutlake.session import materialize, materialize_sized
+
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-CELL_ROWS = 192
-_SPLIT_DEPTH = 5
-_SAMPLE_ROWS = 2048
+CELL_ROWS = 4096
+_TREE_DEPTH = 10
+_SAMPLES_PER_LEAF = 32
+_BLOCK_ROWS = 8192
+_ROWS_PER_MATRIX = 256
 
 
 def nearest_neighbours(
@@ -34,129 +45,147 @@ def nearest_neighbours(
     owner: str,
     k: int,
     cell_rows: int = CELL_ROWS,
+    tree_depth: int = _TREE_DEPTH,
 ) -> DataFrame:
     """For each row that meets ``is_query``, the ``k`` nearest rows of its group that have another ``owner``.
 
     Gives ``query`` and ``match``, both structs of the ``key`` columns, ``match_no`` from 1 and the Euclidean
-    ``distance`` over the finite ``columns``, in which null counts as 0. ``points`` is read twice.
+    ``distance`` over ``columns``, which are finite doubles. ``points`` is read twice, so pass stored rows.
     """
     located = points.selectExpr(
         f"{struct_of(key)} AS id",
         f"{owner} AS owner",
-        *(f"coalesce({column}, 0D) AS x{axis}" for axis, column in enumerate(columns)),
+        f"array({', '.join(columns)}) AS x",
+        "0D AS reach",
         f"to_json({struct_of(groups)}) AS cell",
         f"({is_query}) AS asks",
     )
-    grid = _Grid(len(columns))
-    grid.index(_without_surplus_copies(located.drop("asks"), grid.per_axis("x{0}"), k), max(cell_rows, 8 * k))
+    candidates, levels = _index(_without_surplus_copies(located, k), max(cell_rows, 8 * k), tree_depth)
+    found_schema = located.selectExpr("id", "id AS match", "reach AS distance").schema
 
-    queries = located.where("asks").selectExpr("* EXCEPT (asks)", "cell AS root")
-    kth = f"coalesce(get(sort_array(collect_list(squared)), {k - 1}), double('inf'))"
-    at_home = grouped_summary(grid.candidates(spread_out(queries)), queries.drop("cell").columns, {"reach": kth})
-    searching, _ = materialize_sized(at_home.withColumnRenamed("root", "cell"))
-    in_reach = grid.candidates(spread_out(searching), within="reach").where("squared <= reach")
+    def search(queries: DataFrame, only: str) -> DataFrame:
+        for trees in levels:
+            queries = _descend(materialize(queries), trees)
+        return _by_block(materialize(queries.where(only)), candidates, partial(_nearest_in_cell, k), found_schema)
 
-    number = "row_number() OVER (PARTITION BY id ORDER BY squared, match)"
-    found = in_reach.selectExpr("id AS query", "match", f"{number} AS match_no", "sqrt(squared) AS distance")
-    return found.where(f"match_no <= {k}")
+    queries = located.where("asks").selectExpr("*", "true AS at_home")
+    found = search(queries, only="at_home")
+    if levels:
+        found = materialize(found)
+        radii = grouped_summary(found, ["id"], {"reach": f"IF(count(*) = {k}, max(distance), NULL)"})
+        widened = queries.drop("reach").join(radii, "id", "left").fillna(float("inf"), ["reach"])
+        found = found.union(search(widened, only="NOT at_home"))
 
+    number = "row_number() OVER (PARTITION BY id ORDER BY distance, match)"
+    return found.selectExpr("id AS query", "match", f"{number} AS match_no", "distance").where(f"match_no <= {k}")
 
-def _without_surplus_copies(points: DataFrame, coordinates: Sequence[str], k: int) -> DataFrame:
-    """Thin out candidates at the very same spot, which no box could separate.
+
+def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
+    """Thin out candidates at the very same spot, which no tree could separate.
 
     Up to k stay per owner and 2k in all. Whoever asks, k of other owners are left if there were k, and the
     ones removed tie with them, so no answer gets worse.
     """
-    per_owner = greatest_per_key(points, [*coordinates, "cell", "owner"], ["id"], k)
-    return greatest_per_key(per_owner, [*coordinates, "cell"], ["id"], 2 * k)
-
-
-class _Grid:
-    """Candidates in cells of bounded size, and one table of boxes per level that leads to them."""
-
-    def __init__(self, dimensions: int):
-        self._dimensions = dimensions
-        self._levels: list[DataFrame] = []
-        self._points: DataFrame | None = None
-
-    def per_axis(self, *templates: str) -> list[str]:
-        """Each template once for every axis, whose number replaces ``{0}``."""
-        return [template.format(axis) for template in templates for axis in range(self._dimensions)]
-
-    def index(self, points: DataFrame, cell_rows: int) -> None:
-        """Divide cells until none has more than ``cell_rows`` of the points."""
-        while True:
-            points, _ = materialize_sized(points)
-            sizes = count_rows(points, ["cell"]).where(f"row_count > {cell_rows}")
-            crowded, crowded_count = materialize_sized(self._with_box(sizes))
-            if not crowded_count:
-                break
-            self._levels.append(materialize_sized(self._divide(points, crowded, cell_rows))[0])
-            points = self._step_down(points, self._levels[-1], within=None)
-        self._points = points.selectExpr("cell", "id AS match", "owner AS match_owner", *self.per_axis("x{0} AS y{0}"))
-
-    def candidates(self, queries: DataFrame, within: str | None = None) -> DataFrame:
-        """Each query with every ``match`` in its own cell, or in all cells within a squared distance.
-
-        ``squared`` is their squared distance, or null for a match of the same owner.
-        """
-        for boxes in self._levels:
-            queries = self._step_down(queries, boxes, within)
-        squared = " + ".join(self.per_axis("(x{0} - y{0}) * (x{0} - y{0})"))
-        pairs = join_on(queries, self._points, ["cell"])
-        return pairs.selectExpr("*", f"IF(owner <=> match_owner, NULL, {squared}) AS squared")
-
-    def _with_box(self, cells: DataFrame) -> DataFrame:
-        if self._levels:
-            return cells.join(self._levels[-1].selectExpr("child AS cell", "box"), "cell")
-        low, high = (f"array_repeat(double('{end}'), {self._dimensions})" for end in ("-inf", "inf"))
-        return cells.selectExpr("*", f"array({low}, {high}) AS box")
-
-    def _divide(self, points: DataFrame, crowded: DataFrame, cell_rows: int) -> DataFrame:
-        drawn = points.join(crowded, "cell").where(f"{uniform_hash('id', 'cell')} <= {_SAMPLE_ROWS} / row_count")
-        sample = {"sample": f"collect_list(array({', '.join(self.per_axis('x{0}'))}))"}
-        samples = grouped_summary(drawn, ["cell"], sample).join(crowded, "cell")
-        boxes = _split_boxes(samples, cell_rows).selectExpr("cell", "posexplode(boxes) AS (number, box)")
-        bounds = self.per_axis("box[0][{0}] AS low{0}", "box[1][{0}] AS high{0}")
-        return boxes.selectExpr("cell", "concat(cell, '/', number) AS child", "box", *bounds)
-
-    def _step_down(self, rows: DataFrame, boxes: DataFrame, within: str | None) -> DataFrame:
-        if within:
-            gap = "greatest(low{0} - x{0}, x{0} - high{0}, 0D)"
-            wanted = f"{' + '.join(self.per_axis(f'{gap} * {gap}'))} <= {within}"
-        else:
-            wanted = " AND ".join(self.per_axis("x{0} > low{0} AND x{0} <= high{0}"))
-        matched = join_on(rows, boxes, ["cell"], "left").where(f"child IS NULL OR ({wanted})")
-        return matched.selectExpr(*rows.drop("cell").columns, "coalesce(child, cell) AS cell")
-
-
-def _split_boxes(samples: DataFrame, cell_rows: int) -> DataFrame:
-    """Divide each cell's box, a low and a high corner, into up to 32 at the medians of its sample."""
-
-    def boxes_of(sample: np.ndarray, low: np.ndarray, high: np.ndarray, enough: float, depth: int) -> list:
-        if depth == 0 or len(sample) <= enough:
-            return [[low.tolist(), high.tolist()]]
+    spot = ["xxhash64(x)", "x", "cell"]
+    return greatest_per_key(greatest_per_key(points, [*spot, "owner"], ["id"], k), spot, ["id"], 2 * k)
+
+
+def _index(points: DataFrame, cell_rows: int, depth: int) -> tuple[DataFrame, list[DataFrame]]:
+    """The points in cells of at most ``cell_rows``, and for each level the trees that divide its cells."""
+    levels = []
+    while True:
+        points, _ = materialize_sized(points)
+        crowded = count_rows(points, ["cell"]).where(f"row_count > {cell_rows}")
+        if crowded.isEmpty():
+            return points, levels
+        drawn = f"{uniform_hash('id', 'cell')} <= {_SAMPLES_PER_LEAF << depth} / row_count"
+        samples = join_on(points, crowded, ["cell"]).where(drawn).select("cell", "row_count", "x")
+        trees = samples.groupBy("cell").applyInArrow(
+            lambda sample: _grow_tree(sample, cell_rows, depth), "cell string, node bigint, axis bigint, cut double"
+        )
+        levels.append(materialize(trees))
+        points = _descend(points.selectExpr("*", "true AS at_home"), levels[-1]).drop("at_home")
+
+
+def _descend(rows: DataFrame, trees: DataFrame) -> DataFrame:
+    """Move each row to the leaf of its cell's tree that contains it, and copy it to the others in ``reach``."""
+    schema = rows.selectExpr("*", "0L AS leaf", "true AS inside").schema
+    return _by_block(rows, trees, _leaves_in_reach, schema).selectExpr(
+        "* EXCEPT (cell, leaf, at_home, inside)", "concat(cell, '/', leaf) AS cell", "at_home AND inside AS at_home"
+    )
+
+
+def _by_block(
+    rows: DataFrame, contents: DataFrame, work: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType
+) -> DataFrame:
+    """Apply ``work`` to bounded blocks of each cell's stored ``rows``, each with a copy of its ``contents``."""
+    blocks = grouped_summary(rows, ["cell"], {"blocks": f"ceil(count(*) / {_BLOCK_ROWS})"})
+    left, right = (
+        join_on(side, blocks, ["cell"]).selectExpr("* EXCEPT (blocks)", f"{block} AS block").groupBy("cell", "block")
+        for side, block in [(rows, "pmod(xxhash64(id), blocks)"), (contents, "explode(sequence(0, blocks - 1))")]
+    )
+    return left.cogroup(right).applyInArrow(
+        lambda block, content: work(block.drop_columns("block"), content), schema.toNullable()
+    )
+
+
+def _vectors(table: pa.Table) -> np.ndarray:
+    return table["x"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
+
+
+def _grow_tree(sample: pa.Table, cell_rows: int, depth: int) -> pa.Table:
+    """The inner nodes of one cell's tree. Node n sends values up to its cut to 2n, and others to 2n + 1."""
+    per_leaf = sample.num_rows / sample["row_count"][0].as_py() * cell_rows / 2
+    nodes, pending = [], [(1, _vectors(sample))]
+    while pending:
+        node, points = pending.pop()
+        if len(points) <= per_leaf or node >> depth:
+            continue
         # Cut just above or just below each median, and take the cut that parts the widest spread most evenly.
-        median = np.median(sample, axis=0)
+        median = np.median(points, axis=0)
         cuts = np.stack([median, np.nextafter(median, -np.inf)])
-        below = (sample <= cuts[:, None, :]).sum(axis=1)
-        merit = np.minimum(below, len(sample) - below) ** 2 * np.abs(sample - median).mean(axis=0)
-        if not merit.any():
-            return boxes_of(sample, low, high, enough, 0)
+        lower = points <= cuts[:, None, :]
+        merit = np.minimum(lower.sum(axis=1), (~lower).sum(axis=1)) ** 2 * np.abs(points - median).mean(axis=0)
         side, axis = np.unravel_index(merit.argmax(), merit.shape)
-        cut, on_axis = cuts[side, axis], np.arange(len(low)) == axis
-        lower = sample[:, axis] <= cut
-        return [
-            *boxes_of(sample[lower], low, np.where(on_axis, cut, high), enough, depth - 1),
-            *boxes_of(sample[~lower], np.where(on_axis, cut, low), high, enough, depth - 1),
-        ]
-
-    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            boxes = []
-            for sample, box, row_count in zip(batch["sample"], batch["box"], batch["row_count"], strict=True):
-                enough = len(sample) / row_count.as_py() * cell_rows / 2
-                boxes.append(boxes_of(np.array(sample.as_py()), *np.array(box.as_py()), enough, _SPLIT_DEPTH))
-            yield pa.record_batch({"cell": batch["cell"], "boxes": boxes})
-
-    return samples.mapInArrow(split, "cell string, boxes array<array<array<double>>>")
+        nodes.append((sample["cell"][0].as_py(), node, int(axis), cuts[side, axis]))
+        pending += [(2 * node, points[lower[side, :, axis]]), (2 * node + 1, points[~lower[side, :, axis]])]
+    return pa.table(list(map(list, zip(*nodes, strict=True))), names=["cell", "node", "axis", "cut"])
+
+
+def _leaves_in_reach(rows: pa.Table, tree: pa.Table) -> pa.Table:
+    splits = {node["node"]: node for node in tree.to_pylist()}
+    x, limit = _vectors(rows), rows["reach"].to_numpy() ** 2
+    # Each pending node has the rows that visit it, their squared gap to it per axis, and whether they lie in it.
+    visits, pending = [], [(1, np.arange(len(x)), np.zeros_like(x), np.ones(len(x), bool))]
+    while pending:
+        node, visitors, gaps, inside = pending.pop()
+        if node not in splits or not len(visitors):
+            visits.append((visitors, np.full(len(visitors), node), inside))
+            continue
+        axis = splits[node]["axis"]
+        offset = x[visitors, axis] - splits[node]["cut"]
+        for child, near in ((2 * node, offset <= 0), (2 * node + 1, offset > 0)):
+            wider = gaps.copy()
+            wider[~near, axis] = offset[~near] ** 2
+            go = near | (wider.sum(axis=1) < limit[visitors])
+            pending.append((child, visitors[go], wider[go], (inside & near)[go]))
+    visitors, leaf, inside = map(np.concatenate, zip(*visits, strict=True))
+    return rows.take(visitors).append_column("leaf", pa.array(leaf)).append_column("inside", pa.array(inside))
+
+
+def _nearest_in_cell(k: int, queries: pa.Table, candidates: pa.Table) -> pa.Table:
+    x, y = _vectors(queries), _vectors(candidates)
+    asker, holder = queries["owner"].to_numpy(), candidates["owner"].to_numpy()
+    count, centre = min(k, len(y)), y.mean(axis=0)
+    half_norms = ((y - centre) ** 2).sum(axis=1) / 2
+    nearest = []
+    for start in range(0, len(x), _ROWS_PER_MATRIX):
+        some = slice(start, start + _ROWS_PER_MATRIX)
+        remoteness = half_norms - (x[some] - centre) @ (y - centre).T
+        remoteness[asker[some, None] == holder] = np.inf
+        nearest.append(np.argpartition(remoteness, count - 1, axis=1)[:, :count].ravel())
+    query, match = np.repeat(np.arange(len(x)), count), np.concatenate(nearest)
+    distance = np.linalg.norm(x[query] - y[match], axis=1)
+    useful = queries["at_home"].to_numpy()[query] | (distance < queries["reach"].to_numpy()[query])
+    found = pa.table({"id": queries["id"].take(query), "match": candidates["id"].take(match), "distance": distance})
+    return found.filter(useful & (asker[query] != holder[match]))

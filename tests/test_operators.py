@@ -10,9 +10,9 @@ import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
+from scoutlake.operators import neighbours
 from scoutlake.operators.changes import fold_long_repeats
 from scoutlake.operators.graph import linked_groups
-from scoutlake.operators.neighbours import nearest_neighbours
 from scoutlake.operators.ranking import rank_rows, top_ranked
 from scoutlake.operators.slices import Slices
 from scoutlake.session import small_frame
@@ -91,7 +91,9 @@ def test_chains_and_hubs_form_groups(spark, final_edges):
     assert sorted(found.collect()) == sorted(expected.items())
 
 
-def test_nearest_neighbours_are_exact(spark):
+@pytest.mark.parametrize("limits", [{}, {"cell_rows": 24}, {"cell_rows": 24, "tree_depth": 3}])
+def test_nearest_neighbours_are_exact(spark, monkeypatch, limits):
+    monkeypatch.setattr(neighbours, "_BLOCK_ROWS", 50)
     random = Random(2)
 
     def spot():
@@ -100,8 +102,8 @@ def test_nearest_neighbours_are_exact(spark):
     rows = [(number, "big", random.choice([0, number]), *spot()) for number in range(3000)]
     rows += [(3000 + number, None, number // 2, *spot()) for number in range(4)] + [(4000, "alone", 1, *spot())]
     df = small_frame(spark, rows, "id int, position string, player int, a double, b double, c double")
-    found = nearest_neighbours(
-        df, "id >= 2800", key=["id"], groups=["position"], columns=["a", "b", "c"], owner="player", k=3, cell_rows=24
+    found = neighbours.nearest_neighbours(
+        df, "id >= 2800", key=["id"], groups=["position"], columns=["a", "b", "c"], owner="player", k=3, **limits
     ).collect()
 
     expected = []
