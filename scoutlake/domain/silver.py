@@ -62,16 +62,21 @@ def columns_checked_by(rules: Iterable[Rule]) -> list[str]:
     return [name for name in SILVER_COLUMNS if name in words]
 
 
-def nested_entries(bronze: DataFrame) -> DataFrame:
-    """One row per non-null element of ``statistics``, as the struct ``entry``, with its ``entry_no``."""
-    return drop_null_entries(explode_entries(bronze, "statistics"))
+def nested_entries(bronze: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per non-null element of ``statistics``: ``player``, ``entry``, ``entry_no`` and ``keep``.
+
+    Other columns go, as a field that the service adds one day could have the name of a flat column.
+    """
+    lineage = [name for name in keep if name not in ("entry_no", *FLAT_COLUMNS)]
+    records = bronze.selectExpr(*lineage, *(name for name in bronze.columns if name in ("player", "statistics")))
+    return drop_null_entries(explode_entries(records, "statistics"))
 
 
 def flat_entries(
     bronze: DataFrame, columns: Iterable[str] = FLAT_COLUMNS, keep: Sequence[str] = BY_LOAD_ORDER
 ) -> DataFrame:
     """One cleaned row per statistics entry, with the fields behind ``columns``. Nulls are not filled."""
-    return flatten_fields(nested_entries(bronze), fields_for(columns), keep)
+    return flatten_fields(nested_entries(bronze, keep), fields_for(columns), keep)
 
 
 def filter_league(entries: DataFrame, league_id: int) -> DataFrame:
@@ -94,7 +99,7 @@ def candidates(
     Naming columns of ``bronze`` in ``per``, such as a period, gives the latest entry for each of their values.
     """
     deciding = fields_for(name for name in (*LINE_KEY, *order_by) if name in FLAT_COLUMNS)
-    entries = flatten_fields(nested_entries(bronze), deciding, keep=["*"])
+    entries = flatten_fields(nested_entries(bronze, [*order_by, *per]), deciding, keep=["*"])
     latest = dedup_by_key(entries, [*PLAYER_FIRST_KEY, *per], order_by)
     others = [field for field in fields_for(columns) if field not in deciding]
     return enrich(flatten_fields(latest, others, keep=[*order_by, *LINE_KEY, *per]))

@@ -61,8 +61,8 @@ def cast_numeric(value: str, sql_type: str = "INT") -> str:
 
 def finite_number(text: str) -> str:
     """Decimal text as a double. Infinities, NaN and forms such as ``6,85`` or ``6.5d`` give null."""
-    number = cast_numeric(text, "DOUBLE")
-    return f"IF({text} RLIKE {sql_text(_DECIMAL_NUMBER)} AND abs({number}) < double('inf'), {number}, NULL)"
+    number = f"IF({text} RLIKE {sql_text(_DECIMAL_NUMBER)}, {cast_numeric(text, 'DOUBLE')}, NULL)"
+    return f"get(filter(array({number}), number -> abs(number) < double('inf')), 0)"
 
 
 def extract_number(text: str) -> str:

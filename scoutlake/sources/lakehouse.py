@@ -19,7 +19,6 @@ from scoutlake.sources import files
 BRONZE, SILVER, GOLD, AUDIT = LAYERS = ("bronze", "silver", "gold", "audit")
 
 Partition = int | date | None
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class Table(NamedTuple):
@@ -119,7 +118,7 @@ class Lakehouse:
         writer = rows.write.format(self.file_format).option("partitionOverwriteMode", "dynamic")
         writer.save(location, mode="overwrite", partitionBy=table.partition_by)
         for value in set(values).difference(row[0] for row in observation.get["filled"]):
-            folder = f"{location}/{table.partition_by}={_NULL_PARTITION if value is None else value}"
+            folder = f"{location}/{table.partition_by}={_folder_value(value)}"
             if files.exists(self.spark, folder):
                 df.drop(table.partition_by).limit(0).write.save(folder, self.file_format, "overwrite")
         self._refresh_partitions(table, df.schema)
@@ -144,3 +143,9 @@ class Lakehouse:
             self.spark.catalog.recoverPartitions(self.identifier(table))
         else:
             self.register(table, schema)
+
+
+def _folder_value(value: Partition) -> str:
+    if value is None:
+        return "__HIVE_DEFAULT_PARTITION__"
+    return value.isoformat() if isinstance(value, date) else f"{value:d}"

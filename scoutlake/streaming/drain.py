@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -14,7 +16,7 @@ from scoutlake.sources.lakehouse import Lakehouse
 
 MIN_BATCHES = 2
 MAX_FILES_PER_BATCH = 10_000
-_FILES_FROM_ONE = 8
+_PIECES_PER_FILE = 8
 
 BatchSink = Callable[[DataFrame, int], object]
 
@@ -48,18 +50,22 @@ def drain_available(
 def stream_table(lake: Lakehouse, job: str, path: str, schema: StructType) -> DataFrame:
     """The columns ``schema`` of the Parquet table at ``path`` as a stream of at least two batches.
 
-    A folder of several files is followed where it lies, so a later run picks up the files added since. A
-    single file would be one batch; its rows are copied, once, to several files in the lakehouse.
+    A later run picks up the files that were added since. A table of several files is followed where it lies. One
+    that starts as a single file would be a single batch, so its files are cut into pieces in the lakehouse.
     """
     spark = lake.spark
-    rows = spark.read.schema(schema).parquet(path)
-    if len(rows.inputFiles()) < MIN_BATCHES:
-        copy = lake.path("inbox", job)
-        if not files.is_committed(spark, copy):
-            rows_per_file = math.ceil(rows.count() / _FILES_FROM_ONE)
-            rows.write.option("maxRecordsPerFile", rows_per_file).parquet(copy, mode="overwrite")
-        path = copy
-    file_count = len(spark.read.schema(schema).parquet(path).inputFiles())
-    per_batch = min(max(math.ceil(file_count / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch).parquet(path)
-    return stream.selectExpr(*schema.names)
+    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
+    sources, inbox = reader.parquet(path).inputFiles(), lake.path("inbox", job)
+    if len(sources) == 1 or files.exists(spark, inbox):
+        for source in sources:
+            _cut_once(reader.parquet(unquote(source)), f"{inbox}/{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}")
+        path, sources = inbox, reader.parquet(inbox).inputFiles()
+    per_batch = min(max(math.ceil(len(sources) / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
+    return stream.parquet(path, recursiveFileLookup=path == inbox).select(schema.names)
+
+
+def _cut_once(rows: DataFrame, folder: str) -> None:
+    if not files.exists(rows.sparkSession, folder):
+        with files.appearing_at(rows.sparkSession, folder) as draft:
+            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _PIECES_PER_FILE)).parquet(draft)

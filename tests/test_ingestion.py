@@ -164,7 +164,7 @@ def test_the_daily_job_is_safe_to_repeat(spark, data_folder, lake):
 
     folder = data_folder(
         raw_players=[bronze_row(scored(1, 5)), bronze_row(scored(2, 1))],
-        landing_lines=[landed_line(scored(2, goals), day(1)) for goals in (7, 8, 6)],
+        landing_lines=[landed_line(scored(2, goals) | {"season": "new", "entry": 1}, day(1)) for goals in (7, 8, 6)],
     )
     for _ in range(2):
         ranking = refresh.daily_refresh(spark, folder, lake=lake)

@@ -8,10 +8,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scoutlake.portable_sql import statement
+from scoutlake.sources.files import list_names
 from scoutlake.streaming import players, requests
 from scoutlake.streaming.drain import drain_available
 from tests import awkward
-from tests.builders import RUN, add_file, answer, page_request
+from tests.builders import RUN, add_file, answer, bronze_row, page_request, record
 from tests.compare import assert_matches_sql
 
 STREAMS = {
@@ -49,6 +50,14 @@ def test_a_stream_resumes_after_a_crash_and_takes_in_new_files(spark, lake, tmp_
     assert_matches_sql(job(spark, str(tmp_path), lake=lake), statement(job.__name__), str(tmp_path))
 
 
+def test_a_table_that_starts_as_one_file_takes_several_batches_and_may_grow(spark, lake, tmp_path):
+    add_file(tmp_path, "raw_players", [bronze_row(record(number)) for number in range(5)])
+    assert players.stream_load_freshness(spark, str(tmp_path), lake=lake).first().records == 5
+    assert len(list_names(spark, lake.path("checkpoints", players.LOAD_FRESHNESS.name, "commits"))) > 1
+    add_file(tmp_path, "raw_players", [bronze_row(record(5))])
+    assert players.stream_load_freshness(spark, str(tmp_path), lake=lake).first().records == 6
+
+
 def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
     midnight = -RUN.hour * 3600
     add_file(tmp_path, "player_pages", [page_request(None, second=midnight + s) for s in (-180, -120, -60, 60, 121)])
