@@ -13,7 +13,7 @@ from scoutlake.domain.target import DEFAULT_TARGET
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.quality import Rule, expect
 from scoutlake.operators.summaries import count_rows, grouped_summary
-from scoutlake.plans.inputs import read_bronze, read_candidates, read_entries
+from scoutlake.plans.inputs import ALL_LEAGUES, read_bronze, read_candidates, read_entries
 from scoutlake.session import materialize
 from scoutlake.sources.lakehouse import AUDIT, SILVER, Lakehouse, Table
 
@@ -23,12 +23,6 @@ PLAYERS_CLEANED = Table(
 SILVER_QUALITY = Table(
     AUDIT, "players_cleaned_quality", "Rows that passed and failed each rule when silver was last built."
 )
-ALL_LEAGUES = Table(
-    SILVER,
-    "players_cleaned_all_leagues",
-    "The latest stat line of each player, team and season in every competition.",
-    partition_by="season",
-)
 UNIDENTIFIED = Table(AUDIT, "unidentified_stat_lines", "Stat lines kept out of silver for lack of an id.")
 GATED_LEAGUES = Table(
     SILVER, "players_cleaned_gated", "Stat lines of the competitions in which every player has an id."

@@ -12,7 +12,16 @@ from scoutlake.domain.record import FLAT_COLUMNS, LINE_KEY, SILVER_COLUMNS, fiel
 from scoutlake.domain.target import DEFAULT_TARGET, MIN_MINUTES, Target
 from scoutlake.functions.times import sql_time
 from scoutlake.operators.flatten import filter_qualified
-from scoutlake.sources.dataset import read_records
+from scoutlake.sources import files
+from scoutlake.sources.dataset import RAW_PLAYERS, read_records, table_path
+from scoutlake.sources.lakehouse import SILVER, Lakehouse, Table
+
+ALL_LEAGUES = Table(
+    SILVER,
+    "players_cleaned_all_leagues",
+    "The latest stat line of each player, team and season in every competition.",
+    partition_by="season",
+)
 
 
 def read_bronze(
@@ -44,8 +53,17 @@ def read_silver(
     columns: Iterable[str] = SILVER_COLUMNS,
     loaded_before: datetime | None = None,
 ) -> DataFrame:
-    """The silver rows of all competitions: their key, their minutes and ``columns``."""
+    """The silver rows of all competitions: their key, their minutes and ``columns``.
+
+    They are derived from the folder's bronze records. A folder without any may be the root of a lakehouse, whose
+    stored silver table is then read, which spares each job a pass over the whole history.
+    """
     wanted = [*LINE_KEY, "minutes_played", *columns]
+    if not loaded_before and not files.exists(spark, table_path(data_dir, RAW_PLAYERS)):
+        lake = Lakehouse(spark, data_dir)
+        if lake.exists(ALL_LEAGUES):
+            stored = spark.read.parquet(lake.location(ALL_LEAGUES))
+            return stored.selectExpr(*(name for name in SILVER_COLUMNS if name in wanted))
     return silver.silver_rows(read_bronze(spark, data_dir, wanted, loaded_before), wanted)
 
 

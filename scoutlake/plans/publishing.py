@@ -16,6 +16,7 @@ from scoutlake.domain.target import DEFAULT_TARGET, Target
 from scoutlake.operators.quality import quality_report
 from scoutlake.operators.summaries import sort_ascending, sort_descending
 from scoutlake.plans.inputs import read_silver
+from scoutlake.session import materialize, run_together
 from scoutlake.sources.lakehouse import AUDIT, GOLD, Lakehouse, Table
 
 PERFORMANCE_QUALITY = Table(
@@ -78,9 +79,14 @@ def build_gold(
 ) -> None:
     """Replace gold tables from one league's ``silver`` rows.
 
-    All are prepared before any is written, so an empty cohort leaves every table as it was.
+    Where there are earlier versions to lose, all tables are computed before any is replaced. An empty cohort or a
+    failing computation thus leaves every table as it was.
     """
-    written = lake.write_all({each.table(target): each.build(silver, target) for each in tables})
+    contents = {each.table(target): each.build(silver, target) for each in tables}
+    if any(map(lake.exists, contents)):
+        computed = run_together(lake.spark, [partial(materialize, rows) for rows in contents.values()])
+        contents = dict(zip(contents, computed, strict=True))
+    written = lake.write_all(contents)
     if (performance := written.get(PERFORMANCE.table(target))) is not None:
         lake.write(quality_report(performance, gold.performance_rules(target)), PERFORMANCE_QUALITY)
 

@@ -16,8 +16,7 @@ from scoutlake.functions.times import STAMP_PATTERN, parse_stamp, sql_time
 from scoutlake.operators.changes import describe_changes, fold_long_repeats
 from scoutlake.operators.summaries import grouped_summary
 from scoutlake.operators.timeline import trailing_sum
-from scoutlake.plans.cleaning import ALL_LEAGUES
-from scoutlake.plans.inputs import read_bronze, read_silver
+from scoutlake.plans.inputs import ALL_LEAGUES, read_bronze, read_silver
 from scoutlake.sources.dataset import read_records, read_table
 from scoutlake.sources.keyed_table import KeyedTable
 from scoutlake.sources.lakehouse import BRONZE, SILVER, Lakehouse, Table
@@ -92,7 +91,7 @@ def season_backfill(
     lake = lake or Lakehouse.scratch(spark)
     if not lake.exists(ALL_LEAGUES):
         lake.write(read_silver(spark, data_dir, loaded_before=first_built), ALL_LEAGUES)
-    lake.replace_partitions(read_silver(spark, data_dir), ALL_LEAGUES, [season])
+    lake.replace_partitions(silver.silver_rows(read_bronze(spark, data_dir)), ALL_LEAGUES, [season])
     return lake.read(ALL_LEAGUES).selectExpr(*LINE_KEY, "minutes_played", "goals_total", "assists_total", "rating")
 
 

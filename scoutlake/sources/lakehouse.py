@@ -109,7 +109,7 @@ class Lakehouse:
     def append(self, df: DataFrame, table: Table) -> None:
         """Add rows to a partitioned table."""
         df.write.save(self.location(table), self.file_format, "append", partitionBy=table.partition_by)
-        self._refresh_partitions(table, df.schema)
+        self.register(table, df.schema)
 
     def replace_partitions(self, df: DataFrame, table: Table, values: Collection[Partition]) -> None:
         """Replace the given partitions by their rows in ``df``, even if none. No other file is touched."""
@@ -121,28 +121,29 @@ class Lakehouse:
             folder = f"{location}/{table.partition_by}={_folder_value(value)}"
             if files.exists(self.spark, folder):
                 df.drop(table.partition_by).limit(0).write.save(folder, self.file_format, "overwrite")
-        self._refresh_partitions(table, df.schema)
+        self.register(table, df.schema)
 
     def register(self, table: Table, schema: StructType | None = None) -> None:
-        """Enter the files in the table's folder in the catalog, or renew the entry with a new schema."""
-        self.create_namespaces(table.layer)
+        """Bring the table's catalog entry up to the files in its folder and, if given, to a new schema."""
         identifier, location = self.identifier(table), self.location(table)
-        files.make_folder(self.spark, location)
-        self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
-        columns = (schema or self.spark.read.load(location, self.file_format).schema).toNullable().toDDL()
-        partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
-        self.spark.sql(
-            f"CREATE TABLE {identifier} ({columns}) USING {self.file_format} {partitioning} "
-            f"LOCATION {sql_text(location)} COMMENT {sql_text(table.comment)}"
-        )
+        schema = (schema or self.spark.read.load(location, self.file_format).schema).toNullable()
+        if not self._is_registered_with(table, schema):
+            self.create_namespaces(table.layer)
+            files.make_folder(self.spark, location)
+            partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+            # The table is external, so dropping its entry leaves its files.
+            self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
+            self.spark.sql(
+                f"CREATE TABLE {identifier} ({schema.toDDL()}) USING {self.file_format} {partitioning} "
+                f"LOCATION {sql_text(location)} COMMENT {sql_text(table.comment)}"
+            )
         if table.partition_by:
             self.spark.catalog.recoverPartitions(identifier)
 
-    def _refresh_partitions(self, table: Table, schema: StructType) -> None:
-        if self.spark.catalog.tableExists(self.identifier(table)):
-            self.spark.catalog.recoverPartitions(self.identifier(table))
-        else:
-            self.register(table, schema)
+    def _is_registered_with(self, table: Table, schema: StructType) -> bool:
+        identifier = self.identifier(table)
+        columns = {field.name: field.dataType.simpleString() for field in schema}
+        return self.spark.catalog.tableExists(identifier) and dict(self.spark.table(identifier).dtypes) == columns
 
 
 def _folder_value(value: Partition) -> str:

@@ -11,6 +11,15 @@ from tests.compare import assert_matches_sql, run_sql
 JOBS = jobs()
 STATED = sorted(statement_names() & JOBS.keys())
 MAIN_PATH = ["preflight_targets", "extract_player_pages", "players_cleaned", "player_ranking", "daily_refresh"]
+WITH_NOTHING_TO_DO = [
+    "service_to_bronze",
+    "infer_json_schema",
+    "quality_report",
+    "global_player_ranking",
+    "season_backfill",
+    "player_identity_clusters",
+    "stream_extraction_sessions",
+]
 
 
 @pytest.mark.parametrize("name", STATED)
@@ -19,6 +28,18 @@ def test_on_awkward_rows(spark, awkward_dir, name):
     assert_matches_sql(JOBS[name](spark, awkward_dir), statement(name), awkward_dir)
 
 
+@pytest.mark.parametrize("name", WITH_NOTHING_TO_DO)
+def test_on_empty_tables(spark, data_folder, name):
+    folder = data_folder()
+    assert_matches_sql(JOBS[name](spark, folder), statement(name), folder)
+
+
+def test_jobs_can_start_from_a_stored_silver_table(spark, awkward_dir, lake):
+    JOBS["players_cleaned_all_leagues"](spark, awkward_dir, lake)
+    for name in ("player_ranking", "player_season_totals"):
+        assert_matches_sql(JOBS[name](spark, lake.root), statement(name), awkward_dir)
+
+
 @pytest.mark.parametrize("name", MAIN_PATH)
 def test_on_sample_tables(spark, sample_dir, name):
     assert_matches_sql(JOBS[name](spark, sample_dir), statement(name), sample_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from scoutlake.domain import gold, silver
 from scoutlake.domain.target import Target
@@ -159,6 +160,14 @@ def test_failed_steps_leave_the_last_good_tables(spark, data_folder, league_dir,
     assert [refreshed.read(table).inputFiles() for table in tables[1:]] == before[1:]
 
 
+def test_a_gold_table_that_cannot_be_computed_holds_back_the_others(refreshed):
+    before = [refreshed.read(each.table()).inputFiles() for each in publishing.GOLD_TABLES]
+    unreadable = refreshed.read(cleaning.PLAYERS_CLEANED).withColumn("red_cards", F.raise_error("lost").cast("int"))
+    with pytest.raises(Exception, match="lost"):
+        publishing.build_gold(refreshed, unreadable, Target())
+    assert [refreshed.read(each.table()).inputFiles() for each in publishing.GOLD_TABLES] == before
+
+
 def test_lines_without_an_id_are_quarantined_with_the_reason(spark, data_folder, lake):
     records = [record(1, entry(), entry(league_id=None)), record(None, entry(minutes_played=0), entry(league_id=None))]
     folder = data_folder(raw_players=[bronze_row(content) for content in records])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from scoutlake.plans import cleaning, upkeep
+from scoutlake.plans.inputs import ALL_LEAGUES
 from scoutlake.session import small_frame
 from scoutlake.sources.keyed_table import KeyedTable
 from scoutlake.sources.lakehouse import SILVER, Lakehouse, Table
@@ -58,12 +59,12 @@ def test_a_backfill_touches_one_season_only_even_if_it_empties_it(spark, data_fo
     early = bronze_row(record(1, *(entry(season=season) for season in seasons)), day(0))
     late = bronze_row(record(1, *(entry(season=season, minutes_played=0) for season in seasons), entry()), day(2))
     cleaning.players_cleaned_all_leagues(spark, data_folder(raw_players=[early]), lake)
-    others = {name for name in lake.read(cleaning.ALL_LEAGUES).inputFiles() if "season=2023" not in name}
+    others = {name for name in lake.read(ALL_LEAGUES).inputFiles() if "season=2023" not in name}
 
     folder = data_folder(raw_players=[early, late])
     for _ in range(2):
         assert {row.season for row in upkeep.season_backfill(spark, folder, 2023, lake=lake).collect()} == {2022, None}
-    assert others <= set(lake.read(cleaning.ALL_LEAGUES).inputFiles())
+    assert others <= set(lake.read(ALL_LEAGUES).inputFiles())
 
 
 def test_compaction_keeps_whole_records(spark, data_folder, lake):
