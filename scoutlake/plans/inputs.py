@@ -14,7 +14,7 @@ from scoutlake.functions.times import sql_time
 from scoutlake.operators.flatten import filter_qualified
 from scoutlake.sources import files
 from scoutlake.sources.dataset import RAW_PLAYERS, read_records, table_path
-from scoutlake.sources.lakehouse import SILVER, Lakehouse, Table
+from scoutlake.sources.lakehouse import SILVER, Table
 
 ALL_LEAGUES = Table(
     SILVER,
@@ -59,11 +59,10 @@ def read_silver(
     stored silver table is then read, which spares each job a pass over the whole history.
     """
     wanted = [*LINE_KEY, "minutes_played", *columns]
-    if not loaded_before and not files.exists(spark, table_path(data_dir, RAW_PLAYERS)):
-        lake = Lakehouse(spark, data_dir)
-        if lake.exists(ALL_LEAGUES):
-            stored = spark.read.parquet(lake.location(ALL_LEAGUES))
-            return stored.selectExpr(*(name for name in SILVER_COLUMNS if name in wanted))
+    stored = f"{data_dir}/{ALL_LEAGUES.layer}/{ALL_LEAGUES.name}"
+    has_bronze = files.exists(spark, table_path(data_dir, RAW_PLAYERS))
+    if not (has_bronze or loaded_before) and files.exists(spark, stored):
+        return spark.read.parquet(stored).selectExpr(*(name for name in SILVER_COLUMNS if name in wanted))
     return silver.silver_rows(read_bronze(spark, data_dir, wanted, loaded_before), wanted)
 
 

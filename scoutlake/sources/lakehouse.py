@@ -7,6 +7,7 @@ from collections.abc import Collection, Mapping
 from datetime import date
 from functools import partial
 from typing import NamedTuple
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +46,8 @@ class Lakehouse:
     """The tables ``<prefix>_<layer>.<name>``, with their files in ``<root>/<layer>/<name>``.
 
     Landing files, stream checkpoints and stored schemas lie under the same root. The files are the truth: a
-    session whose catalog does not know a table yet finds it by its folder. Use one prefix per root, and one
-    writing job per table at a time.
+    session whose catalog does not know a table yet finds it by its folder. A prefix that belongs to another
+    root is refused, so nobody else's tables are replaced. Run one writing job per table at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "scoutlake", file_format: str = "parquet"):
@@ -54,6 +55,10 @@ class Lakehouse:
         self.root = files.qualified(spark, root)
         self.prefix = prefix
         self.file_format = file_format
+        for layer in filter(lambda layer: spark.catalog.databaseExists(self._namespace(layer)), LAYERS):
+            found = unquote(spark.catalog.getDatabase(self._namespace(layer)).locationUri)
+            if files.qualified(spark, found) != self.path(layer):
+                raise ValueError(f"The prefix {prefix} already belongs to {found}; choose another for {root}.")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -71,13 +76,13 @@ class Lakehouse:
 
     def identifier(self, table: Table) -> str:
         """The table's name for use in SQL."""
-        return sql_name(f"{self.prefix}_{table.layer}", table.name)
+        return f"{self._namespace(table.layer)}.{sql_name(table.name)}"
 
     def create_namespaces(self, *layers: str) -> None:
         """Create the namespaces of the given layers, or of all, where they are missing."""
         for layer in layers or LAYERS:
-            namespace = sql_name(f"{self.prefix}_{layer}")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace} LOCATION {sql_text(self.path(layer))}")
+            location = sql_text(self.path(layer))
+            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._namespace(layer)} LOCATION {location}")
 
     def exists(self, table: Table) -> bool:
         """Whether anything has been written to the table."""
@@ -140,6 +145,9 @@ class Lakehouse:
         if table.partition_by:
             self.spark.catalog.recoverPartitions(identifier)
 
+    def _namespace(self, layer: str) -> str:
+        return sql_name(f"{self.prefix}_{layer}")
+
     def _is_registered_with(self, table: Table, schema: StructType) -> bool:
         identifier = self.identifier(table)
         columns = {field.name: field.dataType.simpleString() for field in schema}

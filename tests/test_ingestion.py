@@ -111,6 +111,7 @@ def test_schema_inference(spark, data_folder):
         '{"whole": 1, "mixed": 1, "big": 1, "flag": true, "quoted": "1", "none": null, "blend": {"x": 1}}',
         '{"whole": null, "mixed": 1.0, "big": 99999999999999999999, "flag": null, "quoted": 2, "blend": [1]}',
         '{"hollow": {}, "bare": [], "hollows": [{}], "grid": [[1], []], "list": [{"a": 1}, null, {"b": "x"}]}',
+        '{"numbers": [100.0, 0.001, -0.0, 1e400, 1234567890123456789012345678901234567890]}',
         '{"cased": {"key": 1}}',
         '{"cased": {"KEY": true}}',
         '{"twice": 1, "twice": 2, "odd `OBJECT<key>": 1}',
@@ -131,6 +132,7 @@ def test_schema_inference(spark, data_folder):
         "grid[][]": "bigint",
         "list[].a": "bigint",
         "list[].b": "string",
+        "numbers[]": "double",
         "cased.key": "bigint",
         "cased.KEY": "boolean",
         "twice": "bigint",

@@ -11,11 +11,23 @@ from scoutlake.domain.target import POSITIONS, SCORE_INPUTS
 from scoutlake.plans import estimates, models, networks, styles
 from scoutlake.portable_sql import expand
 from scoutlake.session import session_settings
-from tests.builders import bronze_row, entry, record
+from tests.builders import bronze_row, entry, record, write_tables
 from tests.compare import assert_same_rows, run_sql
 
 KEY = list(LINE_KEY)
 STYLE = list(styles.STYLE)
+ODDITIES = [
+    {"position": None},
+    {"position": "Coach"},
+    {"season": None},
+    {"team_id": None},
+    {"rating": "6,85"},
+    {"rating": "685"},
+    {"pass_accuracy_percent": None},
+    {"pass_accuracy_percent": 117},
+    {"passes_total": 2**32},
+    {"shots_total": -5},
+]
 
 
 @pytest.fixture(params=["sample_dir", "awkward_dir"])
@@ -23,6 +35,35 @@ def data_dir(request):
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="module")
+def patterned_dir(tmp_path_factory):
+    """Careers with something to learn: style follows position, accuracy the rating, and minutes a lasting standing."""
+    random = np.random.default_rng(3)
+    habits = random.uniform(0.5, 4, (len(POSITIONS), len(STYLE)))
+    rows = []
+    for player in range(-10, 800):
+        standing, entries = random.uniform(0, 2000), []
+        for season in (2021, 2022, 2023, 2024):
+            minutes, rating = max(int(random.normal(standing, 600)), 0), random.normal(6.9, 0.4)
+            values = dict(zip(STYLE, random.poisson(habits[player % 4] * minutes / 90).tolist(), strict=True)) | {
+                "season": season,
+                "minutes_played": minutes,
+                "position": POSITIONS[player % 4],
+                "rating": f"{rating:.2f}",
+                "pass_accuracy_percent": int(random.normal(10 * rating, 3)),
+            }
+            if random.random() < 0.1:
+                values |= random.choice(ODDITIES)
+            entries.append(entry(**values))
+        rows.append(bronze_row(record(player, *entries, None)))
+    return write_tables(tmp_path_factory.mktemp("patterned"), raw_players=rows)
+
+
+@pytest.fixture(params=["sample_dir", "patterned_dir"])
+def learnable_dir(request):
+    return request.getfixturevalue(request.param)
+
+
 def table(sql, data_dir):
     columns, rows = run_sql(expand(sql), data_dir)
     return pd.DataFrame(rows, columns=[name for name, _ in columns])
@@ -101,17 +142,17 @@ def test_approx_score_percentile(spark, data_dir):
     assert both.sort_values("exact").score_percentile.is_monotonic_increasing
 
 
-def test_review_sample_is_fair_and_repeatable(spark, sample_dir):
+def test_review_sample_is_fair_and_repeatable(spark, learnable_dir):
     sql = """SELECT *, count(*) OVER s AS size, percent_rank() OVER (s ORDER BY player_id) < 0.5 AS lower_half
              FROM {{players_cleaned_all_leagues}} WINDOW s AS (PARTITION BY league_id, season)"""
-    sample = estimates.review_sample(spark, sample_dir)
-    rows = table(sql, sample_dir).merge(result(sample), on=KEY, how="left")
+    sample = estimates.review_sample(spark, learnable_dir)
+    rows = table(sql, learnable_dir).merge(result(sample), on=KEY, how="left")
     for _, stratum in rows.groupby(["league_id", "season"], dropna=False):
         assert stratum.stratum_rows.dropna().tolist() == [len(stratum)] * min(len(stratum), 25)
     from_large = rows[rows.stratum_rows > 100]
     assert abs(from_large.lower_half.mean() - 0.5) <= 0.02 + 2 / len(from_large) ** 0.5
     with session_settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
-        assert_same_rows(estimates.review_sample(spark, sample_dir).collect(), sample.collect())
+        assert_same_rows(estimates.review_sample(spark, learnable_dir).collect(), sample.collect())
 
 
 def test_similar_players_are_the_nearest(spark, data_dir):
@@ -173,9 +214,9 @@ def test_style_clusters_are_stable_and_tight(spark, data_dir):
         assert (both.distance**2).sum() <= 1.05 * (distances(rival).min(axis=1) ** 2).sum()
 
 
-def test_predicted_positions_match_or_beat_the_nearest_mean(spark, sample_dir):
-    rows = silver(sample_dir, "minutes_played >= 900")
-    both = rows.merge(result(styles.predict_position(spark, sample_dir)), how="outer")
+def test_predicted_positions_match_or_beat_the_nearest_mean(spark, learnable_dir):
+    rows = silver(learnable_dir, "minutes_played >= 900")
+    both = rows.merge(result(styles.predict_position(spark, learnable_dir)), how="outer")
     labelled = both.position.isin(POSITIONS)
     trains, tests = labelled & (both.player_id % 5 != 0), both.row_role == "test"
     assert (both.predicted_position.isin(POSITIONS) == ~trains).all() and (tests == (labelled & ~trains)).all()
@@ -185,9 +226,9 @@ def test_predicted_positions_match_or_beat_the_nearest_mean(spark, sample_dir):
     assert (both.predicted_position == both.position)[tests].mean() >= (baseline == both.position)[tests].mean()
 
 
-def test_imputed_accuracy_beats_a_line_on_passes(spark, sample_dir):
-    rows = silver(sample_dir, f"minutes_played >= 900 AND position IN {POSITIONS}")
-    both = rows.merge(result(models.impute_pass_accuracy(spark, sample_dir)), how="outer")
+def test_imputed_accuracy_beats_a_line_on_passes(spark, learnable_dir):
+    rows = silver(learnable_dir, f"minutes_played >= 900 AND position IN {POSITIONS}")
+    both = rows.merge(result(models.impute_pass_accuracy(spark, learnable_dir)), how="outer")
     truth, passes = both.pass_accuracy_percent, both.passes_total * 90 / both.minutes_played
     trains, tests = truth.between(0, 100) & (both.player_id % 5 != 0), both.row_role == "test"
     assert (both.estimated_accuracy.between(0, 100) == ~trains).all()
@@ -198,11 +239,11 @@ def test_imputed_accuracy_beats_a_line_on_passes(spark, sample_dir):
     assert ((both.estimated_accuracy - truth)[tests] ** 2).mean() < ((both.line - truth)[tests] ** 2).mean()
 
 
-def test_the_forecast_beats_minutes_alone(spark, sample_dir):
+def test_the_forecast_beats_minutes_alone(spark, learnable_dir):
     sql = """WITH seasons AS {{season_over_season}}
              SELECT s.player_id, s.season, s.minutes, coalesce(n.minutes >= 900, false) AS truth
              FROM seasons AS s LEFT JOIN seasons AS n ON n.player_id = s.player_id AND n.season = s.season + 1"""
-    both = table(sql, sample_dir).merge(result(models.forecast_qualification(spark, sample_dir)), how="outer")
+    both = table(sql, learnable_dir).merge(result(models.forecast_qualification(spark, learnable_dir)), how="outer")
     trains, tests = both.season < both.season.max() - 1, both.season == both.season.max() - 1
     assert (both.probability.between(0, 1) == ~trains).all()
     assert (both.qualified_next == both.truth)[tests].all() and both.qualified_next[~tests].isna().all()

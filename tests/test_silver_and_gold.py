@@ -129,6 +129,14 @@ def test_a_catalog_that_never_saw_a_table_finds_it_by_its_folder(spark, refreshe
     assert other.read(cleaning.PLAYERS_CLEANED).count() == 9
 
 
+def test_a_prefix_cannot_be_taken_for_another_root(spark, refreshed, tmp_path):
+    spaced = Lakehouse(spark, str(tmp_path / "my lake"), prefix=f"{refreshed.prefix}_spaced")
+    spaced.create_namespaces()
+    assert Lakehouse(spark, spaced.root, spaced.prefix).root == spaced.root
+    with pytest.raises(ValueError, match="already belongs"):
+        Lakehouse(spark, spaced.root, refreshed.prefix)
+
+
 def test_a_rerun_replaces_the_tables(spark, league_dir, refreshed):
     totals = refresh.refresh_silver_gold(spark, league_dir, lake=refreshed).collect()
     assert sorted(row.row_count for row in totals) == [1, 3, 5, 6, 8, 9]
