@@ -47,8 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _list(_options: argparse.Namespace) -> None:
-    for name, job in sorted(jobs().items()):
-        print(f"{name:32}{inspect.getdoc(job).splitlines()[0]}")
+    print("\n".join(f"{name:32}{inspect.getdoc(job).splitlines()[0]}" for name, job in sorted(jobs().items())))
 
 
 def _run(options: argparse.Namespace) -> None:

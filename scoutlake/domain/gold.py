@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from scoutlake.checkpoints import materialize_counted
 from scoutlake.domain.record import SILVER_COLUMNS
 from scoutlake.domain.scores import SCORED_COLUMNS, rank_stored_cohorts
 from scoutlake.domain.silver import GOAL_CONTRIBUTIONS
@@ -16,7 +17,6 @@ from scoutlake.functions.columns import cast_numeric, round_metric
 from scoutlake.operators.flatten import filter_cohort, filter_qualified
 from scoutlake.operators.quality import Rule, expect_cohort, require_rows
 from scoutlake.operators.summaries import global_summary, grouped_summary
-from scoutlake.session import materialize_counted
 
 EMPTY_COHORT = (
     "No player of nationality '%s' has %d minutes or more in league %d. Check the spelling of the "

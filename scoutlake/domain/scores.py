@@ -10,11 +10,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from scoutlake.checkpoints import materialize_counted
 from scoutlake.domain.target import SCORE_INPUTS, STANDARD_WEIGHTS, Weights
 from scoutlake.functions.columns import comparable
 from scoutlake.operators.ranking import rank_rows
 from scoutlake.operators.scoring import minmax_normalize, score_by_category
-from scoutlake.session import materialize_counted
 
 NORMALIZED = {"goals": "goals_total", "assists": "assists_total", "saves": "saves"}
 

@@ -16,15 +16,11 @@ from scoutlake.domain.record import (
     SILVER_COLUMNS,
     fields_for,
 )
+from scoutlake.domain.target import POSITIONS
 from scoutlake.functions.columns import add_measures
+from scoutlake.functions.sql import sql_text
 from scoutlake.operators.dedup import dedup_by_key
-from scoutlake.operators.flatten import (
-    derive_rates,
-    drop_null_entries,
-    explode_entries,
-    fill_counters,
-    flatten_fields,
-)
+from scoutlake.operators.flatten import derive_rates, drop_null_entries, explode_entries, fill_counters, flatten_fields
 from scoutlake.operators.quality import (
     Rule,
     expect_at_most,
@@ -42,6 +38,10 @@ BY_CONTENT = ("run_ts", *(name for name in FLAT_COLUMNS if name not in LINE_KEY)
 IDENTIFIED = "league_id IS NOT NULL AND player_id IS NOT NULL"
 ACTIVE = "minutes_played > 0"
 GOAL_CONTRIBUTIONS = add_measures("goals_total", "assists_total")
+KNOWN_POSITION = f"position IN ({', '.join(map(sql_text, POSITIONS))})"
+
+# Every fifth player is kept out of training, with all their lines, to measure a model on people it never saw.
+HELD_OUT = "(player_id % 5 = 0)"
 
 # The standard checks on a stat line: one is fatal, one drops the line, and five only count.
 VALID_PLAYER_ID = expect_fail("valid_player_id", "player_id IS NOT NULL")

@@ -1 +1,5 @@
-"""Scalar expressions over Spark's built-in functions. None of them runs Python on a row."""
+"""Scalar expressions over Spark's built-in functions. None of them runs Python on a row.
+
+Most take and return Spark SQL text. That lets field lists, rules and measures be plain data, and a projection
+of fifty columns reaches Spark in one call instead of hundreds. Values from outside go through ``sql_text``.
+"""

@@ -1,12 +1,8 @@
-"""Cleaning and arithmetic on single values.
-
-The functions take and return Spark SQL text. That lets field lists, rules and measures be plain data,
-and a projection of fifty columns reaches Spark in one call instead of hundreds.
-"""
+"""Cleaning and arithmetic on single values."""
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from scoutlake.functions.sql import sql_text
 
 # Scores and rates are compared at this many decimals, so that summation order never decides a tie.
 COMPARED_DECIMALS = 9
@@ -14,31 +10,6 @@ COMPARED_DECIMALS = 9
 _DECIMAL_NUMBER = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
 
-def sql_text(value: str) -> str:
-    """A string literal that is safe for any content."""
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{") + "'"
-
-
-def sql_number(value: float) -> str:
-    """A double literal that keeps every bit of a finite ``value``."""
-    return f"({float(value)!r}D)"
-
-
-def sql_name(*parts: str) -> str:
-    """A quoted column name, or a path into nested structs."""
-    return ".".join("`" + part.replace("`", "``") + "`" for part in parts)
-
-
-def named(expressions: Mapping[str, str]) -> list[str]:
-    """``expression AS name`` for each item, as ``selectExpr`` takes them."""
-    return [f"{expression} AS {sql_name(name)}" for name, expression in expressions.items()]
-
-
-def struct_of(expressions: Iterable[str]) -> str:
-    """The values as one struct. Structs compare field by field, with nulls least."""
-    return f"struct({', '.join(expressions)})"
-
-
 def clean_display(text: str) -> str:
     """Text for people to read: outer spaces go, case and tabs stay."""
     return f"trim({text})"

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-from scoutlake.functions.columns import sql_name, sql_text, struct_of
+from scoutlake.functions.sql import sql_name, sql_text, struct_of
 
 MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from scoutlake.functions.columns import sql_text
+from scoutlake.functions.sql import sql_text
 
 # A run stamp is yyyyMMdd_HHmmss.
 STAMP_PATTERN = r"\d{8}_\d{6}"

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoutlake.functions.columns import sql_text, struct_of
+from scoutlake.functions.sql import sql_text, struct_of
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.slices import TASK_ROWS, Slices
 from scoutlake.operators.summaries import count_rows

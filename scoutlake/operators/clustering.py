@@ -12,7 +12,8 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import DataFrame
 
-from scoutlake.functions.columns import sql_number, uniform_hash
+from scoutlake.functions.columns import uniform_hash
+from scoutlake.functions.sql import sql_number
 from scoutlake.operators.summaries import grouped_summary
 
 _SAMPLE_ROWS = 4000

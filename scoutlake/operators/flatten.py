@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from scoutlake.functions.columns import clean_key, named, safe_ratio, sql_name, sql_text, zero_if_null
+from scoutlake.functions.columns import clean_key, safe_ratio, zero_if_null
+from scoutlake.functions.sql import named, sql_name, sql_text
 
 
 class Field(NamedTuple):

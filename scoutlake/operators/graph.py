@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from scoutlake.functions.columns import sql_number
+from scoutlake.checkpoints import materialize, materialize_measured, materialize_sized
+from scoutlake.functions.sql import sql_number
 from scoutlake.operators.joins import broadcast_if_small, join_on, with_group_summary
 from scoutlake.operators.summaries import grouped_summary
-from scoutlake.session import materialize, materialize_sized, materialize_measured
 
 # A graph that has been contracted to this many edges, about 3 MB, is finished by a single task.
 FINAL_EDGES = 200_000

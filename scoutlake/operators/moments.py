@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoutlake.functions.columns import named, sql_number
+from scoutlake.functions.sql import named, sql_number
 from scoutlake.operators.summaries import grouped_summary
 
 

@@ -19,11 +19,12 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from scoutlake.functions.columns import struct_of, uniform_hash
+from scoutlake.checkpoints import materialize, materialize_sized
+from scoutlake.functions.columns import uniform_hash
+from scoutlake.functions.sql import struct_of
 from scoutlake.operators.dedup import greatest_per_key
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.summaries import count_rows, grouped_summary
-from scoutlake.session import materialize, materialize_sized
 
 # Tasks carry this module's code with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -9,9 +9,11 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from scoutlake.functions.columns import clean_key, sql_text
+from scoutlake.checkpoints import materialize_measured
+from scoutlake.functions.columns import clean_key
+from scoutlake.functions.sql import sql_text
 from scoutlake.operators.summaries import grouped_summary
-from scoutlake.session import materialize_measured, small_frame
+from scoutlake.session import small_frame
 
 log = logging.getLogger(__name__)
 

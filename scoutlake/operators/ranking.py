@@ -11,12 +11,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoutlake.functions.columns import struct_of
+from scoutlake.checkpoints import materialize_counted
+from scoutlake.functions.sql import struct_of
 from scoutlake.operators.dedup import greatest_per_key
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.slices import TASK_ROWS, Slices
 from scoutlake.operators.summaries import count_rows
-from scoutlake.session import materialize_counted
 
 
 def rank_rows(

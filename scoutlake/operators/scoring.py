@@ -6,7 +6,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from scoutlake.functions.columns import guarded_max, guarded_range, named, sql_number, sql_text, zero_if_null
+from scoutlake.functions.columns import guarded_max, guarded_range, zero_if_null
+from scoutlake.functions.sql import choose_by, named, sql_number
 from scoutlake.operators.joins import with_group_values
 from scoutlake.operators.summaries import grouped_summary
 
@@ -59,9 +60,3 @@ def score_by_category(category: str, matrix: Mapping[str, Mapping[str, float]],
     """SQL for the weighted score under the weights of the row's category; ``default`` if it has none."""
     scores = {value: weighted_score(weights) for value, weights in matrix.items()}
     return choose_by(category, scores, sql_number(default))
-
-
-def choose_by(category: str, expressions: Mapping[str, str], default: str) -> str:
-    """SQL for the expression that belongs to the row's category."""
-    branches = " ".join(f"WHEN {sql_text(value)} THEN {chosen}" for value, chosen in expressions.items())
-    return f"CASE {category} {branches} ELSE {default} END" if branches else default

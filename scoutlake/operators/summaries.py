@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from scoutlake.functions.columns import named
+from scoutlake.functions.sql import named
 
 
 def grouped_summary(df: DataFrame, keys: Sequence[str], measures: Mapping[str, str]) -> DataFrame:

@@ -6,18 +6,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoutlake.checkpoints import materialize
 from scoutlake.domain import silver
 from scoutlake.domain.record import FIELDS, FLAT_COLUMNS, LINE_KEY, PLAYER_FIRST_KEY
 from scoutlake.domain.silver import ACTIVE, BY_LOAD_ORDER, IDENTIFIED, SILVER_RULES
 from scoutlake.domain.target import DEFAULT_TARGET, Target
-from scoutlake.functions.columns import clean_display, clean_key, extract_number, sql_text, struct_of
+from scoutlake.functions.columns import clean_display, clean_key, extract_number
+from scoutlake.functions.sql import sql_text, struct_of
 from scoutlake.operators import quality
 from scoutlake.operators.dedup import dedup_by_key
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.quality import Rule
 from scoutlake.operators.summaries import count_rows, grouped_summary
 from scoutlake.plans.inputs import read_bronze, read_candidates, read_entries
-from scoutlake.session import materialize
 from scoutlake.sources.dataset import read_records, read_table
 from scoutlake.sources.responses import list_teams
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoutlake.checkpoints import materialize
 from scoutlake.domain import silver
 from scoutlake.domain.record import FLAT_COLUMNS, SILVER_COLUMNS
 from scoutlake.domain.silver import ACTIVE, IDENTIFIED, SILVER_RULES, VALID_PLAYER_ID
@@ -14,7 +15,6 @@ from scoutlake.operators.joins import join_on
 from scoutlake.operators.quality import Rule, expect
 from scoutlake.operators.summaries import count_rows, grouped_summary
 from scoutlake.plans.inputs import ALL_LEAGUES, read_bronze, read_candidates, read_entries
-from scoutlake.session import materialize
 from scoutlake.sources.lakehouse import AUDIT, SILVER, Lakehouse, Table
 
 PLAYERS_CLEANED = Table(

@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutlake.checkpoints import materialize_counted
 from scoutlake.domain.record import LINE_KEY
 from scoutlake.domain.silver import GOAL_CONTRIBUTIONS
 from scoutlake.domain.target import MIN_MINUTES
-from scoutlake.functions.columns import add_measures, comparable, named, safe_ratio
+from scoutlake.functions.columns import add_measures, comparable, safe_ratio
+from scoutlake.functions.sql import named
 from scoutlake.operators.joins import with_group_values
 from scoutlake.operators.ranking import rank_rows
 from scoutlake.operators.summaries import grouped_summary
 from scoutlake.plans.inputs import read_qualified, read_silver
-from scoutlake.session import materialize_counted
 
 _PERCENTILES = {
     "rating_percentile": "rating",

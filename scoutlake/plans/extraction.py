@@ -6,8 +6,8 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoutlake.checkpoints import materialize, materialize_measured
 from scoutlake.domain.record import record_schema
-from scoutlake.session import materialize, materialize_measured
 from scoutlake.sources import responses
 from scoutlake.sources.bronze import parse_lines
 from scoutlake.sources.dataset import read_table

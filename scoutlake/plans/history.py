@@ -15,7 +15,7 @@ from scoutlake.domain import silver
 from scoutlake.domain.record import LINE_KEY, PLAYER_FIRST_KEY, fields_for
 from scoutlake.domain.silver import ACTIVE, BY_LOAD_ORDER, IDENTIFIED
 from scoutlake.domain.target import DEFAULT_TARGET, Target
-from scoutlake.functions.columns import named
+from scoutlake.functions.sql import named
 from scoutlake.operators.changes import fold_repeats
 from scoutlake.operators.dedup import dedup_by_key
 from scoutlake.operators.flatten import flatten_fields

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlake.domain.record import record_schema
-from scoutlake.functions.columns import sql_name
+from scoutlake.functions.sql import sql_name
 from scoutlake.functions.times import sql_time
 from scoutlake.operators.quality import require_rows
 from scoutlake.plans.extraction import extract_live, store_rosters, validate_live, validate_runs, work_list

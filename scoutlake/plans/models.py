@@ -7,22 +7,19 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutlake.checkpoints import materialize, materialize_measured
 from scoutlake.domain.record import LINE_KEY
 from scoutlake.domain.scores import SCORED_COLUMNS, normalize_cohorts
+from scoutlake.domain.silver import HELD_OUT, KNOWN_POSITION
 from scoutlake.domain.target import MIN_MINUTES, POSITIONS, SCORE_INPUTS
-from scoutlake.functions.columns import named, sql_text, zero_if_null
+from scoutlake.functions.columns import zero_if_null
+from scoutlake.functions.sql import choose_by, named
 from scoutlake.operators.joins import with_group_values
 from scoutlake.operators.moments import Moments, linear, moments_by, pooled, regress_last
-from scoutlake.operators.scoring import choose_by
 from scoutlake.operators.summaries import count_rows, grouped_summary
 from scoutlake.plans.careers import CAREER, PLAYER_SEASON, last_season
 from scoutlake.plans.inputs import read_qualified, read_silver
-from scoutlake.session import materialize, materialize_measured, small_frame
-
-KNOWN_POSITION = f"position IN ({', '.join(map(sql_text, POSITIONS))})"
-
-# Every fifth player is kept out of training, with all their lines, to measure a model on people it never saw.
-HELD_OUT = "(player_id % 5 = 0)"
+from scoutlake.session import small_frame
 
 _TYPICAL_RATING = 6.9
 _PRIOR_DUELS = (1, 1000)

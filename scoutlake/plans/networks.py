@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoutlake.checkpoints import materialize
 from scoutlake.domain.record import fields_for
 from scoutlake.operators.flatten import flatten_fields
 from scoutlake.operators.graph import linked_groups, page_rank
@@ -11,7 +12,6 @@ from scoutlake.operators.joins import broadcast_if_small, join_on, with_group_su
 from scoutlake.operators.summaries import count_rows, grouped_summary
 from scoutlake.plans.careers import MAIN_TEAM, PLAYER_SEASON, club_minutes, last_season
 from scoutlake.plans.inputs import read_silver
-from scoutlake.session import materialize
 from scoutlake.sources.dataset import read_records
 
 

@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoutlake.checkpoints import materialize
 from scoutlake.domain import gold
 from scoutlake.domain.record import SILVER_COLUMNS
 from scoutlake.domain.scores import SCORED_COLUMNS
@@ -16,7 +17,7 @@ from scoutlake.domain.target import DEFAULT_TARGET, Target
 from scoutlake.operators.quality import quality_report
 from scoutlake.operators.summaries import sort_ascending, sort_descending
 from scoutlake.plans.inputs import read_silver
-from scoutlake.session import materialize, run_together
+from scoutlake.session import run_together
 from scoutlake.sources.lakehouse import AUDIT, GOLD, Lakehouse, Table
 
 PERFORMANCE_QUALITY = Table(

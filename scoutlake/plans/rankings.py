@@ -9,6 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutlake.checkpoints import materialize
 from scoutlake.domain.gold import EMPTY_COHORT
 from scoutlake.domain.record import LINE_KEY
 from scoutlake.domain.scores import (
@@ -20,13 +21,15 @@ from scoutlake.domain.scores import (
     score_cohorts,
     weights_by_column,
 )
-from scoutlake.domain.target import DEFAULT_TARGET, POSITIONS, SCORE_INPUTS, Target
-from scoutlake.functions.columns import clean_key, sql_number, sql_text, zero_if_null
+from scoutlake.domain.silver import KNOWN_POSITION
+from scoutlake.domain.target import DEFAULT_TARGET, SCORE_INPUTS, Target
+from scoutlake.functions.columns import clean_key, zero_if_null
+from scoutlake.functions.sql import choose_by, sql_number, sql_text
 from scoutlake.operators.changes import pair_versions
 from scoutlake.operators.ranking import rank_rows, top_ranked
-from scoutlake.operators.scoring import choose_by, metric_bounds, weighted_score
+from scoutlake.operators.scoring import metric_bounds, weighted_score
 from scoutlake.plans.inputs import read_qualified, read_silver, read_target_cohort
-from scoutlake.session import materialize, run_together
+from scoutlake.session import run_together
 from scoutlake.sources.dataset import read_table
 from scoutlake.sources.lakehouse import AUDIT, GOLD, Lakehouse, Table
 
@@ -97,7 +100,7 @@ def global_player_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_players_by_position(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
     """List the best players of each position in every league and season. Ties can lengthen a list."""
     rows = materialize(read_qualified(spark, data_dir, ["player_name", "nationality", *SCORED_COLUMNS]))
-    scored = score_cohorts(rows, ["league_id", "season"]).where(F.col("position").isin(*POSITIONS))
+    scored = score_cohorts(rows, ["league_id", "season"]).where(KNOWN_POSITION)
     best = top_ranked(scored, RANK_ORDER, ["league_id", "season", "position"], places)
     return best.selectExpr(
         *LINE_KEY, "position", "player_name", "nationality", "composite_score", "int(rank) AS position_rank"

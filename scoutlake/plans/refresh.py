@@ -11,13 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoutlake.domain.silver import BY_CONTENT, BY_LOAD_ORDER
 from scoutlake.domain.target import DEFAULT_TARGET, Target
-from scoutlake.functions.columns import sql_text
+from scoutlake.functions.sql import sql_text
 from scoutlake.operators.summaries import global_summary
 from scoutlake.plans.cleaning import PLAYERS_CLEANED, build_silver
 from scoutlake.plans.inputs import read_bronze
 from scoutlake.plans.publishing import GOLD_TABLES, RANKING, build_gold, read_gold
 from scoutlake.session import run_together
-from scoutlake.sources.bronze import RAW_PLAYERS, BronzeTable
+from scoutlake.sources.bronze import BRONZE_PLAYERS, BronzeTable
 from scoutlake.sources.dataset import read_table
 from scoutlake.sources.lakehouse import Lakehouse, Table
 from scoutlake.sources.landing import LandingZone
@@ -57,7 +57,7 @@ def refresh_all(lake: Lakehouse, target: Target = DEFAULT_TARGET) -> Outcome:
     lake.create_namespaces()
     return _run_in_order(
         bronze=lambda: ingest_incremental(LandingZone(lake), BronzeTable(lake)),
-        silver=lambda: build_silver(lake, lake.read(RAW_PLAYERS), target.league_id, BY_CONTENT),
+        silver=lambda: build_silver(lake, lake.read(BRONZE_PLAYERS), target.league_id, BY_CONTENT),
         gold=lambda: build_gold(lake, lake.read(PLAYERS_CLEANED), target),
     )
 

@@ -6,16 +6,16 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutlake.checkpoints import materialize, materialize_counted
 from scoutlake.domain.record import LINE_KEY
+from scoutlake.domain.silver import HELD_OUT, KNOWN_POSITION
 from scoutlake.domain.target import DEFAULT_TARGET, POSITIONS, Target
-from scoutlake.functions.columns import clean_key, named, sql_number, sql_text
+from scoutlake.functions.columns import clean_key
+from scoutlake.functions.sql import choose_by, named, sql_number, sql_text
 from scoutlake.operators.clustering import k_means
 from scoutlake.operators.moments import Moments, mahalanobis, moments_by, pooled, standardize
 from scoutlake.operators.neighbours import nearest_neighbours
-from scoutlake.operators.scoring import choose_by
 from scoutlake.plans.inputs import read_qualified
-from scoutlake.plans.models import HELD_OUT, KNOWN_POSITION
-from scoutlake.session import materialize, materialize_counted
 
 STYLE = (
     "shots_total",

@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from scoutlake.domain import silver
 from scoutlake.domain.record import FLAT_COLUMNS, LINE_KEY, PLAYER_FIRST_KEY, SILVER_COLUMNS
 from scoutlake.domain.silver import ACTIVE, BY_LOAD_ORDER, IDENTIFIED
-from scoutlake.functions.columns import cast_numeric, sql_text, struct_of
+from scoutlake.functions.columns import cast_numeric
+from scoutlake.functions.sql import sql_text, struct_of
 from scoutlake.functions.times import STAMP_PATTERN, parse_stamp, sql_time
 from scoutlake.operators.changes import describe_changes, fold_long_repeats
 from scoutlake.operators.summaries import grouped_summary

@@ -12,7 +12,7 @@ from scoutlake.sources import files
 from scoutlake.sources.lakehouse import BRONZE, Lakehouse, Table
 from scoutlake.sources.schemas import SchemaStore, evolve_schema
 
-RAW_PLAYERS = Table(
+BRONZE_PLAYERS = Table(
     BRONZE, "raw_players", "Every player record as it was landed, repeats and bad lines included.", "load_id"
 )
 
@@ -38,7 +38,7 @@ class BronzeTable:
 
     def __init__(self, lake: Lakehouse):
         self.lake = lake
-        self._schemas = SchemaStore(lake, RAW_PLAYERS.name)
+        self._schemas = SchemaStore(lake, BRONZE_PLAYERS.name)
 
     def record_schema(self) -> StructType:
         """The stored schema of the records, under their JSON keys."""
@@ -69,11 +69,11 @@ class BronzeTable:
 
     def read(self) -> DataFrame:
         """All loads under the current schema, which the catalog entry is brought up to as well."""
-        self.lake.register(RAW_PLAYERS, StructType([*self.column_schema(), *StructType.fromDDL(_LINEAGE)]))
-        return self.lake.read(RAW_PLAYERS)
+        self.lake.register(BRONZE_PLAYERS, StructType([*self.column_schema(), *StructType.fromDDL(_LINEAGE)]))
+        return self.lake.read(BRONZE_PLAYERS)
 
     def _folder(self, load_id: str) -> str:
-        return f"{self.lake.location(RAW_PLAYERS)}/load_id={load_id}"
+        return f"{self.lake.location(BRONZE_PLAYERS)}/load_id={load_id}"
 
     def _is_loaded(self, load_id: str) -> bool:
         return files.is_committed(self.lake.spark, self._folder(load_id))

@@ -8,8 +8,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from scoutlake.checkpoints import materialize_measured
 from scoutlake.operators.dedup import dedup_by_key
-from scoutlake.session import materialize_measured, run_together
+from scoutlake.session import run_together
 from scoutlake.sources import files
 from scoutlake.sources.lakehouse import AUDIT, Lakehouse, Partition, Table
 

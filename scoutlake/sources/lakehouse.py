@@ -13,8 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from scoutlake.functions.columns import sql_name, sql_text
-from scoutlake.session import observed, run_together, shared_folder
+from scoutlake.checkpoints import observed, shared_folder
+from scoutlake.functions.sql import sql_name, sql_text
+from scoutlake.session import run_together
 from scoutlake.sources import files
 
 BRONZE, SILVER, GOLD, AUDIT = LAYERS = ("bronze", "silver", "gold", "audit")

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from scoutlake.checkpoints import materialize_counted, materialize_measured
 from scoutlake.functions.json import array_texts
 from scoutlake.functions.times import format_stamp, parse_stamp, sql_time
-from scoutlake.session import materialize_counted, materialize_measured
 from scoutlake.sources import files
 from scoutlake.sources.lakehouse import Lakehouse
 

@@ -14,10 +14,10 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from scoutlake.checkpoints import materialize
 from scoutlake.operators.dedup import dedup_by_key
 from scoutlake.operators.joins import join_on, with_group_summary
 from scoutlake.operators.summaries import grouped_summary
-from scoutlake.session import materialize
 from scoutlake.sources.responses import ACCEPTED, RETRIED, classify_answers
 
 _TEAM = ["run_id", "team_id"]

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from scoutlake.functions.columns import slug, sql_text
+from scoutlake.functions.columns import slug
 from scoutlake.functions.json import parse_objects
+from scoutlake.functions.sql import sql_text
 
 # The service refuses a page beyond the subscription's cap with an error that contains these words.
 PAGE_CAP_MESSAGE = "Page parameter"

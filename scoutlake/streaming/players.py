@@ -11,6 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from scoutlake.checkpoints import materialize
 from scoutlake.domain import silver
 from scoutlake.domain.record import LINE_KEY, PLAYER_FIRST_KEY, SILVER_COLUMNS
 from scoutlake.domain.silver import ACTIVE, BY_LOAD_ORDER, IDENTIFIED, SILVER_RULES
@@ -22,7 +23,7 @@ from scoutlake.operators.quality import Rule, quality_report
 from scoutlake.operators.summaries import grouped_summary
 from scoutlake.plans.ingestion import bad_lines
 from scoutlake.plans.inputs import read_bronze
-from scoutlake.session import materialize, run_together
+from scoutlake.session import run_together
 from scoutlake.sources.bronze import parse_lines
 from scoutlake.sources.dataset import RAW_PLAYERS, read_table, table_path
 from scoutlake.sources.keyed_table import KeyedTable

@@ -12,11 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutlake.checkpoints import materialize, materialize_measured
 from scoutlake.operators.dedup import dedup_by_key
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.summaries import grouped_summary
 from scoutlake.operators.timeline import first_following, sessionize
-from scoutlake.session import materialize, materialize_measured
 from scoutlake.sources.dataset import read_table, table_path
 from scoutlake.sources.keyed_table import KeyedTable
 from scoutlake.sources.lakehouse import AUDIT, Lakehouse, Table

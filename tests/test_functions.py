@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from scoutlake.functions import columns as c
 from scoutlake.functions import times
 from scoutlake.functions.json import array_texts, parse_objects
+from scoutlake.functions.sql import sql_number, sql_text
 from scoutlake.session import small_frame
 
 
@@ -30,7 +31,7 @@ def evaluate(spark, expressions):
     ],
 )
 def test_functions_of_text(spark, function, cases):
-    assert evaluate(spark, [function(c.sql_text(text)) for text in cases]) == list(cases.values())
+    assert evaluate(spark, [function(sql_text(text)) for text in cases]) == list(cases.values())
 
 
 def test_a_rate_needs_a_positive_divisor(spark):
@@ -45,7 +46,7 @@ def test_a_range_is_never_zero(spark):
 
 def test_rounding_is_half_up_and_ignores_noise(spark):
     values = [1.005, 0.125, -0.125, 2.3449999999999998, 1e300]
-    assert evaluate(spark, [c.round_metric(c.sql_number(x), 2) for x in values]) == [1.01, 0.13, -0.13, 2.35, 1e300]
+    assert evaluate(spark, [c.round_metric(sql_number(x), 2) for x in values]) == [1.01, 0.13, -0.13, 2.35, 1e300]
 
 
 def test_counters_add_without_overflow(spark):

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from scoutlake.plans import extraction, ingestion, refresh
 from scoutlake.portable_sql import expand
-from scoutlake.sources.bronze import RAW_PLAYERS, BronzeTable
+from scoutlake.sources.bronze import BRONZE_PLAYERS, BronzeTable
 from scoutlake.sources.dataset import read_table
 from scoutlake.sources.landing import LandingZone
 from scoutlake.streaming.loading import ingest_incremental
@@ -79,7 +79,7 @@ def test_loading_step_by_step(spark, lake, lines):
     # Two lines that are corrupted on purpose, and one that only misfits a discovered field.
     ill_typed, cut_off = json.dumps(record(5, age="27")), json.dumps(record(6))[:-5]
     drain(*(landed_line(content, day(2)) for content in [f"{ill_typed}\r\n{cut_off}", record(7) | {"RUN_TS": "x"}]))
-    by_name = spark.table(lake.identifier(RAW_PLAYERS))
+    by_name = spark.table(lake.identifier(BRONZE_PLAYERS))
     assert by_name.count() == 10
     rescued = by_name.where("_rescued_data IS NOT NULL").select("_rescued_data", "player.name", "player.age")
     assert set(rescued.collect()) == {(ill_typed, "P5", None), (cut_off, None, None)}
@@ -171,4 +171,4 @@ def test_the_daily_job_is_safe_to_repeat(spark, data_folder, lake):
     for _ in range(2):
         ranking = refresh.daily_refresh(spark, folder, lake=lake)
         assert ranking.select("player_name", "goals_total").collect() == [("P2", 8), ("P1", 5)]
-        assert lake.read(RAW_PLAYERS).count() == 5
+        assert lake.read(BRONZE_PLAYERS).count() == 5

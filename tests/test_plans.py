@@ -7,10 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
+from scoutlake.checkpoints import shared_folder
 from scoutlake.domain import gold
 from scoutlake.operators.joins import with_group_summary
 from scoutlake.plans import audits, cleaning
-from scoutlake.session import session_settings, shared_folder
+from scoutlake.session import session_settings
 from scoutlake.sources.dataset import read_table
 from scoutlake.sources.responses import classify_answers
 
