@@ -44,7 +44,10 @@ _SCORE_AND_RANK = ("composite_score", "int(performance_rank) AS performance_rank
 
 def target_cohorts(silver: DataFrame, targets: DataFrame) -> DataFrame:
     """Each silver row once for every target that it qualifies for, with that ``target_id``."""
-    return silver.join(targets, ["league_id", "nationality"]).where("minutes_played >= min_minutes")
+    # Spark moves this filter below the deduplication, so leagues that nobody asked for are never shuffled.
+    leagues = targets.selectExpr("collect_set(league_id)").scalar()
+    requested = silver.where(F.array_contains(leagues, F.col("league_id")))
+    return requested.join(targets, ["league_id", "nationality"]).where("minutes_played >= min_minutes")
 
 
 def read_targets(spark: SparkSession, data_dir: str, defaults: Target = DEFAULT_TARGET) -> DataFrame:

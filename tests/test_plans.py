@@ -10,7 +10,8 @@ import pytest
 from scoutlake.checkpoints import shared_folder
 from scoutlake.domain import gold
 from scoutlake.operators.joins import with_group_summary
-from scoutlake.plans import audits, cleaning
+from scoutlake.plans import audits, cleaning, rankings
+from scoutlake.plans.inputs import ALL_LEAGUES, read_silver
 from scoutlake.session import session_settings
 from scoutlake.sources.dataset import read_table
 from scoutlake.sources.responses import classify_answers
@@ -34,6 +35,17 @@ def test_one_league_is_picked_and_repeats_are_dropped_before_the_shuffle(spark,
     assert "Python" not in plan
 
 
+def test_only_the_requested_leagues_are_deduplicated(spark, awkward_dir, plan_of):
+    silver = read_silver(spark, awkward_dir, ["nationality"])
+    plan = plan_of(rankings.target_cohorts(silver, rankings.read_targets(spark, awkward_dir)))
+    assert "LeftSemi" in plan.partition("Partial")[2]
+
+
+def test_a_backfill_deduplicates_its_own_season_only(spark, awkward_dir, plan_of):
+    plan = plan_of(read_silver(spark, awkward_dir, []).where(ALL_LEAGUES.in_partitions([2023])))
+    assert "= 2023" in plan.partition("Partial")[2]
+
+
 def test_only_the_nested_fields_in_use_are_read(spark, awkward_dir, plan_of):
     read = plan_of(audits.quality_report(spark, awkward_dir)).partition("ReadSchema")[2]
     assert "player:struct<id:bigint>" in read and "duels" in read
