@@ -41,9 +41,9 @@ def work_list(targets: DataFrame) -> DataFrame:
     return targets.where("status = 'ok'")
 
 
-def store_rosters(lake: Lakehouse, pages: DataFrame) -> Rosters:
+def store_rosters(lake: Lakehouse, pages: DataFrame, teams: DataFrame | None = None) -> Rosters:
     """Apply the paging rules to a log of requests and store both of their results."""
-    rosters = read_rosters(pages)
+    rosters = read_rosters(pages, teams)
     written = lake.write_all({ROSTER_OUTCOMES: rosters.outcomes, ACCEPTED_PAGES: rosters.accepted_pages})
     return Rosters(written[ROSTER_OUTCOMES], written[ACCEPTED_PAGES])
 

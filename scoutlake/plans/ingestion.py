@@ -26,13 +26,13 @@ BAD_LINES = Table(AUDIT, "bad_lines", "Landed lines that are no JSON object or h
 
 _NEW_FIELD = "path string, data_type string, first_run_ts timestamp_ntz"
 
-# What the loading jobs show of each bronze row.
+# What the loading jobs show of each bronze row. Of the entries, only the minutes need to be read.
 _DIGEST = (
     "run_ts",
     "player.id AS player_id",
     "player.name AS player_name",
     "player.age AS age",
-    "array_size(statistics) AS entries",
+    "array_size(statistics.games.minutes) AS entries",
     """IF(array_max(statistics.games.minutes) IS NULL, NULL,
           aggregate(array_compact(statistics.games.minutes), 0L, (sum, m) -> try_add(sum, m))) AS minutes""",
 )
@@ -62,8 +62,8 @@ def service_to_bronze(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     lake = lake or Lakehouse.scratch(spark)
     lookups = (read_table(spark, data_dir, name) for name in ("league_responses", "team_responses"))
     teams = work_list(validate_runs(lake, *lookups))
-    pages = read_table(spark, data_dir, "player_pages").join(teams, ["run_id", "team_id"], "semi")
-    bronze = load_pages(lake, store_rosters(lake, pages).accepted_pages)
+    rosters = store_rosters(lake, read_table(spark, data_dir, "player_pages"), teams)
+    bronze = load_pages(lake, rosters.accepted_pages)
     return bronze.selectExpr(*_DIGEST, "_rescued_data IS NOT NULL AS rescued")
 
 

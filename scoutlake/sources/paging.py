@@ -31,9 +31,12 @@ class Rosters(NamedTuple):
     accepted_pages: DataFrame
 
 
-def read_rosters(pages: DataFrame) -> Rosters:
-    """Apply the paging rules to logged answers, which are taken in ``request_id`` order."""
-    answers = materialize(classify_answers(pages.select("request_id", *_PAGE, "body")).distinct())
+def read_rosters(pages: DataFrame, teams: DataFrame | None = None) -> Rosters:
+    """Apply the paging rules to logged answers in ``request_id`` order, for all or some distinct ``teams``."""
+    answers = classify_answers(pages.select("request_id", *_PAGE, "body")).distinct()
+    if teams is not None:
+        answers = join_on(answers, teams.select(_TEAM), _TEAM)
+    answers = materialize(answers)
     verdicts = materialize(_page_verdicts(answers))
     progress = {
         "pages_expected": "greatest(max(paging_total) FILTER (WHERE page = 1), 1L)",

@@ -38,7 +38,7 @@ def test_one_league_is_picked_and_repeats_are_dropped_before_the_shuffle(spark,
 def test_only_the_requested_leagues_are_deduplicated(spark, awkward_dir, plan_of):
     silver = read_silver(spark, awkward_dir, ["nationality"])
     plan = plan_of(rankings.target_cohorts(silver, rankings.read_targets(spark, awkward_dir)))
-    assert "LeftSemi" in plan.partition("Partial")[2]
+    assert re.search(r"array_contains\(Subquery .*league\.id", plan.partition("Partial")[2])
 
 
 def test_a_backfill_deduplicates_its_own_season_only(spark, awkward_dir, plan_of):

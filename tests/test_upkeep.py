@@ -54,6 +54,14 @@ def test_a_merge_that_dies_after_clearing_a_partition_is_finished_later(table, b
     assert sorted(row.id for row in table.read().collect()) == [1, 2, 3]
 
 
+def test_tables_can_be_kept_in_another_file_format(spark, lake, batch):
+    table = KeyedTable(Lakehouse(spark, lake.root, lake.prefix, "orc"), LINES, ["id"], version=["run"])
+    table.merge(batch((1, 1, 90, 2024)))
+    table.merge(batch((1, 2, 180, 2024)))
+    assert table.read().collect() == [(1, 2, 180, 2024)]
+    assert all(name.endswith(".orc") for name in table.read().inputFiles())
+
+
 def test_a_backfill_touches_one_season_only_even_if_it_empties_it(spark, data_folder, lake):
     seasons = (2022, 2023, None)
     early = bronze_row(record(1, *(entry(season=season) for season in seasons)), day(0))
