@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 import tempfile
-import uuid
 from collections.abc import Mapping
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from scoutlake.sources.files import session_folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -30,6 +31,11 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
+def step_folder(spark: SparkSession) -> str:
+    """A new folder inside the shared one, which lasts as long as the Spark application."""
+    return session_folder(spark, shared_folder(spark), "scoutlake_step")
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder and return the stored rows."""
     shared_folder(df.sparkSession)
@@ -61,7 +67,7 @@ def materialize_sized(df: DataFrame) -> tuple[DataFrame, int]:
     A checkpoint inherits the size estimate of its plan, which joins multiply beyond all bounds from pass to
     pass. Files have a true size, by which Spark can also tell when to broadcast them.
     """
-    folder = f"{shared_folder(df.sparkSession)}/scoutlake_step_{uuid.uuid4().hex}"
+    folder = f"{step_folder(df.sparkSession)}/rows"
     rows, observation = observed(df, {"row_count": "count(*)"})
     rows.write.parquet(folder)
     return df.sparkSession.read.schema(df.schema).parquet(folder), observation.get["row_count"]

@@ -54,11 +54,16 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small UTF-8 file that appears whole or not at all."""
+    write_bytes(spark, path, text.encode())
+
+
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file that appears whole or not at all."""
     with appearing_at(spark, path) as draft:
         system, location = _locate(spark, draft)
         stream = system.create(location, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
@@ -82,6 +87,15 @@ def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     system.delete(location, True)
 
 
+def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a new folder under ``parent`` that is removed when the Spark application ends."""
+    folder = f"{parent}/{prefix}_{uuid.uuid4().hex}"
+    system, location = _locate(spark, folder)
+    system.mkdirs(location)
+    system.deleteOnExit(location)
+    return folder
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
