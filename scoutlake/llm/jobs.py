@@ -5,16 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from scoutlake.llm.chat_tree import format_as_trees, read_trees
 from scoutlake.llm.embedding_dedup import embedding_duplicate_groups
+from scoutlake.llm.expressions import span_report
 from scoutlake.llm.minhash_dedup import MinHashSettings, near_duplicate_groups
 from scoutlake.llm.packing import pack_mixture
+from scoutlake.llm.personal_data import CERTAIN_KINDS, find_personal_data
 from scoutlake.llm.quality_rules import REPEATED_PHRASES, TOO_SHORT, apply_quality_rules
+from scoutlake.llm.secret_scan import PATTERNS, find_secrets
 from scoutlake.llm.sentence_pieces import decode_pieces, encode_pieces
 from scoutlake.llm.tokenizing import tokenizer_file
+from scoutlake.llm.toxicity import ToxicityChain, score_toxicity, train_chain
 from scoutlake.sources.dataset import table_path
 
 PACKING_TOKENIZER, END_OF_DOCUMENT = "word_bpe_49k.json", 1
 PIECE_MODEL = "piece_bpe_32k.model"
+CHAT_TOKENIZER = "byte_bpe_50k.json"
 
 
 def read_corpus(spark: SparkSession, data_dir: str, table: str = "documents") -> DataFrame:
@@ -72,3 +78,46 @@ def round_trip_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
 def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the documents that share 85% of their three-word shingles, and keep the least id of each group."""
     return near_duplicate_groups(read_corpus(spark, data_dir), MinHashSettings(shingle_words=3, similarity=0.85))
+
+
+def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the credentials in every document, and count and digest those of the well-known shapes."""
+    found = find_secrets(read_corpus(spark, data_dir))
+    return found.select("doc_id", *span_report(F.col("secrets"), lambda span: span["kind"].isin(*PATTERNS), [*PATTERNS]))
+
+
+def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the personal data in every document, and count and digest the spans that are certain."""
+    found = find_personal_data(read_corpus(spark, data_dir))
+    return found.select("doc_id", *span_report(F.col("personal_data"), lambda span: span["certain"], CERTAIN_KINDS))
+
+
+def judge_toxicity(spark: SparkSession, data_dir: str, threshold: float = 0.5) -> DataFrame:
+    """Give every document its probabilities of being spam and of being toxic, and keep those that are not toxic."""
+    scored = score_toxicity(read_corpus(spark, data_dir), fit_toxicity_chain(spark, data_dir))
+    return scored.select(
+        "doc_id",
+        F.col("toxicity.spam").alias("spam_probability"),
+        F.col("toxicity.toxic").alias("toxic_probability"),
+        (F.col("toxicity.toxic") > threshold).alias("toxic"),
+        (F.col("toxicity.toxic") <= threshold).alias("kept"),
+    )
+
+
+def fit_toxicity_chain(spark: SparkSession, data_dir: str) -> ToxicityChain:
+    """The chain that the folder's ``labels`` allow: ``spam``, which is low quality, and then ``toxic``."""
+    labels = read_corpus(spark, data_dir, "labels").selectExpr("doc_id", "1 - quality AS spam", "toxic")
+    return train_chain(read_corpus(spark, data_dir), labels, ["spam", "toxic"])
+
+
+def round_trip_conversations(turns: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Format conversations as prefix trees, read each one back from its tree, and digest its turns and loss text."""
+    tokenizer = tokenizer_file(CHAT_TOKENIZER, tokenizer_dir)
+    return read_trees(format_as_trees(turns, tokenizer), tokenizer).selectExpr(
+        "conv_id",
+        "bigint(size(turns)) AS n_turns",
+        r"sha2(array_join(transform(turns, t -> concat(t.role, '\n', t.text, '\n')), ''), 256) AS turns_sha256",
+        "bigint(length(loss_text)) AS loss_chars",
+        "sha2(loss_text, 256) AS loss_sha256",
+        "bigint(length(formatted)) AS formatted_chars",
+    )
