@@ -35,6 +35,11 @@ from scoutlake.operators.quality import (
 BY_LOAD_ORDER = ("run_ts", "record_id", "entry_no")
 BY_CONTENT = ("run_ts", *(name for name in FLAT_COLUMNS if name not in LINE_KEY))
 
+# Records arrive by roster, so tables that are merged into are partitioned by season and by a bucket of clubs.
+# Clubs with neighbouring ids share a bucket, and a season has more buckets the more clubs it has, up to 1024.
+BY_CLUB = ("season", "team_bucket")
+TEAM_BUCKET = "int(pmod(team_id DIV 32, 1024)) AS team_bucket"
+
 IDENTIFIED = "league_id IS NOT NULL AND player_id IS NOT NULL"
 ACTIVE = "minutes_played > 0"
 GOAL_CONTRIBUTIONS = add_measures("goals_total", "assists_total")

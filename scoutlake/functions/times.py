@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import UTC, datetime
 
 from scoutlake.functions.sql import sql_text
 
@@ -11,6 +11,11 @@ STAMP_PATTERN = r"\d{8}_\d{6}"
 _STAMP_PARTS = r"^(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)"
 
 
+def utc_now() -> datetime:
+    """The present moment as the tables hold time: in UTC, without a zone."""
+    return datetime.now(UTC).replace(tzinfo=None)
+
+
 def sql_time(moment: datetime) -> str:
     """A TIMESTAMP_NTZ literal."""
     return f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'"

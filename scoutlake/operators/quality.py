@@ -5,11 +5,10 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from scoutlake.checkpoints import materialize_measured
+from scoutlake.checkpoints import observed
 from scoutlake.functions.columns import clean_key
 from scoutlake.functions.sql import sql_text
 from scoutlake.operators.summaries import grouped_summary
@@ -42,11 +41,42 @@ class Rule:
         return f"(({self.condition}) IS NOT TRUE)"
 
 
-class Checked(NamedTuple):
-    """The rows that survived the rules, and the counts of ``quality_report``."""
+class Expectations:
+    """Rules that are counted in passing, by the first action on ``rows``: the rows that survive the drop rules.
 
-    rows: DataFrame
-    report: DataFrame
+    Every rule sees every row, so a drop rule cannot hide a fatal one. Stage ``rows``, then ``enforce``, then
+    publish: what is published is exactly what was checked, and it is computed and written only once.
+    """
+
+    def __init__(self, df: DataFrame, rules: Sequence[Rule]):
+        self._rules = rules
+        watched, self._observation = observed(df, _count_measures(rules))
+        self.rows = apply_drops(watched, rules)
+
+    def report(self) -> DataFrame:
+        """The counts of ``quality_report``."""
+        lines = [(rule.name, rule.action, passed, failed) for rule, passed, failed in self._counts()]
+        return small_frame(self.rows.sparkSession, lines, "rule string, action string, passed bigint, failed bigint")
+
+    def fatal(self) -> list[str]:
+        """A message for each fail rule that is broken."""
+        return [
+            f"{failed} of {passed + failed} rows break rule {rule.name} ({rule.condition})"
+            for rule, passed, failed in self._counts()
+            if failed and rule.action == FAIL
+        ]
+
+    def enforce(self) -> None:
+        """Log the counts, and raise ``QualityError`` if a fail rule is broken."""
+        for rule, passed, failed in self._counts():
+            log.info("%s (%s): %d of %d rows failed", rule.name, rule.action, failed, passed + failed)
+        if self.fatal():
+            raise QualityError("; ".join(self.fatal()))
+
+    def _counts(self) -> list[tuple[Rule, int, int]]:
+        counts = self._observation.get
+        failures = [counts[f"_failed_{index}"] for index in range(len(self._rules))]
+        return [(rule, counts["_total"] - failed, failed) for rule, failed in zip(self._rules, failures, strict=True)]
 
 
 def expect_fail(name: str, condition: str) -> Rule:
@@ -79,29 +109,6 @@ def expect_cohort(name: str, column: str, value: str) -> Rule:
     return Rule(name, f"{column} = {clean_key(sql_text(value))}")
 
 
-def expect(df: DataFrame, rules: Sequence[Rule]) -> Checked:
-    """Apply ``rules`` now, raising ``QualityError`` if a fail rule is broken.
-
-    Every rule sees every row, so a drop rule cannot hide a fatal one. The rows are computed once and
-    counted in the same pass, so what the caller goes on to write is exactly what was checked.
-    """
-    rows, counts = materialize_measured(df, _count_measures(rules))
-    failures = [(rule, counts[f"_failed_{index}"]) for index, rule in enumerate(rules)]
-    total = counts["_total"]
-    fatal = [
-        f"{failed} of {total} rows break rule {rule.name} ({rule.condition})"
-        for rule, failed in failures
-        if failed and rule.action == FAIL
-    ]
-    if fatal:
-        raise QualityError("; ".join(fatal))
-    for rule, failed in failures:
-        log.info("%s (%s): %d of %d rows failed", rule.name, rule.action, failed, total)
-    report = [(rule.name, rule.action, total - failed, failed) for rule, failed in failures]
-    schema = "rule string, action string, passed bigint, failed bigint"
-    return Checked(apply_drops(rows, rules), small_frame(df.sparkSession, report, schema))
-
-
 def apply_drops(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Remove the rows that break a drop rule."""
     return df.where(" AND ".join(f"({rule.condition})" for rule in rules if rule.action == DROP) or "true")

@@ -11,8 +11,10 @@ from scoutlake.domain import silver
 from scoutlake.domain.record import FLAT_COLUMNS, SILVER_COLUMNS
 from scoutlake.domain.silver import ACTIVE, IDENTIFIED, SILVER_RULES, VALID_PLAYER_ID
 from scoutlake.domain.target import DEFAULT_TARGET
+from scoutlake.functions.sql import named
+from scoutlake.functions.times import sql_time, utc_now
 from scoutlake.operators.joins import join_on
-from scoutlake.operators.quality import Rule, expect
+from scoutlake.operators.quality import Expectations, Rule
 from scoutlake.operators.summaries import count_rows, grouped_summary
 from scoutlake.plans.inputs import ALL_LEAGUES, read_bronze, read_candidates, read_entries
 from scoutlake.sources.lakehouse import AUDIT, SILVER, Lakehouse, Table
@@ -20,9 +22,7 @@ from scoutlake.sources.lakehouse import AUDIT, SILVER, Lakehouse, Table
 PLAYERS_CLEANED = Table(
     SILVER, "players_cleaned", "The latest checked stat line of each player, team and season in one league."
 )
-SILVER_QUALITY = Table(
-    AUDIT, "players_cleaned_quality", "Rows that passed and failed each rule when silver was last built."
-)
+SILVER_QUALITY = Table(AUDIT, "players_cleaned_quality", "Rows that passed and failed each rule, in every build.")
 UNIDENTIFIED = Table(AUDIT, "unidentified_stat_lines", "Stat lines kept out of silver for lack of an id.")
 GATED_LEAGUES = Table(
     SILVER, "players_cleaned_gated", "Stat lines of the competitions in which every player has an id."
@@ -36,10 +36,15 @@ def build_silver(
     latest: Sequence[str] = silver.BY_LOAD_ORDER,
     rules: Sequence[Rule] = SILVER_RULES,
 ) -> DataFrame:
-    """Replace the silver table and its rule counts. A broken fail rule raises before anything is written."""
+    """Replace the silver table, unless a fail rule is broken, which raises. Either way the rule counts are kept."""
     candidates = silver.filter_league(silver.candidates(bronze, order_by=latest), league_id)
-    rows, report = expect(candidates.selectExpr(*SILVER_COLUMNS), rules)
-    return lake.write_all({PLAYERS_CLEANED: rows, SILVER_QUALITY: report})[PLAYERS_CLEANED]
+    checked = Expectations(candidates.selectExpr(*SILVER_COLUMNS), rules)
+    with lake.replacing() as replacement:
+        replacement.table(checked.rows, PLAYERS_CLEANED)
+        build = {"checked_at": sql_time(utc_now()), "league_id": f"{league_id}L", "published": str(not checked.fatal())}
+        lake.append(checked.report().selectExpr(*named(build), "*"), SILVER_QUALITY)
+        checked.enforce()
+    return lake.read(PLAYERS_CLEANED)
 
 
 def flatten_entries(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ ALL_LEAGUES = Table(
     SILVER,
     "players_cleaned_all_leagues",
     "The latest stat line of each player, team and season in every competition.",
-    partition_by="season",
+    partition_by=("season",),
 )
 
 

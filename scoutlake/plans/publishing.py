@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from scoutlake.checkpoints import materialize
 from scoutlake.domain import gold
 from scoutlake.domain.record import SILVER_COLUMNS
 from scoutlake.domain.scores import SCORED_COLUMNS
@@ -17,7 +16,6 @@ from scoutlake.domain.target import DEFAULT_TARGET, Target
 from scoutlake.operators.quality import quality_report
 from scoutlake.operators.summaries import sort_ascending, sort_descending
 from scoutlake.plans.inputs import read_silver
-from scoutlake.session import run_together
 from scoutlake.sources.lakehouse import AUDIT, GOLD, Lakehouse, Table
 
 PERFORMANCE_QUALITY = Table(
@@ -80,14 +78,9 @@ def build_gold(
 ) -> None:
     """Replace gold tables from one league's ``silver`` rows.
 
-    Where there are earlier versions to lose, all tables are computed before any is replaced. An empty cohort or a
-    failing computation thus leaves every table as it was.
+    All are written before any is replaced, so an empty cohort or a failing task leaves every table as it was.
     """
-    contents = {each.table(target): each.build(silver, target) for each in tables}
-    if any(map(lake.exists, contents)):
-        computed = run_together(lake.spark, [partial(materialize, rows) for rows in contents.values()])
-        contents = dict(zip(contents, computed, strict=True))
-    written = lake.write_all(contents)
+    written = lake.write_all({each.table(target): each.build(silver, target) for each in tables})
     if (performance := written.get(PERFORMANCE.table(target))) is not None:
         lake.write(quality_report(performance, gold.performance_rules(target)), PERFORMANCE_QUALITY)
 

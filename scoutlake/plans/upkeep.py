@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoutlake.domain import silver
 from scoutlake.domain.record import FLAT_COLUMNS, LINE_KEY, PLAYER_FIRST_KEY, SILVER_COLUMNS
-from scoutlake.domain.silver import ACTIVE, BY_LOAD_ORDER, IDENTIFIED
+from scoutlake.domain.silver import ACTIVE, BY_CLUB, BY_LOAD_ORDER, IDENTIFIED, TEAM_BUCKET
 from scoutlake.functions.columns import cast_numeric
 from scoutlake.functions.sql import sql_text, struct_of
 from scoutlake.functions.times import STAMP_PATTERN, parse_stamp, sql_time
@@ -23,7 +23,7 @@ from scoutlake.sources.keyed_table import KeyedTable
 from scoutlake.sources.lakehouse import BRONZE, SILVER, Lakehouse, Table
 
 MERGED_SILVER = Table(
-    SILVER, "players_merged", "The latest active stat lines of all competitions, merged batch by batch.", "season"
+    SILVER, "players_merged", "The latest active stat lines of all competitions, merged batch by batch.", BY_CLUB
 )
 COMPACTED = Table(BRONZE, "raw_players_compacted", "Bronze without the records that only repeat the one before.")
 
@@ -37,7 +37,8 @@ _FILE_NAME = rf"^team_(\d+)_page_(\d+)_({STAMP_PATTERN})\.json\z"
 def merge_into_silver(lake: Lakehouse, bronze_batch: DataFrame) -> DataFrame:
     """Merge new bronze records into the stored silver table, which is returned. Safe to repeat or resume."""
     table = KeyedTable(lake, MERGED_SILVER, PLAYER_FIRST_KEY, version=BY_LOAD_ORDER, keep=ACTIVE)
-    table.merge(silver.candidates(bronze_batch).where(IDENTIFIED).selectExpr(*SILVER_COLUMNS, *BY_LOAD_ORDER))
+    lines = silver.candidates(bronze_batch).where(IDENTIFIED)
+    table.merge(lines.selectExpr(*SILVER_COLUMNS, *BY_LOAD_ORDER, TEAM_BUCKET))
     return table.read()
 
 
@@ -92,7 +93,7 @@ def season_backfill(
     lake = lake or Lakehouse.scratch(spark)
     if not lake.exists(ALL_LEAGUES):
         lake.write(read_silver(spark, data_dir, loaded_before=first_built), ALL_LEAGUES)
-    lake.replace_partitions(silver.silver_rows(read_bronze(spark, data_dir)), ALL_LEAGUES, [season])
+    lake.replace_partitions(silver.silver_rows(read_bronze(spark, data_dir)), ALL_LEAGUES, [(season,)])
     return lake.read(ALL_LEAGUES).selectExpr(*LINE_KEY, "minutes_played", "goals_total", "assists_total", "rating")
 
 

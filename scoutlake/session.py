@@ -48,6 +48,8 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence[Any]], ddl: str) ->
 
 def run_together(spark: SparkSession, actions: Sequence[Callable[[], Any]]) -> list[Any]:
     """Submit independent Spark actions at once and wait for all of them."""
+    if len(actions) == 1:
+        return [actions[0]()]
     with ThreadPoolExecutor(len(actions)) as pool:
         futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -13,7 +13,7 @@ from scoutlake.sources.lakehouse import BRONZE, Lakehouse, Table
 from scoutlake.sources.schemas import SchemaStore, evolve_schema
 
 BRONZE_PLAYERS = Table(
-    BRONZE, "raw_players", "Every player record as it was landed, repeats and bad lines included.", "load_id"
+    BRONZE, "raw_players", "Every player record as it was landed, repeats and bad lines included.", ("load_id",)
 )
 
 _LINEAGE = "run_ts timestamp_ntz, source_file string, _rescued_data string, load_id string"

@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import lru_cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -68,23 +70,31 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
             stream.close()
 
 
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a file or folder to ``target``, which must not exist yet."""
+    system, location = _locate(spark, target)
+    system.mkdirs(location.getParent())
+    if system.exists(location) or not system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"Cannot create {target}; another job may be writing there.")
+
+
 @contextmanager
 def appearing_at(spark: SparkSession, path: str) -> Iterator[str]:
     """Give a hidden path to write to, and rename it to the new ``path`` once the block has succeeded."""
-    draft = f"{path.rpartition('/')[0]}/_draft-{uuid.uuid4().hex}"
-    yield draft
-    system, location = _locate(spark, path)
-    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
-        raise OSError(f"Cannot create {path}; another job may be writing there.")
+    with working_folder(spark, path.rpartition("/")[0]) as draft:
+        yield draft
+        move(spark, draft, path)
 
 
 @contextmanager
 def working_folder(spark: SparkSession, parent: str) -> Iterator[str]:
-    """Give a new folder under ``parent``. It is removed if the block succeeds and left if it does not."""
-    folder = f"{parent}/{uuid.uuid4().hex}"
-    yield folder
-    system, location = _locate(spark, folder)
-    system.delete(location, True)
+    """Give a new hidden path under ``parent``. What the block has left there is removed at its end."""
+    folder = f"{parent}/_draft-{uuid.uuid4().hex}"
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
 
 
 def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
@@ -97,5 +107,11 @@ def session_folder(spark: SparkSession, parent: str, prefix: str) -> str:
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    path_class, configuration = _hadoop(spark.sparkContext)
+    location = path_class(path)
+    return location.getFileSystem(configuration), location
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext) -> tuple[JavaClass, JavaObject]:
+    return getattr(context._jvm, "org.apache.hadoop.fs.Path"), context._jsc.hadoopConfiguration()

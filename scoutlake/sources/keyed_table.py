@@ -3,25 +3,24 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from scoutlake.checkpoints import materialize_measured
-from scoutlake.operators.dedup import dedup_by_key
+from scoutlake.functions.sql import struct_of
+from scoutlake.operators.joins import broadcast_if_small, join_on
 from scoutlake.session import run_together
-from scoutlake.sources import files
-from scoutlake.sources.lakehouse import AUDIT, Lakehouse, Partition, Table
-
-_PUBLISHED = "_PUBLISHED"
+from scoutlake.sources.lakehouse import AUDIT, Lakehouse, Partition, Replacement, Table
 
 
 class KeyedTable:
     """A table with one row per key: the one with the greatest ``version`` that was ever merged into it.
 
-    The outcome depends neither on the order of the batches nor on how often each is merged. A merge reads
-    and rewrites only the partitions that its batch touches, so a key must always fall into the same one.
+    The outcome depends neither on the order of the batches nor on how often each is merged. A merge reads the keys
+    of the partitions that its batch touches, and rewrites only those in which it wins. So a key must always fall
+    into the same partition, and partitions should be small.
 
     If a winning row fails the condition ``keep``, its key is deleted from the table. The row moves to a
     table of tombstones, where it stops an older version that arrives late from bringing the key back.
@@ -33,55 +32,45 @@ class KeyedTable:
         self._lake = lake
         self._table = table
         self._keys = keys
-        self._version = version
-        self._staging = lake.path("staging", table.name)
+        self._version = struct_of(f"{part} AS part_{index}" for index, part in enumerate(version))
         self._parts = {table: keep or "true"}
         if keep:
             comment = f"The rows that deleted a key from {table.name}."
             tombstones = Table(AUDIT, f"{table.name}_tombstones", comment, table.partition_by)
             self._parts[tombstones] = f"({keep}) IS NOT TRUE"
+        lake.recover(*self._parts)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. Given a schema, a table that was never merged into reads as empty."""
-        self._finish_stopped_merge()
         return self._lake.read(self._table, schema)
 
     def merge(self, batch: DataFrame) -> set[Partition]:
-        """Insert, update and delete as ``batch``, one row per key, demands. Returns the partitions it touched.
+        """Insert, update and delete as ``batch``, one row per key, demands. Returns the partitions of its rows.
 
-        The new content of those partitions is staged in full before any of them is replaced. If the job
-        dies while replacing them, the next merge or read finishes the work from the staged copy.
+        The table and its tombstones change together or not at all. A batch with nothing newer rewrites no file.
         """
-        self._finish_stopped_merge()
-        rows, measured = materialize_measured(batch, {"partitions": self._table.partitions_present})
-        partitions = {row[0] for row in measured["partitions"]}
-        stored_parts = [part for part in self._parts if self._lake.exists(part)]
-        if not stored_parts:
-            self._publish(rows, partitions)
-            return partitions
-
-        for part in stored_parts:
-            rows = rows.unionByName(self._lake.read(part, batch.schema).where(part.in_partitions(partitions)))
-        spark = self._lake.spark
-        with files.working_folder(spark, self._staging) as folder:
-            dedup_by_key(rows, self._keys, self._version).write.parquet(folder)
-            self._publish(spark.read.schema(batch.schema).parquet(folder), partitions)
-            files.make_folder(spark, f"{folder}/{_PUBLISHED}")
-        return partitions
-
-    def _publish(self, rows: DataFrame, partitions: set[Partition]) -> None:
-        writes = [
-            partial(self._lake.replace_partitions, rows.where(condition), part, partitions)
-            for part, condition in self._parts.items()
-        ]
-        run_together(self._lake.spark, writes)
-
-    def _finish_stopped_merge(self) -> None:
-        spark = self._lake.spark
-        for name in files.list_names(spark, self._staging):
-            folder = f"{self._staging}/{name}"
-            if files.is_committed(spark, folder) and not files.exists(spark, f"{folder}/{_PUBLISHED}"):
-                staged = spark.read.parquet(folder)
-                partitions = staged.selectExpr(self._table.partitions_present).first()[0]
-                self._publish(staged, {row[0] for row in partitions})
-                files.make_folder(spark, f"{folder}/{_PUBLISHED}")
+        rows, touched, count = self._materialized(batch)
+        changed = touched
+        stored = {part: self._lake.read(part, batch.schema) for part in self._parts if self._lake.exists(part)}
+        if stored and touched:
+            held = reduce(DataFrame.unionByName, stored.values()).where(self._table.in_partitions(touched))
+            compared = join_on(rows, held.selectExpr(*self._keys, f"{self._version} AS _held"), self._keys, "left")
+            newer = compared.where(f"_held IS NULL OR {self._version} > _held").drop("_held")
+            rows, changed, count = self._materialized(newer)
+        if stored and not changed:
+            return touched
+
+        def rewrite(replacement: Replacement, part: Table) -> None:
+            content = rows.where(self._parts[part])
+            if part in stored:
+                replaced = broadcast_if_small(rows.select(*self._keys), count)
+                content = content.unionByName(join_on(stored[part], replaced, self._keys, "anti"))
+            replacement.partitions(content.hint("rebalance", *part.partition_by), part, changed)
+
+        with self._lake.replacing() as replacement:
+            run_together(self._lake.spark, [partial(rewrite, replacement, part) for part in self._parts])
+        return touched
+
+    def _materialized(self, rows: DataFrame) -> tuple[DataFrame, set[Partition], int]:
+        rows, found = materialize_measured(rows, {"partitions": self._table.partitions_present, "rows": "count(*)"})
+        return rows, set(map(tuple, found["partitions"])), found["rows"]

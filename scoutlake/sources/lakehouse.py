@@ -3,44 +3,57 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from functools import partial
 from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from scoutlake.checkpoints import observed, shared_folder
-from scoutlake.functions.sql import sql_name, sql_text
+from scoutlake.checkpoints import shared_folder
+from scoutlake.functions.sql import sql_name, sql_text, struct_of
 from scoutlake.session import run_together
 from scoutlake.sources import files
+from scoutlake.sources.staging import finish_switches, staged
 
 BRONZE, SILVER, GOLD, AUDIT = LAYERS = ("bronze", "silver", "gold", "audit")
 
-Partition = int | date | None
+# The values of a table's partition columns.
+Partition = tuple[int | date | None, ...]
 
 
 class Table(NamedTuple):
-    """Where a table belongs and what it holds. A partition column is a number or a date with few values."""
+    """Where a table belongs, what it holds, and the columns by which its files are divided."""
 
     layer: str
     name: str
     comment: str
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
 
-    def in_partitions(self, values: Collection[Partition]) -> Column:
-        """Whether a row belongs to one of the given partitions."""
-        column = F.col(self.partition_by)
-        listed = column.isin([value for value in values if value is not None])
-        return listed | column.isNull() if None in values else listed
+    @property
+    def folder(self) -> str:
+        """The table's folder, relative to the root."""
+        return f"{self.layer}/{self.name}"
+
+    def in_partitions(self, partitions: Collection[Partition]) -> str:
+        """SQL for whether a row belongs to one of the given partitions."""
+        (*outer, inner), groups, tests = self.partition_by, defaultdict(list), []
+        for *head, last in partitions:
+            groups[tuple(head)].append(last)
+        for head, values in groups.items():
+            listed = f"{inner} IN ({', '.join(map(_literal, values))})" + f" OR {inner} IS NULL" * (None in values)
+            same = [f"{column} <=> {_literal(value)}" for column, value in zip(outer, head, strict=True)]
+            tests.append(" AND ".join([*same, f"({listed})"]))
+        return " OR ".join(tests) or "false"
 
     @property
     def partitions_present(self) -> str:
-        """A SQL aggregate that lists the partitions of some rows, each in a struct so that null counts."""
-        return f"collect_set(struct({self.partition_by}))"
+        """A SQL aggregate that lists the partitions of some rows."""
+        return f"collect_set({struct_of(self.partition_by)})"
 
 
 class Lakehouse:
@@ -49,6 +62,8 @@ class Lakehouse:
     Landing files, stream checkpoints and stored schemas lie under the same root. The files are the truth: a
     session whose catalog does not know a table yet finds it by its folder. A prefix that belongs to another
     root is refused, so nobody else's tables are replaced. Run one writing job per table at a time.
+
+    New content is staged and moved into place when it is complete, so a write that fails changes no table.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "scoutlake", file_format: str = "parquet"):
@@ -60,6 +75,7 @@ class Lakehouse:
             found = unquote(spark.catalog.getDatabase(self._namespace(layer)).locationUri)
             if files.qualified(spark, found) != self.path(layer):
                 raise ValueError(f"The prefix {prefix} already belongs to {found}; choose another for {root}.")
+        finish_switches(spark, self.root)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Lakehouse:
@@ -73,7 +89,7 @@ class Lakehouse:
 
     def location(self, table: Table) -> str:
         """The folder that holds the table's files."""
-        return self.path(table.layer, table.name)
+        return self.path(table.folder)
 
     def identifier(self, table: Table) -> str:
         """The table's name for use in SQL."""
@@ -95,39 +111,40 @@ class Lakehouse:
             self.register(table, schema)
         return self.spark.table(self.identifier(table))
 
+    @contextmanager
+    def replacing(self) -> Iterator[Replacement]:
+        """Stage tables and partitions in a block. All take effect at its end, and none does if it raises."""
+        with staged(self.spark, self.root) as (draft, folders):
+            replacement = Replacement(self, draft, folders)
+            yield replacement
+        for table, schema in replacement.schemas.items():
+            self.register(table, schema)
+
+    def recover(self, *tables: Table) -> None:
+        """Finish a replacement that was stopped while moving its folders, and show ``tables`` as they then are."""
+        finish_switches(self.spark, self.root)
+        for table in filter(lambda table: self.spark.catalog.tableExists(self.identifier(table)), tables):
+            self._refresh(table)
+
     def write(self, df: DataFrame, table: Table) -> DataFrame:
         """Store ``df`` as the table, in place of any earlier version, and return it read back."""
-        self.create_namespaces(table.layer)
-        identifier = self.identifier(table)
-        writer = df.write.format(self.file_format).options(path=self.location(table), partitionOverwriteMode="static")
-        writer.saveAsTable(identifier, mode="overwrite", partitionBy=table.partition_by)
-        self.spark.sql(f"COMMENT ON TABLE {identifier} IS {sql_text(table.comment)}")
-        # A streaming batch is written by a session of its own, which leaves this one's file listing stale.
-        self.spark.catalog.refreshTable(identifier)
-        return self.spark.table(identifier).selectExpr(*map(sql_name, df.columns))
+        return self.write_all({table: df})[table]
 
     def write_all(self, contents: Mapping[Table, DataFrame]) -> dict[Table, DataFrame]:
-        """Write independent tables at the same time."""
-        self.create_namespaces(*{table.layer for table in contents})
-        written = run_together(self.spark, [partial(self.write, df, table) for table, df in contents.items()])
-        return dict(zip(contents, written, strict=True))
+        """Write several tables at the same time, and replace all of them or none."""
+        with self.replacing() as replacement:
+            run_together(self.spark, [partial(replacement.table, df, table) for table, df in contents.items()])
+        return {table: self.read(table).selectExpr(*map(sql_name, df.columns)) for table, df in contents.items()}
 
     def append(self, df: DataFrame, table: Table) -> None:
-        """Add rows to a partitioned table."""
-        df.write.save(self.location(table), self.file_format, "append", partitionBy=table.partition_by)
+        """Add rows to a table."""
+        df.write.save(self.location(table), self.file_format, "append", partitionBy=list(table.partition_by) or None)
         self.register(table, df.schema)
 
-    def replace_partitions(self, df: DataFrame, table: Table, values: Collection[Partition]) -> None:
+    def replace_partitions(self, df: DataFrame, table: Table, partitions: Collection[Partition]) -> None:
         """Replace the given partitions by their rows in ``df``, even if none. No other file is touched."""
-        location = self.location(table)
-        rows, observation = observed(df.where(table.in_partitions(values)), {"filled": table.partitions_present})
-        writer = rows.write.format(self.file_format).option("partitionOverwriteMode", "dynamic")
-        writer.save(location, mode="overwrite", partitionBy=table.partition_by)
-        for value in set(values).difference(row[0] for row in observation.get["filled"]):
-            folder = f"{location}/{table.partition_by}={_folder_value(value)}"
-            if files.exists(self.spark, folder):
-                df.drop(table.partition_by).limit(0).write.save(folder, self.file_format, "overwrite")
-        self.register(table, df.schema)
+        with self.replacing() as replacement:
+            replacement.partitions(df, table, partitions)
 
     def register(self, table: Table, schema: StructType | None = None) -> None:
         """Bring the table's catalog entry up to the files in its folder and, if given, to a new schema."""
@@ -136,15 +153,20 @@ class Lakehouse:
         if not self._is_registered_with(table, schema):
             self.create_namespaces(table.layer)
             files.make_folder(self.spark, location)
-            partitioning = f"PARTITIONED BY ({table.partition_by})" if table.partition_by else ""
+            partitioning = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
             # The table is external, so dropping its entry leaves its files.
             self.spark.sql(f"DROP TABLE IF EXISTS {identifier}")
             self.spark.sql(
                 f"CREATE TABLE {identifier} ({schema.toDDL()}) USING {self.file_format} {partitioning} "
                 f"LOCATION {sql_text(location)} COMMENT {sql_text(table.comment)}"
             )
-        if table.partition_by:
-            self.spark.catalog.recoverPartitions(identifier)
+        elif self.spark.catalog.getTable(identifier).description != table.comment:
+            self.spark.sql(f"COMMENT ON TABLE {identifier} IS {sql_text(table.comment)}")
+        self._refresh(table)
+
+    def _refresh(self, table: Table) -> None:
+        catalog = self.spark.catalog
+        (catalog.recoverPartitions if table.partition_by else catalog.refreshTable)(self.identifier(table))
 
     def _namespace(self, layer: str) -> str:
         return sql_name(f"{self.prefix}_{layer}")
@@ -155,7 +177,46 @@ class Lakehouse:
         return self.spark.catalog.tableExists(identifier) and dict(self.spark.table(identifier).dtypes) == columns
 
 
-def _folder_value(value: Partition) -> str:
+class Replacement:
+    """The tables and partitions that are being staged in a draft of a lakehouse. Several threads may add to it."""
+
+    def __init__(self, lake: Lakehouse, draft: str, folders: list[str]):
+        self._lake, self._draft, self._folders = lake, draft, folders
+        self.schemas: dict[Table, StructType] = {}
+
+    def table(self, df: DataFrame, table: Table) -> None:
+        """Stage ``df`` as the whole table."""
+        self._write(df, table)
+        self._folders.append(table.folder)
+
+    def partitions(self, df: DataFrame, table: Table, partitions: Collection[Partition] | None = None) -> None:
+        """Stage the given partitions of ``df``, also those in which it has no row, or else all that it has."""
+        rows = df if partitions is None else df.where(table.in_partitions(partitions))
+        if not self._lake.exists(table):
+            self.table(rows, table)
+            return
+        self._write(rows, table)
+        spark, folders = self._lake.spark, [table.folder]
+        for _ in table.partition_by:
+            folders = [f"{each}/{name}" for each in folders for name in files.list_names(spark, f"{self._draft}/{each}")]
+        for emptied in {_partition_folder(table, partition) for partition in partitions or ()}.difference(folders):
+            if files.exists(spark, self._lake.path(emptied)):
+                files.make_folder(spark, f"{self._draft}/{emptied}")
+                folders.append(emptied)
+        self._folders.extend(folders)
+
+    def _write(self, df: DataFrame, table: Table) -> None:
+        partition_by = list(table.partition_by) or None
+        df.write.save(f"{self._draft}/{table.folder}", self._lake.file_format, partitionBy=partition_by)
+        self.schemas[table] = df.schema
+
+
+def _literal(value: int | date | None) -> str:
     if value is None:
-        return "__HIVE_DEFAULT_PARTITION__"
-    return value.isoformat() if isinstance(value, date) else f"{value:d}"
+        return "NULL"
+    return f"DATE '{value}'" if isinstance(value, date) else f"{value:d}"
+
+
+def _partition_folder(table: Table, partition: Partition) -> str:
+    values = ("__HIVE_DEFAULT_PARTITION__" if value is None else value for value in partition)
+    return "/".join([table.folder, *map("{}={}".format, table.partition_by, values)])

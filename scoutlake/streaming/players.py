@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoutlake.checkpoints import materialize
 from scoutlake.domain import silver
 from scoutlake.domain.record import LINE_KEY, PLAYER_FIRST_KEY, SILVER_COLUMNS
-from scoutlake.domain.silver import ACTIVE, BY_LOAD_ORDER, IDENTIFIED, SILVER_RULES
+from scoutlake.domain.silver import ACTIVE, BY_CLUB, BY_LOAD_ORDER, IDENTIFIED, SILVER_RULES, TEAM_BUCKET
 from scoutlake.domain.target import DEFAULT_TARGET, MIN_MINUTES
 from scoutlake.functions.json import MALFORMED, WRONG_TYPE
 from scoutlake.functions.times import epoch_micros, seconds_between
@@ -31,11 +31,11 @@ from scoutlake.sources.lakehouse import AUDIT, GOLD, SILVER, Lakehouse, Table
 from scoutlake.sources.landing import LandingZone
 from scoutlake.streaming.drain import MAX_FILES_PER_BATCH, drain_available, stream_table
 
-LIVE_SILVER = Table(SILVER, "players_live", "The latest active stat lines, straight from landed lines.", "season")
-LIVE_BAD_LINES = Table(AUDIT, "bad_lines_live", "Faulty lines met while feeding players_live.", "batch_id")
-CLUB_LINES = Table(SILVER, "club_lines_live", "What each stat line now adds to its club's totals.", "season")
-CLUB_TOTALS = Table(GOLD, "club_totals_live", "Current totals per nationality, club and season.", "season")
-QUALIFICATIONS = Table(GOLD, "qualifications", "The run in which each stat line first had enough minutes.", "season")
+LIVE_SILVER = Table(SILVER, "players_live", "The latest active stat lines, straight from landed lines.", BY_CLUB)
+LIVE_BAD_LINES = Table(AUDIT, "bad_lines_live", "Faulty lines met while feeding players_live.", ("batch_id",))
+CLUB_LINES = Table(SILVER, "club_lines_live", "What each stat line now adds to its club's totals.", BY_CLUB)
+CLUB_TOTALS = Table(GOLD, "club_totals_live", "Current totals per nationality, club name, season and bucket.", BY_CLUB)
+QUALIFICATIONS = Table(GOLD, "qualifications", "The run in which each stat line first had enough minutes.", BY_CLUB)
 RUN_QUALITY = Table(AUDIT, "run_quality", "Entries of each run that passed and failed each rule.")
 LOAD_FRESHNESS = Table(AUDIT, "load_freshness", "How many records each day loaded, and how late they were.")
 LANDING_HEALTH = Table(AUDIT, "landing_health", "The lines that each run landed, and the faulty ones.")
@@ -56,12 +56,12 @@ def stream_players_cleaned(spark: SparkSession, data_dir: str, lake: Lakehouse |
     def lines_of(rows: DataFrame) -> DataFrame:
         records = rows.selectExpr("run_ts", "file_path", "line_no", "parsed.*")
         latest = silver.candidates(records, order_by=_BY_LANDING_ORDER).where(IDENTIFIED)
-        return latest.selectExpr(*SILVER_COLUMNS, *_BY_LANDING_ORDER)
+        return latest.selectExpr(*SILVER_COLUMNS, *_BY_LANDING_ORDER, TEAM_BUCKET)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         rows = materialize(batch)
         faulty = bad_lines(rows).selectExpr("*", f"{batch_id}L AS batch_id")
-        quarantine = partial(lake.replace_partitions, faulty, LIVE_BAD_LINES, [batch_id])
+        quarantine = partial(lake.replace_partitions, faulty, LIVE_BAD_LINES, [(batch_id,)])
         run_together(spark, [partial(table.merge, lines_of(rows)), quarantine])
 
     drain_available(lake, LIVE_SILVER.name, parsed, apply)
@@ -73,8 +73,9 @@ def stream_team_contribution(
 ) -> DataFrame:
     """Maintain club totals for every nationality, in which a player's new snapshot replaces the old one.
 
-    After each batch the seasons that it touched are summed anew from the latest lines. That takes back what a
-    line gave before, even under another club name or nationality, and is harmless to repeat.
+    After each batch the buckets of clubs that it touched are summed anew from the latest lines. That takes back
+    what a line gave before, even under another club name or nationality, and is harmless to repeat. Clubs of one
+    name may lie in different buckets, and are added up when the totals are read.
     """
     lake = lake or Lakehouse.scratch(spark)
     columns = [*LINE_KEY, "nationality", "team_name", "minutes_played", "goals_total", "assists_total"]
@@ -89,15 +90,19 @@ def stream_team_contribution(
     }
 
     def lines_of(rows: DataFrame) -> DataFrame:
-        return silver.filter_league(silver.candidates(rows, columns), league_id).where(IDENTIFIED)
+        latest = silver.filter_league(silver.candidates(rows, columns), league_id)
+        return latest.where(IDENTIFIED).selectExpr("*", TEAM_BUCKET)
+
+    def totals_of(rows: DataFrame) -> DataFrame:
+        return grouped_summary(rows, [*club, "team_bucket"], measures)
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
-        seasons = lines.merge(lines_of(batch))
-        lake.replace_partitions(grouped_summary(lines.read(), club, measures), CLUB_TOTALS, seasons)
+        touched = lines.merge(lines_of(batch))
+        lake.replace_partitions(totals_of(lines.read()), CLUB_TOTALS, touched)
 
     drain_available(lake, CLUB_TOTALS.name, records, apply)
-    schema = grouped_summary(lines_of(records), club, measures).schema
-    return lake.read(CLUB_TOTALS, schema).select(schema.names)
+    stored = lake.read(CLUB_TOTALS, totals_of(lines_of(records)).schema)
+    return grouped_summary(stored, club, {name: f"sum({name})" for name in measures})
 
 
 def stream_qualification_alerts(
@@ -107,7 +112,7 @@ def stream_qualification_alerts(
     lake = lake or Lakehouse.scratch(spark)
     columns = [*LINE_KEY, "nationality", "minutes_played"]
     entries = silver.flat_entries(_stream_records(lake, QUALIFICATIONS, data_dir, columns), columns)
-    reached = entries.where(f"{IDENTIFIED} AND minutes_played >= {min_minutes}")
+    reached = entries.where(f"{IDENTIFIED} AND minutes_played >= {min_minutes}").selectExpr("*", TEAM_BUCKET)
     earliest = [f"-{epoch_micros('run_ts')}", "-record_id", "-entry_no"]
     table = KeyedTable(lake, QUALIFICATIONS, PLAYER_FIRST_KEY, version=earliest)
 

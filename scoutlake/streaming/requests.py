@@ -23,9 +23,9 @@ from scoutlake.sources.lakehouse import AUDIT, Lakehouse, Table
 from scoutlake.sources.responses import ACCEPTED, RETRIED, classify_answers
 from scoutlake.streaming.drain import drain_available, stream_table
 
-WINDOWS = Table(AUDIT, "request_windows", "Each account's requests and errors in sliding windows.", "day")
-SESSIONS = Table(AUDIT, "extraction_sessions", "Each account's bursts of requests.", "day")
-RECOVERIES = Table(AUDIT, "retry_recoveries", "Each failed request and the retry that made up for it.", "day")
+WINDOWS = Table(AUDIT, "request_windows", "Each account's requests and errors in sliding windows.", ("day",))
+SESSIONS = Table(AUDIT, "extraction_sessions", "Each account's bursts of requests.", ("day",))
+RECOVERIES = Table(AUDIT, "retry_recoveries", "Each failed request and the retry that made up for it.", ("day",))
 
 _ACCOUNT = ["account_id"]
 _PAGE = ["run_id", "team_id", "page"]
@@ -142,7 +142,7 @@ def _stream_requests(lake: Lakehouse, result: Table, data_dir: str, *columns: st
 
 
 def _log_of(result: Table) -> Table:
-    return Table(AUDIT, f"{result.name}_log", f"The requests behind {result.name}, with repeats.", "day")
+    return Table(AUDIT, f"{result.name}_log", f"The requests behind {result.name}, with repeats.", ("day",))
 
 
 def _log_batch(lake: Lakehouse, result: Table, batch: DataFrame, keys: Sequence[str], margin_seconds: int) -> DataFrame:

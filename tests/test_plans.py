@@ -42,7 +42,7 @@ def test_only_the_requested_leagues_are_deduplicated(spark, awkward_dir, plan_of
 
 
 def test_a_backfill_deduplicates_its_own_season_only(spark, awkward_dir, plan_of):
-    plan = plan_of(read_silver(spark, awkward_dir, []).where(ALL_LEAGUES.in_partitions([2023])))
+    plan = plan_of(read_silver(spark, awkward_dir, []).where(ALL_LEAGUES.in_partitions([(2023,)])))
     assert "= 2023" in plan.partition("Partial")[2]
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from scoutlake.domain import gold, silver
 from scoutlake.domain.target import Target
-from scoutlake.operators.quality import QualityError, Rule, expect, expect_drop
+from scoutlake.operators.quality import Expectations, QualityError, Rule, expect_drop
 from scoutlake.plans import audits, cleaning, publishing, refresh
 from scoutlake.plans.inputs import read_bronze
 from scoutlake.session import small_frame
@@ -168,12 +168,31 @@ def test_failed_steps_leave_the_last_good_tables(spark, data_folder, league_dir,
     assert [refreshed.read(table).inputFiles() for table in tables[1:]] == before[1:]
 
 
-def test_a_gold_table_that_cannot_be_computed_holds_back_the_others(refreshed):
-    before = [refreshed.read(each.table()).inputFiles() for each in publishing.GOLD_TABLES]
-    unreadable = refreshed.read(cleaning.PLAYERS_CLEANED).withColumn("red_cards", F.raise_error("lost").cast("int"))
+def test_a_task_that_fails_inside_a_write_leaves_all_six_tables(spark, league_dir, refreshed):
+    def contents():
+        tables = [cleaning.PLAYERS_CLEANED, *(each.table() for each in publishing.GOLD_TABLES)]
+        return [(rows.inputFiles(), sorted(map(repr, rows.collect()))) for rows in map(refreshed.read, tables)]
+
+    before = contents()
+    lost = F.raise_error(F.concat(F.lit("lost "), F.col("player.name"))).cast("string")
+    failing = read_bronze(spark, league_dir).withColumn("player", F.col("player").withField("name", lost))
+    outcome = refresh.refresh_tables(refreshed, failing)
+    assert outcome.statuses == {"silver": "failed", "gold": "skipped"} and "lost" in str(outcome.error)
+    assert contents() == before
+
+    unreadable = refreshed.read(cleaning.PLAYERS_CLEANED).withColumn("blocks", F.raise_error("lost").cast("int"))
     with pytest.raises(Exception, match="lost"):
         publishing.build_gold(refreshed, unreadable, Target())
-    assert [refreshed.read(each.table()).inputFiles() for each in publishing.GOLD_TABLES] == before
+    assert contents() == before
+
+
+def test_rule_counts_are_kept_for_every_build_even_a_failed_one(spark, data_folder, lake):
+    sound = bronze_row(record(1, entry()))
+    cleaning.players_cleaned(spark, data_folder(raw_players=[sound]), lake=lake)
+    with pytest.raises(QualityError):
+        cleaning.players_cleaned(spark, data_folder(raw_players=[sound, bronze_row(record(None, entry()))]), lake=lake)
+    fatal = lake.read(cleaning.SILVER_QUALITY).where("action = 'fail'").orderBy("checked_at")
+    assert fatal.select("league_id", "published", "passed", "failed").collect() == [(135, True, 1, 0), (135, False, 1, 1)]
 
 
 def test_lines_without_an_id_are_quarantined_with_the_reason(spark, data_folder, lake):
@@ -187,9 +206,9 @@ def test_lines_without_an_id_are_quarantined_with_the_reason(spark, data_folder,
 def test_users_can_add_rules_and_a_null_result_is_a_violation(spark, league_dir):
     rules = [Rule("accurate", "shot_accuracy_percent >= 50")]
     assert audits.quality_report(spark, league_dir, rules=rules).collect() == [("accurate", "warn", 2, 9)]
-    rows, report = expect(small_frame(spark, [(1,), (0,), (None,)], "x int"), [expect_drop("positive", "x > 0")])
-    assert rows.collect() == [(1,)]
-    assert report.collect() == [("positive", "drop", 1, 2)]
+    checked = Expectations(small_frame(spark, [(1,), (0,), (None,)], "x int"), [expect_drop("positive", "x > 0")])
+    assert checked.rows.collect() == [(1,)]
+    assert checked.report().collect() == [("positive", "drop", 1, 2)]
 
 
 def test_fields_that_no_record_has_read_as_typed_nulls(spark):

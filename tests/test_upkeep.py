@@ -5,13 +5,14 @@ from __future__ import annotations
 import pytest
 
 from scoutlake.plans import cleaning, upkeep
-from scoutlake.plans.inputs import ALL_LEAGUES
+from scoutlake.plans.inputs import ALL_LEAGUES, read_bronze
 from scoutlake.session import small_frame
+from scoutlake.sources import files
 from scoutlake.sources.keyed_table import KeyedTable
 from scoutlake.sources.lakehouse import SILVER, Lakehouse, Table
 from tests.builders import bronze_row, day, entry, record
 
-LINES = Table(SILVER, "lines", "Made up for the test.", "season")
+LINES = Table(SILVER, "lines", "Made up for the test.", ("season",))
 
 
 @pytest.fixture
@@ -29,7 +30,8 @@ def test_merges_insert_update_and_delete_in_any_order(table, batch):
     table.merge(first)
     untouched = [name for name in table.read().inputFiles() if "season=2023" in name]
 
-    assert table.merge(batch((1, 3, 180, 2024), (2, 1, 45, 2024), (3, 3, 0, None), (5, 3, 10, 2024))) == {2024, None}
+    touched = table.merge(batch((1, 3, 180, 2024), (2, 1, 45, 2024), (3, 3, 0, None), (5, 3, 10, 2024)))
+    assert touched == {(2024,), (None,)}
     expected = [(1, 3, 180, 2024), (2, 2, 90, 2024), (4, 2, 90, 2023), (5, 3, 10, 2024)]
     assert sorted(table.read().collect()) == expected
     assert untouched and set(untouched) < set(table.read().inputFiles())
@@ -39,19 +41,36 @@ def test_merges_insert_update_and_delete_in_any_order(table, batch):
     assert sorted(table.read().collect()) == expected
 
 
-def test_a_merge_that_dies_after_clearing_a_partition_is_finished_later(table, batch, monkeypatch):
-    table.merge(batch((1, 1, 90, 2024)))
-    replace = Lakehouse.replace_partitions
+@pytest.mark.parametrize("dies_at", ["/staging/2", "silver/lines/season=2024", "lines_tombstones"])
+def test_a_merge_that_dies_while_moving_its_files_is_finished_later(lake, table, batch, monkeypatch, dies_at):
+    table.merge(batch((1, 1, 90, 2024), (4, 1, 90, 2024)))
+    move = files.move
 
-    def clear_and_die(self, df, *arguments):
-        replace(self, df.limit(0), *arguments)
-        raise InterruptedError
+    def move_or_die(spark, source, target):
+        if dies_at in target:
+            raise InterruptedError
+        move(spark, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Lakehouse, "replace_partitions", clear_and_die)
-        table.merge(batch((2, 2, 90, 2024)))
-    table.merge(batch((2, 2, 90, 2024), (3, 2, 90, 2024)))
-    assert sorted(row.id for row in table.read().collect()) == [1, 2, 3]
+        patch.setattr(files, "move", move_or_die)
+        table.merge(batch((2, 2, 90, 2024), (4, 2, 0, 2024)))
+    again = KeyedTable(lake, LINES, ["id", "season"], version=["run"], keep="minutes > 0")
+    assert sorted(row.id for row in again.read().collect()) == ([1, 4] if dies_at == "/staging/2" else [1, 2])
+    again.merge(batch((2, 2, 90, 2024), (3, 2, 90, 2024), (4, 2, 0, 2024)))
+    assert sorted(row.id for row in again.read().collect()) == [1, 2, 3]
+
+
+def test_a_merge_rewrites_only_the_clubs_in_which_it_wins(spark, data_folder, lake):
+    def merged_files(*rows):
+        return set(upkeep.merge_into_silver(lake, read_bronze(spark, data_folder(raw_players=rows))).inputFiles())
+
+    season = [bronze_row(record(team, entry(team_id=team)), day(1)) for team in range(320)]
+    before = merged_files(*season)
+    assert len(before) == 10 and merged_files(*season) == before
+
+    newer, older = bronze_row(record(5, entry(team_id=5)), day(2)), bronze_row(record(99, entry(team_id=99)), day(0))
+    after = merged_files(newer, older)
+    assert len(after) == 10 and spark.read.parquet(*after - before).count() == 32
 
 
 def test_tables_can_be_kept_in_another_file_format(spark, lake, batch):
