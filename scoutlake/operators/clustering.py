@@ -1,113 +1,127 @@
-"""k-means over all rows, started from the best of several trials on a small weighted sample.
+"""k-means with several restarts, each seeded, refined and judged on all rows.
 
-A single random start can end far from the best grouping, and every further start on the whole table costs
-dozens of passes. The trials therefore run on a lightweight coreset (Bachem, Lucic and Krause, 2018), after
-which Lloyd's algorithm on the cluster needs only a few passes.
+A single random start can end far from the best grouping. All restarts therefore advance together, so that one pass
+over the rows serves them all. Tasks reduce their rows to sums per restart and cluster, and only those totals
+and the centres ever leave the cluster.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
+from scoutlake.checkpoints import materialize
 from scoutlake.functions.columns import uniform_hash
 from scoutlake.functions.sql import sql_number
 from scoutlake.operators.summaries import grouped_summary
 
-_SAMPLE_ROWS = 4000
-_TRIALS = 10
-_MAX_PASSES = 50
-_SETTLED_SHARE = 0.99
+# Tasks carry this module's code with them, so executors need not have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The share of rows that are nearest to their own cluster's mean: what a result must have, and where a restart stops.
+_REQUIRED_SHARE, _SETTLED_SHARE = 0.95, 0.99
 
-def k_means(
-    df: DataFrame, columns: Sequence[str], row_key: Sequence[str], k: int, row_count: int
-) -> DataFrame:
-    """Append ``cluster``, from 0, and the Euclidean ``distance`` to the mean of the cluster's rows.
-
-    ``df`` is stored, has ``row_count`` rows, and its ``columns`` are standardized. All ``k`` clusters occur
-    if there are that many distinct rows. The same rows give the same clusters however they are partitioned.
-    """
-    if not row_count:
-        return df.selectExpr("*", "0 AS cluster", "0D AS distance")
-    centres = _best_trial(*_coreset(df, columns, row_key, k, row_count), k)
-    means, _ = _lloyd_pass(df, columns, centres, centres)
-    for _ in range(_MAX_PASSES):
-        next_means, unmoved = _lloyd_pass(df, columns, means, centres)
-        if unmoved >= _SETTLED_SHARE * row_count or len(next_means) < len(means):
-            break
-        centres, means = means, next_means
-    return df.selectExpr(
-        "*", f"{_nearest(columns, centres)} AS cluster", f"sqrt({_distances(columns, means)}[cluster]) AS distance"
-    )
-
-
-def _lloyd_pass(
-    df: DataFrame, columns: Sequence[str], centres: np.ndarray, previous: np.ndarray
-) -> tuple[np.ndarray, int]:
-    """The mean of the rows nearest to each centre, and how many rows had the same cluster before."""
-    assigned = df.selectExpr(
-        *columns, f"{_nearest(columns, centres)} AS cluster", f"{_nearest(columns, previous)} AS before"
-    )
-    measures = {"unmoved": "count_if(cluster = before)"} | {name: f"avg({name})" for name in columns}
-    clusters = sorted(grouped_summary(assigned, ["cluster"], measures).collect())
-    return np.array([[row[name] for name in columns] for row in clusters]), sum(row.unmoved for row in clusters)
-
-
-def _distances(columns: Sequence[str], centres: np.ndarray) -> str:
-    table = ", ".join(f"array({', '.join(map(sql_number, centre))})" for centre in centres)
-    squares = " + ".join(f"pow({name} - centre[{axis}], 2)" for axis, name in enumerate(columns))
-    return f"transform(array({table}), centre -> {squares})"
 
+class ClusteringError(RuntimeError):
+    """No restart reached a grouping that is stable enough."""
 
-def _nearest(columns: Sequence[str], centres: np.ndarray) -> str:
-    return f"transform(array({_distances(columns, centres)}), d -> int(array_position(d, array_min(d))) - 1)[0]"
 
+class _Grouping(NamedTuple):
+    """The rows nearest to each of ``centres`` have ``means``, which account for ``explained`` of all squares."""
 
-def _coreset(
-    df: DataFrame, columns: Sequence[str], row_key: Sequence[str], k: int, row_count: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """About ``_SAMPLE_ROWS`` rows with weights. Far rows are likelier, as they could be clusters of their own."""
-    remoteness = f"({' + '.join(f'pow({name}, 2)' for name in columns)}) / {len(columns)}"
-    chance = f"least({sql_number(_SAMPLE_ROWS / row_count)} * (1 + {remoteness}) / 2, 1D)"
-    drawn = df.where(f"{uniform_hash(*row_key)} <= {chance}").selectExpr(*columns, f"1 / {chance}").collect()
-    if len({row[:-1] for row in drawn}) < k:
-        drawn += df.selectExpr(*columns, "1D").distinct().orderBy(*columns).take(k)
-    sample = np.array(sorted(drawn))
-    return sample[:, :-1], sample[:, -1]
+    centres: np.ndarray
+    means: np.ndarray
+    explained: float = 0.0
 
 
-def _best_trial(points: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
-    random = np.random.default_rng(0)
-    trials = [_refine(points, weights, _spread_centres(points, weights, k, random)) for _ in range(_TRIALS)]
-    return min(trials, key=lambda centres: (weights * _squared_distances(points, centres).min(axis=1)).sum())
+def k_means(
+    df: DataFrame, columns: Sequence[str], row_key: Sequence[str], k: int, restarts: int = 10, max_passes: int = 50
+) -> DataFrame:
+    """Append ``cluster``, from 0, and the Euclidean ``distance`` to the mean of the cluster's rows.
 
+    ``columns`` are finite doubles. The tightest grouping that any restart reaches is chosen among those in which at
+    least 95% of the rows are nearest to their own mean; if there is none, ``ClusteringError`` is raised. All ``k``
+    clusters occur if there are that many distinct rows. Seeds follow from ``row_key``, not from the partitioning.
+    """
+    rows = materialize(df)
+    seeds = _spread_seeds(rows, columns, row_key, k, restarts)
+    if not seeds:
+        return rows.selectExpr("*", "0 AS cluster", "0D AS distance")
+    running, stable = {restart: _Grouping(centres, centres) for restart, centres in seeds.items()}, []
+    for done in range(max_passes):
+        for restart, grouping, unmoved_share in _lloyd_pass(rows, columns, dict(running)):
+            if done and unmoved_share >= _REQUIRED_SHARE:
+                stable.append(running[restart])
+            running[restart] = grouping
+            if (done and unmoved_share >= _SETTLED_SHARE) or len(grouping.means) < len(grouping.centres):
+                del running[restart]
+        if not running:
+            break
+    if not stable:
+        raise ClusteringError(f"None of {restarts} restarts settled in {max_passes} passes; allow more of either.")
+    centres, means, _ = max(stable, key=lambda grouping: grouping.explained)
+    nearest = f"transform(array({_distances(columns, centres)}), d -> int(array_position(d, array_min(d))) - 1)[0]"
+    return rows.selectExpr("*", f"{nearest} AS cluster", f"sqrt({_distances(columns, means)}[cluster]) AS distance")
 
-def _spread_centres(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Up to ``k`` distinct points, each drawn by its squared distance from the earlier ones (k-means++)."""
-    chosen, odds = [], weights
-    while len(chosen) < k and odds.sum() > 0:
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[chosen]).min(axis=1)
-    return points[chosen]
 
+def _spread_seeds(
+    rows: DataFrame, columns: Sequence[str], row_key: Sequence[str], k: int, restarts: int
+) -> dict[int, np.ndarray]:
+    """Up to ``k`` distinct rows per restart, each drawn by its squared distance from the earlier ones (k-means++).
 
-def _refine(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    labels = _squared_distances(points, centres).argmin(axis=1)
-    for _ in range(_MAX_PASSES):
-        sums = np.column_stack([np.bincount(labels, weights * axis) for axis in points.T])
-        means = sums / np.bincount(labels, weights)[:, None]
-        relabelled = _squared_distances(points, means).argmin(axis=1)
-        if len(np.unique(relabelled)) < len(centres):
-            break
-        centres, settled, labels = means, (relabelled == labels).mean() > 0.998, relabelled
-        if settled:
+    Every row draws an exponential waiting time at that rate, and the earliest wins, which is one aggregation.
+    """
+    seeds: dict[int, list[list[float]]] = {}
+    for step in range(k):
+        rates = [f"array_min({_distances(columns, seeds[each])})" if step else "1D" for each in range(restarts)]
+        rated = rows.selectExpr("*", f"posexplode(array({', '.join(rates)})) AS (_restart, _rate)").where("_rate > 0")
+        wait = f"-ln({uniform_hash(*row_key, '_restart', str(step))}) / _rate"
+        drawn = grouped_summary(rated, ["_restart"], {"seed": f"min_by(array({', '.join(columns)}), {wait})"})
+        for restart, seed in sorted(drawn.collect()):
+            seeds.setdefault(restart, []).append(seed)
+        if len(seeds.get(0, [])) <= step:
             break
-    return centres
+    return {restart: np.array(centres) for restart, centres in seeds.items()}
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    offsets = points[:, None, :] - centres
-    return np.einsum("pcd,pcd->pc", offsets, offsets)
+def _lloyd_pass(
+    rows: DataFrame, columns: Sequence[str], groupings: Mapping[int, _Grouping]
+) -> Iterator[tuple[int, _Grouping, float]]:
+    """Regroup the rows around each grouping's means, and tell what share of them stayed in their cluster."""
+    totals = ["size", "unmoved", *(f"axis_{axis}" for axis in range(len(columns)))]
+    names = ["restart", "cluster", *totals]
+    sums = rows.select(*columns).mapInArrow(partial(_sums, groupings, names), ", ".join(f"{n} double" for n in names))
+    summed = grouped_summary(sums.where("size > 0"), names[:2], {name: f"sum({name})" for name in totals})
+    table = np.array(sorted(summed.collect()))
+    for restart, before in groupings.items():
+        sizes, unmoved, *axes = table[table[:, 0] == restart, 2:].T
+        means = (axes / sizes).T
+        yield restart, _Grouping(before.means, means, sizes @ np.sum(means**2, axis=1)), unmoved.sum() / sizes.sum()
+
+
+def _sums(
+    groupings: Mapping[int, _Grouping], names: list[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        axes, lines = [column.to_numpy() for column in batch.columns], []
+        for restart, (centres, means, _) in groupings.items():
+            before, now = (
+                sum((values[:, None] - around[:, axis]) ** 2 for axis, values in enumerate(axes)).argmin(axis=1)
+                for around in (centres, means)
+            )
+            totals = [np.bincount(now, weights, len(means)) for weights in (None, now == before, *axes)]
+            lines.append(np.stack([np.full(len(means), restart), np.arange(len(means)), *totals]))
+        yield pa.record_batch(list(np.hstack(lines)), names)
+
+
+def _distances(columns: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
+    table = ", ".join(f"array({', '.join(map(sql_number, centre))})" for centre in centres)
+    squares = " + ".join(f"pow({name} - centre[{axis}], 2)" for axis, name in enumerate(columns))
+    return f"transform(array({table}), centre -> {squares})"

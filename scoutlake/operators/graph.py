@@ -2,10 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from scoutlake.checkpoints import materialize, materialize_measured, materialize_sized
@@ -13,11 +9,8 @@ from scoutlake.functions.sql import sql_number
 from scoutlake.operators.joins import broadcast_if_small, join_on, with_group_summary
 from scoutlake.operators.summaries import grouped_summary
 
-# A graph that has been contracted to this many edges, about 3 MB, is finished by a single task.
-FINAL_EDGES = 200_000
-
 
-def linked_groups(ties: DataFrame, node: str, via: str, final_edges: int = FINAL_EDGES) -> DataFrame:
+def linked_groups(ties: DataFrame, node: str, via: str) -> DataFrame:
     """Group the nodes that chains of shared ``via`` values connect. A null value connects nothing.
 
     Gives each distinct ``node`` with ``component``, the least node of its group. Nodes that share a value are
@@ -26,32 +19,33 @@ def linked_groups(ties: DataFrame, node: str, via: str, final_edges: int = FINAL
     """
     values = grouped_summary(ties, [via], {"dst": f"min({node})", "shared": f"min({node}) < max({node})"})
     edges = join_on(ties, values.where(f"shared AND {via} IS NOT NULL"), [via]).selectExpr(f"{node} AS src", "dst")
-    components = connected_components(edges, final_edges)
+    components = connected_components(edges)
     nodes = ties.selectExpr(f"{node} AS node").distinct().join(components, "node", "left")
     return nodes.selectExpr(f"node AS {node}", "coalesce(component, node) AS component")
 
 
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component``, its least connected node, for the nodes that an edge joins to another.
 
-    Each pass merges the nodes that pick the same neighbour under a fresh random order. That shrinks even a
-    long chain by a constant factor, so the number of passes is logarithmic in the size of the graph.
+    Each pass merges the nodes that pick the same neighbour, until no edge is left. Even passes pick the least id,
+    which ends a star around its least node at once. Odd passes pick under a fresh random order, which shrinks even
+    a long chain by a constant factor, so the number of passes is logarithmic in the size of the graph.
     """
     merges = []
     while True:
         simple = edges.where("src <> dst").selectExpr("greatest(src, dst) AS src", "least(src, dst) AS dst")
         edges, edge_count = materialize_sized(simple.distinct())
-        if edge_count <= final_edges:
+        if not edge_count:
             break
         merges.append(materialize_sized(_merge_neighbours(edges, seed=len(merges)))[0])
         for end, other in (("src", "dst"), ("dst", "src")):
             renamed = merges[-1].withColumnRenamed("node", end)
             edges = join_on(edges, renamed, [end]).selectExpr(f"merged AS {end}", other)
 
-    components = _finish_components(edges)
+    components = (merges.pop() if merges else edges).toDF("node", "component")
     for merge in reversed(merges):
         outer = join_on(merge, components.withColumnRenamed("node", "merged"), ["merged"], "left")
-        components = materialize(outer.selectExpr("node", "coalesce(component, merged) AS component"))
+        components = outer.selectExpr("node", "coalesce(component, merged) AS component")
     return components
 
 
@@ -83,25 +77,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
 def _merge_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """``node`` and ``merged``: the least of the nodes that picked the same neighbour, or itself, as it did."""
-    pick = f"least(struct(xxhash64(src, {seed}) AS lot, src AS id), struct(xxhash64(dst, {seed}) AS lot, dst AS id))"
+    lots = {end: f"xxhash64({end}, {seed})" if seed % 2 else end for end in ("src", "dst")}
+    pick = f"least({', '.join(f'struct({lot} AS lot, {end} AS id)' for end, lot in lots.items())})"
     offers = edges.selectExpr("explode(array(src, dst)) AS node", f"{pick} AS pick")
     picks = grouped_summary(offers, ["node"], {"pick": "min_by(pick.id, pick.lot)"})
     return with_group_summary(picks, ["pick"], {"merged": "min(node)"}).drop("pick")
-
-
-def _finish_components(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = [np.column_stack([batch["src"].to_numpy(), batch["dst"].to_numpy()]) for batch in batches]
-        if not pairs:
-            return
-        nodes, index = np.unique(np.concatenate(pairs), return_inverse=True)
-        ends, root = index.reshape(-1, 2), np.arange(len(nodes))
-        while len(ends):
-            np.minimum.at(root, ends.max(axis=1), ends.min(axis=1))
-            while (root[root] != root).any():
-                root = root[root]
-            ends = root[ends]
-            ends = ends[ends[:, 0] != ends[:, 1]]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")

@@ -3,6 +3,8 @@
 The candidates of each group are divided into cells of bounded size by k-d trees, which are grown from
 samples, one level of trees below another. A query first searches the cell it falls into. The k-th distance
 found there is a radius beyond which nothing can matter, and it then visits just the cells within that radius.
+If its own cell has too few rows of other owners, the radius comes from the *witnesses* of the tree nodes above it,
+k + 1 sampled rows of different owners, so the search widens to the sibling cells and no further.
 
 Spark brings a bounded block of rows together with its cell's tree or candidates; NumPy does the arithmetic.
 """
@@ -34,6 +36,8 @@ _TREE_DEPTH = 10
 _SAMPLES_PER_LEAF = 32
 _BLOCK_ROWS = 8192
 _ROWS_PER_MATRIX = 256
+# A radius excludes its end, so that of the witnesses is made a little longer.
+_SLACK = 1e-9
 
 
 def nearest_neighbours(
@@ -58,24 +62,29 @@ def nearest_neighbours(
         f"{owner} AS owner",
         f"array({', '.join(columns)}) AS x",
         "0D AS reach",
+        "double('inf') AS bound",
         f"to_json({struct_of(groups)}) AS cell",
         f"({is_query}) AS asks",
     )
-    candidates, levels = _index(_without_surplus_copies(located, k), max(cell_rows, 8 * k), tree_depth)
+    candidates, levels = _index(_without_surplus_copies(located, k), max(cell_rows, 8 * k), tree_depth, k)
     found_schema = located.selectExpr("id", "id AS match", "reach AS distance").schema
 
-    def search(queries: DataFrame, only: str) -> DataFrame:
+    def in_leaves(queries: DataFrame, only: str) -> DataFrame:
         for trees in levels:
             queries = _descend(materialize(queries), trees)
-        return _by_block(materialize(queries.where(only)), candidates, partial(_nearest_in_cell, k), found_schema)
+        return materialize(queries.where(only))
+
+    def search(visitors: DataFrame) -> DataFrame:
+        return _by_block(visitors, candidates, partial(_nearest_in_cell, k), found_schema)
 
     queries = located.where("asks").selectExpr("*", "true AS at_home")
-    found = search(queries, only="at_home")
+    at_home = in_leaves(queries, only="at_home")
+    found = search(at_home)
     if levels:
         found = materialize(found)
-        radii = grouped_summary(found, ["id"], {"reach": f"IF(count(*) = {k}, max(distance), NULL)"})
-        widened = queries.drop("reach").join(radii, "id", "left").fillna(float("inf"), ["reach"])
-        found = found.union(search(widened, only="NOT at_home"))
+        kth = grouped_summary(found, ["id"], {"bound": f"IF(count(*) = {k}, max(distance), NULL)"})
+        radii = grouped_summary(kth.union(at_home.select("id", "bound")), ["id"], {"reach": "min(bound)"})
+        found = found.union(search(in_leaves(queries.drop("reach").join(radii, "id"), only="NOT at_home")))
 
     number = "row_number() OVER (PARTITION BY id ORDER BY distance, match)"
     return found.selectExpr("id AS query", "match", f"{number} AS match_no", "distance").where(f"match_no <= {k}")
@@ -91,7 +100,7 @@ def _without_surplus_copies(points: DataFrame, k: int) -> DataFrame:
     return greatest_per_key(greatest_per_key(points, [*spot, "owner"], ["id"], k), spot, ["id"], 2 * k)
 
 
-def _index(points: DataFrame, cell_rows: int, depth: int) -> tuple[DataFrame, list[DataFrame]]:
+def _index(points: DataFrame, cell_rows: int, depth: int, k: int) -> tuple[DataFrame, list[DataFrame]]:
     """The points in cells of at most ``cell_rows``, and for each level the trees that divide its cells."""
     levels = []
     while True:
@@ -100,9 +109,10 @@ def _index(points: DataFrame, cell_rows: int, depth: int) -> tuple[DataFrame, li
         if crowded.isEmpty():
             return points, levels
         drawn = f"{uniform_hash('id', 'cell')} <= {_SAMPLES_PER_LEAF << depth} / row_count"
-        samples = join_on(points, crowded, ["cell"]).where(drawn).select("cell", "row_count", "x")
+        samples = join_on(points, crowded, ["cell"]).where(drawn).select("cell", "row_count", "x", "owner")
         trees = samples.groupBy("cell").applyInArrow(
-            lambda sample: _grow_tree(sample, cell_rows, depth), "cell string, node bigint, axis bigint, cut double"
+            lambda sample: _grow_tree(sample, cell_rows, depth, k),
+            "cell string, node bigint, axis bigint, cut double, witnesses array<double>",
         )
         levels.append(materialize(trees))
         points = _descend(points.selectExpr("*", "true AS at_home"), levels[-1]).drop("at_home")
@@ -134,12 +144,12 @@ def _vectors(table: pa.Table) -> np.ndarray:
     return table["x"].combine_chunks().flatten().to_numpy().reshape(table.num_rows, -1)
 
 
-def _grow_tree(sample: pa.Table, cell_rows: int, depth: int) -> pa.Table:
+def _grow_tree(sample: pa.Table, cell_rows: int, depth: int, k: int) -> pa.Table:
     """The inner nodes of one cell's tree. Node n sends values up to its cut to 2n, and others to 2n + 1."""
     per_leaf = sample.num_rows / sample["row_count"][0].as_py() * cell_rows / 2
-    nodes, pending = [], [(1, _vectors(sample))]
+    nodes, pending = [], [(1, _vectors(sample), sample["owner"].to_numpy())]
     while pending:
-        node, points = pending.pop()
+        node, points, owners = pending.pop()
         if len(points) <= per_leaf or node >> depth:
             continue
         # Cut just above or just below each median, and take the cut that parts the widest spread most evenly.
@@ -148,14 +158,18 @@ def _grow_tree(sample: pa.Table, cell_rows: int, depth: int) -> pa.Table:
         lower = points <= cuts[:, None, :]
         merit = np.minimum(lower.sum(axis=1), (~lower).sum(axis=1)) ** 2 * np.abs(points - median).mean(axis=0)
         side, axis = np.unravel_index(merit.argmax(), merit.shape)
-        nodes.append((sample["cell"][0].as_py(), node, int(axis), cuts[side, axis]))
-        pending += [(2 * node, points[lower[side, :, axis]]), (2 * node + 1, points[~lower[side, :, axis]])]
-    return pa.table(list(map(list, zip(*nodes, strict=True))), names=["cell", "node", "axis", "cut"])
+        central = np.argsort(np.linalg.norm(points - median, axis=1))
+        firsts = np.sort(np.unique(owners[central], return_index=True)[1])
+        witnesses = points[central[firsts[: k + 1 if len(firsts) > k else 0]]]
+        nodes.append((sample["cell"][0].as_py(), node, int(axis), cuts[side, axis], witnesses.ravel()))
+        left = lower[side, :, axis]
+        pending += [(2 * node, points[left], owners[left]), (2 * node + 1, points[~left], owners[~left])]
+    return pa.table(list(map(list, zip(*nodes, strict=True))), names=["cell", "node", "axis", "cut", "witnesses"])
 
 
 def _leaves_in_reach(rows: pa.Table, tree: pa.Table) -> pa.Table:
     splits = {node["node"]: node for node in tree.to_pylist()}
-    x, limit = _vectors(rows), rows["reach"].to_numpy() ** 2
+    x, limit, bounds = _vectors(rows), rows["reach"].to_numpy() ** 2, rows["bound"].to_numpy().copy()
     # Each pending node has the rows that visit it, their squared gap to it per axis, and whether they lie in it.
     visits, pending = [], [(1, np.arange(len(x)), np.zeros_like(x), np.ones(len(x), bool))]
     while pending:
@@ -163,6 +177,9 @@ def _leaves_in_reach(rows: pa.Table, tree: pa.Table) -> pa.Table:
         if node not in splits or not len(visitors):
             visits.append((visitors, np.full(len(visitors), node), inside))
             continue
+        if witnesses := splits[node]["witnesses"]:
+            farthest = np.linalg.norm(x[visitors, None] - np.reshape(witnesses, (-1, x.shape[1])), axis=2).max(axis=1)
+            bounds[visitors] = np.minimum(bounds[visitors], farthest * (1 + _SLACK) + _SLACK)
         axis = splits[node]["axis"]
         offset = x[visitors, axis] - splits[node]["cut"]
         for child, near in ((2 * node, offset <= 0), (2 * node + 1, offset > 0)):
@@ -171,6 +188,7 @@ def _leaves_in_reach(rows: pa.Table, tree: pa.Table) -> pa.Table:
             go = near | (wider.sum(axis=1) < limit[visitors])
             pending.append((child, visitors[go], wider[go], (inside & near)[go]))
     visitors, leaf, inside = map(np.concatenate, zip(*visits, strict=True))
+    rows = rows.set_column(rows.schema.get_field_index("bound"), "bound", pa.array(bounds))
     return rows.take(visitors).append_column("leaf", pa.array(leaf)).append_column("inside", pa.array(inside))
 
 

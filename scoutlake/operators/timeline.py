@@ -29,6 +29,15 @@ def sessionize(events: DataFrame, keys: Sequence[str], time: str, gap_seconds: i
     return join_on(bucketed, sessions, [*keys, "_bucket"]).drop("_bucket")
 
 
+def merge_spans(spans: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    """Each key's spans of time, ends included, with those that overlap made one. Give a few per key and day."""
+    ordered = f"PARTITION BY {', '.join(keys)} ORDER BY {start}, {end}"
+    reached = f"max({end}) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    marked = spans.selectExpr(*keys, start, end, f"IF({start} <= {reached}, NULL, {start}) AS _opens")
+    grouped = marked.selectExpr(*keys, f"max(_opens) OVER ({ordered}) AS _opened", end)
+    return grouped_summary(grouped.withColumnRenamed("_opened", start), [*keys, start], {end: f"max({end})"})
+
+
 def trailing_sum(
     instants: DataFrame, keys: Sequence[str], time: str, amount: str, seconds: int, name: str
 ) -> DataFrame:

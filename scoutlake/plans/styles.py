@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.checkpoints import materialize, materialize_counted
+from scoutlake.checkpoints import materialize
 from scoutlake.domain.record import LINE_KEY
 from scoutlake.domain.silver import HELD_OUT, KNOWN_POSITION
 from scoutlake.domain.target import DEFAULT_TARGET, POSITIONS, Target
@@ -65,8 +65,8 @@ def similar_players(spark: SparkSession, data_dir: str, target: Target = DEFAULT
 
 def player_style_clusters(spark: SparkSession, data_dir: str, styles: int = 8) -> DataFrame:
     """Group qualified players into playing styles, finer than the four positions and without regard to them."""
-    rows, row_count = materialize_counted(read_styles(spark, data_dir))
-    clustered = k_means(standardize(rows, STYLE), STYLE, LINE_KEY, styles, row_count)
+    rows = materialize(read_styles(spark, data_dir))
+    clustered = k_means(standardize(rows, STYLE), STYLE, LINE_KEY, styles)
     return clustered.selectExpr(*LINE_KEY, "position", "cluster AS style", "distance")
 
 

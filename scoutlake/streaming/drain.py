@@ -2,21 +2,18 @@
 
 from __future__ import annotations
 
-import math
-import uuid
+import re
 from collections.abc import Callable
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import AtomicType, StructField, StructType
 
+from scoutlake.functions.sql import named, sql_name, sql_text
 from scoutlake.session import session_settings
 from scoutlake.sources import files
 from scoutlake.sources.lakehouse import Lakehouse
 
-MIN_BATCHES = 2
-MAX_FILES_PER_BATCH = 10_000
-_PIECES_PER_FILE = 8
+FILES_PER_BATCH = 10_000
 
 BatchSink = Callable[[DataFrame, int], object]
 
@@ -47,25 +44,23 @@ def drain_available(
         query.stop()
 
 
-def stream_table(lake: Lakehouse, job: str, path: str, schema: StructType) -> DataFrame:
-    """The columns ``schema`` of the Parquet table at ``path`` as a stream of at least two batches.
+def stream_table(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
+    """The columns ``schema`` of the Parquet table at ``path`` as a stream. A later run picks up the files added since.
 
-    A later run picks up the files that were added since. A table of several files is followed where it lies. One
-    that starts as a single file would be a single batch, so its files are cut into pieces in the lakehouse.
+    The table may be one file or any tree of folders. Spark either descends into plain folders or reads
+    ``column=value`` folders, never both, so it descends, and those columns are read off each file's path.
     """
-    spark = lake.spark
-    reader = spark.read.schema(schema).option("recursiveFileLookup", True)
-    sources, inbox = reader.parquet(path).inputFiles(), lake.path("inbox", job)
-    if len(sources) == 1 or files.exists(spark, inbox):
-        for source in sources:
-            _cut_once(reader.parquet(unquote(source)), f"{inbox}/{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}")
-        path, sources = inbox, reader.parquet(inbox).inputFiles()
-    per_batch = min(max(math.ceil(len(sources) / MIN_BATCHES), 1), MAX_FILES_PER_BATCH)
-    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", per_batch)
-    return stream.parquet(path, recursiveFileLookup=path == inbox).select(schema.names)
+    reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
+    depth = len(re.findall("/+", files.qualified(spark, path)))
+    return reader.parquet(path).selectExpr(*named({field.name: _stored_or_in_path(field, depth) for field in schema}))
 
 
-def _cut_once(rows: DataFrame, folder: str) -> None:
-    if not files.exists(rows.sparkSession, folder):
-        with files.appearing_at(rows.sparkSession, folder) as draft:
-            rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / _PIECES_PER_FILE)).parquet(draft)
+def _stored_or_in_path(field: StructField, root_depth: int) -> str:
+    if not isinstance(field.dataType, AtomicType):
+        return sql_name(field.name)
+    folder = sql_text(f"^(?:[^/]+/+){{{root_depth + 1},}}{re.escape(field.name)}=([^/]+)/")
+    value = f"nullif(nullif(regexp_extract(_metadata.file_path, {folder}), ''), '__HIVE_DEFAULT_PARTITION__')"
+    # The value is escaped once to be a folder's name, and again to be part of a URI.
+    for _ in range(2):
+        value = f"try_url_decode(replace({value}, '+', '%2B'))"
+    return f"coalesce({sql_name(field.name)}, try_cast({value} AS {field.dataType.simpleString()}))"

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 
 from scoutlake.sources.bronze import BronzeTable
 from scoutlake.sources.landing import LandingZone
-from scoutlake.streaming.drain import MAX_FILES_PER_BATCH, drain_available
+from scoutlake.streaming.drain import FILES_PER_BATCH, drain_available
 
 
 def ingest_incremental(
-    landing: LandingZone, bronze: BronzeTable, max_files_per_batch: int = MAX_FILES_PER_BATCH
+    landing: LandingZone, bronze: BronzeTable, max_files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Append the files that no earlier call has loaded, and return the whole bronze table.
 

@@ -29,7 +29,7 @@ from scoutlake.sources.dataset import RAW_PLAYERS, read_table, table_path
 from scoutlake.sources.keyed_table import KeyedTable
 from scoutlake.sources.lakehouse import AUDIT, GOLD, SILVER, Lakehouse, Table
 from scoutlake.sources.landing import LandingZone
-from scoutlake.streaming.drain import MAX_FILES_PER_BATCH, drain_available, stream_table
+from scoutlake.streaming.drain import FILES_PER_BATCH, drain_available, stream_table
 
 LIVE_SILVER = Table(SILVER, "players_live", "The latest active stat lines, straight from landed lines.", BY_CLUB)
 LIVE_BAD_LINES = Table(AUDIT, "bad_lines_live", "Faulty lines met while feeding players_live.", ("batch_id",))
@@ -43,11 +43,13 @@ LANDING_HEALTH = Table(AUDIT, "landing_health", "The lines that each run landed,
 _BY_LANDING_ORDER = ("run_ts", "file_path", "line_no", "entry_no")
 
 
-def stream_players_cleaned(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def stream_players_cleaned(
+    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Keep a silver table current straight from the stream of landed lines, with a quarantine for bad ones."""
     lake = lake or Lakehouse.scratch(spark)
     schema = read_table(spark, data_dir, "landing_lines").schema
-    lines = parse_lines(stream_table(lake, LIVE_SILVER.name, table_path(data_dir, "landing_lines"), schema))
+    lines = parse_lines(stream_table(spark, table_path(data_dir, "landing_lines"), schema, files_per_batch))
     parsed = lines.selectExpr(
         "run_ts", "file_path", "line_no", "parsed", "fault", "IF(fault IS NULL, NULL, line_text) AS line_text"
     )
@@ -69,7 +71,11 @@ def stream_players_cleaned(spark: SparkSession, data_dir: str, lake: Lakehouse |
 
 
 def stream_team_contribution(
-    spark: SparkSession, data_dir: str, league_id: int = DEFAULT_TARGET.league_id, lake: Lakehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    league_id: int = DEFAULT_TARGET.league_id,
+    lake: Lakehouse | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Maintain club totals for every nationality, in which a player's new snapshot replaces the old one.
 
@@ -79,7 +85,7 @@ def stream_team_contribution(
     """
     lake = lake or Lakehouse.scratch(spark)
     columns = [*LINE_KEY, "nationality", "team_name", "minutes_played", "goals_total", "assists_total"]
-    records = _stream_records(lake, CLUB_TOTALS, data_dir, columns)
+    records = _stream_records(spark, data_dir, columns, files_per_batch)
     lines = KeyedTable(lake, CLUB_LINES, PLAYER_FIRST_KEY, version=BY_LOAD_ORDER, keep=ACTIVE)
     club = ["nationality", "team_name", "season"]
     measures = {
@@ -106,12 +112,16 @@ def stream_team_contribution(
 
 
 def stream_qualification_alerts(
-    spark: SparkSession, data_dir: str, min_minutes: int = MIN_MINUTES, lake: Lakehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    min_minutes: int = MIN_MINUTES,
+    lake: Lakehouse | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Report the run in which each stat line first had the minutes to be ranked. A late run can move it back."""
     lake = lake or Lakehouse.scratch(spark)
     columns = [*LINE_KEY, "nationality", "minutes_played"]
-    entries = silver.flat_entries(_stream_records(lake, QUALIFICATIONS, data_dir, columns), columns)
+    entries = silver.flat_entries(_stream_records(spark, data_dir, columns, files_per_batch), columns)
     reached = entries.where(f"{IDENTIFIED} AND minutes_played >= {min_minutes}").selectExpr("*", TEAM_BUCKET)
     earliest = [f"-{epoch_micros('run_ts')}", "-record_id", "-entry_no"]
     table = KeyedTable(lake, QUALIFICATIONS, PLAYER_FIRST_KEY, version=earliest)
@@ -124,22 +134,30 @@ def stream_qualification_alerts(
 
 
 def stream_quality_counts(
-    spark: SparkSession, data_dir: str, rules: Sequence[Rule] = SILVER_RULES, lake: Lakehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    rules: Sequence[Rule] = SILVER_RULES,
+    lake: Lakehouse | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Count, run by run, the entries that pass and fail each quality rule while bronze rows arrive."""
     lake = lake or Lakehouse.scratch(spark)
     columns = ["season", *silver.columns_checked_by(rules)]
-    entries = silver.enrich(silver.flat_entries(_stream_records(lake, RUN_QUALITY, data_dir, columns), columns))
+    entries = silver.enrich(silver.flat_entries(_stream_records(spark, data_dir, columns, files_per_batch), columns))
     return _monitor(lake, quality_report(entries, rules, ["run_ts"]), RUN_QUALITY)
 
 
 def stream_load_freshness(
-    spark: SparkSession, data_dir: str, late_after_seconds: int = 86_400, lake: Lakehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    late_after_seconds: int = 86_400,
+    lake: Lakehouse | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Show, per load day, how many bronze rows arrived, how long after their run, and how many were rescued."""
     lake = lake or Lakehouse.scratch(spark)
     schema = read_table(spark, data_dir, RAW_PLAYERS).select("run_ts", "loaded_at", "_rescued_data").schema
-    records = stream_table(lake, LOAD_FRESHNESS.name, table_path(data_dir, RAW_PLAYERS), schema).selectExpr(
+    records = stream_table(spark, table_path(data_dir, RAW_PLAYERS), schema, files_per_batch).selectExpr(
         "*", "date(loaded_at) AS load_date", f"bigint(floor({seconds_between('run_ts', 'loaded_at')})) AS delay"
     )
     measures = {
@@ -158,14 +176,14 @@ def stream_landing_health(spark: SparkSession, data_dir: str, lake: Lakehouse |
     landing = LandingZone(lake)
     landing.land_lines(read_table(spark, data_dir, "landing_lines"))
     measures = {"lines": "count(*)"} | {fault: f"count_if(fault = '{fault}')" for fault in (MALFORMED, WRONG_TYPE)}
-    lines = parse_lines(landing.stream(MAX_FILES_PER_BATCH))
+    lines = parse_lines(landing.stream(FILES_PER_BATCH))
     return _monitor(lake, grouped_summary(lines, ["run_ts"], measures), LANDING_HEALTH)
 
 
-def _stream_records(lake: Lakehouse, result: Table, data_dir: str, columns: Sequence[str]) -> DataFrame:
-    bronze = read_bronze(lake.spark, data_dir, columns)
+def _stream_records(spark: SparkSession, data_dir: str, columns: Sequence[str], files_per_batch: int) -> DataFrame:
+    bronze = read_bronze(spark, data_dir, columns)
     needed = [name for name in bronze.columns if name in ("run_ts", "record_id", "player", "statistics")]
-    return stream_table(lake, result.name, table_path(data_dir, RAW_PLAYERS), bronze.select(needed).schema)
+    return stream_table(spark, table_path(data_dir, RAW_PLAYERS), bronze.select(needed).schema, files_per_batch)
 
 
 def _monitor(lake: Lakehouse, totals: DataFrame, table: Table) -> DataFrame:

@@ -2,12 +2,14 @@
 
 A request may be logged twice, any time apart, and may arrive after later ones. A watermark would lose such
 rows, and Spark's state would grow for ever without one. So each batch is appended, without its bodies, to a
-table partitioned by day, and the results are worked out again for just the stretch of time that it touches.
+table partitioned by day, and the results are worked out again for just the stretches of time that it touches.
+Only those days are read, and joins are made per day, which also spreads a busy account over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,12 +18,12 @@ from scoutlake.checkpoints import materialize, materialize_measured
 from scoutlake.operators.dedup import dedup_by_key
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.summaries import grouped_summary
-from scoutlake.operators.timeline import first_following, sessionize
+from scoutlake.operators.timeline import first_following, merge_spans, sessionize
 from scoutlake.sources.dataset import read_table, table_path
 from scoutlake.sources.keyed_table import KeyedTable
 from scoutlake.sources.lakehouse import AUDIT, Lakehouse, Table
 from scoutlake.sources.responses import ACCEPTED, RETRIED, classify_answers
-from scoutlake.streaming.drain import drain_available, stream_table
+from scoutlake.streaming.drain import FILES_PER_BATCH, drain_available, stream_table
 
 WINDOWS = Table(AUDIT, "request_windows", "Each account's requests and errors in sliding windows.", ("day",))
 SESSIONS = Table(AUDIT, "extraction_sessions", "Each account's bursts of requests.", ("day",))
@@ -38,6 +40,8 @@ _WINDOW_MEASURES = {
     "records": "sum(records)",
 }
 _SESSION_KEY = [*_ACCOUNT, "first_request"]
+# A session is stored under its first day. One that outlasts the next day too has none, and is always looked at.
+_SESSION_DAY = "IF(datediff(last_request, first_request) <= 1, date(first_request), NULL) AS day"
 _SESSION_MEASURES = {
     "last_request": "max(requested_at)",
     "requests": "count(*)",
@@ -56,7 +60,7 @@ def request_windows(answers: DataFrame, minutes: int, wanted: str = "true") -> D
 def extraction_sessions(requests: DataFrame, gap_seconds: int) -> DataFrame:
     """The bursts in each account's distinct requests."""
     started = sessionize(requests, _ACCOUNT, "requested_at", gap_seconds, name="first_request")
-    return grouped_summary(started, _SESSION_KEY, _SESSION_MEASURES).selectExpr("*", "date(first_request) AS day")
+    return grouped_summary(started, _SESSION_KEY, _SESSION_MEASURES).selectExpr("*", _SESSION_DAY)
 
 
 def retry_recoveries(answers: DataFrame, within_seconds: int, wanted: str = "true") -> DataFrame:
@@ -69,11 +73,15 @@ def retry_recoveries(answers: DataFrame, within_seconds: int, wanted: str = "tru
 
 
 def stream_request_windows(
-    spark: SparkSession, data_dir: str, minutes: int = 5, lake: Lakehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    minutes: int = 5,
+    lake: Lakehouse | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Watch each account's request and error rates in windows that begin at every whole minute."""
     lake = lake or Lakehouse.scratch(spark)
-    answers = classify_answers(_stream_requests(lake, WINDOWS, data_dir, *_ACCOUNT, "body"))
+    answers = classify_answers(_stream_requests(spark, data_dir, files_per_batch, *_ACCOUNT, "body"))
     table = KeyedTable(lake, WINDOWS, _WINDOW_KEY, version=["requests"])
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
@@ -86,7 +94,11 @@ def stream_request_windows(
 
 
 def stream_extraction_sessions(
-    spark: SparkSession, data_dir: str, gap_seconds: int = 60, lake: Lakehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    gap_seconds: int = 60,
+    lake: Lakehouse | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Group each account's requests into bursts, to see how long extraction takes and which runs overlap.
 
@@ -94,35 +106,43 @@ def stream_extraction_sessions(
     request has merged into an earlier one are deleted.
     """
     lake = lake or Lakehouse.scratch(spark)
-    requests = _stream_requests(lake, SESSIONS, data_dir, *_ACCOUNT, "run_id", "team_id")
-    table = KeyedTable(lake, SESSIONS, _SESSION_KEY, version=["batch_id"], keep="requests > 0")
+    requests = _stream_requests(spark, data_dir, files_per_batch, *_ACCOUNT, "run_id", "team_id")
+    table = KeyedTable(lake, SESSIONS, [*_SESSION_KEY, "day"], version=["batch_id"], keep="requests > 0")
     schema = _numbered(extraction_sessions(requests, gap_seconds), 0).schema
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         near = _log_batch(lake, SESSIONS, batch, _ACCOUNT, margin_seconds=gap_seconds)
-        stored = join_on(table.read(schema), near, _ACCOUNT)
-        reopened = stored.where("last_request >= earliest AND first_request <= latest")
-        bounds = near.union(reopened.select(*_ACCOUNT, "first_request", "last_request"))
-        spans = grouped_summary(bounds, _ACCOUNT, {"earliest": "min(earliest)", "latest": "max(latest)"})
+        near_by_day, days = _by_day(near)
+        first_days = {(None,), *((day - timedelta(days=back),) for day in days for back in (0, 1))}
+        stored = table.read(schema).where(SESSIONS.in_partitions(first_days))
+        stored = stored.selectExpr("*", f"{_each_day('first_request', 'last_request')} AS met_on")
+        met = join_on(stored, near_by_day.withColumnRenamed("day", "met_on"), [*_ACCOUNT, "met_on"])
+        reopened = materialize(met.where("last_request >= earliest AND first_request <= latest"))
+        bounds = {"first_request": "min(first_request)", "last_request": "max(last_request)"}
+        spans = near.union(grouped_summary(reopened, [*_ACCOUNT, "earliest"], bounds).drop("earliest"))
 
         formed = extraction_sessions(_logged_requests(lake, SESSIONS, spans), gap_seconds)
         withdrawn = reopened.selectExpr(*_SESSION_KEY, "day", "0L AS requests")
         changes = formed.unionByName(withdrawn, allowMissingColumns=True)
-        table.merge(_numbered(dedup_by_key(changes, _SESSION_KEY, ["requests"]), batch_id))
+        table.merge(_numbered(dedup_by_key(changes, [*_SESSION_KEY, "day"], ["requests"]), batch_id))
 
     drain_available(lake, SESSIONS.name, requests, apply)
     return table.read(schema).drop("batch_id", "day")
 
 
 def stream_retry_recovery(
-    spark: SparkSession, data_dir: str, within_seconds: int = 300, lake: Lakehouse | None = None
+    spark: SparkSession,
+    data_dir: str,
+    within_seconds: int = 300,
+    lake: Lakehouse | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Match each failed page request with the first good answer for that page soon after, if there is one.
 
     A failure is stored at once, unmatched if need be, and matched anew when more requests for its page come.
     """
     lake = lake or Lakehouse.scratch(spark)
-    answers = classify_answers(_stream_requests(lake, RECOVERIES, data_dir, *_PAGE, "body"))
+    answers = classify_answers(_stream_requests(spark, data_dir, files_per_batch, *_PAGE, "body"))
     table = KeyedTable(lake, RECOVERIES, ["request_id"], version=["batch_id"])
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -135,9 +155,9 @@ def stream_retry_recovery(
     return table.read(_numbered(retry_recoveries(answers, within_seconds), 0).schema).drop("batch_id", "day")
 
 
-def _stream_requests(lake: Lakehouse, result: Table, data_dir: str, *columns: str) -> DataFrame:
-    schema = read_table(lake.spark, data_dir, "player_pages").select("request_id", "requested_at", *columns).schema
-    requests = stream_table(lake, result.name, table_path(data_dir, "player_pages"), schema)
+def _stream_requests(spark: SparkSession, data_dir: str, files_per_batch: int, *columns: str) -> DataFrame:
+    schema = read_table(spark, data_dir, "player_pages").select("request_id", "requested_at", *columns).schema
+    requests = stream_table(spark, table_path(data_dir, "player_pages"), schema, files_per_batch)
     return requests.selectExpr("*", "date(requested_at) AS day")
 
 
@@ -146,20 +166,32 @@ def _log_of(result: Table) -> Table:
 
 
 def _log_batch(lake: Lakehouse, result: Table, batch: DataFrame, keys: Sequence[str], margin_seconds: int) -> DataFrame:
-    """Append a batch to the log, and give the span of time, ``earliest`` to ``latest``, it touches per key."""
+    """Append a batch to the log, and give the time, ``earliest`` to ``latest``, that it touches per key and day."""
     batch = materialize(batch)
     lake.append(batch, _log_of(result))
     margin = f"INTERVAL {margin_seconds} SECONDS"
     span = {"earliest": f"min(requested_at) - {margin}", "latest": f"max(requested_at) + {margin}"}
-    return grouped_summary(batch, keys, span)
+    return grouped_summary(batch, [*keys, "day"], span).drop("day")
 
 
 def _logged_requests(lake: Lakehouse, result: Table, spans: DataFrame) -> DataFrame:
-    """The distinct logged requests inside their key's span, read from only the days that the spans cover."""
-    spans, days = materialize_measured(spans, {"first": "date(min(earliest))", "last": "date(max(latest))"})
-    logged = lake.read(_log_of(result)).where(F.col("day").between(days["first"], days["last"]))
-    inside = join_on(logged, spans, spans.drop("earliest", "latest").columns)
-    return materialize(inside.where("requested_at BETWEEN earliest AND latest").distinct())
+    """The distinct logged requests inside a span of their key, read from only the days that the spans cover."""
+    keys = spans.drop("earliest", "latest").columns
+    by_day, days = _by_day(merge_spans(spans, keys, "earliest", "latest"))
+    logged = lake.read(_log_of(result)).where(_log_of(result).in_partitions([(day,) for day in days]))
+    inside = join_on(logged, by_day, [*keys, "day"]).where("requested_at BETWEEN earliest AND latest")
+    return materialize(inside.distinct())
+
+
+def _by_day(spans: DataFrame) -> tuple[DataFrame, list[date]]:
+    """Each span once for every ``day`` that it covers, and all those days."""
+    spread = spans.selectExpr("*", f"{_each_day('earliest', 'latest')} AS day")
+    spread, found = materialize_measured(spread, {"days": "collect_set(day)"})
+    return spread, list(found["days"])
+
+
+def _each_day(start: str, end: str) -> str:
+    return f"explode(sequence(date({start}), date({end})))"
 
 
 def _numbered(changes: DataFrame, batch_id: int) -> DataFrame:

@@ -12,6 +12,7 @@ from hypothesis import strategies as st
 
 from scoutlake.operators import neighbours
 from scoutlake.operators.changes import fold_long_repeats
+from scoutlake.operators.clustering import ClusteringError, k_means
 from scoutlake.operators.graph import linked_groups
 from scoutlake.operators.ranking import rank_rows, top_ranked
 from scoutlake.operators.slices import Slices
@@ -80,12 +81,11 @@ def test_repeats_fold_across_slices(spark, task_rows):
     assert_same_rows(folded.select("player", "text", "place", "last.place", "copies").collect(), expected)
 
 
-@pytest.mark.parametrize("final_edges", [0, 30, 10_000])
-def test_chains_and_hubs_form_groups(spark, final_edges):
+def test_chains_and_hubs_form_groups(spark):
     chain = Random(1).sample(range(-50, 50), 100)
     ties = [(node, f"link {index + side}") for index, node in enumerate(chain) for side in (0, 1)]
     ties += [(node, "hub") for node in range(100, 200)] + [(300, None), (301, None), (400, "pair"), (401, "pair")]
-    found = linked_groups(small_frame(spark, ties, "id bigint, clue string"), "id", "clue", final_edges)
+    found = linked_groups(small_frame(spark, ties, "id bigint, clue string"), "id", "clue")
     expected = dict.fromkeys(chain, -50) | dict.fromkeys(range(100, 200), 100)
     expected |= {300: 300, 301: 301, 400: 400, 401: 400}
     assert sorted(found.collect()) == sorted(expected.items())
@@ -113,3 +113,30 @@ def test_nearest_neighbours_are_exact(spark, monkeypatch, limits):
         expected += [(query[0], number, distance) for number, distance in enumerate(nearest, 1)]
     assert_same_rows([(row.query.id, row.match_no, row.distance) for row in found], expected)
     assert len({(row.query, row.match) for row in found}) == len(found)
+
+
+def test_a_player_who_fills_cells_is_not_copied_to_every_cell(spark, monkeypatch):
+    visits, by_block = [], neighbours._by_block
+
+    def counting(rows, contents, work, schema):
+        if "match" in schema.names:
+            visits.append(rows.groupBy("id").count().agg({"count": "max"}).first()[0])
+        return by_block(rows, contents, work, schema)
+
+    monkeypatch.setattr(neighbours, "_by_block", counting)
+    rows = [(number, 0, 0 if 1000 <= number < 1060 else number + 1, float(number)) for number in range(3000)]
+    df = small_frame(spark, rows, "id int, position int, player int, a double")
+    settings = {"key": ["id"], "groups": ["position"], "columns": ["a"], "owner": "player", "k": 3, "cell_rows": 24}
+    found = neighbours.nearest_neighbours(df, "player = 0", **settings).where("query.id = 1029")
+    assert sorted(found.select("match.id", "distance").collect()) == [(998, 31), (999, 30), (1060, 31)]
+    assert max(visits) < 30, "of about 250 cells"
+
+
+def test_k_means_finds_a_few_far_rows_among_many_and_says_when_it_cannot_settle(spark):
+    rows = spark.range(50_000).selectExpr("id", "IF(id < 2, 1e6 * (id + 1), id % 2 * 50 + id % 7) AS a")
+    sizes = k_means(rows, ["a"], ["id"], 4, restarts=3).groupBy("cluster").count()
+    assert sorted(row["count"] for row in sizes.collect()) == [1, 1, 24_999, 24_999]
+    assert k_means(rows.where("a = 0"), ["a"], ["id"], 4).select("cluster", "distance").distinct().collect() == [(0, 0)]
+    assert k_means(rows.limit(0), ["a"], ["id"], 4).collect() == []
+    with pytest.raises(ClusteringError):
+        k_means(rows, ["a"], ["id"], 2, max_passes=1)

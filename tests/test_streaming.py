@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import sys
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from scoutlake.portable_sql import statement
+from scoutlake.sources.dataset import read_table
 from scoutlake.sources.files import list_names
 from scoutlake.streaming import players, requests
 from scoutlake.streaming.drain import drain_available
 from tests import awkward
-from tests.builders import RUN, add_file, answer, bronze_row, page_request, record
+from tests.builders import RUN, add_file, answer, bronze_row, day, page_request, record
 from tests.compare import assert_matches_sql
 
 STREAMS = {
@@ -44,25 +47,56 @@ def test_a_stream_resumes_after_a_crash_and_takes_in_new_files(spark, lake, tmp_
     add_file(tmp_path, table, rows[1::3])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
         patch.setattr(sys.modules[job.__module__], "drain_available", drain_and_crash_before_the_second_commit)
-        job(spark, str(tmp_path), lake=lake)
+        job(spark, str(tmp_path), lake=lake, files_per_batch=1)
 
     add_file(tmp_path, table, rows[2::3])
     assert_matches_sql(job(spark, str(tmp_path), lake=lake), statement(job.__name__), str(tmp_path))
 
 
-def test_a_table_that_starts_as_one_file_takes_several_batches_and_may_grow(spark, lake, tmp_path):
-    add_file(tmp_path, "raw_players", [bronze_row(record(number)) for number in range(5)])
-    assert players.stream_load_freshness(spark, str(tmp_path), lake=lake).first().records == 5
-    assert len(list_names(spark, lake.path("checkpoints", players.LOAD_FRESHNESS.name, "commits"))) > 1
-    add_file(tmp_path, "raw_players", [bronze_row(record(5))])
-    assert players.stream_load_freshness(spark, str(tmp_path), lake=lake).first().records == 6
+@pytest.mark.parametrize("runs", [1, 2])
+@pytest.mark.parametrize("layout", ["flat", "subfolders", "partitions"])
+def test_the_layout_of_the_files_does_not_matter(spark, data_folder, lake, tmp_path, layout, runs):
+    rows = [bronze_row(record(number), day(number % runs), loaded_at=day(2)) for number in range(6)]
+    records, folder = read_table(spark, data_folder(raw_players=rows), "raw_players"), f"{tmp_path}/my data+"
+    for run in range(runs):
+        writer = records.where(f"player.id % {runs} = {run}").write.mode("append")
+        subfolder = f"/a/b{run}" if layout == "subfolders" else ""
+        writer.parquet(f"{folder}/raw_players.parquet{subfolder}", partitionBy=["run_ts"] * (layout == "partitions"))
+    found = players.stream_load_freshness(spark, folder, lake=lake, files_per_batch=1)
+    assert found.collect() == [(day(2).date(), 6, 6 // runs, 0, 2 * 86_400, day(runs - 1))]
+    assert len(list_names(spark, lake.path("checkpoints", players.LOAD_FRESHNESS.name, "commits"))) == runs
+
+
+@pytest.mark.parametrize("job", list(STREAMS)[-3:], ids=lambda job: job.__name__)
+def test_a_request_that_is_months_late_reads_only_its_own_days(spark, lake, tmp_path, job):
+    add_file(tmp_path, "player_pages", [page_request(None, second=days * 86_400) for days in (0, 50, 100)])
+    job(spark, str(tmp_path), lake=lake)
+    between = Path(urlparse(lake.root).path).glob(f"audit/*/day={day(50).date()}/*.parquet")
+    contents = {path: path.read_bytes() for path in between}
+    assert len(contents) == 2
+    # The log and the results of the day in between are made unreadable on purpose.
+    for path, content in contents.items():
+        path.write_bytes(bytes(len(content)))
+
+    add_file(tmp_path, "player_pages", [page_request(answer(), second=days * 86_400 + 30) for days in (0, 100)])
+    result = job(spark, str(tmp_path), lake=lake)
+    for path, content in contents.items():
+        path.write_bytes(content)
+    assert_matches_sql(result, statement(job.__name__), str(tmp_path))
+
+
+def test_a_session_of_many_days_is_found_again(spark, tmp_path):
+    for days in ([0, 1], [2, 3], [4, 6]):
+        add_file(tmp_path, "player_pages", [page_request(None, second=each * 86_400) for each in days])
+    sessions = requests.stream_extraction_sessions(spark, str(tmp_path), gap_seconds=86_400, files_per_batch=1)
+    assert sorted(sessions.select("first_request", "requests").collect()) == [(day(0), 5), (day(6), 1)]
 
 
 def test_a_late_request_joins_two_sessions_across_midnight(spark, tmp_path):
     midnight = -RUN.hour * 3600
     add_file(tmp_path, "player_pages", [page_request(None, second=midnight + s) for s in (-180, -120, -60, 60, 121)])
     add_file(tmp_path, "player_pages", [page_request(None, team_id=2, second=midnight)])
-    sessions = requests.stream_extraction_sessions(spark, str(tmp_path)).select("requests", "teams")
+    sessions = requests.stream_extraction_sessions(spark, str(tmp_path), files_per_batch=1).select("requests", "teams")
     assert sorted(sessions.collect()) == [(1, 1), (5, 2)]
 
 
@@ -71,5 +105,5 @@ def test_an_early_request_that_arrives_late_keeps_later_recoveries(spark, tmp_pa
     earlier = page_request(None, second=0)
     add_file(tmp_path, "player_pages", [failure, retry])
     add_file(tmp_path, "player_pages", [earlier])
-    found = requests.stream_retry_recovery(spark, str(tmp_path)).select("request_id", "recovered_by")
+    found = requests.stream_retry_recovery(spark, str(tmp_path), files_per_batch=1).select("request_id", "recovered_by")
     assert dict(found.collect()) == {failure["request_id"]: retry["request_id"], earlier["request_id"]: None}
