@@ -18,9 +18,12 @@ from scoutlake.domain.target import DEFAULT_TARGET, Target
 from scoutlake.plans.ingestion import ingest_live
 from scoutlake.plans.refresh import refresh_all
 from scoutlake.session import get_session, small_frame
+from scoutlake.sources.dataset import LakeSource
 from scoutlake.sources.lakehouse import Lakehouse
 from scoutlake.sources.service import Pace, http_fetch
 
+log = logging.getLogger(__name__)
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by its name: the public functions of a session and a data folder that are not mere readers."""
@@ -58,10 +61,12 @@ def _run(options: argparse.Namespace) -> None:
         given = {"target": Target(**given)}
     if unused := [name for name in given if name not in accepted]:
         raise SystemExit(f"{options.job} has no setting {unused[0]}.")
+    if not (options.data or options.root):
+        raise SystemExit("Give a data folder with --data or a lakehouse with --root.")
     spark = get_session()
     if options.root and "lake" in accepted:
         given["lake"] = Lakehouse(spark, options.root, options.prefix)
-    result = job(spark, options.data, **given)
+    result = job(spark, options.data or LakeSource(options.root, options.stored_silver), **given)
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -71,14 +76,16 @@ def _run(options: argparse.Namespace) -> None:
 def _ingest(options: argparse.Namespace) -> None:
     headers = {name: os.environ[variable] for name, variable in (pair.split("=", 1) for pair in options.header)}
     spark = get_session()
-    started = datetime.now(UTC).replace(microsecond=0)
-    run = (int(started.timestamp()), started.replace(tzinfo=None), options.league, options.country, options.season)
+    run_id = options.resume or int(datetime.now(UTC).timestamp())
+    log.info("This is run %d. If it stops, continue it with --resume %d.", run_id, run_id)
+    started = datetime.fromtimestamp(run_id, UTC).replace(tzinfo=None)
+    run = (run_id, started, options.league, options.country, options.season)
     columns = "run_id bigint, run_ts timestamp_ntz, league_name string, country string, season string"
     ingest_live(
         Lakehouse(spark, options.root, options.prefix),
         small_frame(spark, [run], columns),
         http_fetch(options.service_url, headers),
-        Pace(options.seconds_per_request, workers=options.workers),
+        Pace(options.seconds_per_request, workers=options.workers, requests_per_day=options.requests_per_day),
     )
 
 
@@ -102,7 +109,9 @@ def _parser() -> argparse.ArgumentParser:
     run = commands.add_parser("run", help="run one job on a data folder")
     run.set_defaults(command=_run)
     run.add_argument("job", choices=sorted(jobs()), metavar="job")
-    run.add_argument("--data", required=True, help="folder with the input tables")
+    source = run.add_mutually_exclusive_group()
+    source.add_argument("--data", help="folder with the input tables; without it, the lakehouse's bronze is read")
+    source.add_argument("--stored-silver", action="store_true", help="start from the lakehouse's silver table")
     run.add_argument("--output", help="new folder for the result; without it, the first rows are shown")
 
     ingest = commands.add_parser("ingest", help="fetch one league and season from the service into bronze")
@@ -118,6 +127,8 @@ def _parser() -> argparse.ArgumentParser:
     )
     ingest.add_argument("--seconds-per-request", type=float, default=Pace.seconds_per_request)
     ingest.add_argument("--workers", type=int, default=Pace.workers)
+    ingest.add_argument("--requests-per-day", type=int, default=Pace.requests_per_day)
+    ingest.add_argument("--resume", type=int, metavar="RUN", help="continue a run from its stored answers")
 
     refresh = commands.add_parser("refresh", help="load new files into bronze, then rebuild silver and gold")
     refresh.set_defaults(command=_refresh)

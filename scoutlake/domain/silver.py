@@ -19,7 +19,7 @@ from scoutlake.domain.record import (
 from scoutlake.domain.target import POSITIONS
 from scoutlake.functions.columns import add_measures
 from scoutlake.functions.sql import sql_text
-from scoutlake.operators.dedup import dedup_by_key
+from scoutlake.operators.dedup import dedup_by_key, greatest_ties
 from scoutlake.operators.flatten import derive_rates, drop_null_entries, explode_entries, fill_counters, flatten_fields
 from scoutlake.operators.quality import (
     Rule,
@@ -30,7 +30,7 @@ from scoutlake.operators.quality import (
     expect_nullable_range,
 )
 
-# What makes one entry later than another. Records loaded from files have no load number, so a tie within
+# What makes one entry later than another. Records that landed bare have no load number, so a tie within
 # a run goes to the greatest content, which does not depend on how the files were packed or read.
 BY_LOAD_ORDER = ("run_ts", "record_id", "entry_no")
 BY_CONTENT = ("run_ts", *(name for name in FLAT_COLUMNS if name not in LINE_KEY))
@@ -94,20 +94,26 @@ def candidates(
     columns: Iterable[str] = FLAT_COLUMNS,
     order_by: Sequence[str] = BY_LOAD_ORDER,
     per: Sequence[str] = (),
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """The latest entry of each stat line, cleaned and enriched, before any quality rule has acted.
 
     Each run restates a player's totals, so the latest entry replaces the others even if it has no minutes.
-    Most entries are replaced, which is why only the fields that decide are cleaned beforehand. A later filter
+    Most entries are replaced, which is why only the key is cleaned beforehand. Flat columns at the end of
+    ``order_by`` are cleaned and compared only for the entries that tie on everything before them. A later filter
     on the key, such as one league, still takes effect before the shuffle.
 
     Naming columns of ``bronze`` in ``per``, such as a period, gives the latest entry for each of their values.
+    Those in ``carry`` are only passed on.
     """
-    deciding = fields_for(name for name in (*LINE_KEY, *order_by) if name in FLAT_COLUMNS)
-    entries = flatten_fields(nested_entries(bronze, [*order_by, *per]), deciding, keep=["*"])
-    latest = dedup_by_key(entries, [*PLAYER_FIRST_KEY, *per], order_by)
-    others = [field for field in fields_for(columns) if field not in deciding]
-    return enrich(flatten_fields(latest, others, keep=[*order_by, *LINE_KEY, *per]))
+    key, content = [*PLAYER_FIRST_KEY, *per], [name for name in order_by if name in FLAT_COLUMNS]
+    kept = list(dict.fromkeys([*order_by, *LINE_KEY, *per, *carry]))
+    entries = flatten_fields(nested_entries(bronze, kept), fields_for(LINE_KEY), keep=["*"])
+    if content:
+        tied = greatest_ties(entries, key, order_by[: -len(content)])
+        entries = flatten_fields(tied, fields_for(content), keep=["*"])
+    others = [field for field in fields_for(columns) if field.name not in (*LINE_KEY, *content)]
+    return enrich(flatten_fields(dedup_by_key(entries, key, order_by), others, keep=kept))
 
 
 def enrich(entries: DataFrame) -> DataFrame:

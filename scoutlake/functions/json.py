@@ -1,20 +1,26 @@
 """Parsing JSON text strictly as to its syntax and leniently as to its types.
 
 Spark's parser stops at the end of the first value and keeps what it read of a cut-off one. To learn
-whether a text is exactly one object, these functions parse it as the first of two array elements: the
-second is reached only if the text ends where its object does.
+whether a text is exactly one object, these functions parse it as the first of two array elements. The second
+is a *seal*, an object with a random key, which is reached only if the text ends where its object does and
+which no text can imitate.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, StringType, StructField, StructType, VariantType
 
 from scoutlake.functions.sql import sql_name, sql_text, struct_of
 
 MALFORMED = "malformed"
 WRONG_TYPE = "wrong_type"
 
+_KEY = f"k{uuid.uuid4().hex}"
+_SEAL = f'{{"{_KEY}":true}}'
 _STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'misfit')"
 
 
@@ -25,8 +31,16 @@ def is_blank(text: str) -> str:
 
 def is_json_object(text: str) -> str:
     """SQL for whether ``text`` holds exactly one complete JSON object."""
-    pair = _from_json(f"concat('[', {text}, ',{{}}]')", "array<struct<>>")
-    return f"(to_json({pair}) <=> '[{{}},{{}}]')"
+    pair = _from_json(_sealed(text), f"array<struct<{_KEY}: boolean>>")
+    return f"(to_json({pair}) <=> '[{{}},{_SEAL}]')"
+
+
+def json_objects(df: DataFrame, text: str, name: str) -> DataFrame:
+    """The rows whose ``text`` is exactly one JSON object, with that as the variant ``name``, from a single parse."""
+    opening = df.where(rf"{text} RLIKE r'^\s*\{{'")
+    pairs = opening.selectExpr("*", f"explode(array(try_parse_json({_sealed(text)}))) AS _pair")
+    complete = pairs.where(f"try_variant_get(_pair, '$[1].{_KEY}', 'boolean')")
+    return complete.withColumn(name, F.expr("variant_get(_pair, '$[0]')")).drop("_pair")
 
 
 def parse_objects(df: DataFrame, text: str, schema: StructType, checked: StructType | None = None) -> DataFrame:
@@ -38,14 +52,15 @@ def parse_objects(df: DataFrame, text: str, schema: StructType, checked: StructT
     """
     # A generator keeps later filters from being pushed below the parse, which would repeat it.
     attempted = df.selectExpr("*", f"explode(array({_parse_pair(text, schema)})) AS _attempt")
-    clean = "_attempt.misfit IS NULL AND size(_attempt.pair) = 2 AND get(_attempt.pair, 0) IS NOT NULL"
+    clean = f"_attempt.misfit IS NULL AND get(_attempt.{_KEY}, 1).{_KEY} AND get(_attempt.{_KEY}, 0) IS NOT NULL"
     graded = attempted.selectExpr(
         "*", f"IF({clean}, NULL, IF({is_json_object(text)}, '{WRONG_TYPE}', '{MALFORMED}')) AS _fault"
     )
-    return graded.selectExpr(
-        "* EXCEPT (_attempt, _fault)",
-        f"""CASE WHEN _fault IS NULL THEN CAST(get(_attempt.pair, 0) AS {_ddl(storable_type(schema))})
-                 WHEN _fault = '{WRONG_TYPE}' THEN {_salvage(text, schema)} END AS parsed""",
+    first = f"CAST(get(_attempt.{_KEY}, 0) AS {_ddl(_with_seal(storable_type(schema)))}) AS _first"
+    unsealed = graded.selectExpr("*", first).withColumn("_first", F.col("_first").dropFields(_KEY))
+    return unsealed.selectExpr(
+        "* EXCEPT (_attempt, _fault, _first)",
+        f"CASE WHEN _fault IS NULL THEN _first WHEN _fault = '{WRONG_TYPE}' THEN {_salvage(text, schema)} END AS parsed",
         f"""CASE WHEN _fault = '{WRONG_TYPE}' AND {_parse_pair(text, checked or schema)}.misfit IS NULL THEN NULL
                  ELSE _fault END AS fault""",
     )
@@ -99,32 +114,51 @@ def _let(name: str, value: str, body: str) -> str:
     return f"transform(array({value}), {name} -> {body})[0]"
 
 
+def _sealed(text: str) -> str:
+    return f"concat('[', {text}, ',{_SEAL}]')"
+
+
+def _with_seal(schema: StructType) -> StructType:
+    return StructType([*schema, StructField(_KEY, BooleanType())])
+
+
 def _parse_pair(text: str, schema: StructType) -> str:
-    return _from_json(f"""concat('{{"pair":[', {text}, ',{{}}]}}')""", f"pair array<{_ddl(schema)}>, misfit string")
+    wrapped = f"""concat('{{"{_KEY}":', {_sealed(text)}, '}}')"""
+    return _from_json(wrapped, f"{_KEY} array<{_ddl(_with_seal(schema))}>, misfit string")
 
 
 def _salvage(text: str, data_type: DataType) -> str:
-    """Parse arrays element by element, since Spark drops a whole array for one ill-typed element."""
-    shallow = _arrays_as_text(data_type)
-    parsed = _from_json(f"""concat('{{"value":', {text}, '}}')""", f"value {_ddl(shallow)}")
-    return _parse_arrays(f"CAST({parsed}.value AS {_ddl(storable_type(shallow))})", data_type)
+    """Parse arrays element by element, since Spark drops a whole array for one ill-typed element.
+
+    Read as text, an element that is a string loses its quotes and could pass for whatever it spells. So the
+    elements are also read as variants, which tell strings apart.
+    """
+
+    def shallow(element_type: DataType) -> str:
+        layout = _arrays_of(element_type, data_type)
+        parsed = _from_json(f"""concat('{{"value":', {text}, '}}')""", f"value {_ddl(layout)}")
+        return f"CAST({parsed}.value AS {_ddl(storable_type(layout))})"
+
+    return _parse_arrays(shallow(StringType()), shallow(VariantType()), data_type)
 
 
-def _arrays_as_text(data_type: DataType) -> DataType:
+def _arrays_of(element_type: DataType, data_type: DataType) -> DataType:
     if isinstance(data_type, ArrayType):
-        return ArrayType(StringType())
+        return ArrayType(element_type)
     if isinstance(data_type, StructType):
-        return StructType([StructField(field.name, _arrays_as_text(field.dataType)) for field in data_type])
+        return StructType([StructField(field.name, _arrays_of(element_type, field.dataType)) for field in data_type])
     return data_type
 
 
-def _parse_arrays(value: str, data_type: DataType) -> str:
-    if _arrays_as_text(data_type).simpleString() == data_type.simpleString():
-        return value
+def _parse_arrays(texts: str, variants: str, data_type: DataType) -> str:
+    if _arrays_of(StringType(), data_type).simpleString() == data_type.simpleString():
+        return texts
     if isinstance(data_type, ArrayType):
-        return f"transform({value}, element -> {_salvage('element', data_type.elementType)})"
+        element = f"IF(schema_of_variant(kind) <=> 'STRING', NULL, {_salvage('element', data_type.elementType)})"
+        return f"zip_with({texts}, coalesce({variants}, array()), (element, kind) -> {element})"
     fields = struct_of(
-        f"{_parse_arrays(sql_name('shallow', name), field.dataType)} AS {sql_name(name)}"
+        f"{_parse_arrays(sql_name('both', 'texts', name), sql_name('both', 'kinds', name), field.dataType)} "
+        f"AS {sql_name(name)}"
         for name, field in zip(storable_type(data_type).names, data_type, strict=True)
     )
-    return _let("shallow", value, f"IF(shallow IS NULL, NULL, {fields})")
+    return _let("`both`", f"struct({texts} AS texts, {variants} AS kinds)", f"IF(`both`.texts IS NULL, NULL, {fields})")

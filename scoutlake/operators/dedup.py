@@ -21,3 +21,10 @@ def greatest_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]
     order = ", ".join(f"{expression} DESC" for expression in order_by)
     number = f"row_number() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
     return df.selectExpr("*", f"{number} AS _place").where(f"_place <= {limit}").drop("_place")
+
+
+def greatest_ties(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> DataFrame:
+    """All the rows of each key that tie for the greatest ``order_by``. The others are mostly not even shuffled."""
+    order = ", ".join(f"{expression} DESC" for expression in order_by)
+    rank = f"rank() OVER (PARTITION BY {', '.join(keys)} ORDER BY {order})"
+    return df.selectExpr("*", f"{rank} AS _place").where("_place = 1").drop("_place")

@@ -1,7 +1,7 @@
-"""Exact ranks within groups of any size.
+"""Exact ranks and running totals within groups of any size.
 
-Rows are ordered by a list of SQL expressions, all descending with nulls last. Full ties share a rank and
-leave a gap.
+For ranks, rows are ordered by a list of SQL expressions, all descending with nulls last. Full ties share a
+rank and leave a gap.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from scoutlake.functions.sql import struct_of
 from scoutlake.operators.dedup import greatest_per_key
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.slices import TASK_ROWS, Slices
-from scoutlake.operators.summaries import count_rows
+from scoutlake.operators.summaries import count_rows, grouped_summary
 
 
 def rank_rows(
@@ -71,11 +71,37 @@ def top_ranked(
     return ranked.selectExpr("*", f"_ahead + 1 AS {name}").drop("_key", "_ahead")
 
 
+def running_total(
+    df: DataFrame,
+    order_by: Sequence[str],
+    amount: str,
+    groups: Sequence[str] = (),
+    name: str = "total",
+    *,
+    row_count: int,
+    task_rows: int = TASK_ROWS,
+) -> DataFrame:
+    """Append ``name``: the sum of ``amount`` over the group's rows up to this one, ascending with nulls first.
+
+    ``df`` holds ``row_count`` stored rows without ties. As for ranks, no task sees more than a slice of a group.
+    """
+    keyed = df.selectExpr("*", f"{_sort_key([*groups, *order_by])} AS _key")
+    slices, slice_key = Slices(keyed, "_key", row_count, task_rows), [*groups, "_slice"]
+    sliced = slices.assign(keyed)
+    summed = sliced.selectExpr("*", f"sum({amount}) OVER (PARTITION BY {', '.join(slice_key)} ORDER BY _key) AS {name}")
+    if slices.count > 1:
+        sums = grouped_summary(sliced, slice_key, {"row_count": f"sum({amount})"})
+        before = _rows_ahead(sums, groups, "_slice", "ASC").where("_ahead <> 0")
+        summed = join_on(summed, F.broadcast(before), slice_key, "left")
+        summed = summed.withColumn(name, F.expr(f"{name} + coalesce(_ahead, 0)"))
+    return summed.drop("_key", "_slice", "_ahead")
+
+
 def _sort_key(expressions: Sequence[str]) -> str:
     return struct_of(f"{expression} AS part_{index}" for index, expression in enumerate(expressions))
 
 
-def _rows_ahead(counts: DataFrame, groups: Sequence[str], level: str) -> DataFrame:
+def _rows_ahead(counts: DataFrame, groups: Sequence[str], level: str, direction: str = "DESC") -> DataFrame:
     partition = f"PARTITION BY {', '.join(groups)}" if groups else ""
-    running = f"sum(row_count) OVER ({partition} ORDER BY {level} DESC ROWS UNBOUNDED PRECEDING)"
+    running = f"sum(row_count) OVER ({partition} ORDER BY {level} {direction} ROWS UNBOUNDED PRECEDING)"
     return counts.selectExpr(*groups, level, f"{running} - row_count AS _ahead")

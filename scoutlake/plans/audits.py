@@ -19,13 +19,13 @@ from scoutlake.operators.joins import join_on
 from scoutlake.operators.quality import Rule
 from scoutlake.operators.summaries import count_rows, grouped_summary
 from scoutlake.plans.inputs import read_bronze, read_candidates, read_entries
-from scoutlake.sources.dataset import read_records, read_table
+from scoutlake.sources.dataset import Source, read_records, read_table
 from scoutlake.sources.responses import list_teams
 
 
 def quality_report(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     league_id: int = DEFAULT_TARGET.league_id,
     rules: Sequence[Rule] = SILVER_RULES,
 ) -> DataFrame:
@@ -34,14 +34,14 @@ def quality_report(
     return quality.quality_report(silver.filter_league(candidates, league_id), rules)
 
 
-def quality_violations(spark: SparkSession, data_dir: str, rules: Sequence[Rule] = SILVER_RULES) -> DataFrame:
+def quality_violations(spark: SparkSession, data_dir: Source, rules: Sequence[Rule] = SILVER_RULES) -> DataFrame:
     """List every stat line and rule that it breaks, with the bronze record to trace it to."""
     candidates = read_candidates(spark, data_dir, ["minutes_played", *silver.columns_checked_by(rules)])
     broken = quality.violations(candidates, rules)
     return broken.selectExpr(*LINE_KEY, "rule", "action", "record_id", f"{IDENTIFIED} AND {ACTIVE} AS kept")
 
 
-def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def field_completeness(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Tell how often each flat field is missing or unreadable in each season, before nulls are filled."""
     fields = [name for name in FLAT_COLUMNS if name != "season"]
     measures = {"entries": "count(*)"} | {name: f"count({name})" for name in fields}
@@ -51,7 +51,7 @@ def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def measurement_formats(spark: SparkSession, data_dir: str) -> DataFrame:
+def measurement_formats(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find the formats in which heights and weights arrive, and the numbers that cleaning makes of each."""
     texts = read_records(spark, data_dir).selectExpr(
         "player.id AS player_id", "stack(2, 'height', player.height, 'weight', player.weight) AS (field, text)"
@@ -69,7 +69,7 @@ def measurement_formats(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped_summary(distinct, ["field", "shape"], measures)
 
 
-def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def unreadable_values(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List the values that arrived but were lost in cleaning, such as ``6,85`` or a count beyond 32 bits."""
     texts = (clean_display, clean_key)
     lost = [
@@ -84,7 +84,7 @@ def unreadable_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return count_rows(values, ["field", "raw_value"], "entries")
 
 
-def key_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+def key_spellings(spark: SparkSession, data_dir: Source) -> DataFrame:
     """List each spelling of the texts that tables are grouped by, with the key that cleaning makes of it.
 
     ``padded`` marks keys that still begin or end with white space, and so form a group of their own.
@@ -98,7 +98,7 @@ def key_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def records_without_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def records_without_entries(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Count per run the records and array elements that unnesting drops, and that no later check can see."""
     records = read_bronze(spark, data_dir, ["season"]).selectExpr(
         "run_id", "array_size(statistics) AS elements", "array_size(array_compact(statistics)) AS entries"
@@ -112,7 +112,7 @@ def records_without_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped_summary(records, ["run_id"], measures)
 
 
-def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_conflicts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find the stat lines that their latest run sent with differing totals, so that load order decided silver."""
     totals = ["minutes_played", "goals_total", "assists_total"]
     entries = silver.enrich(read_entries(spark, data_dir, [*LINE_KEY, *totals]).where(IDENTIFIED))
@@ -122,7 +122,7 @@ def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return latest.where(" OR ".join(f"min_{name} < max_{name}" for name in totals))
 
 
-def team_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_name_conflicts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find clubs with several names and names shared by clubs, which split or merge rows grouped by name."""
     entries = read_entries(spark, data_dir, ["team_id", "team_name", "season"]).dropna(subset=["team_id", "team_name"])
     measures = {"entries": "count(*)", "first_season": "min(season)", "last_season": "max(season)"}
@@ -133,7 +133,7 @@ def team_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return conflicts.select("team_id", "team_name", "names_of_id", "ids_of_name", *measures)
 
 
-def layer_reconciliation(spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET) -> DataFrame:
+def layer_reconciliation(spark: SparkSession, data_dir: Source, target: Target = DEFAULT_TARGET) -> DataFrame:
     """Account, league by league, for every bronze entry on its way to silver and gold."""
     entries = read_entries(spark, data_dir, [*LINE_KEY, "minutes_played", "nationality"])
     in_cohort = f"nationality = {clean_key(sql_text(target.nationality))} AS in_cohort"
@@ -152,7 +152,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str, target: Target = DE
     return grouped_summary(lines, ["league_id"], measures)
 
 
-def bronze_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def bronze_completeness(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Check, for each run that loaded anything, that every team it listed reached bronze and no other did."""
     records = read_records(spark, data_dir).withColumnRenamed("roster_team_id", "team_id")
     measures = {"records": "count(*)", "pages": "count(DISTINCT page)", "rescued": "count(_rescued_data)"}

@@ -9,6 +9,7 @@ from scoutlake.domain.target import MIN_MINUTES
 from scoutlake.functions.columns import safe_ratio
 from scoutlake.operators.summaries import grouped_summary
 from scoutlake.plans.inputs import read_silver
+from scoutlake.sources.dataset import Source
 
 PLAYER_SEASON = ["player_id", "season"]
 
@@ -30,7 +31,7 @@ def last_season(column: str) -> str:
     return f"IF(lag(season) {CAREER} = season - 1L, lag({column}) {CAREER}, NULL)"
 
 
-def player_season_totals(spark: SparkSession, data_dir: str, min_minutes: int = MIN_MINUTES) -> DataFrame:
+def player_season_totals(spark: SparkSession, data_dir: Source, min_minutes: int = MIN_MINUTES) -> DataFrame:
     """Combine each player's clubs and competitions into one line per season, so a transfer counts once."""
     columns = ["goals_total", "assists_total", "rating", "shots_on_target", "shots_total", "duels_won", "duels_total"]
     rows = read_silver(spark, data_dir, columns)
@@ -49,7 +50,7 @@ def player_season_totals(spark: SparkSession, data_dir: str, min_minutes: int =
     return grouped_summary(rows, PLAYER_SEASON, measures)
 
 
-def mid_season_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+def mid_season_transfers(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find the players who played for more than one club in a season, and the club they played most for."""
     measures = {
         "team_ids": "sort_array(collect_list(team_id))",
@@ -61,7 +62,7 @@ def mid_season_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.where("size(team_ids) > 1")
 
 
-def season_over_season(spark: SparkSession, data_dir: str, min_minutes: int = MIN_MINUTES) -> DataFrame:
+def season_over_season(spark: SparkSession, data_dir: Source, min_minutes: int = MIN_MINUTES) -> DataFrame:
     """Compare each player's season with the one before, with career minutes and the streak of full seasons."""
     rows = read_silver(spark, data_dir, ["goals_total", "assists_total"]).where("season IS NOT NULL")
     measures = {"minutes": "sum(minutes_played)", "goal_contributions": f"sum({GOAL_CONTRIBUTIONS})"}

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,10 +14,11 @@ from scoutlake.domain.silver import ACTIVE, IDENTIFIED, SILVER_RULES, VALID_PLAY
 from scoutlake.domain.target import DEFAULT_TARGET
 from scoutlake.functions.sql import named
 from scoutlake.functions.times import sql_time, utc_now
-from scoutlake.operators.joins import join_on
-from scoutlake.operators.quality import Expectations, Rule
+from scoutlake.operators.joins import join_on, with_group_summary
+from scoutlake.operators.quality import FAIL, Expectations, Rule, apply_drops, quality_report
 from scoutlake.operators.summaries import count_rows, grouped_summary
 from scoutlake.plans.inputs import ALL_LEAGUES, read_bronze, read_candidates, read_entries
+from scoutlake.sources.dataset import Source
 from scoutlake.sources.lakehouse import AUDIT, SILVER, Lakehouse, Table
 
 PLAYERS_CLEANED = Table(
@@ -27,6 +29,9 @@ UNIDENTIFIED = Table(AUDIT, "unidentified_stat_lines", "Stat lines kept out of s
 GATED_LEAGUES = Table(
     SILVER, "players_cleaned_gated", "Stat lines of the competitions in which every player has an id."
 )
+QUALITY_HISTORY = Table(
+    AUDIT, "league_quality_history", "Each league's rule counts and verdict in every refresh.", ("refresh_no",)
+)
 
 
 def build_silver(
@@ -47,14 +52,14 @@ def build_silver(
     return lake.read(PLAYERS_CLEANED)
 
 
-def flatten_entries(spark: SparkSession, data_dir: str) -> DataFrame:
+def flatten_entries(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Every statistics entry of every competition as a flat, cleaned row, with repeats and nulls left in."""
     return read_entries(spark, data_dir).selectExpr("record_id", "entry_no", "run_ts", *FLAT_COLUMNS)
 
 
 def players_cleaned(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     league_id: int = DEFAULT_TARGET.league_id,
     lake: Lakehouse | None = None,
 ) -> DataFrame:
@@ -62,21 +67,25 @@ def players_cleaned(
     return build_silver(lake or Lakehouse.scratch(spark), read_bronze(spark, data_dir), league_id)
 
 
-def players_cleaned_all_leagues(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def players_cleaned_all_leagues(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
     """Build one silver table for all competitions. Lines without an id go to a quarantine, with the reason."""
-    lake = lake or Lakehouse.scratch(spark)
-    candidates = materialize(read_candidates(spark, data_dir))
+    return build_all_leagues(lake or Lakehouse.scratch(spark), read_bronze(spark, data_dir))
+
+
+def build_all_leagues(lake: Lakehouse, bronze: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """Replace the silver table of all leagues, with the bronze columns ``carry`` added, and its quarantine."""
+    candidates = materialize(silver.candidates(bronze, carry=carry))
     reason = (
         "concat_ws(', ', IF(league_id IS NULL, 'no league id', NULL), IF(player_id IS NULL, 'no player id', NULL))"
     )
     tables = {
-        ALL_LEAGUES: candidates.where(IDENTIFIED).where(ACTIVE).selectExpr(*SILVER_COLUMNS),
+        ALL_LEAGUES: candidates.where(IDENTIFIED).where(ACTIVE).selectExpr(*SILVER_COLUMNS, *carry),
         UNIDENTIFIED: candidates.where(f"NOT ({IDENTIFIED})").selectExpr(f"{reason} AS reason", "*"),
     }
     return lake.write_all(tables)[ALL_LEAGUES]
 
 
-def fail_gate_by_league(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def fail_gate_by_league(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
     """Publish the competitions in which no stat line lacks a player id, and give the verdict on each.
 
     One bad record then holds back its own league instead of all of them.
@@ -94,3 +103,35 @@ def fail_gate_by_league(spark: SparkSession, data_dir: str, lake: Lakehouse | No
         "IF(null_ids > 0, 'failed', 'published') AS status",
         "coalesce(row_count, 0) AS published_rows",
     )
+
+
+def refresh_leagues(lake: Lakehouse, bronze: DataFrame, refresh_no: int, rules: Sequence[Rule] = SILVER_RULES) -> None:
+    """Replace the silver rows of the leagues that break no fail rule, and add all leagues' counts to the history.
+
+    A failed league keeps the rows it had. Repeating a refresh replaces its own counts and no others.
+    """
+    candidates = materialize(silver.candidates(bronze).where("league_id IS NOT NULL").selectExpr(*SILVER_COLUMNS))
+    status = {"status": f"IF(any(action = '{FAIL}' AND failed > 0), 'failed', 'published')"}
+    counts = materialize(with_group_summary(quality_report(candidates, rules, ["league_id"]), ["league_id"], status))
+
+    passing = counts.where("status = 'published'").select("league_id")
+    rows = join_on(apply_drops(candidates, rules), passing, ["league_id"], "semi")
+    earlier = join_on(lake.read(GATED_LEAGUES, candidates.schema), passing, ["league_id"], "anti")
+    sizes = count_rows(lake.write(rows.unionByName(earlier), GATED_LEAGUES), ["league_id"])
+    history = counts.join(sizes, "league_id", "left").selectExpr(
+        f"{refresh_no} AS refresh_no", *counts.columns, "coalesce(row_count, 0) AS silver_rows"
+    )
+    lake.replace_partitions(history, QUALITY_HISTORY, [(refresh_no,)])
+
+
+def quality_history(
+    spark: SparkSession,
+    data_dir: Source,
+    earlier_refreshes: Sequence[datetime] = (datetime(2023, 2, 15), datetime(2025, 2, 15)),
+    lake: Lakehouse | None = None,
+) -> DataFrame:
+    """Refresh silver league by league as bronze grew, and give every refresh's rule counts, failed ones too."""
+    lake = lake or Lakehouse.scratch(spark)
+    for refresh_no, moment in enumerate([*earlier_refreshes, None], 1):
+        refresh_leagues(lake, read_bronze(spark, data_dir, loaded_before=moment), refresh_no)
+    return lake.read(QUALITY_HISTORY).selectExpr("refresh_no", "* EXCEPT (refresh_no)")

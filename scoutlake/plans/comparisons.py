@@ -15,6 +15,7 @@ from scoutlake.operators.joins import with_group_values
 from scoutlake.operators.ranking import rank_rows
 from scoutlake.operators.summaries import grouped_summary
 from scoutlake.plans.inputs import read_qualified, read_silver
+from scoutlake.sources.dataset import Source
 
 _PERCENTILES = {
     "rating_percentile": "rating",
@@ -24,7 +25,7 @@ _PERCENTILES = {
 }
 
 
-def nationality_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def nationality_summary_rollup(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Give the headline figures of every league, season and nationality, with subtotals to compare against.
 
     ``grain`` names a row's level, which tells a subtotal from a group whose season or nationality is null.
@@ -45,7 +46,7 @@ def nationality_summary_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return totals.selectExpr("grain", *levels, *measures)
 
 
-def team_nationality_share(spark: SparkSession, data_dir: str) -> DataFrame:
+def team_nationality_share(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show which clubs depend most on each nationality, by its share of their minutes and goal contributions."""
     rows = read_silver(spark, data_dir, ["nationality", "goals_total", "assists_total"]).where("team_id IS NOT NULL")
     club = ["league_id", "season", "team_id"]
@@ -66,7 +67,7 @@ def team_nationality_share(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def goalkeeper_performance(spark: SparkSession, data_dir: str, min_minutes: int = MIN_MINUTES) -> DataFrame:
+def goalkeeper_performance(spark: SparkSession, data_dir: Source, min_minutes: int = MIN_MINUTES) -> DataFrame:
     """Compare goalkeepers by the shots they saved. Those with enough minutes are ranked in league and season."""
     copied = ["player_name", "minutes_played", "saves", "goals_conceded", "penalties_saved"]
     keepers = read_silver(spark, data_dir, ["position", *copied]).where("position = 'goalkeeper'")
@@ -81,7 +82,7 @@ def goalkeeper_performance(spark: SparkSession, data_dir: str, min_minutes: int
     return ranked.selectExpr("*", "IF(qualified, int(rank), NULL) AS keeper_rank").drop("qualified", "rank")
 
 
-def position_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def position_percentiles(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Place each qualified player among those of the same league, season and position, on four measures.
 
     A percentile is the share of the peers with a value whose value is at most the player's.

@@ -10,20 +10,20 @@ from scoutlake.checkpoints import materialize, materialize_measured
 from scoutlake.domain.record import record_schema
 from scoutlake.sources import responses
 from scoutlake.sources.bronze import parse_lines
-from scoutlake.sources.dataset import read_table
+from scoutlake.sources.dataset import Source, read_table
 from scoutlake.sources.lakehouse import AUDIT, BRONZE, Lakehouse, Table
 from scoutlake.sources.landing import LandingZone
 from scoutlake.sources.paging import Rosters, read_rosters
-from scoutlake.sources.service import Fetch, Pace, lookup_scan, paged_scan
+from scoutlake.sources.request_log import LEAGUE_LOOKUPS, PAGE_REQUESTS, TEAM_LOOKUPS, RequestLog, ServiceError
+from scoutlake.sources.service import Fetch, Pace
 
 log = logging.getLogger(__name__)
 
 FAILED_RUNS = Table(AUDIT, "failed_runs", "Runs of the last extraction that had a wrong setting, and which.")
 ROSTER_OUTCOMES = Table(AUDIT, "roster_outcomes", "How the last extraction ended for each run and team.")
 ACCEPTED_PAGES = Table(BRONZE, "accepted_pages", "The pages that the last extraction accepted, each once.")
-LEAGUE_LOOKUPS = Table(BRONZE, "league_lookups", "The league lookups of the last live extraction.")
-TEAM_LOOKUPS = Table(BRONZE, "team_lookups", "The team lookups of the last live extraction.")
-PAGE_REQUESTS = Table(BRONZE, "page_requests", "Every page request of the last live extraction.")
+
+_WARNINGS = 100
 
 
 def validate_runs(lake: Lakehouse, league_responses: DataFrame, team_responses: DataFrame) -> DataFrame:
@@ -42,60 +42,74 @@ def work_list(targets: DataFrame) -> DataFrame:
 
 
 def store_rosters(lake: Lakehouse, pages: DataFrame, teams: DataFrame | None = None) -> Rosters:
-    """Apply the paging rules to a log of requests and store both of their results."""
+    """Apply the paging rules to a log of requests and store the outcomes and the accepted pages."""
     rosters = read_rosters(pages, teams)
     written = lake.write_all({ROSTER_OUTCOMES: rosters.outcomes, ACCEPTED_PAGES: rosters.accepted_pages})
-    return Rosters(written[ROSTER_OUTCOMES], written[ACCEPTED_PAGES])
+    return Rosters(written[ROSTER_OUTCOMES], written[ACCEPTED_PAGES], rosters.asked)
 
 
 def validate_live(lake: Lakehouse, runs: DataFrame, fetch: Fetch, pace: Pace) -> DataFrame:
     """``validate_runs`` against the live service, for rows with league_name, country and season."""
-    by_name = {"name": "league_name", "country": "country"}
-    leagues = lake.write(lookup_scan(runs, "leagues", by_name, fetch, pace), LEAGUE_LOOKUPS)
+    requests = RequestLog(lake, fetch, pace)
+    leagues = requests.look_up(runs, "leagues", {"name": "league_name", "country": "country"}, LEAGUE_LOOKUPS)
     found = responses.resolve_league(leagues).where("league_id IS NOT NULL").select("run_id", "league_id", "season")
-    by_league = {"league": "league_id", "season": "season"}
-    teams = lake.write(lookup_scan(found, "teams", by_league, fetch, pace), TEAM_LOOKUPS)
+    teams = requests.look_up(materialize(found), "teams", {"league": "league_id", "season": "season"}, TEAM_LOOKUPS)
     return validate_runs(lake, leagues, teams)
 
 
 def extract_live(lake: Lakehouse, teams: DataFrame, fetch: Fetch, pace: Pace) -> Rosters:
-    """Fetch the roster of each run_id, team_id and season in parallel, under one shared rate limit."""
-    return store_rosters(lake, lake.write(paged_scan(teams, fetch, pace), PAGE_REQUESTS))
-
-
-def resolve_league(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch the roster of each run_id, team_id and season in parallel, under one shared rate limit and daily quota.
+
+    Pages that an earlier call stored are not fetched again. A team that fails is warned about and stops no other,
+    but ``ServiceError`` is raised if no page at all was read or the key is refused, and ``QuotaSpent`` if the quota
+    runs out first.
+    """
+    rosters = store_rosters(lake, RequestLog(lake, fetch, pace).read_pages(materialize(teams)))
+    failed = rosters.outcomes.where("outcome = 'failed'")
+    for team in failed.take(_WARNINGS):
+        log.warning("Team %d of run %d failed after %d pages.", team.team_id, team.run_id, team.pages_read)
+    pages, failures = rosters.outcomes.selectExpr("sum(pages_read)", "count_if(outcome = 'failed')").first()
+    if pages == 0:
+        raise ServiceError(f"No roster could be read. The answers are in {lake.identifier(PAGE_REQUESTS)}.")
+    if failures:
+        log.warning("%d teams failed in all, see %s.", failures, lake.identifier(ROSTER_OUTCOMES))
+    return rosters
+
+
+def resolve_league(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show which league id each run's name and country resolved to: the first match, or none."""
     lookups = read_table(spark, data_dir, "league_responses")
     return responses.resolve_league(lookups.select("run_id", "league_name", "country", "season", "body")).distinct()
 
 
-def list_teams(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_teams(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Show the teams that the service listed for each run, whether or not the run went on."""
     return responses.list_teams(read_table(spark, data_dir, "team_responses"))
 
 
-def preflight_targets(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def preflight_targets(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
     """Check each run's league and season against its two lookups and list the teams to extract."""
     lookups = (read_table(spark, data_dir, name) for name in ("league_responses", "team_responses"))
     targets = validate_runs(lake or Lakehouse.scratch(spark), *lookups)
     return targets.select("run_id", "league_id", "team_id", "folder", "status")
 
 
-def classify_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+def classify_pages(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Class every logged answer as data, empty, page cap, transient error or broken."""
     pages = read_table(spark, data_dir, "player_pages").select("request_id", "run_id", "team_id", "page", "body")
     return responses.classify_answers(pages).distinct()
 
 
-def extract_player_pages(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def extract_player_pages(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
     """Read each team's roster from the logged answers, store the accepted pages and tell how it went."""
     return store_rosters(lake or Lakehouse.scratch(spark), read_table(spark, data_dir, "player_pages")).outcomes
 
 
-def land_player_files(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
-    """Land the records of all accepted pages as JSON lines, and return the landing folder read back."""
+def land_player_files(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
+    """Land the records of all accepted pages as bare JSON lines, and return the landing folder read back."""
     landing = LandingZone(lake or Lakehouse.scratch(spark))
-    landing.land_pages(materialize(read_rosters(read_table(spark, data_dir, "player_pages")).accepted_pages))
+    pages = read_rosters(read_table(spark, data_dir, "player_pages")).accepted_pages
+    landing.land_pages(materialize(pages), envelopes=False)
     return parse_lines(landing.read(), record_schema(["player.id", "entry.team.id"])).selectExpr(
         "run_ts", "parsed.player.id AS player_id", "array_size(parsed.statistics) AS entries", "line_text"
     )

@@ -22,7 +22,7 @@ from scoutlake.operators.flatten import flatten_fields
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.summaries import grouped_summary
 from scoutlake.plans.inputs import read_entries
-from scoutlake.sources.dataset import read_records
+from scoutlake.sources.dataset import Source, read_records
 
 _PROFILE = ("player_name", "nationality", "height_cm", "weight_kg")
 _GAINS = {"minutes_gained": "minutes_played", "goals_gained": "goals_total", "assists_gained": "assists_total"}
@@ -30,7 +30,7 @@ _STRETCHES = "OVER (PARTITION BY player_id ORDER BY run_ts)"
 _MONTH = "trunc(date(run_ts), 'MONTH')"
 
 
-def snapshot_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
+def snapshot_deltas(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Turn running totals into the gains between successive runs, and flag totals that were taken back."""
     entries = read_entries(spark, data_dir, [*LINE_KEY, *_GAINS.values()]).where(IDENTIFIED)
     snapshots = silver.enrich(dedup_by_key(entries, [*PLAYER_FIRST_KEY, "run_ts"], BY_LOAD_ORDER))
@@ -41,7 +41,7 @@ def snapshot_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     return changed.selectExpr("*", f"least({', '.join(gains)}) < 0 AS corrected")
 
 
-def player_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_profile_history(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Keep dated versions of each player's name, nationality and measurements, without gaps or overlaps."""
     fields = fields_for(["player_id", *_PROFILE])
     profiles = flatten_fields(read_records(spark, data_dir), fields, keep=["run_ts", "record_id"])
@@ -54,7 +54,7 @@ def player_profile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def injury_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+def injury_spells(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Derive injury spells from the point-in-time flag that bronze keeps and silver drops."""
     flags = read_records(spark, data_dir).selectExpr("player.id AS player_id", "player.injured", "run_ts", "record_id")
     stretches = _stretches(flags.where("injured IS NOT NULL"), ["injured"]).selectExpr(
@@ -68,13 +68,14 @@ def injury_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     return stretches.where("injured").drop("injured")
 
 
-def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def roster_changes(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find the players who joined or left a club's roster between successive runs.
 
     Each player is followed through the roster's snapshots on their own, so no roster is ever held whole.
     """
     roster = ["roster_team_id", "roster_season"]
-    records = read_records(spark, data_dir).selectExpr(*roster, "run_ts", "player.id AS player_id")
+    records = read_records(spark, data_dir).where("roster_team_id IS NOT NULL")
+    records = records.selectExpr(*roster, "run_ts", "player.id AS player_id")
     of_roster = f"OVER (PARTITION BY {', '.join(roster)} ORDER BY run_ts)"
     of_player = f"OVER (PARTITION BY {', '.join(roster)}, player_id ORDER BY run_ts)"
     snapshots = records.drop("player_id").distinct()
@@ -91,7 +92,7 @@ def roster_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return happened.selectExpr(*roster, "run_ts", "player_id", "change_type", "previous_run_ts")
 
 
-def nationality_summary_history(spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET) -> DataFrame:
+def nationality_summary_history(spark: SparkSession, data_dir: Source, target: Target = DEFAULT_TARGET) -> DataFrame:
     """Show each nationality's headline totals in the league as they stood at the end of every month with a run.
 
     A stat line's last version of a month counts until the month of its next one. Versions are summed per such

@@ -2,23 +2,26 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-from itertools import pairwise
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from scoutlake.domain.record import record_schema
+from scoutlake.checkpoints import materialize
+from scoutlake.domain.record import LINE_KEY, record_schema
 from scoutlake.functions.sql import sql_name
 from scoutlake.functions.times import sql_time
 from scoutlake.operators.quality import require_rows
+from scoutlake.operators.summaries import count_rows, grouped_summary
+from scoutlake.plans.cleaning import build_all_leagues
 from scoutlake.plans.extraction import extract_live, store_rosters, validate_live, validate_runs, work_list
 from scoutlake.session import small_frame, spread_out
 from scoutlake.sources.bronze import BronzeTable, parse_lines
-from scoutlake.sources.dataset import read_table
+from scoutlake.sources.dataset import Source, read_table
 from scoutlake.sources.lakehouse import AUDIT, Lakehouse, Table
 from scoutlake.sources.landing import LandingZone
-from scoutlake.sources.schemas import Leaf, SchemaStore, evolve_schema, infer_schema, is_filled, leaves, schema_versions
+from scoutlake.sources.league_seasons import FOLDER, LeagueSeasons, league_season
+from scoutlake.sources.schemas import Leaf, SchemaStore, evolve_schema, infer_schema, is_filled, leaves
 from scoutlake.sources.service import Fetch, Pace
 from scoutlake.streaming.loading import ingest_incremental
 
@@ -50,6 +53,7 @@ def ingest_live(lake: Lakehouse, runs: DataFrame, fetch: Fetch, pace: Pace) -> D
 
     ``runs`` has one row per league and season to fetch: run_id, run_ts, league_name, country and season.
     A run with a wrong setting is skipped, unless that leaves nothing to fetch, which is an error.
+    After a failure or a spent quota, the same call continues from the stored answers.
     """
     targets = validate_live(lake, runs, fetch, pace)
     reason = targets.selectExpr("min(message)").first()[0] or "No run was given."
@@ -57,17 +61,58 @@ def ingest_live(lake: Lakehouse, runs: DataFrame, fetch: Fetch, pace: Pace) -> D
     return load_pages(lake, extract_live(lake, teams, fetch, pace).accepted_pages)
 
 
-def service_to_bronze(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def service_to_bronze(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
     """The whole ingestion from logged answers: validate, extract, land and load. Shows each bronze row."""
+    bronze = _ingest_logged(lake or Lakehouse.scratch(spark), data_dir)
+    return bronze.selectExpr(*_DIGEST, "_rescued_data IS NOT NULL AS rescued")
+
+
+def service_to_silver(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
+    """Ingest the logged answers, and build the silver table of all leagues from the stored bronze table alone.
+
+    Each stat line keeps the run, roster and page of the record that it came from.
+    """
     lake = lake or Lakehouse.scratch(spark)
-    lookups = (read_table(spark, data_dir, name) for name in ("league_responses", "team_responses"))
+    origin = ["run_id", "run_ts", "roster_team_id", "roster_season", "page"]
+    silver = build_all_leagues(lake, _ingest_logged(lake, data_dir), carry=origin)
+    return silver.select(*LINE_KEY, "player_name", "minutes_played", "goals_total", "rating", *origin)
+
+
+def _ingest_logged(lake: Lakehouse, data_dir: Source) -> DataFrame:
+    lookups = (read_table(lake.spark, data_dir, name) for name in ("league_responses", "team_responses"))
     teams = work_list(validate_runs(lake, *lookups))
-    rosters = store_rosters(lake, read_table(spark, data_dir, "player_pages"), teams)
-    bronze = load_pages(lake, rosters.accepted_pages)
-    return bronze.selectExpr(*_DIGEST, "_rescued_data IS NOT NULL AS rescued")
+    return load_pages(lake, store_rosters(lake, read_table(lake.spark, data_dir, "player_pages"), teams).accepted_pages)
+
 
+def ingest_per_league_season(
+    spark: SparkSession, data_dir: Source, first: Collection[str] | None = None, lake: Lakehouse | None = None
+) -> DataFrame:
+    """Land each league and season apart, load the folders ``first`` and then all, and count each after both loads.
 
-def ingest_bronze(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+    By default the folder with the most lines goes first.
+    """
+    store, lines = LeagueSeasons(lake or Lakehouse.scratch(spark)), read_table(spark, data_dir, "landing_lines")
+    store.land(lines)
+    folders = materialize(count_rows(lines.selectExpr(f"{FOLDER} AS folder"), ["folder"]))
+    if first is None:
+        first = [row.folder for row in folders.orderBy(F.desc("row_count"), "folder").take(1)]
+    measures = {"rows_total": "count(*)", "rescued": "count(_rescued_data)", "players": "count(DISTINCT player.id)"}
+
+    def counted(load_no: int) -> DataFrame:
+        named = folders.selectExpr("folder", f"{league_season('folder')} AS league_season")
+        found = named.join(grouped_summary(store.read(), ["league_season"], measures), "league_season", "left")
+        counts = [f"coalesce({name}, 0) AS {name}" for name in measures]
+        return materialize(found.selectExpr(f"{load_no} AS load_no", "folder", *counts))
+
+    history = counted(0)
+    for load_no, chosen in enumerate([first, None], 1):
+        store.load(chosen)
+        history = history.union(counted(load_no))
+    added = "rows_total - lag(rows_total) OVER (PARTITION BY folder ORDER BY load_no) AS rows_added"
+    return history.selectExpr("load_no", "folder", added, *measures).where("load_no > 0")
+
+
+def ingest_bronze(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
     """Land lines as files and stream them into bronze, the backlog first and then the newest run."""
     lake = lake or Lakehouse.scratch(spark)
     landing, bronze = LandingZone(lake), BronzeTable(lake)
@@ -85,7 +130,7 @@ def split_newest_run(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return lines.where(f"NOT ({is_newest})"), lines.where(is_newest)
 
 
-def infer_json_schema(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def infer_json_schema(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
     """Infer the nested schema of all landed records, store it, and list the stored paths with their types."""
     store = SchemaStore(lake or Lakehouse.scratch(spark), "landing_lines")
     store.save(infer_schema(spread_out(read_table(spark, data_dir, "landing_lines"))))
@@ -93,7 +138,7 @@ def infer_json_schema(spark: SparkSession, data_dir: str, lake: Lakehouse | None
     return small_frame(spark, paths, "path string, data_type string")
 
 
-def pending_schema_changes(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def pending_schema_changes(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
     """List the fields that loading the landed lines would add to bronze, without loading anything."""
     stored = BronzeTable(lake).record_schema() if lake else record_schema()
     known = {leaf.steps for leaf in leaves(stored)}
@@ -101,21 +146,12 @@ def pending_schema_changes(spark: SparkSession, data_dir: str, lake: Lakehouse |
     return small_frame(spark, [_describe(leaf) for leaf in leaves(widened) if leaf.steps not in known], _NEW_FIELD)
 
 
-def evolve_bronze_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the runs in time order into a new bronze table, and list the fields that they add to it.
-
-    Each run is loaded under the schema as it then stands. A run that adds no field shares a load with the
-    one before, so a long history needs few loads.
-    """
-    lake = Lakehouse.scratch(spark)
+def evolve_bronze_schema(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
+    """Load the lines into bronze one run after another, and list the fields that runs have added to it."""
+    lake = lake or Lakehouse.scratch(spark)
     landing, bronze = LandingZone(lake), BronzeTable(lake)
     landing.land_lines(read_table(spark, data_dir, "landing_lines"))
-    landed = landing.read()
-    versions = schema_versions(bronze.record_schema(), landed)
-    for start, end in pairwise([*versions, datetime.max]):
-        # The run is read off the path, so each load opens its own files only.
-        runs = landed.where(f"run_ts >= {sql_time(start)} AND run_ts < {sql_time(end)}")
-        bronze.append(runs, f"from-{start:%Y%m%d_%H%M%S_%f}", versions[start])
+    ingest_incremental(landing, bronze, run_by_run=True)
     return added_fields(bronze)
 
 
@@ -133,7 +169,7 @@ def _describe(leaf: Leaf) -> tuple:
     return leaf.path, leaf.data_type.simpleString(), leaf.first_run_ts
 
 
-def rescue_bad_records(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def rescue_bad_records(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
     """Quarantine the landed lines that are malformed or changed a field's type, whole, for auditing."""
     lines = parse_lines(spread_out(read_table(spark, data_dir, "landing_lines")))
     return (lake or Lakehouse.scratch(spark)).write(bad_lines(lines), BAD_LINES)

@@ -12,8 +12,7 @@ from scoutlake.domain.record import FLAT_COLUMNS, LINE_KEY, SILVER_COLUMNS, fiel
 from scoutlake.domain.target import DEFAULT_TARGET, MIN_MINUTES, Target
 from scoutlake.functions.times import sql_time
 from scoutlake.operators.flatten import filter_qualified
-from scoutlake.sources import files
-from scoutlake.sources.dataset import RAW_PLAYERS, read_records, table_path
+from scoutlake.sources.dataset import LakeSource, Source, read_records
 from scoutlake.sources.lakehouse import SILVER, Table
 
 ALL_LEAGUES = Table(
@@ -26,7 +25,7 @@ ALL_LEAGUES = Table(
 
 def read_bronze(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     columns: Iterable[str] = FLAT_COLUMNS,
     loaded_before: datetime | None = None,
 ) -> DataFrame:
@@ -35,13 +34,13 @@ def read_bronze(
     return records.where(f"loaded_at < {sql_time(loaded_before)}") if loaded_before else records
 
 
-def read_entries(spark: SparkSession, data_dir: str, columns: Sequence[str] = FLAT_COLUMNS) -> DataFrame:
+def read_entries(spark: SparkSession, data_dir: Source, columns: Sequence[str] = FLAT_COLUMNS) -> DataFrame:
     """Every statistics entry, repeats included, with its load order and the fields behind ``columns``."""
     # Some field of the entry must be read, or there is no array to unnest.
     return silver.flat_entries(read_bronze(spark, data_dir, ["season", *columns]), columns)
 
 
-def read_candidates(spark: SparkSession, data_dir: str, columns: Iterable[str] = FLAT_COLUMNS) -> DataFrame:
+def read_candidates(spark: SparkSession, data_dir: Source, columns: Iterable[str] = FLAT_COLUMNS) -> DataFrame:
     """The latest entry of every stat line, also of those without an id or minutes."""
     wanted = [*LINE_KEY, *columns]
     return silver.candidates(read_bronze(spark, data_dir, wanted), wanted)
@@ -49,31 +48,30 @@ def read_candidates(spark: SparkSession, data_dir: str, columns: Iterable[str] =
 
 def read_silver(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     columns: Iterable[str] = SILVER_COLUMNS,
     loaded_before: datetime | None = None,
 ) -> DataFrame:
     """The silver rows of all competitions: their key, their minutes and ``columns``.
 
-    They are derived from the folder's bronze records. A folder without any may be the root of a lakehouse, whose
-    stored silver table is then read, which spares each job a pass over the whole history.
+    They are derived from the bronze records, unless the source asks for its stored silver table. That table has no
+    past, so an earlier state always comes from bronze.
     """
     wanted = [*LINE_KEY, "minutes_played", *columns]
-    stored = f"{data_dir}/{ALL_LEAGUES.layer}/{ALL_LEAGUES.name}"
-    has_bronze = files.exists(spark, table_path(data_dir, RAW_PLAYERS))
-    if not (has_bronze or loaded_before) and files.exists(spark, stored):
-        return spark.read.parquet(stored).selectExpr(*(name for name in SILVER_COLUMNS if name in wanted))
+    if isinstance(data_dir, LakeSource) and data_dir.stored_silver and not loaded_before:
+        stored = spark.read.parquet(f"{data_dir.root}/{ALL_LEAGUES.folder}")
+        return stored.selectExpr(*(name for name in SILVER_COLUMNS if name in wanted))
     return silver.silver_rows(read_bronze(spark, data_dir, wanted, loaded_before), wanted)
 
 
-def read_qualified(spark: SparkSession, data_dir: str, columns: Iterable[str]) -> DataFrame:
+def read_qualified(spark: SparkSession, data_dir: Source, columns: Iterable[str]) -> DataFrame:
     """The silver rows of all competitions that have enough minutes to be compared."""
     return filter_qualified(read_silver(spark, data_dir, columns), "minutes_played", MIN_MINUTES)
 
 
 def read_target_cohort(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     columns: Iterable[str],
     target: Target = DEFAULT_TARGET,
     loaded_before: datetime | None = None,

@@ -20,12 +20,13 @@ from scoutlake.operators.summaries import count_rows, grouped_summary
 from scoutlake.plans.careers import CAREER, PLAYER_SEASON, last_season
 from scoutlake.plans.inputs import read_qualified, read_silver
 from scoutlake.session import small_frame
+from scoutlake.sources.dataset import Source
 
 _TYPICAL_RATING = 6.9
 _PRIOR_DUELS = (1, 1000)
 
 
-def learn_score_weights(spark: SparkSession, data_dir: str, penalty: float = 1.0) -> DataFrame:
+def learn_score_weights(spark: SparkSession, data_dir: Source, penalty: float = 1.0) -> DataFrame:
     """Learn by ridge regression, per position, how the score's other inputs explain the source's rating."""
     terms = [metric for metric in SCORE_INPUTS if metric != "rating"]
     rows = normalize_cohorts(materialize(read_qualified(spark, data_dir, SCORED_COLUMNS)))
@@ -39,7 +40,7 @@ def learn_score_weights(spark: SparkSession, data_dir: str, penalty: float = 1.0
     return small_frame(spark, coefficients, "position string, term string, coefficient double, training_rows bigint")
 
 
-def impute_pass_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+def impute_pass_accuracy(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Estimate pass accuracy where it is missing or impossible, which the score would otherwise take as it is.
 
     Each position has a linear model on passes per 90 minutes and the rating. A held-out fifth of the players
@@ -69,7 +70,7 @@ def impute_pass_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def forecast_qualification(spark: SparkSession, data_dir: str, min_minutes: int = MIN_MINUTES) -> DataFrame:
+def forecast_qualification(spark: SparkSession, data_dir: Source, min_minutes: int = MIN_MINUTES) -> DataFrame:
     """Forecast each player's chance of reaching the ranking's minutes next season.
 
     A logistic regression on this and last season's minutes learns from all but the two newest seasons. The
@@ -103,7 +104,7 @@ def _fit_logistic(training: DataFrame, columns: list[str]) -> str:
     return f"1 / (1 + exp(-{linear(columns, model.coefficients.toArray(), model.intercept)}))"
 
 
-def shrunken_duel_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+def shrunken_duel_rates(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Pull duel win rates from few duels toward the position's norm, as an alternative to a minutes threshold.
 
     The norm counts as ``prior_duels`` extra duels: many where players differ no more than chance would make

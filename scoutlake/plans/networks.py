@@ -12,10 +12,10 @@ from scoutlake.operators.joins import broadcast_if_small, join_on, with_group_su
 from scoutlake.operators.summaries import count_rows, grouped_summary
 from scoutlake.plans.careers import MAIN_TEAM, PLAYER_SEASON, club_minutes, last_season
 from scoutlake.plans.inputs import read_silver
-from scoutlake.sources.dataset import read_records
+from scoutlake.sources.dataset import Source, read_records
 
 
-def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def player_identity_clusters(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Find the player ids that belong to one person, which the deduplication key cannot see.
 
     Ids are linked by an equal photo, or by equal names, nationality and height, through chains of any length.
@@ -33,7 +33,7 @@ def player_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.withColumnRenamed("component", "cluster_id")
 
 
-def club_transfer_components(spark: SparkSession, data_dir: str) -> DataFrame:
+def club_transfer_components(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Group clubs into markets: all clubs that chains of shared players connect."""
     rows = read_silver(spark, data_dir, []).where("team_id IS NOT NULL")
     played_for = materialize(rows.select("player_id", "team_id"))
@@ -45,7 +45,7 @@ def club_transfer_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return sized.selectExpr("team_id", "component AS market_id", "market_teams", "market_players")
 
 
-def club_transfer_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
+def club_transfer_rank(spark: SparkSession, data_dir: Source, iterations: int = 20) -> DataFrame:
     """Rate clubs as destinations: PageRank over players' changes of main club from one season to the next."""
     minutes = materialize(club_minutes(read_silver(spark, data_dir, [])))
     main = grouped_summary(minutes, PLAYER_SEASON, {"dst": MAIN_TEAM})
@@ -59,7 +59,7 @@ def club_transfer_rank(spark: SparkSession, data_dir: str, iterations: int = 20)
 
 
 def league_adjusted_ratings(
-    spark: SparkSession, data_dir: str, iterations: int = 10, prior_minutes: int = 900
+    spark: SparkSession, data_dir: Source, iterations: int = 10, prior_minutes: int = 900
 ) -> DataFrame:
     """Make ratings comparable across competitions, by way of the players who appear in several.
 

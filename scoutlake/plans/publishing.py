@@ -16,6 +16,7 @@ from scoutlake.domain.target import DEFAULT_TARGET, Target
 from scoutlake.operators.quality import quality_report
 from scoutlake.operators.summaries import sort_ascending, sort_descending
 from scoutlake.plans.inputs import read_silver
+from scoutlake.sources.dataset import Source
 from scoutlake.sources.lakehouse import AUDIT, GOLD, Lakehouse, Table
 
 PERFORMANCE_QUALITY = Table(
@@ -91,42 +92,42 @@ def read_gold(lake: Lakehouse, table: GoldTable) -> DataFrame:
 
 
 def player_performance(
-    spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET, lake: Lakehouse | None = None
+    spark: SparkSession, data_dir: Source, target: Target = DEFAULT_TARGET, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish the complete stat lines of one nationality, top scorers first."""
     return _publish(PERFORMANCE, spark, data_dir, target, lake)
 
 
 def player_ranking(
-    spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET, lake: Lakehouse | None = None
+    spark: SparkSession, data_dir: Source, target: Target = DEFAULT_TARGET, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish who of one nationality performed best, allowing for position."""
     return _publish(RANKING, spark, data_dir, target, lake)
 
 
 def team_nationality_contribution(
-    spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET, lake: Lakehouse | None = None
+    spark: SparkSession, data_dir: Source, target: Target = DEFAULT_TARGET, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish which clubs got the most out of one nationality, most goals first."""
     return _publish(CONTRIBUTION, spark, data_dir, target, lake)
 
 
 def position_performance_breakdown(
-    spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET, lake: Lakehouse | None = None
+    spark: SparkSession, data_dir: Source, target: Target = DEFAULT_TARGET, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish how one nationality's regular players did in each position and season."""
     return _publish(BREAKDOWN, spark, data_dir, target, lake)
 
 
 def league_nationality_summary(
-    spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET, lake: Lakehouse | None = None
+    spark: SparkSession, data_dir: Source, target: Target = DEFAULT_TARGET, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Publish the headline row of one nationality in the league."""
     return _publish(SUMMARY, spark, data_dir, target, lake)
 
 
 def _publish(
-    table: GoldTable, spark: SparkSession, data_dir: str, target: Target, lake: Lakehouse | None
+    table: GoldTable, spark: SparkSession, data_dir: Source, target: Target, lake: Lakehouse | None
 ) -> DataFrame:
     lake = lake or Lakehouse.scratch(spark)
     silver = read_silver(spark, data_dir, ["nationality", *table.reads])

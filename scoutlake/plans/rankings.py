@@ -30,7 +30,7 @@ from scoutlake.operators.ranking import rank_rows, top_ranked
 from scoutlake.operators.scoring import metric_bounds, weighted_score
 from scoutlake.plans.inputs import read_qualified, read_silver, read_target_cohort
 from scoutlake.session import run_together
-from scoutlake.sources.dataset import read_table
+from scoutlake.sources.dataset import Source, read_table
 from scoutlake.sources.lakehouse import AUDIT, GOLD, Lakehouse, Table
 
 log = logging.getLogger(__name__)
@@ -50,7 +50,7 @@ def target_cohorts(silver: DataFrame, targets: DataFrame) -> DataFrame:
     return requested.join(targets, ["league_id", "nationality"]).where("minutes_played >= min_minutes")
 
 
-def read_targets(spark: SparkSession, data_dir: str, defaults: Target = DEFAULT_TARGET) -> DataFrame:
+def read_targets(spark: SparkSession, data_dir: Source, defaults: Target = DEFAULT_TARGET) -> DataFrame:
     """The cohorts that users asked for, with defaults filled in and nationalities cleaned."""
     return read_table(spark, data_dir, "cohort_targets").selectExpr(
         "target_id",
@@ -60,7 +60,7 @@ def read_targets(spark: SparkSession, data_dir: str, defaults: Target = DEFAULT_
     )
 
 
-def cohort_guard(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def cohort_guard(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
     """Check that someone qualifies for each requested cohort, and give the bounds it is normalized by."""
     targets = read_targets(spark, data_dir)
     cohorts = target_cohorts(read_silver(spark, data_dir, ["nationality", *NORMALIZED.values()]), targets)
@@ -79,7 +79,7 @@ def cohort_guard(spark: SparkSession, data_dir: str, lake: Lakehouse | None = No
     return written.drop("message")
 
 
-def ranking_per_target(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def ranking_per_target(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
     """Publish the rankings of all requested cohorts in one table, from one pass over bronze."""
     silver = read_silver(spark, data_dir, ["player_name", "nationality", *SCORED_COLUMNS])
     ranked = rank_cohorts(target_cohorts(silver, read_targets(spark, data_dir)), ["target_id"])
@@ -87,20 +87,20 @@ def ranking_per_target(spark: SparkSession, data_dir: str, lake: Lakehouse | Non
     return (lake or Lakehouse.scratch(spark)).write(rankings, TARGET_RANKINGS)
 
 
-def ranking_all_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+def ranking_all_cohorts(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Rank every nationality in every league and season, each cohort against its own bounds."""
     rows = read_qualified(spark, data_dir, ["nationality", *SCORED_COLUMNS]).where("nationality IS NOT NULL")
     ranked = rank_cohorts(rows, ["league_id", "season", "nationality"])
     return ranked.selectExpr(*LINE_KEY, "nationality", "position", *_SCORE_AND_RANK, "cohort_size")
 
 
-def global_player_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+def global_player_ranking(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Put all qualified stat lines into one ranking, under one set of bounds that makes scores comparable."""
     ranked = rank_cohorts(read_qualified(spark, data_dir, ["player_name", "nationality", *SCORED_COLUMNS]))
     return ranked.selectExpr(*LINE_KEY, "player_name", "nationality", "position", "composite_score", "performance_rank")
 
 
-def top_players_by_position(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def top_players_by_position(spark: SparkSession, data_dir: Source, places: int = 10) -> DataFrame:
     """List the best players of each position in every league and season. Ties can lengthen a list."""
     rows = materialize(read_qualified(spark, data_dir, ["player_name", "nationality", *SCORED_COLUMNS]))
     scored = score_cohorts(rows, ["league_id", "season"]).where(KNOWN_POSITION)
@@ -110,7 +110,7 @@ def top_players_by_position(spark: SparkSession, data_dir: str, places: int = 10
     )
 
 
-def score_breakdown(spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET) -> DataFrame:
+def score_breakdown(spark: SparkSession, data_dir: Source, target: Target = DEFAULT_TARGET) -> DataFrame:
     """Explain each ranked player's score by its eight weighted terms."""
 
     def term(metric: str) -> str:
@@ -123,7 +123,7 @@ def score_breakdown(spark: SparkSession, data_dir: str, target: Target = DEFAULT
     return terms.selectExpr("*", "metric_value * weight AS points")
 
 
-def position_fit(spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET) -> DataFrame:
+def position_fit(spark: SparkSession, data_dir: Source, target: Target = DEFAULT_TARGET) -> DataFrame:
     """Score each ranked player under every position's weights, to see how much hangs on the listed position."""
     rows = normalize_cohorts(materialize(read_target_cohort(spark, data_dir, SCORED_COLUMNS, target)))
     options = ", ".join(
@@ -133,7 +133,7 @@ def position_fit(spark: SparkSession, data_dir: str, target: Target = DEFAULT_TA
     return rows.selectExpr(*_IN_LEAGUE, "position", f"inline(array({options}))")
 
 
-def ranking_under_weight_sets(spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET) -> DataFrame:
+def ranking_under_weight_sets(spark: SparkSession, data_dir: Source, target: Target = DEFAULT_TARGET) -> DataFrame:
     """Show how many places each ranked player gains or loses under each user's own weights."""
     weights = read_table(spark, data_dir, "weight_sets").withColumnRenamed("position_name", "position")
     set_names = weights.selectExpr("collect_set(set_name)").scalar()
@@ -153,7 +153,7 @@ def ranking_under_weight_sets(spark: SparkSession, data_dir: str, target: Target
 
 
 def ranking_movement(
-    spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 1, 15), target: Target = DEFAULT_TARGET
+    spark: SparkSession, data_dir: Source, since: datetime = datetime(2025, 1, 15), target: Target = DEFAULT_TARGET
 ) -> DataFrame:
     """Rebuild the ranking from what had been loaded by ``since``, and show who rose, fell, entered or left."""
 

@@ -18,7 +18,7 @@ from scoutlake.plans.inputs import read_bronze
 from scoutlake.plans.publishing import GOLD_TABLES, RANKING, build_gold, read_gold
 from scoutlake.session import run_together
 from scoutlake.sources.bronze import BRONZE_PLAYERS, BronzeTable
-from scoutlake.sources.dataset import read_table
+from scoutlake.sources.dataset import Source, read_table
 from scoutlake.sources.lakehouse import Lakehouse, Table
 from scoutlake.sources.landing import LandingZone
 from scoutlake.streaming.loading import ingest_incremental
@@ -63,7 +63,7 @@ def refresh_all(lake: Lakehouse, target: Target = DEFAULT_TARGET) -> Outcome:
 
 
 def refresh_silver_gold(
-    spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET, lake: Lakehouse | None = None
+    spark: SparkSession, data_dir: Source, target: Target = DEFAULT_TARGET, lake: Lakehouse | None = None
 ) -> DataFrame:
     """Rebuild the silver table and the five gold tables, and give control totals of each as written."""
     lake = lake or Lakehouse.scratch(spark)
@@ -73,7 +73,7 @@ def refresh_silver_gold(
 
 
 def daily_refresh(
-    spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET, lake: Lakehouse | None = None
+    spark: SparkSession, data_dir: Source, target: Target = DEFAULT_TARGET, lake: Lakehouse | None = None
 ) -> DataFrame:
     """The daily job from end to end, starting from a data folder's history and lines. Gives the ranking."""
     lake = lake or Lakehouse.scratch(spark)

@@ -15,7 +15,7 @@ asked AS (
     WHERE page < expected AND page_class <> 'hard_limit'
 )
 SELECT
-    a.*, s.page_class, s.records, s.run_ts, s.answer,
+    a.*, s.page_class, s.records, s.run_ts, s.season, s.answer,
     (
         SELECT count(*)
         FROM classed AS c

@@ -16,6 +16,7 @@ from scoutlake.operators.clustering import k_means
 from scoutlake.operators.moments import Moments, mahalanobis, moments_by, pooled, standardize
 from scoutlake.operators.neighbours import nearest_neighbours
 from scoutlake.plans.inputs import read_qualified
+from scoutlake.sources.dataset import Source
 
 STYLE = (
     "shots_total",
@@ -34,14 +35,16 @@ ANOMALY_THRESHOLD = 26.12
 _VARIANCE_FLOOR = 0.01
 
 
-def read_styles(spark: SparkSession, data_dir: str, *also: str) -> DataFrame:
+def read_styles(spark: SparkSession, data_dir: Source, *also: str) -> DataFrame:
     """The qualified stat lines with their position and the ``STYLE`` counters per 90 minutes."""
     rows = read_qualified(spark, data_dir, ["position", *also, *STYLE])
     per_90 = {name: f"{name} * 90D / minutes_played" for name in STYLE}
     return rows.selectExpr(*LINE_KEY, "position", *also, *named(per_90))
 
 
-def similar_players(spark: SparkSession, data_dir: str, target: Target = DEFAULT_TARGET, matches: int = 5) -> DataFrame:
+def similar_players(
+    spark: SparkSession, data_dir: Source, target: Target = DEFAULT_TARGET, matches: int = 5
+) -> DataFrame:
     """Find, for each player of the target cohort, the nearest others in style of that season and position."""
     rows = read_styles(spark, data_dir, "nationality").dropna(subset=["team_id", "season", "position"])
     found = nearest_neighbours(
@@ -63,14 +66,14 @@ def similar_players(spark: SparkSession, data_dir: str, target: Target = DEFAULT
     )
 
 
-def player_style_clusters(spark: SparkSession, data_dir: str, styles: int = 8) -> DataFrame:
+def player_style_clusters(spark: SparkSession, data_dir: Source, styles: int = 8) -> DataFrame:
     """Group qualified players into playing styles, finer than the four positions and without regard to them."""
     rows = materialize(read_styles(spark, data_dir))
     clustered = k_means(standardize(rows, STYLE), STYLE, LINE_KEY, styles)
     return clustered.selectExpr(*LINE_KEY, "position", "cluster AS style", "distance")
 
 
-def stat_line_anomalies(spark: SparkSession, data_dir: str, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
+def stat_line_anomalies(spark: SparkSession, data_dir: Source, threshold: float = ANOMALY_THRESHOLD) -> DataFrame:
     """Flag stat lines that are implausible for their position as a whole, which no single rule would catch."""
     rows = materialize(read_styles(spark, data_dir).where(KNOWN_POSITION))
     distances = {
@@ -81,7 +84,7 @@ def stat_line_anomalies(spark: SparkSession, data_dir: str, threshold: float = A
     return scored.withColumn("flagged", F.col("anomaly_score") > threshold)
 
 
-def predict_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def predict_position(spark: SparkSession, data_dir: Source) -> DataFrame:
     """Predict a position from playing style, for players without a known one and for a held-out fifth.
 
     Each position is modelled as a Gaussian. The model with a covariance per position competes with the plain

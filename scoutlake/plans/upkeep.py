@@ -18,19 +18,16 @@ from scoutlake.operators.changes import describe_changes, fold_long_repeats
 from scoutlake.operators.summaries import grouped_summary
 from scoutlake.operators.timeline import trailing_sum
 from scoutlake.plans.inputs import ALL_LEAGUES, read_bronze, read_silver
-from scoutlake.sources.dataset import read_records, read_table
+from scoutlake.sources.dataset import Source, read_records, read_table
 from scoutlake.sources.keyed_table import KeyedTable
 from scoutlake.sources.lakehouse import BRONZE, SILVER, Lakehouse, Table
+from scoutlake.sources.service import REQUESTS_PER_DAY, REQUESTS_PER_MINUTE
 
 MERGED_SILVER = Table(
     SILVER, "players_merged", "The latest active stat lines of all competitions, merged batch by batch.", BY_CLUB
 )
 COMPACTED = Table(BRONZE, "raw_players_compacted", "Bronze without the records that only repeat the one before.")
 
-# What the service allows one account.
-REQUESTS_PER_DAY = 100
-REQUESTS_PER_MINUTE = 10
-
 _FILE_NAME = rf"^team_(\d+)_page_(\d+)_({STAMP_PATTERN})\.json\z"
 
 
@@ -44,7 +41,7 @@ def merge_into_silver(lake: Lakehouse, bronze_batch: DataFrame) -> DataFrame:
 
 def silver_upsert(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     batch_starts: Sequence[datetime] = (datetime(2025, 2, 15), datetime(2025, 4, 2)),
     lake: Lakehouse | None = None,
 ) -> DataFrame:
@@ -57,7 +54,7 @@ def silver_upsert(
     return merged.selectExpr(*SILVER_COLUMNS, "record_id")
 
 
-def silver_change_feed(spark: SparkSession, data_dir: str, since: datetime = datetime(2025, 2, 15)) -> DataFrame:
+def silver_change_feed(spark: SparkSession, data_dir: Source, since: datetime = datetime(2025, 2, 15)) -> DataFrame:
     """List the silver rows that the records loaded from ``since`` on inserted, updated or deleted.
 
     Neither table is built. One pass finds each stat line's latest entry among the earlier and among the newer
@@ -81,7 +78,7 @@ def silver_change_feed(spark: SparkSession, data_dir: str, since: datetime = dat
 
 def season_backfill(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     season: int = 2023,
     first_built: datetime = datetime(2024, 2, 15),
     lake: Lakehouse | None = None,
@@ -112,7 +109,7 @@ def compact_records(records: DataFrame) -> DataFrame:
     return kept.selectExpr(*records.columns, "last.run_ts AS last_run_ts", "copies")
 
 
-def compact_bronze(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def compact_bronze(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
     """Write a copy of bronze without the records that merely repeat the one before, and list what it keeps."""
     written = (lake or Lakehouse.scratch(spark)).write(compact_records(read_records(spark, data_dir)), COMPACTED)
     return written.selectExpr("record_id", "player.id AS player_id", "run_ts", "last_run_ts", "copies")
@@ -120,7 +117,7 @@ def compact_bronze(spark: SparkSession, data_dir: str, lake: Lakehouse | None =
 
 def landing_retention_plan(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     last_drain: datetime = datetime(2025, 4, 22),
     keep_for: timedelta = timedelta(days=7),
 ) -> DataFrame:
@@ -142,7 +139,7 @@ def landing_retention_plan(
 
 
 def request_quota_usage(
-    spark: SparkSession, data_dir: str, per_day: int = REQUESTS_PER_DAY, per_minute: int = REQUESTS_PER_MINUTE
+    spark: SparkSession, data_dir: Source, per_day: int = REQUESTS_PER_DAY, per_minute: int = REQUESTS_PER_MINUTE
 ) -> DataFrame:
     """Measure each account's requests per day, and in its busiest 60 seconds, against the service's limits."""
 

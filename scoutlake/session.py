@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -66,3 +67,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key, value in before.items():
             spark.conf.set(key, value)
+
+
+@contextmanager
+def in_own_session(df: DataFrame, settings: Mapping[str, str]) -> Iterator[DataFrame]:
+    """Give the same rows in a new session with ``settings``, which no other job is exposed to."""
+    spark, view = df.sparkSession, f"scoutlake_{uuid.uuid4().hex}"
+    session, inherited = spark.newSession(), ("spark.sql.shuffle.partitions", "spark.sql.files.openCostInBytes")
+    for key, value in ({key: spark.conf.get(key) for key in inherited} | dict(settings)).items():
+        session.conf.set(key, value)
+    df.createGlobalTempView(view)
+    try:
+        yield session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)

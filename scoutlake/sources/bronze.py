@@ -2,21 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from scoutlake.domain.record import record_schema
 from scoutlake.functions.json import is_blank, parse_objects, storable_type
+from scoutlake.functions.times import sql_time, utc_now
 from scoutlake.sources import files
 from scoutlake.sources.lakehouse import BRONZE, Lakehouse, Table
-from scoutlake.sources.schemas import SchemaStore, evolve_schema
+from scoutlake.sources.landing import PROVENANCE
+from scoutlake.sources.schemas import SchemaStore, evolve_schema, schema_versions
 
 BRONZE_PLAYERS = Table(
     BRONZE, "raw_players", "Every player record as it was landed, repeats and bad lines included.", ("load_id",)
 )
 
-_LINEAGE = "run_ts timestamp_ntz, source_file string, _rescued_data string, load_id string"
+_LINEAGE = f"{PROVENANCE}, run_ts timestamp_ntz, loaded_at timestamp_ntz, source_file string, _rescued_data string"
 
 
 def parse_lines(lines: DataFrame, schema: StructType | None = None) -> DataFrame:
@@ -32,13 +37,16 @@ def parse_lines(lines: DataFrame, schema: StructType | None = None) -> DataFrame
 class BronzeTable:
     """An append-only table that widens as records bring new fields; older rows read those as null.
 
-    Each load has a name and a folder of its own. A load that is complete is never written again, and one
-    that was cut short is written anew, so repeating a load after a failure neither loses nor doubles a row.
+    It has all the columns of a data folder's raw_players; the provenance is null for lines that landed without one.
+    Each load has a name and a folder of its own, which appears whole or not at all and is never written again. So
+    repeating a load after a failure neither loses nor doubles a row.
     """
 
-    def __init__(self, lake: Lakehouse):
+    def __init__(self, lake: Lakehouse, table: Table = BRONZE_PLAYERS):
         self.lake = lake
-        self._schemas = SchemaStore(lake, BRONZE_PLAYERS.name)
+        self._table = table
+        self._schemas = SchemaStore(lake, table.name)
+        self._lineage = StructType.fromDDL(", ".join([_LINEAGE, *(f"{name} string" for name in table.partition_by)]))
 
     def record_schema(self) -> StructType:
         """The stored schema of the records, under their JSON keys."""
@@ -46,21 +54,38 @@ class BronzeTable:
 
     def column_schema(self, records: StructType | None = None) -> StructType:
         """The record schema under the names that its fields have as columns."""
-        reserved = tuple(StructType.fromDDL(_LINEAGE).names)
-        return storable_type(records or self.record_schema(), reserved)
+        return storable_type(records or self.record_schema(), tuple(self._lineage.names))
+
+    def rows_of(self, lines: DataFrame) -> DataFrame:
+        """Widen the stored schema to hold the landed ``lines``, and give a row for each that is not blank.
+
+        A bad line is kept whole in ``_rescued_data``.
+        """
+        schema = evolve_schema(self.record_schema(), lines)
+        self._schemas.save(schema)
+        return self._parsed(lines, schema)
+
+    def append(self, lines: DataFrame, load_id: str) -> None:
+        """Add the ``rows_of`` the lines."""
+        if not self._is_loaded(load_id):
+            self._write(self.rows_of(lines), load_id)
 
-    def append(self, lines: DataFrame, load_id: str, schema: StructType | None = None) -> None:
-        """Add one row for each line that is not blank. A bad line is kept whole in ``_rescued_data``.
+    def append_run_by_run(self, lines: DataFrame, load_id: str) -> None:
+        """``append``, but one run after another, each under the schema as it stands after that run.
 
-        The stored schema is first widened to hold the lines; pass the wider ``schema`` if it is known already.
+        A run that adds no field shares a write with the one before, so a long history needs few of them. The run is
+        read off the path, so each write opens its own files only.
         """
         if self._is_loaded(load_id):
             return
-        schema = schema or evolve_schema(self.record_schema(), lines)
-        self._schemas.save(schema)
-        parsed = parse_lines(lines, schema).withColumn("parsed", F.col("parsed").cast(self.column_schema(schema)))
-        rescued = "IF(fault IS NULL, NULL, line_text) AS _rescued_data"
-        self._write(parsed.selectExpr("parsed.*", "run_ts", "source_file", rescued), load_id)
+        versions = schema_versions(self.record_schema(), lines)
+        with files.appearing_at(self.lake.spark, self._folder(load_id)) as draft:
+            for start, end in pairwise([*versions, datetime.max]):
+                run = f"coalesce(run_ts, {sql_time(datetime.min)})"
+                runs = lines.where(f"{run} >= {sql_time(start)} AND {run} < {sql_time(end)}")
+                self._parsed(runs, versions[start]).write.save(draft, self.lake.file_format, "append")
+            for schema in versions.values():
+                self._schemas.save(schema)
 
     def import_history(self, records: DataFrame) -> None:
         """Start the table with a copy of records that were loaded elsewhere. A second call does nothing."""
@@ -69,14 +94,21 @@ class BronzeTable:
 
     def read(self) -> DataFrame:
         """All loads under the current schema, which the catalog entry is brought up to as well."""
-        self.lake.register(BRONZE_PLAYERS, StructType([*self.column_schema(), *StructType.fromDDL(_LINEAGE)]))
-        return self.lake.read(BRONZE_PLAYERS)
+        self.lake.register(self._table, StructType([*self.column_schema(), *self._lineage]))
+        return self.lake.read(self._table)
+
+    def _parsed(self, lines: DataFrame, schema: StructType) -> DataFrame:
+        parsed = parse_lines(lines, schema).withColumn("parsed", F.col("parsed").cast(self.column_schema(schema)))
+        rescued = "IF(fault IS NULL, NULL, line_text) AS _rescued_data"
+        loaded_at = f"{sql_time(utc_now())} AS loaded_at"
+        return parsed.selectExpr("parsed.*", "provenance.*", "run_ts", loaded_at, "source_file", rescued)
 
     def _folder(self, load_id: str) -> str:
-        return f"{self.lake.location(BRONZE_PLAYERS)}/load_id={load_id}"
+        return f"{self.lake.location(self._table)}/load_id={load_id}"
 
     def _is_loaded(self, load_id: str) -> bool:
-        return files.is_committed(self.lake.spark, self._folder(load_id))
+        return files.exists(self.lake.spark, self._folder(load_id))
 
     def _write(self, rows: DataFrame, load_id: str) -> None:
-        rows.write.save(self._folder(load_id), self.lake.file_format, "overwrite")
+        with files.appearing_at(self.lake.spark, self._folder(load_id)) as draft:
+            rows.write.save(draft, self.lake.file_format)

@@ -1,14 +1,16 @@
-"""The input tables of a data folder, each a Parquet file or folder called ``<table>.parquet``."""
+"""The input tables of a job: those of a data folder, each called ``<table>.parquet``, or a lakehouse's own."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from scoutlake.domain.record import record_schema
 from scoutlake.domain.target import SCORE_INPUTS
+from scoutlake.sources.lakehouse import BRONZE
 
 RAW_PLAYERS = "raw_players"
 
@@ -40,23 +42,42 @@ SCHEMAS = {
 }
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where ``table`` lies in a data folder."""
-    return f"{data_dir}/{table}.parquet"
+class LakeSource(NamedTuple):
+    """The Parquet lakehouse at ``root`` as input: the records that it loaded and the pages that it fetched.
+
+    With ``stored_silver``, jobs that start from the silver rows read the stored table of all leagues, which spares
+    each of them a pass over the whole history.
+    """
+
+    root: str
+    stored_silver: bool = False
+
+
+# The path of a data folder, or a lakehouse.
+Source = str | LakeSource
 
 
-def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def table_path(data_dir: Source, table: str) -> str:
+    """Where ``table`` lies."""
+    return f"{data_dir.root}/{BRONZE}/{table}" if isinstance(data_dir, LakeSource) else f"{data_dir}/{table}.parquet"
+
+
+def read_table(spark: SparkSession, data_dir: Source, table: str) -> DataFrame:
     """One whole input table."""
     if table == RAW_PLAYERS:
         return read_records(spark, data_dir)
-    return spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table))
+    return _read(spark, table_path(data_dir, table), StructType.fromDDL(SCHEMAS[table]))
 
 
-def read_records(spark: SparkSession, data_dir: str, paths: Iterable[str] | None = None) -> DataFrame:
+def read_records(spark: SparkSession, data_dir: Source, paths: Iterable[str] | None = None) -> DataFrame:
     """The bronze records, narrowed to the nested ``paths`` if any are given.
 
     Spark cannot prune several fields of an exploded array by itself. Narrowing the schema here is what
     keeps a job that needs five of the record's fifty columns from reading them all.
     """
     schema = StructType(StructType.fromDDL(SCHEMAS[RAW_PLAYERS]).fields + record_schema(paths).fields)
-    return spark.read.schema(schema).parquet(table_path(data_dir, RAW_PLAYERS))
+    return _read(spark, table_path(data_dir, RAW_PLAYERS), schema)
+
+
+def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).selectExpr(*schema.names)

@@ -18,11 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_committed(spark: SparkSession, folder: str) -> bool:
-    """Whether a Spark write to ``folder`` ran to its end."""
-    return exists(spark, f"{folder}/_SUCCESS")
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents if they are missing."""
     system, location = _locate(spark, folder)

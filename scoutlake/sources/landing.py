@@ -2,43 +2,74 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from scoutlake.checkpoints import materialize_counted, materialize_measured
+from scoutlake.functions.columns import cast_numeric
 from scoutlake.functions.json import array_texts
-from scoutlake.functions.times import format_stamp, parse_stamp, sql_time
+from scoutlake.functions.sql import sql_text
+from scoutlake.functions.times import format_stamp, parse_stamp
+from scoutlake.operators.joins import broadcast_if_small
+from scoutlake.operators.ranking import running_total
 from scoutlake.sources import files
 from scoutlake.sources.lakehouse import Lakehouse
 
+# What an envelope says about the record in it.
+PROVENANCE = "record_id bigint, run_id bigint, roster_team_id bigint, roster_season int, page int"
+
 _ORIGIN = ["origin", "run_ts"]
+_PAGE = ["run_id", "team_id", "page"]
 _MANIFEST = "_manifest/origins"
+_BEFORE_PROVENANCE, _BEFORE_RECORD = '{"_provenance":', ',"_record":'
+_IDS_PER_DELIVERY = 1 << 42
 
 
 class LandingZone:
-    """Lines in ``landing/delivery_<n>/run_stamp=<yyyyMMdd_HHmmss>/``, in as few files as there are tasks.
+    """Lines in ``<name>/delivery-<n>-<first run>-<last run>/run_stamp=<yyyyMMdd_HHmmss>/``, in few files.
 
     A delivery is written under a hidden name and renamed when complete, so readers never see half of one.
     It includes a manifest of the pages or files that its lines came from; those are never landed again.
     Nothing is ever changed or removed.
     """
 
-    def __init__(self, lake: Lakehouse):
+    def __init__(self, lake: Lakehouse, name: str = "landing"):
         self._spark = lake.spark
-        self.folder = lake.path("landing")
+        self.folder = lake.path(name)
         files.make_folder(self._spark, self.folder)
 
-    def land_pages(self, pages: DataFrame) -> None:
-        """Land each element of the ``response`` array of accepted pages as one line."""
-        origin = "concat_ws('/', run_id, team_id, page) AS origin"
-        self._deliver(pages.selectExpr(origin, "run_ts", f"{array_texts('body', 'response')} AS lines"))
-
-    def land_lines(self, lines: DataFrame) -> None:
-        """Land, unchanged, the ``line_text`` of whole files that are named by ``file_path``."""
-        self._deliver(lines.selectExpr("file_path AS origin", "run_ts", "array(line_text) AS lines"))
-
-    def read(self) -> DataFrame:
-        """All landed lines, as ``run_ts``, ``source_file`` and ``line_text``."""
-        return _with_lineage(self._spark.read.text(self.folder, recursiveFileLookup=True))
+    def land_pages(self, pages: DataFrame, envelopes: bool = True) -> None:
+        """Land each element of the ``response`` array of stored, accepted pages as one line.
+
+        Many pages share a file, so its name cannot tell where a record came from. Each is therefore put in an
+        envelope with its ``PROVENANCE``. Its ``record_id`` rises with the delivery, and then with run, team, page and
+        place on the page. Bare records, without ``envelopes``, suit other readers of the folder.
+        """
+        deliveries, lines = self._deliveries(), array_texts("body", "response")
+        if envelopes:
+            sizes, page_count = materialize_counted(pages.select(*_PAGE, "records"))
+            numbered = running_total(sizes, _PAGE, "records", name="last_record", row_count=page_count)
+            pages = pages.join(broadcast_if_small(numbered.drop("records"), page_count), _PAGE)
+            provenance = f"""struct({_next_number(deliveries) * _IDS_PER_DELIVERY} + last_record - records + place AS record_id,
+                run_id, team_id AS roster_team_id, {cast_numeric("season")} AS roster_season, page)"""
+            parts = f"{sql_text(_BEFORE_PROVENANCE)}, to_json({provenance}), {sql_text(_BEFORE_RECORD)}, line, '}}'"
+            lines = f"transform({lines}, (line, place) -> concat({parts}))"
+        origin = f"concat_ws('/', {', '.join(_PAGE)}) AS origin"
+        self._deliver(pages.selectExpr(origin, "run_ts", f"{lines} AS lines"), deliveries)
+
+    def land_lines(self, lines: DataFrame, apart_by: Sequence[str] = ()) -> None:
+        """Land, unchanged, the ``line_text`` of whole files that are named by ``file_path``.
+
+        Each value of the columns ``apart_by`` gets a folder of its own in the delivery.
+        """
+        items = lines.selectExpr("file_path AS origin", "run_ts", "array(line_text) AS lines", *apart_by)
+        self._deliver(items, self._deliveries(), apart_by)
+
+    def read(self, paths: Sequence[str] = ()) -> DataFrame:
+        """All landed lines, or those of some files: ``run_ts``, ``source_file``, ``provenance`` and ``line_text``."""
+        return _with_lineage(self._spark.read.text(list(paths) or self.folder, recursiveFileLookup=True))
 
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The lines of ``read`` as a stream of files."""
@@ -47,31 +78,46 @@ class LandingZone:
             reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
         return _with_lineage(reader.text(self.folder, recursiveFileLookup=True))
 
-    def _deliver(self, items: DataFrame) -> None:
-        measures = {"origins": "count(*)", "first": "min(run_ts)", "last": "max(run_ts)"}
+    def _deliveries(self) -> list[list[str]]:
+        """The parts of each delivery's name."""
+        return [name.split("-") for name in files.list_names(self._spark, self.folder) if name.startswith("delivery-")]
+
+    def _deliver(self, items: DataFrame, deliveries: list[list[str]], apart_by: Sequence[str] = ()) -> None:
+        measures = {"origins": "count(*)", "first": format_stamp("min(run_ts)"), "last": format_stamp("max(run_ts)")}
         origins, offered = materialize_measured(items.select(*_ORIGIN).distinct(), measures)
         if not offered["origins"]:
             return
-        deliveries = [name for name in files.list_names(self._spark, self.folder) if name.startswith("delivery_")]
-        if deliveries:
-            manifests = [f"{self.folder}/{name}/{_MANIFEST}" for name in deliveries]
-            same_runs = f"run_ts BETWEEN {sql_time(offered['first'])} AND {sql_time(offered['last'])}"
-            earlier = self._spark.read.schema(origins.schema).parquet(*manifests).where(same_runs)
+        # Only a delivery of the same runs can hold these lines already, and its name tells.
+        same_runs = [name for name in deliveries if name[2] <= offered["last"] and name[3] >= offered["first"]]
+        if same_runs:
+            manifests = [f"{self.folder}/{'-'.join(name)}/{_MANIFEST}" for name in same_runs]
+            earlier = self._spark.read.schema(origins.schema).parquet(*manifests)
             repeated, repeats = materialize_counted(origins.join(earlier, _ORIGIN, "semi"))
             if repeats == offered["origins"]:
                 return
             if repeats:
                 items, origins = (df.join(repeated, _ORIGIN, "anti") for df in (items, origins))
 
-        number = int(deliveries[-1].removeprefix("delivery_")) + 1 if deliveries else 1
-        lines = items.selectExpr(f"{format_stamp('run_ts')} AS run_stamp", "explode_outer(lines) AS line")
-        with files.appearing_at(self._spark, f"{self.folder}/delivery_{number:08d}") as draft:
-            lines.where("line IS NOT NULL").write.partitionBy("run_stamp").text(draft)
+        name = f"delivery-{_next_number(deliveries):08d}-{offered['first']}-{offered['last']}"
+        lines = items.selectExpr(*apart_by, f"{format_stamp('run_ts')} AS run_stamp", "explode_outer(lines) AS line")
+        with files.appearing_at(self._spark, f"{self.folder}/{name}") as draft:
+            lines.where("line IS NOT NULL").write.partitionBy(*apart_by, "run_stamp").text(draft)
             origins.write.parquet(f"{draft}/{_MANIFEST}")
 
 
+def _next_number(deliveries: list[list[str]]) -> int:
+    return int(deliveries[-1][1]) + 1 if deliveries else 1
+
+
 def _with_lineage(text: DataFrame) -> DataFrame:
     stamp = r"regexp_extract(_metadata.file_path, r'(\d{8}_\d{6}(\.\d+)?)(/[^/]*|\.json)$')"
-    return text.selectExpr(
-        f"{parse_stamp(stamp)} AS run_ts", "_metadata.file_path AS source_file", "value AS line_text"
+    line = F.col("value")
+    split = F.when(line.startswith(_BEFORE_PROVENANCE) & line.endswith("}"), F.instr(line, _BEFORE_RECORD))
+    provenance = line.substr(F.lit(len(_BEFORE_PROVENANCE) + 1), split - len(_BEFORE_PROVENANCE) - 1)
+    record = line.substr(split + len(_BEFORE_RECORD), F.length(line) - split - len(_BEFORE_RECORD))
+    return text.select(
+        F.expr(f"{parse_stamp(stamp)} AS run_ts"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.when(split > 0, F.from_json(provenance, PROVENANCE)).alias("provenance"),
+        F.when(split > 0, record).otherwise(line).alias("line_text"),
     )

@@ -25,10 +25,11 @@ _PAGE = [*_TEAM, "page"]
 
 
 class Rosters(NamedTuple):
-    """How reading went for each run and team, and the accepted answers with their bodies, each once."""
+    """How reading went for each run and team, each accepted answer once, and the requests that each page took."""
 
     outcomes: DataFrame
     accepted_pages: DataFrame
+    asked: DataFrame
 
 
 def read_rosters(pages: DataFrame, teams: DataFrame | None = None) -> Rosters:
@@ -52,8 +53,8 @@ def read_rosters(pages: DataFrame, teams: DataFrame | None = None) -> Rosters:
         "records": "coalesce(sum(records), 0)",
     }
     request = ["request_id", "run_id"]
-    accepted_pages = dedup_by_key(pages, request).join(asked.select(request), request)
-    return Rosters(grouped_summary(asked, _TEAM, totals), accepted_pages)
+    accepted_pages = dedup_by_key(pages, request).join(asked.select(*request, "records"), request)
+    return Rosters(grouped_summary(asked, _TEAM, totals), accepted_pages, asked.select(*_PAGE, "requests"))
 
 
 def _page_verdicts(answers: DataFrame) -> DataFrame:

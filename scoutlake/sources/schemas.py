@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoutlake.functions.json import is_json_object
-from scoutlake.session import session_settings
+from scoutlake.functions.json import json_objects
+from scoutlake.session import in_own_session
 from scoutlake.sources import files
 from scoutlake.sources.lakehouse import Lakehouse
 
@@ -68,8 +68,8 @@ def infer_schema(lines: DataFrame) -> T.StructType:
 
     Integers are bigint, other numbers double. A path with mixed kinds of value, or only nulls, is a string.
     """
-    with session_settings(lines.sparkSession, _AS_JSON_SEES_KEYS):
-        shape = _records(lines).selectExpr("schema_of_variant_agg(value)").first()[0]
+    with in_own_session(lines, _AS_JSON_SEES_KEYS) as isolated:
+        shape = json_objects(isolated, "line_text", "value").selectExpr("schema_of_variant_agg(value)").first()[0]
     schema = _settle(_parse_shape(shape), only_nulls=T.StringType())
     return schema if isinstance(schema, T.StructType) else T.StructType()
 
@@ -121,14 +121,10 @@ def is_filled(value: Column, steps: Steps) -> Column:
     return is_filled(value[steps[0]], steps[1:])
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    return lines.where(is_json_object("line_text")).withColumn("value", F.try_parse_json("line_text"))
-
-
 def _shapes_by_run(lines: DataFrame, steps: Steps, container: T.DataType) -> list[tuple[datetime, T.DataType]]:
     """The distinct shapes that runs have at ``steps``, each with its first run, as parts of a whole record."""
-    with session_settings(lines.sparkSession, _AS_JSON_SEES_KEYS):
-        values = _containers_at(_records(lines), steps, container)
+    with in_own_session(lines, _AS_JSON_SEES_KEYS) as isolated:
+        values = _containers_at(json_objects(isolated, "line_text", "value"), steps, container)
         per_run = values.groupBy("run_ts").agg(F.expr("schema_of_variant_agg(value) AS shape"))
         distinct = per_run.groupBy("shape").agg(F.expr("min(run_ts) AS run_ts")).collect()
     return [(row.run_ts or datetime.min, _nest(_parse_shape(row.shape), steps)) for row in distinct]

@@ -1,7 +1,6 @@
 """Calling the live service from Spark tasks, under one rate limit that all of them share.
 
-The frames made here send their requests each time they are computed. Write them to a table once and work
-from that table.
+The frames made here send their requests each time they are computed. ``RequestLog`` stores them, once.
 """
 
 from __future__ import annotations
@@ -14,9 +13,10 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
-from itertools import count, islice
+from itertools import islice
 from typing import Any
 from urllib import parse, request
+from urllib.error import HTTPError
 
 import pyarrow as pa
 from pyspark import TaskContext, cloudpickle
@@ -32,62 +32,95 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # Takes an endpoint (leagues, teams or players) and its parameters, and returns the body of the answer.
 Fetch = Callable[[str, Mapping[str, Any]], str | None]
 
+# What the service allows one account.
+REQUESTS_PER_DAY = 100
+REQUESTS_PER_MINUTE = 10
+
 _ROWS_PER_BATCH = 256
+_KEY_REFUSED = (401, 403)
+# What is logged of each attempt. After it, next_page is still to be asked for, unless it is null.
+_ATTEMPT = (
+    "request_id bigint, requested_at timestamp_ntz, body string, failure string, refused boolean, given_up boolean, "
+    "page int, next_page int, pages_expected bigint"
+)
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How hard the service may be driven. The defaults stay under a limit of ten requests a minute."""
+    """How hard an account may drive the service. The defaults stay within ten requests a minute and 100 a day.
+
+    Answers are stored after every ``rows_per_wave`` lookups or teams; raise that where requests are plentiful.
+    """
 
     seconds_per_request: float = 7.0
     seconds_before_retry: float = 15.0
     max_retries: int = 3
     workers: int = 4
+    requests_per_day: int | None = REQUESTS_PER_DAY
+    rows_per_wave: int = 8
+    account_id: int = 1
+
+
+@dataclass(frozen=True)
+class Access:
+    """What the workers of one wave share: the ids from ``next_request_id`` on, and an ``allowance`` of requests."""
+
+    fetch: Fetch
+    pace: Pace
+    next_request_id: int = 1
+    allowance: int | None = None
 
 
 class Client:
     """One worker's share of the service.
 
     Clock time is divided into turns that go to the workers in rotation, and a worker sends only on its own
-    turns. The overall rate therefore holds without coordination, whenever tasks start or are restarted.
+    turns. The overall rate therefore holds without coordination, whenever tasks start or are restarted. Request ids
+    and the allowance are dealt out in the same way. A worker falls silent when its share is spent or its key refused.
     """
 
-    def __init__(self, fetch: Fetch, pace: Pace, worker: int):
-        self._fetch = fetch
-        self._pace = pace
-        self._worker = worker
+    def __init__(self, access: Access, worker: int):
+        self._access, self._pace, self._worker = access, access.pace, worker
         self._last_turn = -1
-        self._request_ids = count((worker << 40) + 1)
+        self._ticket = worker
+        self._refused = False
 
     def ask(self, endpoint: str, parameters: Mapping[str, Any]) -> list[dict[str, Any]]:
         """Every attempt at one request, until an answer is final or the retries are used up."""
-        attempts = [self._attempt(endpoint, parameters)]
-        while len(attempts) <= self._pace.max_retries and not _is_final(attempts[-1]["answer"]):
-            time.sleep(self._pace.seconds_before_retry)
-            attempts.append(self._attempt(endpoint, parameters))
+        attempts: list[dict[str, Any]] = []
+        while self._may_send() and not (attempts and (attempts[-1]["given_up"] or attempts[-1]["next_page"] is None)):
+            if attempts:
+                time.sleep(self._pace.seconds_before_retry)
+            attempt = self._attempt(endpoint, parameters)
+            final = _is_final(attempt["answer"])
+            given_up = not final and len(attempts) == self._pace.max_retries
+            attempts.append(attempt | {"next_page": None if final else parameters.get("page", 1), "given_up": given_up})
         return attempts
 
-    def roster(self, team_id: int, season: str) -> Iterator[dict[str, Any]]:
-        """Every attempt at one team's pages, up to the total that page 1 announces."""
-        page = total = 1
-        while page <= total:
-            attempts = self.ask("players", {"team": team_id, "season": season, "page": page})
-            yield from (attempt | {"page": page} for attempt in attempts)
+    def roster(self, team_id: int, season: str, next_page: int = 1, pages_expected: int = 1) -> Iterator[dict[str, Any]]:
+        """Every attempt at one team's pages from ``next_page`` on, up to the total that page 1 announces."""
+        while attempts := self.ask("players", {"team": team_id, "season": season, "page": (page := next_page)}):
             answer = attempts[-1]["answer"]
-            if answer is None or _has_errors(answer):
+            if answer is not None and not _has_errors(answer):
+                pages_expected = _announced_pages(answer) if page == 1 else pages_expected
+                attempts[-1]["next_page"] = page + 1 if page < pages_expected else None
+            yield from (attempt | {"page": page, "pages_expected": pages_expected} for attempt in attempts)
+            if (next_page := attempts[-1]["next_page"]) != page + 1:
                 return
-            if page == 1:
-                total = _announced_pages(answer)
-            page += 1
+
+    def _may_send(self) -> bool:
+        return not self._refused and (self._access.allowance is None or self._ticket < self._access.allowance)
 
     def _attempt(self, endpoint: str, parameters: Mapping[str, Any]) -> dict[str, Any]:
         self._wait_for_turn()
-        sent = {"request_id": next(self._request_ids), "requested_at": datetime.now(UTC).replace(tzinfo=None)}
+        request_id, self._ticket = self._access.next_request_id + self._ticket, self._ticket + self._pace.workers
+        sent = {"request_id": request_id, "requested_at": datetime.now(UTC).replace(tzinfo=None)}
         try:
-            body = self._fetch(endpoint, parameters)
-        except (OSError, HTTPException):
-            body = None
-        return sent | {"body": body, "answer": _json_object(body)}
+            body, failure = self._access.fetch(endpoint, parameters), None
+        except (OSError, HTTPException) as error:
+            body, failure = None, f"{type(error).__name__}: {error}"
+            self._refused = isinstance(error, HTTPError) and error.code in _KEY_REFUSED
+        return sent | {"body": body, "answer": _json_object(body), "failure": failure, "refused": self._refused}
 
     def _wait_for_turn(self) -> None:
         seconds, workers = self._pace.seconds_per_request, self._pace.workers
@@ -108,42 +141,42 @@ def http_fetch(base_url: str, headers: Mapping[str, str], timeout: float = 30.0)
     return fetch
 
 
-def lookup_scan(
-    rows: DataFrame, endpoint: str, parameters: Mapping[str, str], fetch: Fetch, pace: Pace
-) -> DataFrame:
-    """Ask ``endpoint`` once per row and append the last attempt's ``requested_at`` and ``body``.
-
-    ``parameters`` maps each request parameter to the column that holds its value.
-    """
+def lookup_scan(rows: DataFrame, access: Access, endpoint: str, parameters: Mapping[str, str]) -> DataFrame:
+    """Ask ``endpoint`` for each row and log every attempt. ``parameters`` names the column behind each parameter."""
 
     def look_up(client: Client, row: dict[str, Any]) -> list[dict[str, Any]]:
-        return client.ask(endpoint, {name: row[column] for name, column in parameters.items()})[-1:]
+        return client.ask(endpoint, {name: row[column] for name, column in parameters.items()})
 
-    return _scan(rows, look_up, "requested_at timestamp_ntz, body string", fetch, pace)
+    return _scan(rows, look_up, access)
 
 
-def paged_scan(teams: DataFrame, fetch: Fetch, pace: Pace) -> DataFrame:
+def paged_scan(teams: DataFrame, access: Access) -> DataFrame:
     """Read the roster of each row's ``team_id`` and ``season``, and log every request with its answer.
 
-    A team that keeps failing is given up and stops no other. ``read_rosters`` tells from the log how each
-    team ended and which pages to keep.
+    A row may say where to ``resume``. A team that keeps failing is given up and stops no other. ``read_rosters``
+    tells from the log how each team ended and which pages to keep.
     """
-    columns = "request_id bigint, requested_at timestamp_ntz, page int, body string"
-    return _scan(teams, lambda client, row: client.roster(row["team_id"], row["season"]), columns, fetch, pace)
+
+    def read(client: Client, row: dict[str, Any]) -> Iterator[dict[str, Any]]:
+        return client.roster(row["team_id"], row["season"], **(row.get("resume") or {}))
+
+    return _scan(teams, read, access)
 
 
-def _scan(rows: DataFrame, requests_for: Callable, new_columns: str, fetch: Fetch, pace: Pace) -> DataFrame:
-    schema = StructType(rows.schema.fields + StructType.fromDDL(new_columns).fields)
-    arrow_schema = to_arrow_schema(schema)
+def _scan(rows: DataFrame, requests_for: Callable, access: Access) -> DataFrame:
+    """Deal one wave's rows out from the first worker on, who also holds the first ticket of any allowance."""
+    schema = StructType(rows.schema.fields + StructType.fromDDL(_ATTEMPT).fields)
+    arrow_schema, workers = to_arrow_schema(schema), access.pace.workers
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        client = Client(fetch, pace, TaskContext.get().partitionId())
+        client = Client(access, TaskContext.get().partitionId())
         inputs = (row for batch in batches for row in batch.to_pylist())
         logged = (row | attempt for row in inputs for attempt in requests_for(client, row))
         while chunk := list(islice(logged, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(chunk, arrow_schema)
 
-    return rows.repartition(pace.workers).mapInArrow(work, schema)
+    dealt = rows.selectExpr("*", f"int(monotonically_increasing_id() % {1 << 33} % {workers}) AS _worker")
+    return dealt.repartitionById(workers, "_worker").drop("_worker").mapInArrow(work, schema)
 
 
 def _json_object(body: str | None) -> dict[str, Any] | None:
@@ -165,4 +198,4 @@ def _is_final(answer: Mapping[str, Any] | None) -> bool:
 def _announced_pages(answer: Mapping[str, Any]) -> int:
     paging = answer.get("paging")
     total = paging.get("total") if isinstance(paging, dict) else None
-    return total if isinstance(total, int) else 1
+    return total if isinstance(total, int) and 0 < total < 2**63 else 1

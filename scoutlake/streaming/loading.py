@@ -10,7 +10,7 @@ from scoutlake.streaming.drain import FILES_PER_BATCH, drain_available
 
 
 def ingest_incremental(
-    landing: LandingZone, bronze: BronzeTable, max_files_per_batch: int = FILES_PER_BATCH
+    landing: LandingZone, bronze: BronzeTable, max_files_per_batch: int = FILES_PER_BATCH, run_by_run: bool = False
 ) -> DataFrame:
     """Append the files that no earlier call has loaded, and return the whole bronze table.
 
@@ -21,7 +21,8 @@ def ingest_incremental(
 
     def load(lines: DataFrame, batch_id: int) -> None:
         stream_id = lines.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        bronze.append(lines, f"{stream_id}-{batch_id:08d}")
+        append = bronze.append_run_by_run if run_by_run else bronze.append
+        append(lines, f"{stream_id}-{batch_id:08d}")
 
     drain_available(bronze.lake, "ingest_bronze", landing.stream(max_files_per_batch), load)
     return bronze.read()

@@ -25,7 +25,7 @@ from scoutlake.plans.ingestion import bad_lines
 from scoutlake.plans.inputs import read_bronze
 from scoutlake.session import run_together
 from scoutlake.sources.bronze import parse_lines
-from scoutlake.sources.dataset import RAW_PLAYERS, read_table, table_path
+from scoutlake.sources.dataset import RAW_PLAYERS, Source, read_table, table_path
 from scoutlake.sources.keyed_table import KeyedTable
 from scoutlake.sources.lakehouse import AUDIT, GOLD, SILVER, Lakehouse, Table
 from scoutlake.sources.landing import LandingZone
@@ -44,7 +44,7 @@ _BY_LANDING_ORDER = ("run_ts", "file_path", "line_no", "entry_no")
 
 
 def stream_players_cleaned(
-    spark: SparkSession, data_dir: str, lake: Lakehouse | None = None, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Keep a silver table current straight from the stream of landed lines, with a quarantine for bad ones."""
     lake = lake or Lakehouse.scratch(spark)
@@ -72,7 +72,7 @@ def stream_players_cleaned(
 
 def stream_team_contribution(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     league_id: int = DEFAULT_TARGET.league_id,
     lake: Lakehouse | None = None,
     files_per_batch: int = FILES_PER_BATCH,
@@ -113,7 +113,7 @@ def stream_team_contribution(
 
 def stream_qualification_alerts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     min_minutes: int = MIN_MINUTES,
     lake: Lakehouse | None = None,
     files_per_batch: int = FILES_PER_BATCH,
@@ -135,7 +135,7 @@ def stream_qualification_alerts(
 
 def stream_quality_counts(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     rules: Sequence[Rule] = SILVER_RULES,
     lake: Lakehouse | None = None,
     files_per_batch: int = FILES_PER_BATCH,
@@ -149,7 +149,7 @@ def stream_quality_counts(
 
 def stream_load_freshness(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     late_after_seconds: int = 86_400,
     lake: Lakehouse | None = None,
     files_per_batch: int = FILES_PER_BATCH,
@@ -170,7 +170,7 @@ def stream_load_freshness(
     return _monitor(lake, grouped_summary(records, ["load_date"], measures), LOAD_FRESHNESS)
 
 
-def stream_landing_health(spark: SparkSession, data_dir: str, lake: Lakehouse | None = None) -> DataFrame:
+def stream_landing_health(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:
     """Watch the landing folder itself and count each run's malformed and ill-typed lines before they load."""
     lake = lake or Lakehouse.scratch(spark)
     landing = LandingZone(lake)
@@ -180,7 +180,7 @@ def stream_landing_health(spark: SparkSession, data_dir: str, lake: Lakehouse |
     return _monitor(lake, grouped_summary(lines, ["run_ts"], measures), LANDING_HEALTH)
 
 
-def _stream_records(spark: SparkSession, data_dir: str, columns: Sequence[str], files_per_batch: int) -> DataFrame:
+def _stream_records(spark: SparkSession, data_dir: Source, columns: Sequence[str], files_per_batch: int) -> DataFrame:
     bronze = read_bronze(spark, data_dir, columns)
     needed = [name for name in bronze.columns if name in ("run_ts", "record_id", "player", "statistics")]
     return stream_table(spark, table_path(data_dir, RAW_PLAYERS), bronze.select(needed).schema, files_per_batch)

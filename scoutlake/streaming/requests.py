@@ -19,7 +19,7 @@ from scoutlake.operators.dedup import dedup_by_key
 from scoutlake.operators.joins import join_on
 from scoutlake.operators.summaries import grouped_summary
 from scoutlake.operators.timeline import first_following, merge_spans, sessionize
-from scoutlake.sources.dataset import read_table, table_path
+from scoutlake.sources.dataset import Source, read_table, table_path
 from scoutlake.sources.keyed_table import KeyedTable
 from scoutlake.sources.lakehouse import AUDIT, Lakehouse, Table
 from scoutlake.sources.responses import ACCEPTED, RETRIED, classify_answers
@@ -74,7 +74,7 @@ def retry_recoveries(answers: DataFrame, within_seconds: int, wanted: str = "tru
 
 def stream_request_windows(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     minutes: int = 5,
     lake: Lakehouse | None = None,
     files_per_batch: int = FILES_PER_BATCH,
@@ -95,7 +95,7 @@ def stream_request_windows(
 
 def stream_extraction_sessions(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     gap_seconds: int = 60,
     lake: Lakehouse | None = None,
     files_per_batch: int = FILES_PER_BATCH,
@@ -132,7 +132,7 @@ def stream_extraction_sessions(
 
 def stream_retry_recovery(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: Source,
     within_seconds: int = 300,
     lake: Lakehouse | None = None,
     files_per_batch: int = FILES_PER_BATCH,
@@ -155,7 +155,7 @@ def stream_retry_recovery(
     return table.read(_numbered(retry_recoveries(answers, within_seconds), 0).schema).drop("batch_id", "day")
 
 
-def _stream_requests(spark: SparkSession, data_dir: str, files_per_batch: int, *columns: str) -> DataFrame:
+def _stream_requests(spark: SparkSession, data_dir: Source, files_per_batch: int, *columns: str) -> DataFrame:
     schema = read_table(spark, data_dir, "player_pages").select("request_id", "requested_at", *columns).schema
     requests = stream_table(spark, table_path(data_dir, "player_pages"), schema, files_per_batch)
     return requests.selectExpr("*", "date(requested_at) AS day")

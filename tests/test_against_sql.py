@@ -6,6 +6,7 @@ import pytest
 
 from scoutlake.cli import jobs
 from scoutlake.portable_sql import statement, statement_names
+from scoutlake.sources.dataset import LakeSource
 from tests.compare import assert_matches_sql, run_sql
 
 JOBS = jobs()
@@ -13,6 +14,10 @@ STATED = sorted(statement_names() & JOBS.keys())
 MAIN_PATH = ["preflight_targets", "extract_player_pages", "players_cleaned", "player_ranking", "daily_refresh"]
 WITH_NOTHING_TO_DO = [
     "service_to_bronze",
+    "extract_within_quota",
+    "ingest_per_league_season",
+    "quality_history",
+    "players_cleaned",
     "infer_json_schema",
     "quality_report",
     "global_player_ranking",
@@ -37,7 +42,7 @@ def test_on_empty_tables(spark, data_folder, name):
 def test_jobs_can_start_from_a_stored_silver_table(spark, awkward_dir, lake):
     JOBS["players_cleaned_all_leagues"](spark, awkward_dir, lake)
     for name in ("player_ranking", "player_season_totals"):
-        assert_matches_sql(JOBS[name](spark, lake.root), statement(name), awkward_dir)
+        assert_matches_sql(JOBS[name](spark, LakeSource(lake.root, stored_silver=True)), statement(name), awkward_dir)
 
 
 @pytest.mark.parametrize("name", MAIN_PATH)

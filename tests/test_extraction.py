@@ -4,16 +4,20 @@ from __future__ import annotations
 
 import io
 import json
+from dataclasses import replace
 from itertools import pairwise
+from urllib.error import HTTPError
 
 import pytest
 
 from scoutlake import cli
 from scoutlake.operators.quality import QualityError
-from scoutlake.plans import extraction, publishing
+from scoutlake.plans import extraction, ingestion, publishing, quotas
+from scoutlake.session import small_frame
 from scoutlake.sources import service
-from scoutlake.sources.service import Client, Pace
-from tests.builders import answer, entry, league_lookup, page_request, record, team_lookup
+from scoutlake.sources.request_log import LEAGUE_LOOKUPS, PAGE_REQUESTS, QuotaSpent, ServiceError
+from scoutlake.sources.service import Access, Client, Pace
+from tests.builders import RUN, answer, entry, league_lookup, page_request, record, team_lookup
 
 CAP = answer(errors={"plan": "Page parameter is above 3."})
 BUSY = answer(errors={"rateLimit": "Slow down."})
@@ -73,11 +77,12 @@ def test_a_client_retries_a_bounded_number_of_times():
             raise reply
         return reply
 
-    assert [attempt["page"] for attempt in Client(fetch, NO_WAITING, 0).roster(7, "2024")] == [1, 1, 1, 2, 2, 2]
+    client = Client(Access(fetch, NO_WAITING), 0)
+    assert [attempt["page"] for attempt in client.roster(7, "2024")] == [1, 1, 1, 2, 2, 2]
 
 
 def test_a_client_stops_at_the_page_cap():
-    client = Client(lambda _, asked: CAP if asked["page"] > 3 else answer(total=9), NO_WAITING, 0)
+    client = Client(Access(lambda _, asked: CAP if asked["page"] > 3 else answer(total=9), NO_WAITING), 0)
     assert [attempt["page"] for attempt in client.roster(7, "2024")] == [1, 2, 3, 4]
 
 
@@ -100,7 +105,7 @@ def test_workers_share_the_rate_limit_whenever_they_start(monkeypatch):
 
     for worker, started in enumerate([1000.0, 1000.0, 1033.3]):
         clock.now = started
-        list(Client(fetch, Pace(workers=3), worker).roster(7, "2024"))
+        list(Client(Access(fetch, Pace(workers=3)), worker).roster(7, "2024"))
     assert min(later - earlier for earlier, later in pairwise(sorted(sent))) == pytest.approx(7)
 
 
@@ -134,3 +139,61 @@ def test_from_the_service_to_the_ranking_on_the_command_line(lake, monkeypatch):
     cli.main(["refresh", *where])
     ranking = publishing.read_gold(lake, publishing.RANKING)
     assert ranking.select("performance_rank", "player_name").collect() == [(1, "P1"), (2, "P2")]
+    cli.main(["run", "quality_report", *where])
+
+
+def teams(spark, *team_ids):
+    return small_frame(spark, [(1, team, "2024") for team in team_ids], "run_id bigint, team_id bigint, season string")
+
+
+def test_a_refused_key_is_named_after_a_single_request(spark, lake):
+    def fetch(_endpoint, _parameters):
+        raise HTTPError("https://scores.invalid/", 401, "Unauthorized", None, None)
+
+    columns = "run_id bigint, run_ts timestamp_ntz, league_name string, country string, season string"
+    with pytest.raises(ServiceError, match="access key .*401"):
+        ingestion.ingest_live(lake, small_frame(spark, [(1, RUN, "Test", "Varenia", "2024")], columns), fetch, NO_WAITING)
+    assert lake.read(LEAGUE_LOOKUPS).count() == 1
+
+
+def test_no_roster_is_an_error_and_a_failed_team_a_warning(spark, lake, caplog):
+    busy, good = BUSY, answer(record(1))
+    with pytest.raises(ServiceError, match="No roster"):
+        extraction.extract_live(lake, teams(spark, 1, 2), lambda *_: busy, NO_WAITING)
+    again = extraction.extract_live(lake, teams(spark, 1, 2), lambda _, asked: [busy, good][asked["team"] % 2], NO_WAITING)
+    assert sorted(again.outcomes.select("team_id", "outcome").collect()) == [(1, "complete"), (2, "failed")]
+    assert "Team 2 of run 1 failed" in caplog.text
+
+
+def test_a_spent_quota_lists_the_teams_left_and_a_rerun_asks_for_no_page_again(spark, lake):
+    body, pace = answer(record(1), total=3), replace(NO_WAITING, workers=1, requests_per_day=5)
+    for _ in range(2):
+        with pytest.raises(QuotaSpent, match="2 left, by run_id/team_id: 1/8; 1/9"):
+            extraction.extract_live(lake, teams(spark, 7, 8, 9), lambda *_: body, pace)
+    larger = replace(NO_WAITING, requests_per_day=9)
+    rosters = extraction.extract_live(lake, teams(spark, 7, 8, 9), lambda *_: body, larger)
+    assert rosters.outcomes.select("outcome", "pages_read").distinct().collect() == [("complete", 3)]
+    sent = lake.read(PAGE_REQUESTS).collect()
+    assert len(sent) == len({row.request_id for row in sent}) == len({(row.team_id, row.page) for row in sent}) == 9
+
+
+def test_extraction_stops_with_the_quota_and_resumes_the_next_day(spark, data_folder, lake):
+    page = answer(record(1), total=2)
+    script = [(1, 1, 1, BUSY), (1, 1, 1, page), (1, 1, 2, page), (1, 2, 2, page), (1, 3, 1, CAP), (2, 1, 1, answer())]
+    log = [page_request(body, team, number, run_id=run) for run, team, number, body in script]
+    folder = data_folder(player_pages=[*log, *log, page_request(answer(), run_id=3, account_id=2)])
+    expected = [
+        (1, 1, 1, "complete", 2, 3, 2, 1, 2, 3),
+        (1, 2, 1, "failed", 0, 0, 0, None, None, None),
+        (1, 3, 1, "capped", 0, 1, 0, 2, 2, 2),
+        (2, 1, 1, "complete", 1, 1, 0, 3, 3, 3),
+        (3, 1, 2, "complete", 1, 1, 0, 1, 1, 1),
+    ]
+    first_day = quotas.extract_within_quota(spark, folder, per_day=4, through_day=1, lake=lake)
+    assert sorted(first_day.collect()) == [expected[1], expected[4]]
+    assert sorted(lake.read(quotas.SPENT_REQUESTS).collect()) == [(1, 4, 1), (2, 3, 1)]
+    assert sorted(lake.read(quotas.TEAMS_LEFT).select("run_id", "team_id").collect()) == [(1, 1), (1, 3), (2, 1)]
+
+    assert sorted(quotas.extract_within_quota(spark, folder, per_day=4, lake=lake).collect()) == expected
+    stored = lake.read(quotas.QUOTA_PAGES).select("run_id", "page", "start_no")
+    assert sorted(stored.collect()) == [(1, 1, 1), (1, 2, 2), (2, 1, 2), (3, 1, 1)]

@@ -9,11 +9,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import PySparkException, StreamingQueryException
 
-from scoutlake.plans import extraction, ingestion, refresh
+from scoutlake.plans import audits, cleaning, extraction, history, ingestion, refresh
 from scoutlake.portable_sql import expand
 from scoutlake.sources.bronze import BRONZE_PLAYERS, BronzeTable
-from scoutlake.sources.dataset import read_table
+from scoutlake.sources.dataset import LakeSource, read_table
 from scoutlake.sources.landing import LandingZone
+from scoutlake.sources.league_seasons import LeagueSeasons
 from scoutlake.streaming.loading import ingest_incremental
 from tests.builders import RUN, answer, bronze_row, day, entry, landed_line, page_request, record
 from tests.compare import run_sql
@@ -172,3 +173,65 @@ def test_the_daily_job_is_safe_to_repeat(spark, data_folder, lake):
         ranking = refresh.daily_refresh(spark, folder, lake=lake)
         assert ranking.select("player_name", "goals_total").collect() == [("P2", 8), ("P1", 5)]
         assert lake.read(BRONZE_PLAYERS).count() == 5
+
+
+def test_a_line_cannot_pass_for_what_it_only_spells(spark, data_folder, lake):
+    # These lines are corrupted on purpose.
+    double_encoded = json.dumps({"player": {"id": 1}, "statistics": [json.dumps(entry()), entry(minutes_played=5)]})
+    breaking_out = ['{"player":{"id":1}},{}]} junk', '{"new":1},{}] junk', '{}],"pair":[{"player":{"id":1}}', '{},{"b":1}']
+    folder = data_folder(landing_lines=[landed_line(text) for text in (double_encoded, *breaking_out)])
+    assert set(ingestion.ingest_bronze(spark, folder, lake).drop("run_ts", "player_name", "age").collect()) == {
+        (1, 2, 5, double_encoded),
+        *((None, None, None, text) for text in breaking_out),
+    }
+    assert BronzeTable(lake).record_schema().names == ["player", "statistics"]
+    assert spark.conf.get("spark.sql.caseSensitive") == "false"
+
+
+def test_jobs_run_on_the_bronze_table_that_ingestion_wrote(spark, data_folder, lake):
+    def ingest(*pages):
+        logged = read_table(spark, data_folder(player_pages=list(pages)), "player_pages")
+        bronze = ingestion.load_pages(lake, extraction.store_rosters(lake, logged).accepted_pages)
+        return sorted(bronze.select("record_id", "run_id", "roster_team_id", "roster_season", "page", "player.id").collect())
+
+    hurt, twice = record(1, entry(), injured=True), [record(2, entry(goals_total=goals)) for goals in (5, 4)]
+    before = ingest(page_request(answer(twice[1]), 7, 2), page_request(answer(hurt, twice[0], total=2), 7))
+    after = ingest(page_request(answer(record(1, entry(), injured=False), 3), 7, run_id=2, run_ts=day(1)))
+    assert after[:3] == before and len({row.record_id for row in after}) == 5
+    assert [row[1:] for row in after] == [
+        (1, 7, 2024, 1, 1),
+        (1, 7, 2024, 1, 2),
+        (1, 7, 2024, 2, 2),
+        (2, 7, 2024, 1, 1),
+        (2, 7, 2024, 1, None),
+    ]
+
+    own = LakeSource(lake.root)
+    assert audits.quality_report(spark, own).select("passed", "failed").distinct().collect() == [(2, 0)]
+    assert dict(cleaning.players_cleaned_all_leagues(spark, own).select("player_id", "goals_total").collect()) == {1: 0, 2: 4}
+    assert history.injury_spells(spark, own).collect() == [(1, RUN, RUN, 1, day(1))]
+    assert history.roster_changes(spark, own).collect() == [(7, 2024, day(1), 2, "left", RUN)]
+
+
+def test_one_league_and_season_is_loaded_and_read_without_the_others(lake, lines):
+    def spoil(folder):
+        """Make the other league's files unreadable on purpose."""
+        paths = Path(urlparse(lake.path(folder)).path).glob("**/league_season=other*/*/part-*")
+        contents = {path: path.read_bytes() for path in paths}
+        for path, content in contents.items():
+            path.write_bytes(bytes(len(content)))
+        assert contents
+        return contents
+
+    store, names = LeagueSeasons(lake), ["Top 24/25/a.json", "top 24/25/a.json", "other/a.json", "a.json"]
+    store.land(lines(*(landed_line(record(number), file_path=name) for number, name in enumerate(names))))
+    spoilt = spoil("landing_by_league")
+    store.load(["Top 24/25", ""], files_per_load=1)
+    assert sorted(store.read().select("player.id").collect()) == [(0,), (3,)]
+
+    for path, content in spoilt.items():
+        path.write_bytes(content)
+    store.load()
+    assert store.read().count() == 4
+    spoil("bronze")
+    assert store.read(["top 24/25"]).select("player.id").collect() == [(1,)]

@@ -14,7 +14,7 @@ from scoutlake.operators import neighbours
 from scoutlake.operators.changes import fold_long_repeats
 from scoutlake.operators.clustering import ClusteringError, k_means
 from scoutlake.operators.graph import linked_groups
-from scoutlake.operators.ranking import rank_rows, top_ranked
+from scoutlake.operators.ranking import rank_rows, running_total, top_ranked
 from scoutlake.operators.slices import Slices
 from scoutlake.session import small_frame
 from tests.compare import assert_same_rows
@@ -60,6 +60,14 @@ def test_top_ranks_keep_ties(spark, rows):
     assert_same_rows(best.collect(), [row for row in brute_force_ranks(rows, True) if row[-1] <= 10])
 
 
+def test_running_totals_carry_across_slices(spark):
+    rows = [(None if number % 5 == 0 else 1, number, number % 7) for number in range(600)]
+    df = small_frame(spark, rows, "account int, place int, amount int").repartition(3)
+    found = running_total(df, ["place"], "amount", ["account"], row_count=600, task_rows=100)
+    expected = [(*row, sum(other[2] for other in rows[: row[1] + 1] if other[0] == row[0])) for row in rows]
+    assert_same_rows(found.collect(), expected)
+
+
 def test_slices_are_even_and_a_hot_value_stands_alone(spark):
     values = spark.range(30_000).selectExpr("IF(id % 3 = 0, 0D, pow(id, 3)) AS score")
     sizes = dict(Slices(values, "score", 30_000, 1_000).assign(values).groupBy("_slice").count().collect())

@@ -8,10 +8,10 @@ from types import SimpleNamespace
 import pytest
 
 from scoutlake.checkpoints import shared_folder
-from scoutlake.domain import gold
+from scoutlake.domain import gold, silver
 from scoutlake.operators.joins import with_group_summary
 from scoutlake.plans import audits, cleaning, rankings
-from scoutlake.plans.inputs import ALL_LEAGUES, read_silver
+from scoutlake.plans.inputs import ALL_LEAGUES, read_bronze, read_silver
 from scoutlake.session import session_settings
 from scoutlake.sources.dataset import read_table
 from scoutlake.sources.responses import classify_answers
@@ -35,6 +35,14 @@ def test_one_league_is_picked_and_repeats_are_dropped_before_the_shuffle(spark,
     assert "Python" not in plan
 
 
+def test_only_entries_of_the_same_run_are_compared_by_content(spark, awkward_dir, plan_of):
+    latest = silver.candidates(read_bronze(spark, awkward_dir), order_by=silver.BY_CONTENT)
+    after_shuffle, before_shuffle = plan_of(silver.filter_league(latest, 135)).split("Exchange")
+    assert re.search(r"WindowGroupLimit .*\[run_ts#\d+ DESC NULLS LAST], rank.* Partial", before_shuffle)
+    assert re.search(r"Filter .*league\.id = 135", before_shuffle)
+    assert "player_name" not in before_shuffle and re.search(r"player_name#\d+ DESC", after_shuffle)
+
+
 def test_only_the_requested_leagues_are_deduplicated(spark, awkward_dir, plan_of):
     silver = read_silver(spark, awkward_dir, ["nationality"])
     plan = plan_of(rankings.target_cohorts(silver, rankings.read_targets(spark, awkward_dir)))
