@@ -88,7 +88,8 @@ class Normaliser:
         All the bytes that a character or a rule yields have the position at which it began as their origin.
         """
         begins = texts.values & 0xC0 != 0x80
-        aligned = Aligned(texts, np.maximum.accumulate(np.arange(len(begins), dtype=np.int32) * begins), texts.offsets[1:])
+        origins = np.maximum.accumulate(np.arange(len(begins), dtype=np.int32) * begins)
+        aligned = Aligned(texts, origins, texts.offsets[1:])
         if self.rules:
             aligned = self.rules.rewrite(aligned)
         if self.squeeze_spaces:

@@ -210,7 +210,8 @@ def _decode_paths(encoder: Broadcast[TextEncoder], batches: Iterator[pa.RecordBa
     for batch in sliced(batches, "input_ids"):
         conv_ids, formatted, losses = [], [], []
         tokens = (Ragged.of_lists(batch[name]).rows() for name in ("input_ids", "loss_weights"))
-        for ids, weights, nodes, members in zip(*tokens, batch["nodes"].to_pylist(), batch["conversations"].to_pylist()):
+        shapes = (batch[name].to_pylist() for name in ("nodes", "conversations"))
+        for ids, weights, nodes, members in zip(*tokens, *shapes):
             for member in members:
                 last = nodes[member["last_node"]]
                 seen = np.concatenate([np.arange(span["start"], span["end"]) for span in (*last["ancestors"], last)])

@@ -33,7 +33,9 @@ def pack_documents(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
 
     One row per piece, with a checksum in place of its ids.
     """
-    pieces = pack_mixture(read_corpus(spark, data_dir), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT)
+    pieces = pack_mixture(
+        read_corpus(spark, data_dir), tokenizer_file(PACKING_TOKENIZER, tokenizer_dir), END_OF_DOCUMENT
+    )
     checksum = F.crc32("ids").alias("ids_crc32")
     return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "source")
 
@@ -83,7 +85,9 @@ def group_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def scan_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the credentials in every document, and count and digest those of the well-known shapes."""
     found = find_secrets(read_corpus(spark, data_dir))
-    return found.select("doc_id", *span_report(F.col("secrets"), lambda span: span["kind"].isin(*PATTERNS), [*PATTERNS]))
+    return found.select(
+        "doc_id", *span_report(F.col("secrets"), lambda span: span["kind"].isin(*PATTERNS), [*PATTERNS])
+    )
 
 
 def scan_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:

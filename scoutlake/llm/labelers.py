@@ -113,7 +113,8 @@ SHAPES = (
     Shape(
         "local_phone",
         "[0-9]",
-        r"(?<![\w.-])(?:(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}|0[0-9]{1,4}(?:[\x20/-][0-9]{2,8}){1,4})(?![\w-])",
+        r"(?<![\w.-])(?:(?:\([0-9]{3}\)\x20?|[0-9]{3}[.-])[0-9]{3}[.-][0-9]{4}"
+        r"|0[0-9]{1,4}(?:[\x20/-][0-9]{2,8}){1,4})(?![\w-])",
         lambda value: F.length(_digits(value)).between(10, 11),
     ),
     Shape(

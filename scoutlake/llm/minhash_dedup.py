@@ -79,10 +79,14 @@ def near_duplicate_groups(
     texts = docs.select(F.col(id_col).cast("long").alias("node"), whole_text(text_col).alias("text"))
     rows = band_rows(settings.signature_size, settings.similarity, settings.max_miss)
     sketch = partial(_sketch, settings, rows)
-    sketches = materialize(texts.mapInArrow(sketch, "node bigint, n_shingles bigint, digest binary, bands array<bigint>"))
+    sketches = materialize(
+        texts.mapInArrow(sketch, "node bigint, n_shingles bigint, digest binary, bands array<bigint>")
+    )
 
     linkable = sketches.where("node IS NOT NULL AND n_shingles > 0")
-    copies, copy_count = materialize_sized(_followers(linkable.select("digest", "node"), "digest").where("node > leader"))
+    copies, copy_count = materialize_sized(
+        _followers(linkable.select("digest", "node"), "digest").where("node > leader")
+    )
     originals = linkable.join(broadcast_if_small(copies, copy_count), ["digest", "node"], "anti")
     buckets = originals.select(F.explode("bands").alias("bucket"), "node", "n_shingles")
     circles, member_count = materialize_sized(_followers(buckets, "bucket").drop("bucket").distinct())
@@ -97,7 +101,9 @@ def near_duplicate_groups(
         crowds = circles.where("blocks > 1").select("leader", "node")
         sets = materialize(merge_components(_full_sets(texts, crowds, member_count, settings), components))
         labelled = merge_components(labelled, linked_components(_links_across_blocks(crowds, sets, settings)))
-    return labelled.selectExpr("node AS doc_id", "n_shingles", "component AS component_id", "node <=> component AS kept")
+    return labelled.selectExpr(
+        "node AS doc_id", "n_shingles", "component AS component_id", "node <=> component AS kept"
+    )
 
 
 def drop_near_duplicates(
@@ -118,7 +124,9 @@ def drop_near_duplicates(
         return docs.join(ids, docs[id_col] == ids["doc_id"], how)
 
     kept = rows_with(affected, "anti")
-    return kept.union(rows_with(affected.where("kept"), "semi").dropDuplicates([id_col])) if counts["repeated"] else kept
+    if not counts["repeated"]:
+        return kept
+    return kept.union(rows_with(affected.where("kept"), "semi").dropDuplicates([id_col]))
 
 
 def _followers(rows: DataFrame, key: str) -> DataFrame:
@@ -141,12 +149,16 @@ def _links_within_blocks(circles: DataFrame, sets: DataFrame, settings: MinHashS
 
 
 def _links_across_blocks(crowds: DataFrame, sets: DataFrame, settings: MinHashSettings) -> DataFrame:
-    postings = sets.select("node", "component", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle"))
+    postings = sets.select(
+        "node", "component", F.size("shingles").alias("n_shingles"), F.explode("shingles").alias("shingle")
+    )
     contested = postings.groupBy("shingle").agg((F.min("component") < F.max("component")).alias("contested"))
     overlaps = join_on(postings, contested.where("contested"), ["shingle"]).groupBy("node", "component", "n_shingles")
     above, below = settings.ratio
     able = overlaps.count().where(F.col("count") * below >= F.col("n_shingles").cast("long") * above)
-    members, _ = materialize_sized(crowds.join(able, "node").select("leader", "node", "component", settings.load().alias("load")))
+    members, _ = materialize_sized(
+        crowds.join(able, "node").select("leader", "node", "component", settings.load().alias("load"))
+    )
 
     loads = members.groupBy("leader", "component").agg(F.sum("load").alias("load"))
     plans = loads.groupBy("leader").agg(

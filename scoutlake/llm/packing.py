@@ -78,7 +78,9 @@ def pack_mixture(
 
     earlier_shards = Window.partitionBy("queue").orderBy("shard")
     runs = queued.groupBy("shard", "queue").agg(F.sum("doc_tokens").alias("tokens"))
-    runs, run_count = materialize_counted(runs.withColumn("base", F.sum("tokens").over(earlier_shards) - F.col("tokens")))
+    runs, run_count = materialize_counted(
+        runs.withColumn("base", F.sum("tokens").over(earlier_shards) - F.col("tokens"))
+    )
     tokens = dict(runs.groupBy("queue").sum("tokens").collect())
     totals = [tokens.get(queue, 0) for queue in range(len(named) + 1)]
     weights = totals if mixture is None else [mixture.get(source, 0) for source in (*named, None)]

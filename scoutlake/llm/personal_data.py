@@ -107,7 +107,9 @@ def find_personal_data(
 
         return F.transform(let(running(spans["end"], F.greatest), beyond), lambda span: span.dropFields("shape"))
 
-    accepted = F.filter(F.transform(_candidates(text_col), scored), lambda s: s["certain"] | (s["probability"] > threshold))
+    accepted = F.filter(
+        F.transform(_candidates(text_col), scored), lambda s: s["certain"] | (s["probability"] > threshold)
+    )
     return docs.withColumn(output_col, let(F.sort_array(accepted), outermost))
 
 

@@ -56,7 +56,9 @@ class Secret(NamedTuple):
     value_start: int
 
 
-def find_secrets(docs: DataFrame, min_score: float = 0.5, text_col: str = "text", output_col: str = "secrets") -> DataFrame:
+def find_secrets(
+    docs: DataFrame, min_score: float = 0.5, text_col: str = "text", output_col: str = "secrets"
+) -> DataFrame:
     """Add ``output_col``: the ``start``, ``end``, ``kind`` and ``score`` of each secret in the whole text.
 
     The kinds of ``PATTERNS`` score 1. Besides those, code and configuration are lexed into assignments and constants
@@ -69,10 +71,14 @@ def find_secrets(docs: DataFrame, min_score: float = 0.5, text_col: str = "text"
     table stays empty. A column called ``output_col`` is replaced, and no other is touched. There is no shuffle.
     """
     ddl = "array<struct<start: int, end: int, kind: string, score: double>>"
-    return docs.withColumn(output_col, map_column(docs.sparkSession, partial(_find, min_score), whole_text(text_col), ddl))
+    return docs.withColumn(
+        output_col, map_column(docs.sparkSession, partial(_find, min_score), whole_text(text_col), ddl)
+    )
 
 
-def redact_secrets(docs: DataFrame, mark: str = "[SECRET]", min_score: float = 0.5, text_col: str = "text") -> DataFrame:
+def redact_secrets(
+    docs: DataFrame, mark: str = "[SECRET]", min_score: float = 0.5, text_col: str = "text"
+) -> DataFrame:
     """Replace each secret of ``find_secrets`` by ``mark``, overlapping ones by a single mark.
 
     The name that a secret was assigned to stays. So do all rows, all other columns, and a null text.

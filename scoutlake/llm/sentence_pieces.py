@@ -40,10 +40,14 @@ def encode_pieces(docs: DataFrame, model_path: str, text_col: str = "text", outp
     spark = docs.sparkSession
     model = spark.sparkContext.broadcast(PieceModel(Path(model_path).read_bytes()))
     ddl = "struct<ids: array<int>, starts: array<int>, ends: array<int>>"
-    return docs.withColumn(output_col, map_column(spark, lambda texts: model.value.encode(texts), whole_text(text_col), ddl))
+    return docs.withColumn(
+        output_col, map_column(spark, lambda texts: model.value.encode(texts), whole_text(text_col), ddl)
+    )
 
 
-def decode_pieces(rows: DataFrame, model_path: str, ids_col: str = "pieces.ids", output_col: str = "decoded") -> DataFrame:
+def decode_pieces(
+    rows: DataFrame, model_path: str, ids_col: str = "pieces.ids", output_col: str = "decoded"
+) -> DataFrame:
     """Add the text that the library decodes from the ids. A null array gives the empty text.
 
     A null id or one outside the vocabulary decodes as the unknown piece. A column called ``output_col`` is replaced.

@@ -22,7 +22,7 @@ _WORDS_PER_CALL = 256
 # The last byte but one of every white-space character outside ASCII.
 _WIDE_SPACE_BYTES = b"\xc2\x80\x81\x9a"
 # Each kind of cut beside each kind of neighbour.
-_PROBE = "One two,  three.\nFour!\n\n5 6\t(it's) x...\r\n a.b,c é   z. "
+_PROBE = "One two,  three.\nFour!\n\n5 6\t(it's) x...\r\n a.b,c é \xa0 z. "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -104,7 +104,8 @@ class TextEncoder:
             return False
 
         def split(text: str) -> list[str]:
-            return [part for part, _ in splitter.pre_tokenize_str(normalizer.normalize_str(text) if normalizer else text)]
+            normalized = normalizer.normalize_str(text) if normalizer else text
+            return [part for part, _ in splitter.pre_tokenize_str(normalized)]
 
         return split(_PROBE) == [part for word in _parts(_PROBE) for part in split(word)]
 

@@ -42,7 +42,9 @@ def sha256(text):
 
 
 def test_shared_turns_appear_once_and_each_token_sees_its_own_conversation(spark):
-    conversations = [["hi", "yes", "why", "so"], ["hi", "no"], ["hi", "yes", "how"], ["hi", "yes"], ["hi", "no"], ["bye"]]
+    conversations = [
+        ["hi", "yes", "why", "so"], ["hi", "no"], ["hi", "yes", "how"], ["hi", "yes"], ["hi", "no"], ["bye"]
+    ]
     trees = format_as_trees(turns_of(spark, conversations), TOKENIZER).collect()
     assert sorted(len(tree.nodes) for tree in trees) == [1, 6]
 
@@ -53,7 +55,9 @@ def test_shared_turns_appear_once_and_each_token_sees_its_own_conversation(spark
             node = tree.nodes[last_node]
             seen = [at for span in (*node.ancestors, node) for at in range(span.start, span.end)]
             alone = "".join(
-                f"{TURN}{('user', 'assistant')[n % 2]}{TEXT}{text}{END}" for n, text in enumerate(conversations[conv_id])
+                f"{TURN}{('user', 'assistant')[n % 2]}{TEXT}{text}{END}" for n, text in enumerate(
+                    conversations[conv_id]
+                )
             )
             assert [tree.input_ids[at] for at in seen] == tokenizer.encode(alone).ids
             assert [tree.position_ids[at] for at in seen] == list(range(len(seen)))

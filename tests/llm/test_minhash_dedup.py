@@ -33,7 +33,9 @@ def brute_force(texts, width=3, percent=85):
     sets = {doc_id: shingles(text, width) for doc_id, text in texts.items()}
     by_size = sorted((doc_id for doc_id in sets if sets[doc_id]), key=lambda doc_id: len(sets[doc_id]))
     possible = ((a, b) for a, b in combinations(by_size, 2) if 100 * len(sets[a]) >= percent * len(sets[b]))
-    links = [(a, b) for a, b in possible if (100 + percent) * len(sets[a] & sets[b]) >= percent * (len(sets[a]) + len(sets[b]))]
+    links = [(a, b) for a, b in possible if (100 + percent) * len(sets[a] & sets[b]) >= percent * (
+        len(sets[a]) + len(sets[b])
+    )]
     return sorted((each, len(sets[each]), least, each == least) for each, least in least_connected(sets, links).items())
 
 
@@ -60,7 +62,9 @@ def test_stopping_early_changes_no_signature():
 
 def test_estimates_are_unbiased_and_vary_less_than_independent_hashes():
     unions = np.random.default_rng(1).integers(2**64, size=(2000, 40), dtype=np.uint64)
-    left, right = (signatures(Ragged(part.ravel(), np.arange(2001) * 30), 64) for part in (unions[:, :30], unions[:, 10:]))
+    left, right = (
+        signatures(Ragged(part.ravel(), np.arange(2001) * 30), 64) for part in (unions[:, :30], unions[:, 10:])
+    )
     estimates = (left == right).mean(axis=1)
     assert estimates.mean() == pytest.approx(0.5, abs=0.005)
     assert estimates.var() < 0.65 * 0.5 * 0.5 / 64

@@ -64,7 +64,9 @@ def test_reliabilities_are_recovered_without_labels():
 
 def test_judged_odd_and_very_long_texts(spark):
     chance = random.Random(0)
-    fragments = ["a@b.c", "_", "@", ".", "1.2", "255", "256", "0", "00", "+1", " ", "-", "(", "4242 4242", "😀", "é", "\n"]
+    fragments = [
+        "a@b.c", "_", "@", ".", "1.2", "255", "256", "0", "00", "+1", " ", "-", "(", "4242 4242", "😀", "é", "\n"
+    ]
     odd = [None, "", "a@b.c_d@e.f", "a@b.c_d@e.f", "0000255.1.1.1.1.2.3.4"]
     odd += ["".join(chance.choices(fragments, k=chance.randrange(30))) for _ in range(600)]
     long = ["7" * 200_000 + " 1.2.3.4", "a" * 200_000 + " @", "x@y" + ".z" * 50_000, "1.2.3.4, " * 5000]

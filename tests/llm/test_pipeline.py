@@ -16,7 +16,7 @@ from tests.llm.corpus import prose, with_clashes
 
 
 def corpus_folder(spark, folder, texts, toxic):
-    rows = [(doc_id, text, None, "ab"[doc_id % 2] if doc_id else None, text and len(text) or 0) for doc_id, text in texts]
+    rows = [(doc_id, text, None, "ab"[doc_id % 2] if doc_id else None, len(text or "")) for doc_id, text in texts]
     docs = small_frame(spark, rows, "doc_id bigint, text string, lang string, source string, n_chars bigint")
     with_clashes(docs, "kept", "quality", "toxicity").write.parquet(f"{folder}/documents.parquet")
     labels = small_frame(spark, [(doc_id, 1, flag) for doc_id, flag in toxic], "doc_id bigint, quality int, toxic int")

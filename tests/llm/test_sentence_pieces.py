@@ -31,7 +31,9 @@ def field(number: int, content: bytes) -> bytes:
 def tiny_model(model_type: int) -> bytes:
     """A made-up vocabulary without byte fallback, in which most characters are unknown."""
     pieces = [field(1, b"<unk>") + b"\x18\x02"]
-    pieces += [field(1, p.encode()) + b"\x15" + struct.pack("<f", -n) for n, p in enumerate("▁a ab he ▁ a b e h".split())]
+    pieces += [
+        field(1, p.encode()) + b"\x15" + struct.pack("<f", -n) for n, p in enumerate("▁a ab he ▁ a b e h".split())
+    ]
     return b"".join(field(1, piece) for piece in pieces) + field(2, bytes([0x18, model_type]))
 
 

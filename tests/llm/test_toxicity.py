@@ -57,7 +57,9 @@ def test_an_earlier_model_that_only_memorizes_earns_no_trust(spark):
 
 def test_odd_rows(spark, chain):
     rude = labelled_text(35)[0]
-    docs = with_clashes(documents(spark, [None, "", rude, rude, f"{prose(1, 100_000)} grobnak", f"{rude} " * 900]), "toxicity")
+    docs = with_clashes(
+        documents(spark, [None, "", rude, rude, f"{prose(1, 100_000)} grobnak", f"{rude} " * 900]), "toxicity"
+    )
     kept = drop_toxic(docs, chain, "toxic")
     assert sorted(row.doc_id for row in kept.collect()) == [0, 1, 4]
     assert kept.columns == score_toxicity(docs, chain).columns == docs.columns
@@ -75,5 +77,7 @@ def test_held_out_labels_of_the_sample_corpus(spark, sample_dir):
     docs, labels = jobs.read_corpus(spark, larger), jobs.read_corpus(spark, larger, "labels")
     chain = train_chain(docs, labels.where("doc_id % 5 <> 0"), ["toxic"])
     held_out = score_toxicity(docs.join(labels.where("doc_id % 5 = 0"), "doc_id"), chain)
-    rejected = dict(held_out.selectExpr("toxic", "int(toxicity.toxic > 0.5) AS hit").groupBy("toxic").avg("hit").collect())
+    rejected = dict(
+        held_out.selectExpr("toxic", "int(toxicity.toxic > 0.5) AS hit").groupBy("toxic").avg("hit").collect()
+    )
     assert rejected[1] > 0.92 and rejected[0] < 0.005
