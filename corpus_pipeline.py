@@ -50,7 +50,8 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is just the end-of-document id.
     """
-    return pack_mixture(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
+    pieces = pack_mixture(docs, tokenizer_file(PACKING_TOKENIZER), END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 STAGES = [
