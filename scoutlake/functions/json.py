@@ -60,7 +60,8 @@ def parse_objects(df: DataFrame, text: str, schema: StructType, checked: StructT
     unsealed = graded.selectExpr("*", first).withColumn("_first", F.col("_first").dropFields(_KEY))
     return unsealed.selectExpr(
         "* EXCEPT (_attempt, _fault, _first)",
-        f"CASE WHEN _fault IS NULL THEN _first WHEN _fault = '{WRONG_TYPE}' THEN {_salvage(text, schema)} END AS parsed",
+        f"""CASE WHEN _fault IS NULL THEN _first
+                 WHEN _fault = '{WRONG_TYPE}' THEN {_salvage(text, schema)} END AS parsed""",
         f"""CASE WHEN _fault = '{WRONG_TYPE}' AND {_parse_pair(text, checked or schema)}.misfit IS NULL THEN NULL
                  ELSE _fault END AS fault""",
     )

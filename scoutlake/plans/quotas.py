@@ -51,7 +51,9 @@ def extract_within_quota(
     lookups = runs.selectExpr("*", f"{_LOOKUPS_PER_RUN}L AS requests")
     steps = join_on(rosters.asked, runs, ["run_id"]).unionByName(lookups, allowMissingColumns=True)
     steps, step_count = materialize_counted(steps)
-    steps = materialize(running_total(steps, [*_TEAM, "page"], "requests", ["account_id"], "sent", row_count=step_count))
+    steps = materialize(
+        running_total(steps, [*_TEAM, "page"], "requests", ["account_id"], "sent", row_count=step_count)
+    )
 
     reached = "true" if through_day is None else f"sent <= {through_day * per_day}"
     teams = rosters.outcomes.join(grouped_summary(steps, [*_TEAM, "account_id"], {"sent": "max(sent)"}), _TEAM)
@@ -69,7 +71,9 @@ def extract_within_quota(
     new = join_on(steps, before, ["account_id"], "left").where(f"sent > coalesce(spent, 0) AND {reached}")
     pages = rosters.accepted_pages.join(new.select(*_TEAM, "page"), [*_TEAM, "page"], "semi")
     limit = "NULL" if through_day is None else through_day
-    spending = steps.selectExpr("account_id", f"least(sent, {limit} * {per_day}L) AS spent").union(before.drop("start_no"))
+    spending = steps.selectExpr("account_id", f"least(sent, {limit} * {per_day}L) AS spent").union(
+        before.drop("start_no")
+    )
     left = teams.where("last_day > 1").selectExpr(
         "account_id", *_TEAM, f"least(last_day - 1, {limit}) AS left_through_day", f"{reached} AS finished"
     )

@@ -198,7 +198,9 @@ class Replacement:
         self._write(rows, table)
         spark, folders = self._lake.spark, [table.folder]
         for _ in table.partition_by:
-            folders = [f"{each}/{name}" for each in folders for name in files.list_names(spark, f"{self._draft}/{each}")]
+            folders = [
+                f"{each}/{name}" for each in folders for name in files.list_names(spark, f"{self._draft}/{each}")
+            ]
         for emptied in {_partition_folder(table, partition) for partition in partitions or ()}.difference(folders):
             if files.exists(spark, self._lake.path(emptied)):
                 files.make_folder(spark, f"{self._draft}/{emptied}")

@@ -52,7 +52,8 @@ class LandingZone:
             sizes, page_count = materialize_counted(pages.select(*_PAGE, "records"))
             numbered = running_total(sizes, _PAGE, "records", name="last_record", row_count=page_count)
             pages = pages.join(broadcast_if_small(numbered.drop("records"), page_count), _PAGE)
-            provenance = f"""struct({_next_number(deliveries) * _IDS_PER_DELIVERY} + last_record - records + place AS record_id,
+            first_id = _next_number(deliveries) * _IDS_PER_DELIVERY
+            provenance = f"""struct({first_id} + last_record - records + place AS record_id,
                 run_id, team_id AS roster_team_id, {cast_numeric("season")} AS roster_season, page)"""
             parts = f"{sql_text(_BEFORE_PROVENANCE)}, to_json({provenance}), {sql_text(_BEFORE_RECORD)}, line, '}}'"
             lines = f"transform({lines}, (line, place) -> concat({parts}))"

@@ -23,6 +23,7 @@ LOADED_FILES = Table(AUDIT, "files_loaded_by_league", "The files that are in raw
 # A landed file's folder, such as serie_a_2024, stands for the league and season that its run fetched.
 FOLDER = r"regexp_extract(file_path, r'(?s)^(.*)/')"
 
+_LEAGUE_SEASON_OF_FILE = "regexp_extract(source_file, '.*/league_season=([^/]*)') AS league_season"
 _LOADED = "source_file string, load_id string"
 
 
@@ -53,7 +54,7 @@ class LeagueSeasons:
         self._lake.recover(BRONZE_BY_LEAGUE, LOADED_FILES)
         landed = spark.read.load(self._landing.folder, "binaryFile", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS source_file",
-            "regexp_extract(_metadata.file_path, '.*/league_season=([^/]*)') AS league_season",
+            _LEAGUE_SEASON_OF_FILE,
         )
         while True:
             loaded = self._lake.read(LOADED_FILES, StructType.fromDDL(_LOADED))
@@ -62,7 +63,7 @@ class LeagueSeasons:
                 return
             load_id, paths = f"load-{uuid.uuid4().hex}", [row.source_file for row in pending]
             rows = self._bronze.rows_of(self._landing.read([unquote(path) for path in paths])).selectExpr(
-                "*", "regexp_extract(source_file, '.*/league_season=([^/]*)') AS league_season", f"'{load_id}' AS load_id"
+                "*", _LEAGUE_SEASON_OF_FILE, f"'{load_id}' AS load_id"
             )
             with self._lake.replacing() as replacement:
                 replacement.partitions(rows, BRONZE_BY_LEAGUE)

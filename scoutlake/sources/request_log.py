@@ -42,9 +42,13 @@ class RequestLog:
     def look_up(self, runs: DataFrame, endpoint: str, parameters: Mapping[str, str], log: Table) -> DataFrame:
         """Each row of ``runs`` with the ``body`` of its last answer. A lookup that got none at all is an error."""
         self._send(runs, ["run_id"], log, partial(lookup_scan, endpoint=endpoint, parameters=parameters))
-        last = dedup_by_key(self._lake.read(log).join(runs.select("run_id"), "run_id", "semi"), ["run_id"], ["request_id"])
+        last = dedup_by_key(
+            self._lake.read(log).join(runs.select("run_id"), "run_id", "semi"), ["run_id"], ["request_id"]
+        )
         if unanswered := last.where("body IS NULL").select("run_id", "failure").first():
-            raise ServiceError(f"The service did not answer the {endpoint} lookup of run {unanswered[0]}: {unanswered[1]}")
+            raise ServiceError(
+                f"The service did not answer the {endpoint} lookup of run {unanswered[0]}: {unanswered[1]}"
+            )
         return runs.join(last.select("run_id", "body"), "run_id")
 
     def read_pages(self, teams: DataFrame) -> DataFrame:
@@ -68,11 +72,14 @@ class RequestLog:
                 "struct(next_page, pages_expected) AS resume",
                 f"next_page IS NULL OR (given_up AND request_id >= {begun_with}) AS settled",
             )
-            due, due_count = materialize_counted(work.join(progress, key, "left").where("settled IS NOT TRUE").drop("settled"))
+            due, due_count = materialize_counted(
+                work.join(progress, key, "left").where("settled IS NOT TRUE").drop("settled")
+            )
             if not due_count:
                 return
             if access.allowance == 0:
-                named = "; ".join("/".join(map(str, row)) for row in due.select(*key).orderBy(*key).take(_NAMED_IN_ERRORS))
+                first = due.select(*key).orderBy(*key).take(_NAMED_IN_ERRORS)
+                named = "; ".join("/".join(map(str, row)) for row in first)
                 raise QuotaSpent(f"Today's requests are spent. {due_count} left, by {'/'.join(key)}: {named}")
             wave = due.orderBy(*key).limit(self._pace.rows_per_wave)
             answers, outcome = observed(logged(wave), {"refusal": "max(IF(refused, failure, NULL))"})

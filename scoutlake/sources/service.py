@@ -97,7 +97,9 @@ class Client:
             attempts.append(attempt | {"next_page": None if final else parameters.get("page", 1), "given_up": given_up})
         return attempts
 
-    def roster(self, team_id: int, season: str, next_page: int = 1, pages_expected: int = 1) -> Iterator[dict[str, Any]]:
+    def roster(
+        self, team_id: int, season: str, next_page: int = 1, pages_expected: int = 1
+    ) -> Iterator[dict[str, Any]]:
         """Every attempt at one team's pages from ``next_page`` on, up to the total that page 1 announces."""
         while attempts := self.ask("players", {"team": team_id, "season": season, "page": (page := next_page)}):
             answer = attempts[-1]["answer"]

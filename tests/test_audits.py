@@ -55,7 +55,8 @@ def test_every_rule_sees_every_line(spark, flawed_dir):
         ("valid_player_id", 4, False),
         ("valid_shot_consistency", 1, True),
     ]
-    assert sorted(audits.quality_violations(spark, flawed_dir).select("rule", "record_id", "kept").collect()) == violations
+    listed = audits.quality_violations(spark, flawed_dir).select("rule", "record_id", "kept")
+    assert sorted(listed.collect()) == violations
     streamed = players.stream_quality_counts(spark, flawed_dir).where("failed > 0").select("rule", "passed", "failed")
     assert sorted(streamed.collect()) == [(rule, 4, 1) for rule, *_ in violations]
 
@@ -63,7 +64,9 @@ def test_every_rule_sees_every_line(spark, flawed_dir):
 def test_unreadable_values_count_as_missing(spark, flawed_dir):
     found = {(row.season, row.field): row[2:] for row in audits.field_completeness(spark, flawed_dir).collect()}
     assert len(found) == 2 * 42
-    assert [found[2024, "rating"], found[2024, "height_cm"], found[None, "team_id"]] == [(4, 4, 100), (4, 1, 25), (1, 0, 0)]
+    assert [found[2024, "rating"], found[2024, "height_cm"], found[None, "team_id"]] == [
+        (4, 4, 100), (4, 1, 25), (1, 0, 0)
+    ]
 
 
 def test_formats_of_heights(spark, flawed_dir):
@@ -102,7 +105,9 @@ def test_a_league_that_fails_later_keeps_its_rows_and_its_history(spark, data_fo
     rows = [bronze_row(record(1, entry()), day(0)), *(bronze_row(record(each, entry()), day(1)) for each in (2, None))]
     for _ in range(2):
         found = cleaning.quality_history(spark, data_folder(raw_players=rows), [day(1)], lake).where("action = 'fail'")
-        assert sorted(found.drop("rule", "action").collect()) == [(1, 135, 1, 0, "published", 1), (2, 135, 2, 1, "failed", 1)]
+        assert sorted(found.drop("rule", "action").collect()) == [
+            (1, 135, 1, 0, "published", 1), (2, 135, 2, 1, "failed", 1)
+        ]
 
 
 def test_listed_and_loaded_teams(spark, flawed_dir):
@@ -126,7 +131,9 @@ def test_answers_are_classed_by_their_errors_alone(spark, data_folder):
     lookups = [league_lookup(1, answer({"league": {"id": 7}}, {"league": {"id": 8}})), league_lookup(2, "<html>")]
     folder = data_folder(player_pages=[page_request(body) for body in classes] * 2, league_responses=lookups * 2)
     assert [row[4:] for row in sorted(extraction.classify_pages(spark, folder).collect())] == list(classes.values())
-    assert sorted(extraction.resolve_league(spark, folder).select("run_id", "league_id").collect()) == [(1, 7), (2, None)]
+    assert sorted(extraction.resolve_league(spark, folder).select("run_id", "league_id").collect()) == [
+        (1, 7), (2, None)
+    ]
     windows = sorted(requests.stream_request_windows(spark, folder).collect())
     assert windows == [(1, RUN - timedelta(minutes=back), 6, 3, 1, 2) for back in (4, 3, 2, 1, 0)]
 
@@ -142,7 +149,9 @@ def test_a_busy_minute_excludes_its_start_and_reaches_into_the_day_before(spark,
 
 
 def test_only_known_fields_can_make_a_line_bad(spark, data_folder):
-    texts = [" ", '{"player": {"id": 1, "name": 5}, "new": 1}', '{"player": {"id": 2, "age": 81.5}}', '{"player": {"id": 3}']
+    texts = [
+        " ", '{"player": {"id": 1, "name": 5}, "new": 1}', '{"player": {"id": 2, "age": 81.5}}', '{"player": {"id": 3}'
+    ]
     folder = data_folder(landing_lines=[landed_line(text) for text in texts])
     bad = ingestion.rescue_bad_records(spark, folder).select("reason", "player_id", "_rescued_data")
     assert sorted(bad.collect()) == [("malformed", None, texts[3]), ("wrong_type", 2, texts[2])]

@@ -152,7 +152,9 @@ def test_a_refused_key_is_named_after_a_single_request(spark, lake):
 
     columns = "run_id bigint, run_ts timestamp_ntz, league_name string, country string, season string"
     with pytest.raises(ServiceError, match="access key .*401"):
-        ingestion.ingest_live(lake, small_frame(spark, [(1, RUN, "Test", "Varenia", "2024")], columns), fetch, NO_WAITING)
+        ingestion.ingest_live(
+            lake, small_frame(spark, [(1, RUN, "Test", "Varenia", "2024")], columns), fetch, NO_WAITING
+        )
     assert lake.read(LEAGUE_LOOKUPS).count() == 1
 
 
@@ -160,7 +162,9 @@ def test_no_roster_is_an_error_and_a_failed_team_a_warning(spark, lake, caplog):
     busy, good = BUSY, answer(record(1))
     with pytest.raises(ServiceError, match="No roster"):
         extraction.extract_live(lake, teams(spark, 1, 2), lambda *_: busy, NO_WAITING)
-    again = extraction.extract_live(lake, teams(spark, 1, 2), lambda _, asked: [busy, good][asked["team"] % 2], NO_WAITING)
+    again = extraction.extract_live(
+        lake, teams(spark, 1, 2), lambda _, asked: [busy, good][asked["team"] % 2], NO_WAITING
+    )
     assert sorted(again.outcomes.select("team_id", "outcome").collect()) == [(1, "complete"), (2, "failed")]
     assert "Team 2 of run 1 failed" in caplog.text
 

@@ -86,5 +86,7 @@ def test_the_change_feed_ignores_what_cleaning_removes_and_what_comes_too_late(s
     changes = upkeep.silver_change_feed(spark, data_folder(raw_players=rows)).drop("league_id", "team_id", "season")
     assert_same_rows(
         changes.collect(),
-        [(1, "update", "age,minutes_played,rating", 900, 990), (2, "delete", None, 900, None), (5, "insert", None, None, 900)],
+        [(1, "update", "age,minutes_played,rating", 900, 990), (2, "delete", None, 900, None), (
+            5, "insert", None, None, 900
+        )],
     )

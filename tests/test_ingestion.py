@@ -178,7 +178,9 @@ def test_the_daily_job_is_safe_to_repeat(spark, data_folder, lake):
 def test_a_line_cannot_pass_for_what_it_only_spells(spark, data_folder, lake):
     # These lines are corrupted on purpose.
     double_encoded = json.dumps({"player": {"id": 1}, "statistics": [json.dumps(entry()), entry(minutes_played=5)]})
-    breaking_out = ['{"player":{"id":1}},{}]} junk', '{"new":1},{}] junk', '{}],"pair":[{"player":{"id":1}}', '{},{"b":1}']
+    breaking_out = [
+        '{"player":{"id":1}},{}]} junk', '{"new":1},{}] junk', '{}],"pair":[{"player":{"id":1}}', '{},{"b":1}'
+    ]
     folder = data_folder(landing_lines=[landed_line(text) for text in (double_encoded, *breaking_out)])
     assert set(ingestion.ingest_bronze(spark, folder, lake).drop("run_ts", "player_name", "age").collect()) == {
         (1, 2, 5, double_encoded),
@@ -192,7 +194,9 @@ def test_jobs_run_on_the_bronze_table_that_ingestion_wrote(spark, data_folder, l
     def ingest(*pages):
         logged = read_table(spark, data_folder(player_pages=list(pages)), "player_pages")
         bronze = ingestion.load_pages(lake, extraction.store_rosters(lake, logged).accepted_pages)
-        return sorted(bronze.select("record_id", "run_id", "roster_team_id", "roster_season", "page", "player.id").collect())
+        return sorted(
+            bronze.select("record_id", "run_id", "roster_team_id", "roster_season", "page", "player.id").collect()
+        )
 
     hurt, twice = record(1, entry(), injured=True), [record(2, entry(goals_total=goals)) for goals in (5, 4)]
     before = ingest(page_request(answer(twice[1]), 7, 2), page_request(answer(hurt, twice[0], total=2), 7))
@@ -208,7 +212,8 @@ def test_jobs_run_on_the_bronze_table_that_ingestion_wrote(spark, data_folder, l
 
     own = LakeSource(lake.root)
     assert audits.quality_report(spark, own).select("passed", "failed").distinct().collect() == [(2, 0)]
-    assert dict(cleaning.players_cleaned_all_leagues(spark, own).select("player_id", "goals_total").collect()) == {1: 0, 2: 4}
+    silver = cleaning.players_cleaned_all_leagues(spark, own)
+    assert dict(silver.select("player_id", "goals_total").collect()) == {1: 0, 2: 4}
     assert history.injury_spells(spark, own).collect() == [(1, RUN, RUN, 1, day(1))]
     assert history.roster_changes(spark, own).collect() == [(7, 2024, day(1), 2, "left", RUN)]
 

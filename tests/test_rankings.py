@@ -87,12 +87,16 @@ def test_a_score_is_broken_down_and_tried_under_each_position(spark, ranked_dir)
         [(1, "rating", 7.0, 0.2, 1.4), (1, "goals", 100.0, 0.35, 35.0), (4, "rating", 9.0, 0.0, 0.0)],
     )
     fits = rankings.position_fit(spark, ranked_dir).where("player_id = 1").select("scored_as", "composite_score")
-    assert_same_rows(fits.collect(), [("attacker", 36.4), ("midfielder", 16.4), ("defender", 1.75), ("goalkeeper", 2.8)])
+    assert_same_rows(
+        fits.collect(), [("attacker", 36.4), ("midfielder", 16.4), ("defender", 1.75), ("goalkeeper", 2.8)]
+    )
 
 
 def test_own_weights_must_name_the_cleaned_position(spark, ranked_dir):
     found = rankings.ranking_under_weight_sets(spark, ranked_dir).select(*SCORED, "places_gained")
-    assert_same_rows(found.collect(), [(4, 18.0, 1, 3), (1, 0.0, 2, -1), (2, 0.0, 2, 0), (3, 0.0, 2, 0), (5, 0.0, 5, 0)])
+    assert_same_rows(
+        found.collect(), [(4, 18.0, 1, 3), (1, 0.0, 2, -1), (2, 0.0, 2, 0), (3, 0.0, 2, 0), (5, 0.0, 5, 0)]
+    )
 
 
 def test_every_kind_of_movement(spark, ranked_dir):
@@ -110,7 +114,9 @@ def test_every_kind_of_movement(spark, ranked_dir):
 def test_subtotals_are_told_from_null_groups(spark, data_folder):
     rows = [line(1, None, goals_total=1, rating="6"), line(1, None, season=None, rating="8"), line(2, goals_total=2)]
     found = comparisons.nationality_summary_rollup(spark, data_folder(raw_players=rows))
-    columns = ["grain", "season", "nationality", "total_players", "distinct_players", "total_goals", "avg_player_rating"]
+    columns = [
+        "grain", "season", "nationality", "total_players", "distinct_players", "total_goals", "avg_player_rating"
+    ]
     expected = [
         ("nationality", 2024, None, 1, 1, 1, 6.0),
         ("nationality", 2024, "colombia", 1, 1, 2, None),
@@ -159,7 +165,9 @@ def test_percentiles_skip_nulls_and_share_ties(spark, data_folder):
 
 def test_duel_rates_shrink_by_a_prior_per_position(spark, data_folder):
     duels = [(None, 2, 10), (None, 8, 10), (None, 11, 10), (None, 0, 0), ("Defender", 1, 4)]
-    rows = [line(n, position=position, duels_won=won, duels_total=total) for n, (position, won, total) in enumerate(duels)]
+    rows = [
+        line(n, position=position, duels_won=won, duels_total=total) for n, (position, won, total) in enumerate(duels)
+    ]
     found = models.shrunken_duel_rates(spark, data_folder(raw_players=rows))
     prior = 0.25 / (0.3**2 - 0.25 * 2 / 20) - 1
     assert_same_rows(
@@ -188,7 +196,9 @@ def test_clubs_and_competitions_add_up_to_a_season(spark, data_folder):
 
 def test_a_missing_season_breaks_a_streak(spark, data_folder):
     minutes = {2020: 900, 2021: 1000, 2023: 900, 2024: 899, None: 900}
-    folder = data_folder(raw_players=[line(1, season=s, minutes_played=m, goals_total=m // 900) for s, m in minutes.items()])
+    folder = data_folder(
+        raw_players=[line(1, season=s, minutes_played=m, goals_total=m // 900) for s, m in minutes.items()]
+    )
     assert sorted(careers.season_over_season(spark, folder).drop("player_id").collect()) == [
         (2020, 900, 1, None, None, 900, 1),
         (2021, 1000, 1, 100, 0, 1900, 2),

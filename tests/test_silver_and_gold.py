@@ -192,7 +192,9 @@ def test_rule_counts_are_kept_for_every_build_even_a_failed_one(spark, data_fold
     with pytest.raises(QualityError):
         cleaning.players_cleaned(spark, data_folder(raw_players=[sound, bronze_row(record(None, entry()))]), lake=lake)
     fatal = lake.read(cleaning.SILVER_QUALITY).where("action = 'fail'").orderBy("checked_at")
-    assert fatal.select("league_id", "published", "passed", "failed").collect() == [(135, True, 1, 0), (135, False, 1, 1)]
+    assert fatal.select("league_id", "published", "passed", "failed").collect() == [
+        (135, True, 1, 0), (135, False, 1, 1)
+    ]
 
 
 def test_lines_without_an_id_are_quarantined_with_the_reason(spark, data_folder, lake):
