@@ -18,7 +18,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
 from scoutlake.checkpoints import materialize
-from scoutlake.functions.columns import uniform_hash
 from scoutlake.functions.sql import sql_number
 from scoutlake.operators.summaries import grouped_summary
 
@@ -27,6 +26,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The share of rows that are nearest to their own cluster's mean: what a result must have, and where a restart stops.
 _REQUIRED_SHARE, _SETTLED_SHARE = 0.95, 0.99
+_CANDIDATES = 4
 
 
 class ClusteringError(RuntimeError):
@@ -74,21 +74,52 @@ def k_means(
 def _spread_seeds(
     rows: DataFrame, columns: Sequence[str], row_key: Sequence[str], k: int, restarts: int
 ) -> dict[int, np.ndarray]:
-    """Up to ``k`` distinct rows per restart, each drawn by its squared distance from the earlier ones (k-means++).
+    """Up to ``k`` distinct rows per restart, by greedy k-means++.
 
-    Every row draws an exponential waiting time at that rate, and the earliest wins, which is one aggregation.
+    Some candidates are drawn by their squared distance from the seeds so far, and the one that leaves the least sum of
+    such distances is kept. Every row draws an exponential waiting time at that rate and the earliest wins, so one
+    pass both judges a step's candidates and draws the next step's.
     """
-    seeds: dict[int, list[list[float]]] = {}
-    for step in range(k):
-        rates = [f"array_min({_distances(columns, seeds[each])})" if step else "1D" for each in range(restarts)]
-        rated = rows.selectExpr("*", f"posexplode(array({', '.join(rates)})) AS (_restart, _rate)").where("_rate > 0")
-        wait = f"-ln({uniform_hash(*row_key, '_restart', str(step))}) / _rate"
-        drawn = grouped_summary(rated, ["_restart"], {"seed": f"min_by(array({', '.join(columns)}), {wait})"})
-        for restart, seed in sorted(drawn.collect()):
-            seeds.setdefault(restart, []).append(seed)
-        if len(seeds.get(0, [])) <= step:
+    points = rows.selectExpr(*columns, f"xxhash64({', '.join(row_key)})")
+    options, seeds = np.empty((restarts, 1, 0, len(columns))), {}
+    for _ in range(k + 1):
+        drawn = points.mapInArrow(
+            partial(_draws, options), "race array<bigint>, cost double, wait double, point array<double>"
+        )
+        races = sorted(
+            grouped_summary(drawn, ["race"], {"cost": "sum(cost)", "point": "min_by(point, wait)"}).collect()
+        )
+        if not races:
             break
-    return {restart: np.array(centres) for restart, centres in seeds.items()}
+        costs, winners = (np.reshape([row[name] for row in races], (*options.shape[:2], _CANDIDATES, -1)) for name in (
+            "cost", "point"
+        ))
+        best = np.arange(restarts), costs[:, :, 0, 0].argmin(axis=1)
+        seeds = dict(enumerate(options[best]))
+        if not costs[best].all():
+            break
+        options = np.array(
+            [[[*chosen, point] for point in drawn] for chosen, drawn in zip(options[best], winners[best])]
+        )
+    return seeds
+
+
+def _draws(options: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each restart, set of seeds in ``options`` and draw: the batch's cost, and its earliest row."""
+    for batch in batches:
+        *axes, keys = (column.to_numpy() for column in batch.columns)
+        lines = []
+        for restart, tries in enumerate(options):
+            factors = np.random.default_rng([restart, options.shape[2]]).integers(
+                2**64, size=(_CANDIDATES, 1), dtype=np.uint64
+            )
+            luck = -np.log((keys.view(np.uint64) * (factors | 1) >> 12) / 2**52 + 2**-53)
+            for number, centres in enumerate(tries):
+                rates = _squares(axes, centres).min(axis=1) if len(centres) else np.ones(len(keys))
+                waits = np.divide(luck, rates, out=np.full_like(luck, np.inf), where=rates > 0)
+                for draw, row in enumerate(waits.argmin(axis=1)):
+                    lines.append(([restart, number, draw], rates.sum(), waits[draw, row], [axis[row] for axis in axes]))
+        yield pa.record_batch(list(map(list, zip(*lines, strict=True))), ["race", "cost", "wait", "point"])
 
 
 def _lloyd_pass(
@@ -112,16 +143,18 @@ def _sums(
     for batch in batches:
         axes, lines = [column.to_numpy() for column in batch.columns], []
         for restart, (centres, means, _) in groupings.items():
-            before, now = (
-                sum((values[:, None] - around[:, axis]) ** 2 for axis, values in enumerate(axes)).argmin(axis=1)
-                for around in (centres, means)
-            )
+            before, now = (_squares(axes, around).argmin(axis=1) for around in (centres, means))
             totals = [np.bincount(now, weights, len(means)) for weights in (None, now == before, *axes)]
             lines.append(np.stack([np.full(len(means), restart), np.arange(len(means)), *totals]))
         yield pa.record_batch(list(np.hstack(lines)), names)
 
 
-def _distances(columns: Sequence[str], centres: Sequence[Sequence[float]]) -> str:
+def _squares(axes: Sequence[np.ndarray], centres: np.ndarray) -> np.ndarray:
+    """Each row's squared distance from each centre, added up in the same order as in ``_distances``."""
+    return sum((values - centres[:, axis, None]) ** 2 for axis, values in enumerate(axes)).T
+
+
+def _distances(columns: Sequence[str], centres: np.ndarray) -> str:
     table = ", ".join(f"array({', '.join(map(sql_number, centre))})" for centre in centres)
     squares = " + ".join(f"pow({name} - centre[{axis}], 2)" for axis, name in enumerate(columns))
     return f"transform(array({table}), centre -> {squares})"
