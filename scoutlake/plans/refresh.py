@@ -17,7 +17,7 @@ from scoutlake.plans.cleaning import PLAYERS_CLEANED, build_silver
 from scoutlake.plans.inputs import read_bronze
 from scoutlake.plans.publishing import GOLD_TABLES, RANKING, build_gold, read_gold
 from scoutlake.session import run_together
-from scoutlake.sources.bronze import BRONZE_PLAYERS, BronzeTable
+from scoutlake.sources.bronze import BRONZE_PLAYERS, BronzeTable, loads_with_league
 from scoutlake.sources.dataset import Source, read_table
 from scoutlake.sources.lakehouse import Lakehouse, Table
 from scoutlake.sources.landing import LandingZone
@@ -55,9 +55,10 @@ def refresh_tables(lake: Lakehouse, bronze: DataFrame, target: Target = DEFAULT_
 def refresh_all(lake: Lakehouse, target: Target = DEFAULT_TARGET) -> Outcome:
     """Load the lakehouse's newly landed files into bronze, then rebuild silver and gold."""
     lake.create_namespaces()
+    league = target.league_id
     return _run_in_order(
         bronze=lambda: ingest_incremental(LandingZone(lake), BronzeTable(lake)),
-        silver=lambda: build_silver(lake, lake.read(BRONZE_PLAYERS), target.league_id, BY_CONTENT),
+        silver=lambda: build_silver(lake, loads_with_league(lake.read(BRONZE_PLAYERS), league), league, BY_CONTENT),
         gold=lambda: build_gold(lake, lake.read(PLAYERS_CLEANED), target),
     )
 

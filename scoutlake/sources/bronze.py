@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from datetime import datetime
 from itertools import pairwise
 
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from scoutlake.checkpoints import observed
 from scoutlake.domain.record import record_schema
 from scoutlake.functions.json import is_blank, parse_objects, storable_type
 from scoutlake.functions.times import sql_time, utc_now
@@ -18,9 +20,12 @@ from scoutlake.sources.landing import PROVENANCE
 from scoutlake.sources.schemas import SchemaStore, evolve_schema, schema_versions
 
 BRONZE_PLAYERS = Table(
-    BRONZE, "raw_players", "Every player record as it was landed, repeats and bad lines included.", ("load_id",)
+    BRONZE, "raw_players", "Every player record as it was landed, bad lines included.", ("load_id", "league_bits")
 )
 
+# One of 64 bits for each league that a load's entries name. A run fetches one league, so a load sets only a few.
+_LEAGUE_BITS = """coalesce(bit_or(aggregate(statistics.league.id, 0L,
+    (bits, id) -> bits | coalesce(shiftleft(1L, int(pmod(id, 64))), 0))), 0)"""
 _LINEAGE = f"{PROVENANCE}, run_ts timestamp_ntz, loaded_at timestamp_ntz, source_file string, _rescued_data string"
 
 
@@ -34,6 +39,11 @@ def parse_lines(lines: DataFrame, schema: StructType | None = None) -> DataFrame
     return parse_objects(filled, "line_text", schema or known, checked=known)
 
 
+def loads_with_league(bronze: DataFrame, league_id: int) -> DataFrame:
+    """The stored bronze table without the loads in which no entry can be of that league. Those are not opened."""
+    return bronze.where(f"bit_get(bigint(league_bits), {league_id % 64}) = 1")
+
+
 class BronzeTable:
     """An append-only table that widens as records bring new fields; older rows read those as null.
 
@@ -68,7 +78,7 @@ class BronzeTable:
     def append(self, lines: DataFrame, load_id: str) -> None:
         """Add the ``rows_of`` the lines."""
         if not self._is_loaded(load_id):
-            self._write(self.rows_of(lines), load_id)
+            self._write([self.rows_of(lines)], load_id)
 
     def append_run_by_run(self, lines: DataFrame, load_id: str) -> None:
         """``append``, but one run after another, each under the schema as it stands after that run.
@@ -76,27 +86,26 @@ class BronzeTable:
         A run that adds no field shares a write with the one before, so a long history needs few of them. The run is
         read off the path, so each write opens its own files only.
         """
-        if self._is_loaded(load_id):
-            return
-        versions = schema_versions(self.record_schema(), lines)
-        with files.appearing_at(self.lake.spark, self._folder(load_id)) as draft:
-            for start, end in pairwise([*versions, datetime.max]):
-                run = f"coalesce(run_ts, {sql_time(datetime.min)})"
-                runs = lines.where(f"{run} >= {sql_time(start)} AND {run} < {sql_time(end)}")
-                self._parsed(runs, versions[start]).write.save(draft, self.lake.file_format, "append")
-            for schema in versions.values():
-                self._schemas.save(schema)
+        if not self._is_loaded(load_id):
+            self._write(self._rows_by_schema(lines), load_id)
 
     def import_history(self, records: DataFrame) -> None:
         """Start the table with a copy of records that were loaded elsewhere. A second call does nothing."""
         if not self._is_loaded("history"):
-            self._write(records, "history")
+            self._write([records], "history")
 
     def read(self) -> DataFrame:
         """All loads under the current schema, which the catalog entry is brought up to as well."""
         self.lake.register(self._table, StructType([*self.column_schema(), *self._lineage]))
         return self.lake.read(self._table)
 
+    def _rows_by_schema(self, lines: DataFrame) -> Iterator[DataFrame]:
+        versions, run = schema_versions(self.record_schema(), lines), f"coalesce(run_ts, {sql_time(datetime.min)})"
+        for start, end in pairwise([*versions, datetime.max]):
+            yield self._parsed(lines.where(f"{run} >= {sql_time(start)} AND {run} < {sql_time(end)}"), versions[start])
+        for schema in versions.values():
+            self._schemas.save(schema)
+
     def _parsed(self, lines: DataFrame, schema: StructType) -> DataFrame:
         parsed = parse_lines(lines, schema).withColumn("parsed", F.col("parsed").cast(self.column_schema(schema)))
         rescued = "IF(fault IS NULL, NULL, line_text) AS _rescued_data"
@@ -109,6 +118,12 @@ class BronzeTable:
     def _is_loaded(self, load_id: str) -> bool:
         return files.exists(self.lake.spark, self._folder(load_id))
 
-    def _write(self, rows: DataFrame, load_id: str) -> None:
-        with files.appearing_at(self.lake.spark, self._folder(load_id)) as draft:
-            rows.write.save(draft, self.lake.file_format)
+    def _write(self, parts: Iterable[DataFrame], load_id: str) -> None:
+        """Store rows as one load, under the ``league_bits`` that are learnt while they are written."""
+        spark, bits = self.lake.spark, 0
+        with files.appearing_at(spark, self._folder(load_id)) as draft:
+            for part in parts:
+                rows, seen = observed(part, {"bits": _LEAGUE_BITS})
+                rows.write.save(f"{draft}/rows", self.lake.file_format, "append")
+                bits |= seen.get["bits"]
+            files.move(spark, f"{draft}/rows", f"{draft}/league_bits={bits}")

@@ -11,7 +11,7 @@ from pyspark.errors import PySparkException, StreamingQueryException
 
 from scoutlake.plans import audits, cleaning, extraction, history, ingestion, refresh
 from scoutlake.portable_sql import expand
-from scoutlake.sources.bronze import BRONZE_PLAYERS, BronzeTable
+from scoutlake.sources.bronze import BRONZE_PLAYERS, BronzeTable, loads_with_league
 from scoutlake.sources.dataset import LakeSource, read_table
 from scoutlake.sources.landing import LandingZone
 from scoutlake.sources.league_seasons import LeagueSeasons
@@ -240,3 +240,14 @@ def test_one_league_and_season_is_loaded_and_read_without_the_others(lake, lines
     assert store.read().count() == 4
     spoil("bronze")
     assert store.read(["top 24/25"]).select("player.id").collect() == [(1,)]
+
+
+def test_a_league_skips_the_loads_that_do_not_name_it(lake, lines):
+    landing = LandingZone(lake)
+    for number, leagues in enumerate([[135, None], [63], [-1, 135]]):
+        landing.land_lines(
+            lines(landed_line(record(number, *(entry(league_id=each) for each in leagues)), day(number)))
+        )
+    bronze = ingest_incremental(landing, BronzeTable(lake), max_files_per_batch=1)
+    assert sorted(loads_with_league(bronze, 135).select("player.id").collect()) == [(0,), (2,)]
+    assert sorted(loads_with_league(bronze, -1).select("player.id").collect()) == [(1,), (2,)]
