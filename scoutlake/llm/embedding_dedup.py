@@ -7,11 +7,16 @@ and others on few, so only the pairs that reach a count calibrated to the wanted
 A window on one axis holds a fixed share of all vectors, which would make counting quadratic. Counting is
 therefore done inside *cells*: the signs of further projections divide the vectors, with more signs for a larger
 table, and several independent divisions make sure that a close pair meets. A pair counts where it first meets.
+
+No division can part a crowd of near copies. But vectors within half the threshold's angle of one centre are all
+linked, by the triangle inequality. Such a *clique*, around the mean of a crowded cell, is counted without any
+comparison, and its members are compared only with the vectors outside it.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache, partial
 from itertools import accumulate
@@ -31,6 +36,11 @@ _PROJECTIONS = 32
 # Half a window, in units of the distance at the threshold.
 _WINDOW = 1.6
 _COUNTING, _DIVIDING = 0, 1
+# So many of the most crowded cells get a clique. The others are searched block by block, with the same result.
+_MAX_CLIQUES, _NO_CLIQUE = 256, -1
+# Room for rounding, so that a bound which holds in exact arithmetic also holds in doubles.
+_SLACK = 1e-9
+_LINKS = "key bigint, links bigint, src bigint, dst bigint"
 
 
 @dataclass(frozen=True)
@@ -55,7 +65,7 @@ class Calibration:
         signs = max(math.ceil(math.log2(max(vector_count, 1) / cell_rows)), 1)
         apart = 1 - (1 - math.acos(threshold) / math.pi) ** signs
         divisions = math.ceil(math.log(miss) / math.log(max(apart, miss)))
-        return cls(threshold, _WINDOW * math.sqrt(2 - 2 * threshold) + 1e-9, min_collisions, signs, divisions)
+        return cls(threshold, _WINDOW * math.sqrt(2 - 2 * threshold) + _SLACK, min_collisions, signs, divisions)
 
 
 def embedding_duplicate_groups(
@@ -87,14 +97,22 @@ def embedding_duplicate_groups(
     distinct, count = materialize_counted(distinct.withColumn("key", F.monotonically_increasing_id()))
 
     search = Calibration.for_recall(threshold, recall, count, cell_rows)
-    cells = map_column(vectors.sparkSession, partial(_cells, search), F.col("vector"), "array<bigint>")
-    tiles = _tiles(materialize(distinct.withColumn("cells", cells)), block_rows).groupBy("cell", "low", "high")
+    spark = vectors.sparkSession
+    cells = map_column(spark, partial(_cells, search), F.col("vector"), "array<bigint>")
+    placed = materialize(distinct.withColumns({"cells": cells, "clique": F.lit(_NO_CLIQUE)}))
+    if centres := _crowd_centres(placed, block_rows):
+        clique = map_column(spark, partial(_cliques, threshold, centres), F.col("vector"), "int")
+        placed = materialize(placed.withColumn("clique", clique))
+    members = placed.where(F.col("clique") != _NO_CLIQUE)
+    cliques = members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("component").alias("least"))
+    implied = members.join(F.broadcast(cliques), "clique").selectExpr("key", "size - copies", "component", "least")
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(search, tile)
 
-    found, _ = materialize_sized(tiles.applyInArrow(link, "key bigint, links bigint, src bigint, dst bigint"))
-    linked = distinct.join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
+    tiles = _tiles(placed, block_rows).groupBy("cell", "low", "high")
+    found, _ = materialize_sized(tiles.applyInArrow(link, _LINKS).union(implied))
+    linked = placed.join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
     linked = merge_components(linked, linked_components(found))
     results = join_on(rows.where(usable), linked, ["vector"]).selectExpr(
         "node", "copies - 1 + coalesce(links, 0) AS n_links", "component"
@@ -117,17 +135,51 @@ def count_collisions(queries: np.ndarray, targets: np.ndarray, half_window: floa
     return counts
 
 
+def _crowd_centres(placed: DataFrame, block_rows: int) -> list[np.ndarray]:
+    """The mean directions of the first division's most crowded cells, largest first."""
+    homes = placed.select(F.col("cells")[0].alias("cell"), "vector")
+    sizes = homes.groupBy("cell").count().where(F.col("count") > block_rows)
+    crowded = [row.cell for row in sizes.orderBy(F.desc("count"), "cell").take(_MAX_CLIQUES)]
+    length = "aggregate(vector, 0D, (length, x) -> hypot(length, x)) AS length"
+    parts = homes.where(F.col("cell").isin(crowded)).selectExpr("*", length).selectExpr("*", "posexplode(vector)")
+    sums = parts.groupBy("cell", "pos").agg(F.expr("sum(col / length) AS total"))
+    centres = dict(sums.groupBy("cell").agg(F.expr("sort_array(collect_list(struct(pos, total))).total")).collect())
+    return [np.array(centres[cell]) for cell in crowded]
+
+
+def _cliques(threshold: float, centres: list[np.ndarray], column: pa.Array) -> pa.Array:
+    """For each vector, the number of the first centre that is less than half the threshold's angle away."""
+    cliques, needed = np.full(len(column), _NO_CLIQUE, np.int32), math.cos(math.acos(threshold) / 2) + _SLACK
+    for rows, matrix in _matrices(column):
+        norms = np.linalg.norm(matrix, axis=1)
+        for number, centre in reversed(list(enumerate(centres))):
+            if len(centre) == matrix.shape[1]:
+                cliques[rows[matrix @ centre > needed * norms * np.linalg.norm(centre)]] = number
+    return pa.array(cliques)
+
+
 def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector once per cell and per block of that cell, with the blocks ``low`` and ``high`` that meet there."""
+    """Each vector once per cell and per block that it must meet there, with the two blocks as ``low`` and ``high``.
+
+    The largest clique of a crowded cell fills its last blocks, which need not meet each other.
+    """
     seats = placed.select("*", F.posexplode("cells").alias("division", "cell"))
-    sizes = seats.groupBy("cell").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    seats = seats.join(broadcast_if_small(*materialize_sized(sizes.where("blocks > 1"))), "cell", "left")
-    seats = seats.selectExpr(
-        "*",
-        "pmod(xxhash64(key), coalesce(blocks, 1)) AS block",
-        "explode(sequence(0, coalesce(blocks, 1) - 1)) AS other",
+    largest = f"max(IF(clique = {_NO_CLIQUE}, NULL, struct(count, clique))) AS largest"
+    sizes = seats.groupBy("cell", "clique").count().groupBy("cell").agg(F.sum("count").alias("size"), F.expr(largest))
+    plans = sizes.where(F.col("size") > block_rows).selectExpr(
+        "cell",
+        "largest.clique AS settled",
+        f"ceil((size - coalesce(largest.count, 0)) / {block_rows}) AS open_blocks",
+        f"open_blocks + ceil(coalesce(largest.count, 0) / {block_rows}) AS blocks",
+    )
+    planned = seats.join(broadcast_if_small(*materialize_sized(plans)), "cell", "left")
+    meetings = planned.fillna(1, ["open_blocks", "blocks"]).where("open_blocks > 0").selectExpr(
+        *seats.columns,
+        """IF(clique = settled, open_blocks + pmod(xxhash64(key), blocks - open_blocks),
+              pmod(xxhash64(key), open_blocks)) AS block""",
+        "explode(sequence(0, IF(clique = settled, open_blocks, blocks) - 1)) AS other",
     )
-    return seats.selectExpr("* EXCEPT (blocks, other)", "least(block, other) AS low", "greatest(block, other) AS high")
+    return meetings.selectExpr("* EXCEPT (other)", "least(block, other) AS low", "greatest(block, other) AS high")
 
 
 @lru_cache(maxsize=8)
@@ -141,12 +193,19 @@ def _matrix(values: np.ndarray, rows: int) -> np.ndarray:
     return np.ldexp(matrix, -np.frexp(np.abs(matrix).max(axis=1, keepdims=True))[1])
 
 
+def _matrices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each length that occurs, and their ``_matrix``."""
+    vectors = Ragged.of_lists(column)
+    for dimensions in np.unique(vectors.lengths):
+        rows = np.flatnonzero(vectors.lengths == dimensions)
+        yield rows, _matrix(vectors.values[ranges(vectors.offsets[rows], vectors.lengths[rows])], len(rows))
+
+
 def _cells(search: Calibration, column: pa.Array) -> pa.Array:
     """Each vector's cell in each division, as one number made of its length, the division and the signs."""
-    vectors, cells = Ragged.of_lists(column), np.zeros((len(column), search.divisions), np.int64)
-    for dimensions in np.unique(vectors.lengths).tolist():
-        rows = np.flatnonzero(vectors.lengths == dimensions)
-        matrix = _matrix(vectors.values[ranges(vectors.offsets[rows], vectors.lengths[rows])], len(rows))
+    cells = np.zeros((len(column), search.divisions), np.int64)
+    for rows, matrix in _matrices(column):
+        dimensions = matrix.shape[1]
         signs = matrix @ _directions(_DIVIDING, dimensions, search.divisions * search.signs) > 0
         codes = signs.reshape(len(rows), search.divisions, -1) @ (1 << np.arange(search.signs))
         cells[rows] = (dimensions * search.divisions + np.arange(search.divisions)) << search.signs | codes
@@ -163,6 +222,8 @@ def _link_tile(search: Calibration, tile: pa.Table) -> pa.Table:
 
     passed = count_collisions(projected[queries], projected[targets], search.half_window) >= search.min_collisions
     passed = np.triu(passed, 1) if low == high else passed
+    cliques = tile["clique"].to_numpy()
+    passed &= (cliques[queries, None] != cliques[targets]) | (cliques[targets] == _NO_CLIQUE)
     asking, asked = passed.any(axis=1), passed.any(axis=0)
     queries, targets, passed = queries[asking], targets[asked], passed[asking][:, asked]
     cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)

@@ -7,7 +7,7 @@ import math
 import numpy as np
 import pytest
 
-from scoutlake.llm import jobs
+from scoutlake.llm import embedding_dedup, jobs
 from scoutlake.llm.embedding_dedup import Calibration, count_collisions, embedding_duplicate_groups
 from scoutlake.session import small_frame
 from tests.llm.corpus import least_connected, with_clashes
@@ -44,7 +44,7 @@ def test_the_search_grows_far_slower_than_the_table():
 
 def test_crowded_cells_and_copies_count_every_link_once(spark):
     chance = np.random.default_rng(2)
-    crowd = chance.normal(size=24) + 0.2 * chance.normal(size=(150, 24))
+    crowd = chance.normal(size=24) + chance.uniform(0, 0.3, (150, 1)) * chance.normal(size=(150, 24))
     matrix = np.concatenate([crowd, np.repeat(crowd[:2], 40, axis=0), 3 * crowd[:5], chance.normal(size=(200, 24))])
     ids = chance.permutation(len(matrix)).tolist()
     vectors = small_frame(spark, zip(ids, matrix.tolist()), COLUMNS).repartition(4)
@@ -52,6 +52,15 @@ def test_crowded_cells_and_copies_count_every_link_once(spark):
     assert sorted(found.collect()) == brute_force(ids, matrix)
 
 
+def test_a_crowd_of_near_copies_is_counted_without_meeting_itself(spark, monkeypatch):
+    chance, seats, tiles = np.random.default_rng(3), [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: seats.append(tiles(*given)) or seats[0])
+    matrix = np.concatenate([chance.normal(size=32) + 0.03 * chance.normal(size=(3000, 32)), np.eye(32)])
+    found = embedding_duplicate_groups(small_frame(spark, enumerate(matrix.tolist()), COLUMNS), block_rows=50)
+    assert found.where("n_links = 2999 AND component_id = 0").count() == 3000
+    assert seats[0].count() <= len(matrix) * Calibration.for_recall(0.95, 0.9999, len(matrix), 512).divisions * 1.5
+
+
 def test_odd_vectors(spark):
     broken = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     at_threshold = [[1.0, 0, 0, 0, 0], [19.0, 5, 3, 2, 1]]
