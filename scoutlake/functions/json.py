@@ -35,12 +35,20 @@ def is_json_object(text: str) -> str:
     return f"(to_json({pair}) <=> '[{{}},{_SEAL}]')"
 
 
-def json_objects(df: DataFrame, text: str, name: str) -> DataFrame:
-    """The rows whose ``text`` is exactly one JSON object, with that as the variant ``name``, from a single parse."""
+def sealed_objects(df: DataFrame, text: str, name: str) -> DataFrame:
+    """The rows whose ``text`` is exactly one JSON object, with the variant ``name``: an array of it and the seal.
+
+    One parse both checks and reads the text. Taking the object out of its array would cost as much again.
+    """
     opening = df.where(rf"{text} RLIKE r'^\s*\{{'")
-    pairs = opening.selectExpr("*", f"explode(array(try_parse_json({_sealed(text)}))) AS _pair")
-    complete = pairs.where(f"try_variant_get(_pair, '$[1].{_KEY}', 'boolean')")
-    return complete.withColumn(name, F.expr("variant_get(_pair, '$[0]')")).drop("_pair")
+    pairs = opening.selectExpr("*", f"explode(array(try_parse_json({_sealed(text)}))) AS {name}")
+    return pairs.where(f"try_variant_get({name}, '$[1].{_KEY}', 'boolean')")
+
+
+def unsealed_type(pairs: DataType) -> StructType:
+    """The type of the objects, given that of any number of ``sealed_objects``."""
+    fields = pairs.elementType if isinstance(pairs, ArrayType) else []
+    return StructType([field for field in fields if field.name != _KEY])
 
 
 def parse_objects(df: DataFrame, text: str, schema: StructType, checked: StructType | None = None) -> DataFrame:

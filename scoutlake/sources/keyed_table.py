@@ -22,8 +22,8 @@ class KeyedTable:
     of the partitions that its batch touches, and rewrites only those in which it wins. So a key must always fall
     into the same partition, and partitions should be small.
 
-    If a winning row fails the condition ``keep``, its key is deleted from the table. The row moves to a
-    table of tombstones, where it stops an older version that arrives late from bringing the key back.
+    If a winning row fails the condition ``keep``, its key is deleted from the table. Its key and version move
+    to a table of tombstones, where they stop an older version that arrives late from bringing the key back.
     """
 
     def __init__(
@@ -33,11 +33,11 @@ class KeyedTable:
         self._table = table
         self._keys = keys
         self._version = struct_of(f"{part} AS part_{index}" for index, part in enumerate(version))
-        self._parts = {table: keep or "true"}
-        if keep:
-            comment = f"The rows that deleted a key from {table.name}."
-            tombstones = Table(AUDIT, f"{table.name}_tombstones", comment, table.partition_by)
-            self._parts[tombstones] = f"({keep}) IS NOT TRUE"
+        self._keep = keep or "true"
+        self._tombstones = Table(
+            AUDIT, f"{table.name}_tombstones", f"Keys deleted from {table.name}.", table.partition_by
+        )
+        self._parts = [table, self._tombstones] if keep else [table]
         lake.recover(*self._parts)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
@@ -51,17 +51,22 @@ class KeyedTable:
         """
         rows, touched, count = self._materialized(batch)
         changed = touched
-        stored = {part: self._lake.read(part, batch.schema) for part in self._parts if self._lake.exists(part)}
+        existing = filter(self._lake.exists, self._parts)
+        stored = {part: self._lake.read(part, self._share_of(part, rows).schema) for part in existing}
         if stored and touched:
-            held = reduce(DataFrame.unionByName, stored.values()).where(self._table.in_partitions(touched))
-            compared = join_on(rows, held.selectExpr(*self._keys, f"{self._version} AS _held"), self._keys, "left")
+            versions = {self._table: self._version, self._tombstones: "version"}
+            held = (
+                content.where(part.in_partitions(touched)).selectExpr(*self._keys, f"{versions[part]} AS _held")
+                for part, content in stored.items()
+            )
+            compared = join_on(rows, reduce(DataFrame.union, held), self._keys, "left")
             newer = compared.where(f"_held IS NULL OR {self._version} > _held").drop("_held")
             rows, changed, count = self._materialized(newer)
         if stored and not changed:
             return touched
 
         def rewrite(replacement: Replacement, part: Table) -> None:
-            content = rows.where(self._parts[part])
+            content = self._share_of(part, rows)
             if part in stored:
                 replaced = broadcast_if_small(rows.select(*self._keys), count)
                 content = content.unionByName(join_on(stored[part], replaced, self._keys, "anti"))
@@ -71,6 +76,12 @@ class KeyedTable:
             run_together(self._lake.spark, [partial(rewrite, replacement, part) for part in self._parts])
         return touched
 
+    def _share_of(self, part: Table, rows: DataFrame) -> DataFrame:
+        if part is self._table:
+            return rows.where(self._keep)
+        columns = dict.fromkeys([*self._keys, *part.partition_by])
+        return rows.where(f"({self._keep}) IS NOT TRUE").selectExpr(*columns, f"{self._version} AS version")
+
     def _materialized(self, rows: DataFrame) -> tuple[DataFrame, set[Partition], int]:
         rows, found = materialize_measured(rows, {"partitions": self._table.partitions_present, "rows": "count(*)"})
         return rows, set(map(tuple, found["partitions"])), found["rows"]

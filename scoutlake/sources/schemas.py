@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from scoutlake.functions.json import json_objects
+from scoutlake.functions.json import sealed_objects, unsealed_type
 from scoutlake.session import in_own_session
 from scoutlake.sources import files
 from scoutlake.sources.lakehouse import Lakehouse
@@ -69,8 +69,8 @@ def infer_schema(lines: DataFrame) -> T.StructType:
     Integers are bigint, other numbers double. A path with mixed kinds of value, or only nulls, is a string.
     """
     with in_own_session(lines, _AS_JSON_SEES_KEYS) as isolated:
-        shape = json_objects(isolated, "line_text", "value").selectExpr("schema_of_variant_agg(value)").first()[0]
-    schema = _settle(_parse_shape(shape), only_nulls=T.StringType())
+        shape = sealed_objects(isolated, "line_text", "value").selectExpr("schema_of_variant_agg(value)").first()[0]
+    schema = _settle(unsealed_type(_parse_shape(shape)), only_nulls=T.StringType())
     return schema if isinstance(schema, T.StructType) else T.StructType()
 
 
@@ -124,10 +124,12 @@ def is_filled(value: Column, steps: Steps) -> Column:
 def _shapes_by_run(lines: DataFrame, steps: Steps, container: T.DataType) -> list[tuple[datetime, T.DataType]]:
     """The distinct shapes that runs have at ``steps``, each with its first run, as parts of a whole record."""
     with in_own_session(lines, _AS_JSON_SEES_KEYS) as isolated:
-        values = _containers_at(json_objects(isolated, "line_text", "value"), steps, container)
+        pairs = sealed_objects(isolated, "line_text", "value")
+        values = _containers_at(pairs, (None, *steps), container) if steps else pairs
         per_run = values.groupBy("run_ts").agg(F.expr("schema_of_variant_agg(value) AS shape"))
         distinct = per_run.groupBy("shape").agg(F.expr("min(run_ts) AS run_ts")).collect()
-    return [(row.run_ts or datetime.min, _nest(_parse_shape(row.shape), steps)) for row in distinct]
+    shapes = [(row.run_ts or datetime.min, _parse_shape(row.shape)) for row in distinct]
+    return [(run_ts, _nest(shape, steps) if steps else unsealed_type(shape)) for run_ts, shape in shapes]
 
 
 def _containers_at(records: DataFrame, steps: Steps, container: T.DataType) -> DataFrame:
@@ -137,10 +139,8 @@ def _containers_at(records: DataFrame, steps: Steps, container: T.DataType) -> D
         else:
             inner = F.try_element_at(F.col("value").try_cast("map<string, variant>"), F.lit(step))
         records = records.withColumn("value", inner)
-    if steps:
-        kind = "array<variant>" if isinstance(container, T.ArrayType) else "map<string, variant>"
-        records = records.where(F.col("value").try_cast(kind).isNotNull())
-    return records
+    kind = "array<variant>" if isinstance(container, T.ArrayType) else "map<string, variant>"
+    return records.where(F.col("value").try_cast(kind).isNotNull())
 
 
 def _parse_shape(shape: str) -> T.DataType:

@@ -16,6 +16,9 @@ from tests.builders import write_tables
 def spark() -> SparkSession:
     # Runs start at 02:00, an hour that this zone skips once a year, and no result may depend on the zone.
     settings = {"spark.sql.shuffle.partitions": "8", "spark.sql.session.timeZone": "Europe/Rome"}
+    # The tests run thousands of tiny jobs, which the JVM's optimizing compiler only slows down.
+    java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+    settings |= {"spark.driver.memory": "2g", "spark.driver.extraJavaOptions": java_options}
     session = get_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session

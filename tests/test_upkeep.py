@@ -64,13 +64,13 @@ def test_a_merge_rewrites_only_the_clubs_in_which_it_wins(spark, data_folder, la
     def merged_files(*rows):
         return set(upkeep.merge_into_silver(lake, read_bronze(spark, data_folder(raw_players=rows))).inputFiles())
 
-    season = [bronze_row(record(team, entry(team_id=team)), day(1)) for team in range(320)]
+    season = [bronze_row(record(team, entry(team_id=team)), day(1)) for team in range(640)]
     before = merged_files(*season)
     assert len(before) == 10 and merged_files(*season) == before
 
     newer, older = bronze_row(record(5, entry(team_id=5)), day(2)), bronze_row(record(99, entry(team_id=99)), day(0))
     after = merged_files(newer, older)
-    assert len(after) == 10 and spark.read.parquet(*after - before).count() == 32
+    assert len(after) == 10 and spark.read.parquet(*after - before).count() == 64
 
 
 def test_tables_can_be_kept_in_another_file_format(spark, lake, batch):
