@@ -157,7 +157,9 @@ class _Trainer:
 
     def fit(self, used: np.ndarray) -> Link:
         vocabulary = self._telling_terms(used & self._positive, used & ~self._positive)
-        inputs, costs = _inputs(self._terms, vocabulary, self._earlier), used * np.where(self._positive, _MISS_COST, 1)
+        # Without any term to go by, leaning towards the category could only reject all texts alike.
+        costs = used * np.where(self._positive, _MISS_COST if len(vocabulary) else 1, 1)
+        inputs = _inputs(self._terms, vocabulary, self._earlier)
         return Link(vocabulary, fit_logistic(inputs, self._positive.astype(float), costs, self._penalty))
 
     def _telling_terms(self, positive: np.ndarray, negative: np.ndarray) -> np.ndarray:

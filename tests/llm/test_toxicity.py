@@ -66,10 +66,10 @@ def test_odd_rows(spark, chain):
     assert drop_toxic(docs.limit(0), chain, "toxic").collect() == []
 
 
-@pytest.mark.parametrize("labels", [[], [(0, 0, 0, 0)]])
-def test_without_a_toxic_example_nothing_is_rejected(spark, labels):
-    docs = documents(spark, ["grobnak", None])
-    assert drop_toxic(docs, train_chain(docs, small_frame(spark, labels, LABELS), CATEGORIES), "toxic").count() == 2
+@pytest.mark.parametrize("labels", [[], [(0, 0, 0, 0)], [(0, 1, 1, 1), (1, 0, 0, 0), (2, 0, 0, 0)]])
+def test_without_enough_toxic_examples_nothing_is_rejected(spark, labels):
+    docs = documents(spark, ["grobnak", None, "fine"])
+    assert drop_toxic(docs, train_chain(docs, small_frame(spark, labels, LABELS), CATEGORIES), "toxic").count() == 3
 
 
 def test_held_out_labels_of_the_sample_corpus(spark, sample_dir):
