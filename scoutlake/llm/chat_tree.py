@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from bisect import bisect_left
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from scoutlake.checkpoints import materialize_sized
 from scoutlake.llm.expressions import whole_text
-from scoutlake.llm.ragged import Ragged, offsets_of
-from scoutlake.llm.tasks import ship_package, sliced, slices
+from scoutlake.llm.ragged import Ragged
+from scoutlake.llm.tasks import SLICE_SIZE, ship_package, sliced
 from scoutlake.llm.tokenizing import TextEncoder
+from scoutlake.operators.joins import broadcast_if_small
 
 # A turn is TURN role TEXT text END, and each marker is one token.
 TURN, TEXT, END = MARKERS = ("<|turn|>", "<|text|>", "<|end|>")
@@ -48,28 +52,29 @@ def format_as_trees(
     sees just what it would in its own conversation. ``loss_weights`` is 0 but on the texts of ``trained_role``, where
     it is the number of conversations that share the token. ``conversations`` says in which node each one ends.
 
-    Sorting conversations by their turns puts them in depth-first order and spreads even a first turn that all share
-    over all partitions. A tree ends with its partition, or at ``max_tokens`` or ``max_conversations``; the next one
-    repeats the shared turns. A conversation above ``max_tokens`` is never cut, and starts a tree of its own.
+    Hashes of the turns tell which conversations share their first. Sorting those by their turns puts them in
+    depth-first order and spreads even a first turn that all share over all partitions. The others are trees of their
+    own, whose texts are shuffled just once. A tree ends with its partition, or at ``max_tokens`` or
+    ``max_conversations``; the next one repeats the shared turns. A conversation above ``max_tokens`` is never cut,
+    and starts a tree of its own.
 
-    A null role or text is empty. Turns are ordered by ``turn``, nulls last, and by role and text among ties. A repeated
-    row is a further turn. The rows with a null ``conv_id`` are one conversation. An empty table gives no tree, and
-    other columns are ignored.
+    A null role or text is empty. Turns are ordered by ``turn``, nulls last, and by role and text among ties; such a
+    tie can keep two conversations from being merged. A repeated row is a further turn. The rows with a null
+    ``conv_id`` are one conversation, in its own tree. An empty table gives no tree, and other columns are ignored.
     """
     spark = turns.sparkSession
     ship_package(spark)
-    turn = F.struct(F.isnull("turn"), "turn", whole_text("role").alias("role"), whole_text("text").alias("text"))
-    conversations = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(
-        F.transform(F.sort_array(F.collect_list(turn)), lambda each: _rendered(each, trained_role)).alias("turns")
-    )
-    ordered = (
-        conversations.withColumn("path", F.transform("turns.text", lambda text: F.xxhash64(text)))
-        .repartitionByRange("path", "conv_id")
-        .sortWithinPartitions("path", "conv_id")
-    )
+    texts = (whole_text(name).alias(name) for name in ("role", "text"))
+    rows = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", *texts)
+    places, in_order = _depth_first_places(rows), (F.asc_nulls_last("turn"), "role", "text")
+    sharing = rows.join(places, "conv_id").repartitionByRange("place").sortWithinPartitions("place", *in_order)
+    alone = rows.join(places, "conv_id", "anti").repartition("conv_id").sortWithinPartitions("conv_id", *in_order)
+
+    formatted = F.concat(F.lit(TURN), escape(F.col("role")), F.lit(TEXT), escape(F.col("text")), F.lit(END))
+    rendered = ("conv_id", formatted.alias("formatted"), (F.col("role") == trained_role).alias("trained"))
     encoder = spark.sparkContext.broadcast(TextEncoder(tokenizer_path, MARKERS))
     grow = partial(_grow_trees, encoder, max_tokens, max_conversations, to_arrow_schema(StructType.fromDDL(_TREES)))
-    return ordered.drop("path").mapInArrow(grow, _TREES)
+    return sharing.select(*rendered).union(alone.select(*rendered)).mapInArrow(grow, _TREES)
 
 
 def read_trees(trees: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -84,18 +89,19 @@ def read_trees(trees: DataFrame, tokenizer_path: str) -> DataFrame:
     needed = trees.select("input_ids", "loss_weights", "nodes", "conversations")
     decoded = needed.mapInArrow(partial(_decode_paths, encoder), "conv_id bigint, formatted string, loss string")
 
-    def parts(group: int) -> Column:
-        pattern = f"(?s){re.escape(TURN)}(.*?){re.escape(TEXT)}(.*?){re.escape(END)}"
-        return F.transform(F.regexp_extract_all("formatted", F.lit(pattern), group), unescape)
+    def parsed(turn: Column) -> Column:
+        role, text = F.substring_index(F.substring_index(turn, TEXT, 1), TURN, -1), F.substring_index(turn, TEXT, -1)
+        return F.struct(unescape(role).alias("role"), unescape(text).alias("text"))
 
-    turns = F.arrays_zip(parts(1).alias("role"), parts(2).alias("text")).alias("turns")
+    turns = F.transform(F.array_remove(F.split("formatted", re.escape(END)), ""), parsed).alias("turns")
     return decoded.select("conv_id", "formatted", turns, unescape(F.col("loss")).alias("loss_text"))
 
 
 def escape(text: Column) -> Column:
     """Double each backslash, and break each control string with one after its first character."""
-    firsts = [f"{re.escape(control[0])}(?={re.escape(control[1:])})" for control in CONTROL_STRINGS]
-    return F.regexp_replace(text, "|".join([r"\\", *firsts]), r"$0\\")
+    for control in ("\\", *CONTROL_STRINGS):
+        text = F.replace(text, F.lit(control), F.lit(f"{control[0]}\\{control[1:]}"))
+    return text
 
 
 def unescape(text: Column) -> Column:
@@ -103,9 +109,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"(?s)\\(.)", "$1")
 
 
-def _rendered(turn: Column, trained_role: str) -> Column:
-    text = F.concat(F.lit(TURN), escape(turn["role"]), F.lit(TEXT), escape(turn["text"]), F.lit(END))
-    return F.struct(text.alias("text"), (turn["role"] == trained_role).alias("trained"))
+def _depth_first_places(rows: DataFrame) -> DataFrame:
+    """The ``conv_id`` and ``place`` of each conversation whose first turn another one has too. No text is shuffled."""
+    turn = F.struct(F.isnull("turn"), "turn", "role", F.xxhash64("role", "text").alias("digest"))
+    paths = rows.groupBy("conv_id").agg(F.sort_array(F.collect_list(turn))["digest"].alias("path"))
+    paths, _ = materialize_sized(paths.withColumn("opening", F.col("path")[0]))
+    shared = paths.groupBy("opening").count().where("count > 1")
+    ordered = paths.join(shared, "opening", "semi").orderBy("path", "conv_id")
+    places = ordered.select("conv_id", F.monotonically_increasing_id().alias("place"))
+    return broadcast_if_small(*materialize_sized(places))
 
 
 @dataclass
@@ -179,43 +191,58 @@ def _grow_trees(
     schema: pa.Schema,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    tree = _Tree()
-    for batch in batches:
-        turn_bytes = pc.binary_length(batch["turns"].flatten().field("text")).to_numpy()
-        for rows in slices(np.diff(offsets_of(turn_bytes)[offsets_of(batch["turns"].value_lengths().to_numpy())])):
-            finished = []
-            for conv_id, turns in _tokenized(encoder.value, batch[rows]):
-                if tree.nodes and not tree.has_room_for(turns, max_tokens, max_conversations):
-                    finished.append(tree.row())
-                    tree = _Tree()
-                tree.add(conv_id, turns)
+    finished, tokens, tree = [], 0, _Tree()
+    for conv_id, members in groupby(_tokenized(encoder.value, batches), itemgetter(0)):
+        turns = [node for _, node in members]
+        if tree.nodes and not tree.has_room_for(turns, max_tokens, max_conversations):
+            finished.append(tree.row())
+            tokens, tree = tokens + tree.nodes[-1].end + len(tree.conversations), _Tree()
+        if tokens >= SLICE_SIZE:
             yield pa.RecordBatch.from_pylist(finished, schema)
+            finished, tokens = [], 0
+        tree.add(conv_id, turns)
     if tree.nodes:
-        yield pa.RecordBatch.from_pylist([tree.row()], schema)
+        yield pa.RecordBatch.from_pylist([*finished, tree.row()], schema)
 
 
-def _tokenized(encoder: TextEncoder, batch: pa.RecordBatch) -> Iterator[tuple[int | None, list[_Node]]]:
-    turns, text_id, nodes = batch["turns"].flatten(), encoder.tokenizer.token_to_id(TEXT), []
-    for ids, is_trained in zip(encoder.encode(turns.field("text")).rows(), turns.field("trained").to_pylist()):
-        trained = np.zeros(len(ids), bool)
-        trained[np.argmax(ids == text_id) + 1 : -1] = is_trained
-        nodes.append(_Node(ids, trained))
-    offsets = offsets_of(batch["turns"].value_lengths().to_numpy())
-    for conv_id, start, end in zip(batch["conv_id"].to_pylist(), offsets, offsets[1:]):
-        yield conv_id, nodes[start:end]
+def _tokenized(encoder: TextEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int | None, _Node]]:
+    for batch in sliced(batches, "formatted"):
+        text_id, encoded = encoder.tokenizer.token_to_id(TEXT), encoder.encode(batch["formatted"]).rows()
+        for conv_id, is_trained, ids in zip(batch["conv_id"].to_pylist(), batch["trained"].to_pylist(), encoded):
+            trained = np.zeros(len(ids), bool)
+            trained[np.argmax(ids == text_id) + 1 : -1] = is_trained
+            yield conv_id, _Node(ids, trained)
 
 
 def _decode_paths(encoder: Broadcast[TextEncoder], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Batches are cut by the text that comes out, as a small tree can stand for very many conversations."""
     decode = partial(encoder.value.tokenizer.decode, skip_special_tokens=False)
+    schema = pa.schema({"conv_id": pa.int64(), "formatted": pa.string(), "loss": pa.string()})
+    held, size = [], 0
     for batch in sliced(batches, "input_ids"):
-        conv_ids, formatted, losses = [], [], []
         tokens = (Ragged.of_lists(batch[name]).rows() for name in ("input_ids", "loss_weights"))
-        shapes = (batch[name].to_pylist() for name in ("nodes", "conversations"))
-        for ids, weights, nodes, members in zip(*tokens, *shapes):
-            for member in members:
-                last = nodes[member["last_node"]]
-                seen = np.concatenate([np.arange(span["start"], span["end"]) for span in (*last["ancestors"], last)])
-                conv_ids.append(member["conv_id"])
-                formatted.append(decode(ids[seen].tolist()))
-                losses.append(decode(ids[seen][weights[seen] > 0].tolist()))
-        yield pa.record_batch([pa.array(conv_ids, pa.int64()), formatted, losses], ["conv_id", "formatted", "loss"])
+        for ids, weights, nodes, members in zip(*tokens, batch["nodes"], batch["conversations"]):
+            for conversation in _read_tree(decode, ids, weights > 0, nodes.as_py(), members.as_py()):
+                held.append(conversation)
+                size += len(conversation["formatted"])
+                if size >= SLICE_SIZE:
+                    yield pa.RecordBatch.from_pylist(held, schema)
+                    held, size = [], 0
+    yield pa.RecordBatch.from_pylist(held, schema)
+
+
+def _read_tree(
+    decode: Callable[[list[int]], str], ids: np.ndarray, trained: np.ndarray, nodes: list[dict], members: list[dict]
+) -> Iterator[dict[str, object]]:
+    """Decode each token once, in runs that end with a node or with the loss mask, and join them along each path."""
+    cuts = np.union1d([0, *(node["end"] for node in nodes)], np.flatnonzero(np.diff(trained)) + 1).tolist()
+    runs = [(decode(ids[start:end].tolist()), trained[start]) for start, end in pairwise(cuts)]
+    for member in members:
+        last, seen = nodes[member["last_node"]], []
+        for span in (*last["ancestors"], last):
+            seen += runs[bisect_left(cuts, span["start"]) : bisect_left(cuts, span["end"])]
+        yield {
+            "conv_id": member["conv_id"],
+            "formatted": "".join(text for text, _ in seen),
+            "loss": "".join(text for text, in_loss in seen if in_loss),
+        }

@@ -8,7 +8,7 @@ from collections import defaultdict
 
 import pytest
 
-from scoutlake.llm import jobs
+from scoutlake.llm import chat_tree, jobs
 from scoutlake.llm.chat_tree import CONTROL_STRINGS, END, MARKERS, TEXT, TURN, format_as_trees, read_trees
 from scoutlake.llm.tokenizing import TextEncoder, tokenizer_file
 from scoutlake.session import session_settings, small_frame
@@ -76,6 +76,20 @@ def test_an_opening_that_all_share_is_split_into_bounded_trees(spark, answer):
     assert len(trees) < 60 and len({tree.task for tree in trees}) == 8
 
 
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_scattered_turns_meet_across_partitions_and_batches(spark, monkeypatch, broadcast):
+    if not broadcast:
+        monkeypatch.setattr(chat_tree, "broadcast_if_small", lambda places, _: places)
+    conversations = [[prose(min(number, 30), 4), prose(number % 3, 4), "and", prose(number, 9)] for number in range(60)]
+    turns = turns_of(spark, conversations).repartition(5)
+    settings = {"spark.sql.execution.arrow.maxRecordsPerBatch": "3", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with session_settings(spark, settings):
+        trees = format_as_trees(turns, TOKENIZER)
+        assert sorted(len(tree.nodes) for tree in trees.collect()) == [4] * 30 + [1 + 3 + 3 + 30]
+        found = sorted(read_trees(trees, TOKENIZER).collect())
+    assert [[turn.text for turn in row.turns] for row in found] == conversations
+
+
 def test_control_strings_are_escaped_reversibly(spark):
     chance = random.Random(0)
     fragments = [*CONTROL_STRINGS, *MARKERS, *"\\<|[>/ \n\r\x00$é😀", "\\\\", "s>", " .", "é"]
