@@ -1,7 +1,8 @@
 """Reading the constants that source code and configuration assign to names, wherever they stand in a text.
 
 Corpus documents mix prose with fragments in any language, so the lexer starts afresh at each name that is being
-given a value. An apostrophe in the prose, or a fragment that is cut off, cannot derail what follows.
+given a value. An apostrophe in the prose, or a fragment that is cut off, cannot derail what follows. A string is
+lexed in its turn, because it may hold a connection string, a header or a whole file.
 """
 
 from __future__ import annotations
@@ -11,13 +12,15 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
-# Whatever ``_TARGET`` matches holds one of these, so a text without any has no assignment.
-ASSIGNMENT_SIGNS = "[=:>(]"
+# Every assignment holds one of these, so a text without any need not be lexed.
+ASSIGNMENT_SIGNS = "[=:>(]|--|#define|ENV|setenv"
 
 _TARGET = re.compile(
     r"""
       < (?P<element> [\w.:-]++ ) >                                   # <name>value
     | \( [ \t]*+ ["'] (?P<argument> [\w.-]++ ) ["'] [ \t]*+ ,        # define("NAME", value
+    | (?<! [\w-] ) (?: -- | (?: \#define | ENV | setenv ) [ \t]++ )  # --name value, #define NAME value
+      (?P<declared> \w [\w-]*+ ) [ \t]++ (?! [-=:] )
     | (?<! [\w$.-] ) (?P<name> [\w$.-]++ ) (?:
           (?P<call> \( ) (?= ["'] [^"'\n]*+ ["'] \) )                # setName("value")
         | ["'\]]{0,2} [ \t]*+ (?:
@@ -41,6 +44,15 @@ _TERM = re.compile(
     """,
     re.VERBOSE,
 )
+_AUTH_SCHEME = re.compile(r"(?:[ \t]*+(?:Bearer|Basic)[ \t]++)?")
+_URL_PASSWORD = re.compile(r"""://[^\s:/@"']*+:([^\s/@"']++)@""")
+_YAML_BLOCK = re.compile(
+    r"""
+    (?<! [\w.-] ) (?P<name> [\w.-]++ ) : [ \t]++ [|>] [+-]? [ \t\r]*+ \n
+    (?P<indent> [ ]++ ) (?P<lines> [^\r\n]++ (?: \r?\n (?P=indent) [^\r\n]*+ )*+ )
+    """,
+    re.VERBOSE,
+)
 _JOINER = re.compile(r"""[ \t]*+\+\s*+|[ \t]++\.[ \t]++|(?<=["'])[ \t]*+(?=["'])""")
 _INTERPOLATION = re.compile(r"\$?\{(\w++)\}|\$([A-Za-z_]\w*+)")
 # ``name: API_KEY`` and then ``value: ...`` is one assignment, in YAML lists and XML attributes alike.
@@ -58,11 +70,15 @@ class Term(NamedTuple):
 
 
 class Assignment(NamedTuple):
-    """``name = terms[0] + terms[1] + ...``, or ``name += ...`` if it ``appends``."""
+    """``name = terms[0] + terms[1] + ...``, or ``name += ...`` if it ``appends``.
+
+    One that is ``embedded`` in a string, a URL or a block of text is data, so no code can refer to its name.
+    """
 
     name: str
     terms: list[Term]
-    appends: bool
+    appends: bool = False
+    embedded: bool = False
 
 
 @dataclass(frozen=True, eq=False)
@@ -80,26 +96,43 @@ class Constant:
         return cls(length, frozenset().union(*(part.alphabet for part in parts)), parts=tuple(parts))
 
 
-def lex_assignments(text: str) -> Iterator[Assignment]:
-    """The assignments of a text, in order. A call or an index ends a value, as its result is no constant."""
-    at, previous = 0, None
-    while target := _TARGET.search(text, at):
-        name, terms, at = target["name"] or target["element"] or target["argument"], [], target.end()
-        while term := _TERM.match(text, at):
+def lex_assignments(text: str) -> list[Assignment]:
+    """The assignments of a text, in the order of their values."""
+    found = list(_lex(text, 0, len(text), embedded=False))
+    for url in _URL_PASSWORD.finditer(text):
+        found.append(Assignment("password", [Term(*url.span(1), quoted=False)], embedded=True))
+    for block in _YAML_BLOCK.finditer(text):
+        if not any(_lex(text, *block.span("lines"), embedded=True)):
+            found.append(Assignment(block["name"], [Term(*block.span("lines"), quoted=True)], embedded=True))
+    return sorted(found, key=lambda assignment: assignment.terms[0].start)
+
+
+def _lex(text: str, at: int, end: int, embedded: bool) -> Iterator[Assignment]:
+    """A call or an index ends a value, as its result is no constant.
+
+    A string cannot hold its own kind of quotes, so there are only a few levels, each of which is read once.
+    """
+    previous = None
+    while target := _TARGET.search(text, at, end):
+        name, terms = target["name"] or target["element"] or target["argument"] or target["declared"], []
+        at = _AUTH_SCHEME.match(text, target.end(), end).end()
+        while term := _TERM.match(text, at, end):
             part = "bare" if term["bare"] else "quoted" if term["quote"] else "block"
-            if part == "bare" and text.startswith(("(", "["), term.end()):
+            if part == "bare" and text.startswith(("(", "["), term.end(), end):
                 at = term.end()
                 break
             terms.append(Term(*term.span(part), quoted=part != "bare"))
-            joiner = _JOINER.match(text, term.end())
+            joiner = _JOINER.match(text, term.end(), end)
             at = (joiner or term).end()
             if not joiner:
                 break
-        if not terms or (target["call"] and not name.rpartition(".")[2].lower().startswith(("set", "with"))):
-            continue
-        if previous and previous.name.lower() in _NAMING_TARGETS and name.lower() in _VALUE_TARGETS:
-            name = text[previous.terms[0].start : previous.terms[0].end]
-        yield (previous := Assignment(name.lstrip("$-"), terms, bool(target["append"])))
+        if terms and (not target["call"] or name.rpartition(".")[2].lower().startswith(("set", "with"))):
+            if previous and previous.name.lower() in _NAMING_TARGETS and name.lower() in _VALUE_TARGETS:
+                name = text[previous.terms[0].start : previous.terms[0].end]
+            yield (previous := Assignment(name.lstrip("$-"), terms, bool(target["append"]), embedded))
+        for inner in terms:
+            if inner.quoted or target["declared"]:
+                yield from _lex(text, inner.start, inner.end, embedded=True)
 
 
 def propagate_constants(text: str, assignments: list[Assignment]) -> list[Constant]:
@@ -111,13 +144,14 @@ def propagate_constants(text: str, assignments: list[Assignment]) -> list[Consta
     known: dict[str, Constant] = {}
     for _ in range(2):
         values, assigned = [], set()
-        for name, terms, appends in assignments:
-            if name not in assigned:
+        for name, terms, appends, embedded in assignments:
+            if not embedded and name not in assigned:
                 known.pop(name, None)
             parts = [known[name]] if appends and name in known else []
-            known[name] = Constant.joining(parts + [part for term in terms for part in _resolve(text, term, known)])
-            values.append(known[name])
-            assigned.add(name)
+            values.append(Constant.joining(parts + [part for term in terms for part in _resolve(text, term, known)]))
+            if not embedded:
+                known[name] = values[-1]
+                assigned.add(name)
     return values
 
 

@@ -88,14 +88,17 @@ def redact_secrets(
 
 
 def scan_text(text: str, min_score: float) -> list[Secret]:
-    """The secrets of one text. A literal that a known shape already covers is not reported again."""
+    """The secrets of one text. What a known shape or an enclosing literal already covers is not reported again."""
     found, covered = [], bytearray(len(text))
     for kind, pattern in PATTERNS.items():
         for match in re.finditer(pattern, text, re.ASCII):
             if len(match[1]) >= _MIN_SECRET_CHARS:
                 found.append(Secret(*match.span(), kind, 1.0, match.start(1)))
                 covered[match.start() : match.end()] = b"\1" * len(match[0])
-    found += [secret for secret in _assigned_secrets(text, min_score) if 0 in covered[secret.start : secret.end]]
+    for secret in _assigned_secrets(text, min_score):
+        if 0 in covered[secret.start : secret.end]:
+            found.append(secret)
+            covered[secret.start : secret.end] = b"\1" * (secret.end - secret.start)
     return sorted(found, key=lambda secret: (secret.start, KINDS.index(secret.kind)))
 
 
@@ -115,7 +118,7 @@ def randomness(value: Constant) -> float:
 
 
 def _assigned_secrets(text: str, min_score: float) -> Iterator[Secret]:
-    assignments = list(lex_assignments(text))
+    assignments = lex_assignments(text)
     visited: set[Constant | Term] = set()
     for assignment, value in zip(assignments, propagate_constants(text, assignments)):
         score = sensitivity(assignment.name) * randomness(value)

@@ -51,6 +51,17 @@ def test_known_shapes_are_always_reported(text):
         "define('AUTH_SALT', '{}');",
         'login(user).setPassword("{}")',
         'connect(host="h", pwd="{}")',
+        "login --verbose --password {} --user x",
+        "run --env DB_PWD={} image",
+        "FROM base\nENV DB_PWD {}\n",
+        '#define WIFI_PASS "{}"',
+        "Authorization: Bearer {}\n",
+        'fetch --header "Authorization: Basic {}"',
+        'target = "Server=db.example;Uid=x;Pwd={};"',
+        'url = "postgres://user:{}@db.example/shop"',
+        "private_key: |-\n  {}\nuser: x",
+        "script: |\n  cd app\n  export DB_PWD={}\n",
+        "source = '''\nsettings = `{{\"pwd\": \"{}\"}}`\n'''",
     ],
 )
 def test_literals_are_found_in_any_syntax(layout):
@@ -65,6 +76,8 @@ def test_literals_are_found_in_any_syntax(layout):
         'def log_in():\n    pwd = f"{a}{c}"\na = "m4de"; c = "!up#77"',
         "$a = 'm4de'; $c = '!up#77'; $pwd = $a . $c;",
         'a = "overwritten 1"\na = "m4de"\na += "!up#77"\npwd = a',
+        'a = "m4de"; c = "!up#77"; note = "a: replaced"; pwd = a + c',
+        'a = "m4de"; c = "!up#77"; url = f"https://user:{a}{c}@host.example"',
     ],
 )
 def test_constants_are_followed_to_their_literals(code):
@@ -86,13 +99,27 @@ def test_constants_are_followed_to_their_literals(code):
         'key = "customer_name"',
         'password_error = "Please try again"',
         "The secret: patience. " + prose(1),
+        "It was a secret--password protected, they said.",
+        'prompt = "Enter your password: "',
+        "https://user:password@host.example and http://host.example:8080/@name1",
+        "postgres://user:${DB_PWD}@db.example",
+        "login --password-file /etc/m4de --password --retries 12345678",
     ],
 )
 def test_harmless_assignments_are_left_alone(text):
     assert found_in(text) == []
 
 
-@pytest.mark.parametrize("unit", ["a", "a=", 'a="', "a='''x\n", "a = a + a\n", "pwd += 'x1'\n", "<a", "f('", " ", "a:"])
+def test_a_block_of_lines_is_one_literal():
+    lines = "bWFkZSB1cCAx\r\n    bWFkZSB1cA=="
+    assert found_in(f"tls:\r\n  private_key: |\r\n    {lines}\r\n  port: 443") == [("literal", lines)]
+
+
+@pytest.mark.parametrize(
+    "unit",
+    ["a", "a=", 'a="', "a='''x\n", "a = a + a\n", "pwd += 'x1'\n", "<a", "f('", " ", "a:"]
+    + ["--a ", "-", "ENV ", "://a:", " a: |\n", "a=\"b='c=`", 'a=\\"'],
+)
 def test_hostile_texts_take_linear_time(unit):
     started = time.process_time()
     scan_text("x = " + unit * (100_000 // len(unit)), 0.5)
