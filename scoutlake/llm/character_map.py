@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -11,6 +14,8 @@ from scoutlake.llm.ragged import Ragged, find_runs, offsets_of, ranges
 
 SPACE_MARK = "▁"
 _SPACE = 0x20
+# A trie of one block, in which no unit ends a rule and none has a byte as its label.
+_NO_RULES = np.array([256 * 4, 1 << 10, *[1 << 31] * 255], "<u4").tobytes()
 
 
 class Aligned(NamedTuple):
@@ -26,9 +31,13 @@ class Aligned(NamedTuple):
 
 
 class CharacterMap:
-    """A model's compiled rewrite rules: a double-array trie over UTF-8, then the replacements, each ended by NUL."""
+    """A model's compiled rewrite rules: a double-array trie over UTF-8, then the replacements, each ended by NUL.
 
-    def __init__(self, compiled: bytes):
+    The model's user-defined ``symbols`` stay as they are, whichever rule begins with them.
+    """
+
+    def __init__(self, compiled: bytes, symbols: Sequence[bytes] = ()):
+        compiled = compiled or _NO_RULES
         trie_bytes = int.from_bytes(compiled[:4], "little")
         units = np.frombuffer(compiled, "<u4", trie_bytes // 4, 4).astype(np.int64)
         # The bit fields of a trie unit, as the model format lays them out.
@@ -36,7 +45,11 @@ class CharacterMap:
         self._ends_rule = units & 0x100 > 0
         self._children = np.arange(len(units)) ^ ((units >> 10) << ((units & 0x200) >> 6))
         self._values = units & 0x7FFFFFFF
-        self._replacements = np.frombuffer(compiled, np.uint8, offset=4 + trie_bytes)
+        replacements, self._symbols = bytearray(compiled[4 + trie_bytes :]), {}
+        for symbol in sorted(symbols, key=len, reverse=True):
+            self._symbols[symbol] = len(replacements)
+            replacements += symbol + b"\0"
+        self._replacements = np.frombuffer(replacements, np.uint8)
         self._replacement_ends = np.flatnonzero(self._replacements == 0)
 
     def rewrite(self, source: Aligned) -> Aligned:
@@ -66,6 +79,8 @@ class CharacterMap:
             replacements[starts[complete]] = self._values[self._children[units[complete]]]
             on_path &= starts + depth < limits[starts]
             starts, nodes = starts[on_path], self._children[units[on_path]]
+        for start, symbol in self._longest_symbols(texts) if self._symbols else ():
+            lengths[start], replacements[start] = len(symbol), self._symbols[symbol]
 
         starts = np.flatnonzero(lengths)
         for start in starts[:-1][(starts + lengths[starts])[:-1] > starts[1:]].tolist():
@@ -73,6 +88,11 @@ class CharacterMap:
         starts = starts[lengths[starts] > 0]
         return starts, lengths[starts], replacements[starts]
 
+    def _longest_symbols(self, texts: Ragged) -> Iterator[tuple[int, bytes]]:
+        data, ahead = texts.values.tobytes(), re.compile(b"(?=(%b))" % b"|".join(map(re.escape, self._symbols)))
+        for start, end in pairwise(texts.offsets.tolist()):
+            yield from ((match.start(), match[1]) for match in ahead.finditer(data, start, end))
+
 
 @dataclass(frozen=True)
 class Normaliser:

@@ -18,11 +18,12 @@ from scoutlake.llm.ragged import Ragged, cut_before, offsets_of
 from scoutlake.llm.tasks import map_column
 from scoutlake.llm.tokenizing import WordCache
 
-# Field numbers of the model file's protocol buffer, and the model type that stands for BPE.
-_TRAINER, _NORMALIZER = 2, 3
+# Field numbers of the model file's protocol buffer, and the types that stand for BPE and for a user-defined piece.
+_PIECES, _TRAINER, _NORMALIZER = 1, 2, 3
+_PIECE_TEXT, _PIECE_TYPE = 1, 3
 _MODEL_TYPE, _SPACE_AS_SUFFIX, _BYTE_FALLBACK = 3, 24, 35
 _COMPILED_MAP, _DUMMY_PREFIX, _REMOVE_EXTRA_SPACES = 2, 3, 4
-_BPE = 2
+_BPE, _USER_DEFINED = 2, 4
 # Appended to a model, this sets its compiled map to nothing, and the dummy prefix and space removal to false.
 _WITHOUT_NORMALISATION = bytes.fromhex("1a06 1200 1800 2000")
 
@@ -62,10 +63,13 @@ class PieceModel:
 
     def __init__(self, content: bytes):
         self._content = content
+        fields = list(_fields(content))
         self._trainer, self._settings = (
-            dict(_fields(b"".join(value for number, value in _fields(content) if number == wanted)))
+            dict(_fields(b"".join(value for number, value in fields if number == wanted)))
             for wanted in (_TRAINER, _NORMALIZER)
         )
+        pieces = (dict(_fields(value)) for number, value in fields if number == _PIECES)
+        self._symbols = [piece[_PIECE_TEXT] for piece in pieces if piece.get(_PIECE_TYPE) == _USER_DEFINED]
         if self._trainer.get(_SPACE_AS_SUFFIX):
             raise ValueError("Models that put the space after a word are not supported.")
 
@@ -96,9 +100,9 @@ class PieceModel:
 
     @cached_property
     def _normaliser(self) -> Normaliser:
-        compiled = self._settings.get(_COMPILED_MAP)
+        compiled = self._settings.get(_COMPILED_MAP, b"")
         return Normaliser(
-            CharacterMap(compiled) if compiled else None,
+            CharacterMap(compiled, self._symbols) if compiled or self._symbols else None,
             squeeze_spaces=bool(self._settings.get(_REMOVE_EXTRA_SPACES, True)),
             leading_space=bool(self._settings.get(_DUMMY_PREFIX, True)),
         )

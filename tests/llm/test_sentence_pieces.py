@@ -19,7 +19,7 @@ from scoutlake.session import small_frame
 from tests.llm.corpus import by_id, documents, prose, with_clashes
 
 MODEL = tokenizer_file(jobs.PIECE_MODEL)
-FRAGMENTS = [*" \t\n\xa0　▁aAbe1.éßﬁ①㍿ｶﾞ字😀̣́¨각", "  ", "the", "<s>", "<0x41>"]
+FRAGMENTS = [*" \t\n\xa0　▁aAbe1.éßﬁ①㍿ｶﾞ字😀̣́¨각", "  ", "the", "<s>", "<0x41>", "A1", "ﬁﬁ", "ｶﾞ"]
 
 
 def field(number: int, content: bytes) -> bytes:
@@ -37,16 +37,22 @@ def tiny_model(model_type: int) -> bytes:
     return b"".join(field(1, piece) for piece in pieces) + field(2, bytes([0x18, model_type]))
 
 
-@pytest.fixture(scope="module", params=["given", "compatibility", "keeping spaces", "unknowns", "unigram"])
+@pytest.fixture(
+    scope="module",
+    params=["given", "compatibility", "keeping spaces", "unknowns", "unigram", "symbols", "symbols against rules"],
+)
 def models(request):
     rules = SentencePieceNormalizer(rule_name="nmt_nfkc_cf", add_dummy_prefix=True, escape_whitespaces=True)
     given_model, spec = Path(MODEL).read_bytes(), rules.serialized_normalizer_spec()
+    symbols = b"".join(field(1, field(1, text.encode()) + b"\x18\x04") for text in ("㍿", "A1", "A1ﬁ", "ﬁﬁ", "ｶ"))
     content = {
         "given": given_model,
         "compatibility": given_model + field(3, spec + b"\x20\x01"),
         "keeping spaces": given_model + field(3, spec + b"\x20\x00"),
         "unknowns": tiny_model(2),
         "unigram": tiny_model(1),
+        "symbols": given_model + symbols,
+        "symbols against rules": given_model + symbols + field(3, spec + b"\x20\x01"),
     }[request.param]
     return PieceModel(content), SentencePieceProcessor(model_proto=content)
 
