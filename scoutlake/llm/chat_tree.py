@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import partial
 from itertools import groupby, pairwise
@@ -216,13 +216,12 @@ def _tokenized(encoder: TextEncoder, batches: Iterator[pa.RecordBatch]) -> Itera
 
 def _decode_paths(encoder: Broadcast[TextEncoder], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Batches are cut by the text that comes out, as a small tree can stand for very many conversations."""
-    decode = partial(encoder.value.tokenizer.decode, skip_special_tokens=False)
     schema = pa.schema({"conv_id": pa.int64(), "formatted": pa.string(), "loss": pa.string()})
     held, size = [], 0
     for batch in sliced(batches, "input_ids"):
         tokens = (Ragged.of_lists(batch[name]).rows() for name in ("input_ids", "loss_weights"))
         for ids, weights, nodes, members in zip(*tokens, batch["nodes"], batch["conversations"]):
-            for conversation in _read_tree(decode, ids, weights > 0, nodes.as_py(), members.as_py()):
+            for conversation in _read_tree(encoder.value, ids, weights > 0, nodes.as_py(), members.as_py()):
                 held.append(conversation)
                 size += len(conversation["formatted"])
                 if size >= SLICE_SIZE:
@@ -232,11 +231,11 @@ def _decode_paths(encoder: Broadcast[TextEncoder], batches: Iterator[pa.RecordBa
 
 
 def _read_tree(
-    decode: Callable[[list[int]], str], ids: np.ndarray, trained: np.ndarray, nodes: list[dict], members: list[dict]
+    encoder: TextEncoder, ids: np.ndarray, trained: np.ndarray, nodes: list[dict], members: list[dict]
 ) -> Iterator[dict[str, object]]:
     """Decode each token once, in runs that end with a node or with the loss mask, and join them along each path."""
     cuts = np.union1d([0, *(node["end"] for node in nodes)], np.flatnonzero(np.diff(trained)) + 1).tolist()
-    runs = [(decode(ids[start:end].tolist()), trained[start]) for start, end in pairwise(cuts)]
+    runs = [(encoder.decode(ids[start:end]), trained[start]) for start, end in pairwise(cuts)]
     for member in members:
         last, seen = nodes[member["last_node"]], []
         for span in (*last["ancestors"], last):

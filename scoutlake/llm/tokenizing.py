@@ -15,12 +15,15 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
+from tokenizers.decoders import ByteLevel
 
 from scoutlake.llm.ragged import WHITESPACE, Ragged, Words, among, cut_before, fingerprints, offsets_of, ranges
 
 _WORDS_PER_CALL = 256
 # The last byte but one of every white-space character outside ASCII.
 _WIDE_SPACE_BYTES = b"\xc2\x80\x81\x9a"
+# The bytes that byte-level vocabularies spell as the characters from U+0100 on, since their own are invisible.
+_RESPELLED_BYTES = (*range(0x21), *range(0x7F, 0xA1), 0xAD)
 # Each kind of cut beside each kind of neighbour.
 _PROBE = "One two,  three.\nFour!\n\n5 6\t(it's) x...\r\n a.b,c é \xa0 z. "
 
@@ -91,6 +94,23 @@ class TextEncoder:
         words = _cut_words(texts) if self._respects_cuts else cut_before(texts, np.zeros(len(texts.values), bool))
         return self._cache.ids(texts, words)
 
+    def decode(self, ids: np.ndarray) -> str:
+        """The text of some ids, markers included. Byte-level tokens need only be looked up and joined."""
+        if self._token_bytes is None:
+            return self.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+        return b"".join(self._token_bytes[ids].tolist()).decode(errors="replace")
+
+    @cached_property
+    def _token_bytes(self) -> np.ndarray | None:
+        if not isinstance(self.tokenizer.decoder, ByteLevel):
+            return None
+        added, spelling = self.tokenizer.get_added_tokens_decoder(), dict(enumerate(_RESPELLED_BYTES, 0x100))
+        vocabulary = self.tokenizer.get_vocab()
+        table = np.full(max(vocabulary.values()) + 1, b"", object)
+        for token, number in vocabulary.items():
+            table[number] = token.encode() if number in added else token.translate(spelling).encode("latin-1")
+        return table
+
     @cached_property
     def _cache(self) -> WordCache:
         tokenizer = self.tokenizer

@@ -6,6 +6,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from scoutlake.llm import chat_tree, jobs
@@ -100,6 +101,13 @@ def test_control_strings_are_escaped_reversibly(spark):
     assert {tuple(row.formatted.count(control) for control in CONTROL_STRINGS) for row in found} == {(6, 0, 0, 0, 0)}
 
 
+@pytest.mark.parametrize("name", [jobs.CHAT_TOKENIZER, jobs.PACKING_TOKENIZER])
+def test_every_token_decodes_as_in_the_library(name):
+    encoder = TextEncoder(tokenizer_file(name), MARKERS)
+    for ids in np.array_split(np.random.default_rng(0).permutation(encoder.tokenizer.get_vocab_size()), 5000):
+        assert encoder.decode(ids) == encoder.tokenizer.decode(ids.tolist(), skip_special_tokens=False)
+
+
 def test_odd_turns(spark):
     rows = [
         *[(1, 0, "assistant", "twice")] * 2,
