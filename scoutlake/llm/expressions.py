@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from codecs import BOM_UTF32_BE
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
@@ -59,6 +60,30 @@ def find_matches(text: Column, pattern: str, context_chars: int) -> Column:
     return let(F.regexp_extract_all(text, F.lit(pattern), 0), placed)
 
 
+def replace_spans(text: Column, spans: Column, mark: Callable[[Column], Column]) -> Column:
+    """``text`` with each of the ``spans``, sorted by start, replaced by its mark. Overlapping ones get the first's.
+
+    The gaps are cut from the text in UTF-32, where finding a code point does not mean reading all before it.
+    """
+
+    def replaced(spans: Column, reach: Column, wide: Column) -> Column:
+        def gap(start: Column, end: Column) -> Column:
+            return F.decode(F.concat(F.lit(BOM_UTF32_BE), F.substr(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+
+        def through(span: Column, i: Column) -> Column:
+            done = F.coalesce(F.get(reach, i - 1), F.lit(0))
+            return F.when(span["start"] >= done, F.concat(gap(done, span["start"]), mark(span)))
+
+        return F.concat(F.array_join(F.transform(spans, through), ""), gap(F.array_max(reach), F.length(text)))
+
+    def of_spans(spans: Column) -> Column:
+        reach = running(spans["end"], F.greatest)
+        changed = let(F.encode(text, "UTF-32"), lambda wide: let(reach, lambda ends: replaced(spans, ends, wide)))
+        return F.when(F.size(spans) > 0, changed).otherwise(text)
+
+    return let(spans, of_spans)
+
+
 def span_report(spans: Column, is_base: Callable[[Column], Column], kinds: Sequence[str]) -> list[Column]:
     """``n_<kind>`` and ``base_sha256`` of the base spans, and all ``spans`` as ``kind:start:end`` joined by commas."""
 

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from scoutlake.llm.expressions import find_matches, let, running, whole_text
+from scoutlake.llm.expressions import find_matches, let, replace_spans, running, whole_text
 from scoutlake.llm.labelers import LABELERS, SHAPES, TRAITS, Shape
 from scoutlake.llm.linear import SparseMatrix, fit_logistic, sigmoid
 
@@ -95,8 +95,22 @@ def find_personal_data(
     A null or empty text has no span, and a long one is searched whole. Repeated rows get equal results and an empty
     table stays empty. A column called ``output_col`` is replaced, and no other is touched. No text is shuffled.
     """
-    model = model or fit_span_model(docs, text_col=text_col)
+    return docs.withColumn(output_col, _spans(model or fit_span_model(docs, text_col=text_col), threshold, text_col))
 
+
+def redact_personal_data(
+    docs: DataFrame, model: SpanModel | None = None, threshold: float = 0.5, text_col: str = "text"
+) -> DataFrame:
+    """Replace each span of ``find_personal_data`` by its kind, as in ``[EMAIL]``, and overlapping ones by the first's.
+
+    All rows and all other columns stay, and so does a null text or one without a span.
+    """
+    spans = _spans(model or fit_span_model(docs, text_col=text_col), threshold, text_col)
+    redacted = replace_spans(whole_text(text_col), spans, lambda span: F.format_string("[%s]", F.upper(span["kind"])))
+    return docs.withColumn(text_col, F.when(F.col(text_col).isNotNull(), redacted))
+
+
+def _spans(model: SpanModel, threshold: float, text_col: str) -> Column:
     def scored(candidate: Column) -> Column:
         fields = [candidate[name].alias(name) for name in ("start", "shape", "end", "kind", "certain")]
         return F.struct(*fields, model.probability(candidate).alias("probability"))
@@ -110,7 +124,7 @@ def find_personal_data(
     accepted = F.filter(
         F.transform(_candidates(text_col), scored), lambda s: s["certain"] | (s["probability"] > threshold)
     )
-    return docs.withColumn(output_col, let(F.sort_array(accepted), outermost))
+    return let(F.sort_array(accepted), outermost)
 
 
 def _candidates(text_col: str) -> Column:

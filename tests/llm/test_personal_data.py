@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from scoutlake.llm import jobs
-from scoutlake.llm.personal_data import CERTAIN_KINDS, estimate_reliabilities, find_personal_data
+from scoutlake.llm.personal_data import CERTAIN_KINDS, estimate_reliabilities, find_personal_data, redact_personal_data
 from tests.llm.corpus import by_id, documents, prose, with_clashes
 
 JUDGED = {
@@ -97,3 +97,20 @@ def test_the_sample_corpus_is_scanned_without_python(spark, sample_dir, capsys):
     assert sorted(scanned.collect()) == sorted(map(report, jobs.read_corpus(spark, sample_dir).collect()))
     scanned.explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
+
+
+def test_redaction_hides_every_span_and_nothing_else(spark):
+    cases = {
+        None: None,
+        "": "",
+        "nothing to hide": "nothing to hide",
+        "a@b.example": "[EMAIL]",
+        "\ufeffé😀 a@b.example\ufeff at 192.0.2.1\x00.": "\ufeffé😀 [EMAIL]\ufeff at [IP]\x00.",
+        "to me@192.0.2.1.example, +1 202 555 0100": "to [EMAIL], [PHONE]",
+        "é a@b.example " * 5000: "é [EMAIL] " * 5000,
+    }
+    docs = documents(spark, [*cases, "a@b.example"])
+    redacted = redact_personal_data(docs)
+    assert redacted.columns == docs.columns
+    assert by_id(redacted, "text") == [*cases.values(), "[EMAIL]"]
+    assert redact_personal_data(docs.limit(0)).collect() == []
