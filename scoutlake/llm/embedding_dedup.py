@@ -8,6 +8,9 @@ A window on one axis holds a fixed share of all vectors, which would make counti
 therefore done inside *cells*: the signs of further projections divide the vectors, with more signs for a larger
 table, and several independent divisions make sure that a close pair meets. A pair counts where it first meets.
 
+What goes to the cells is a *sketch* of some 50 bytes, whatever the vectors' length: a byte per projection and a bit
+per sign. A vector itself follows only to the cells where its sketch has found a candidate.
+
 No division can part a crowd of near copies. But vectors within half the threshold's angle of one centre are all
 linked, by the triangle inequality. Such a *clique*, around the mean of a crowded cell, is counted without any
 comparison, and its members are compared only with the vectors outside it.
@@ -35,20 +38,30 @@ from scoutlake.operators.joins import broadcast_if_small, join_on
 _PROJECTIONS = 32
 # Half a window, in units of the distance at the threshold.
 _WINDOW = 1.6
+# A sketch rounds projections to at least so many levels per deviation, and a byte holds 256 of them.
+_LEVELS = 40
 _COUNTING, _DIVIDING = 0, 1
 # So many of the most crowded cells get a clique. The others are searched block by block, with the same result.
 _MAX_CLIQUES, _NO_CLIQUE = 256, -1
 # Room for rounding, so that a bound which holds in exact arithmetic also holds in doubles.
 _SLACK = 1e-9
+_PLACEMENT = "struct<cells: array<bigint>, sketch: binary>"
+_TILE = ("cell", "low", "high")
+_SEAT = ("key", "block", *_TILE)
 _LINKS = "key bigint, links bigint, src bigint, dst bigint"
 
 
 @dataclass(frozen=True)
 class Calibration:
-    """How to search so that a pair right at ``threshold`` is found with the wanted probability."""
+    """How to search so that a pair right at ``threshold`` is found with the wanted probability.
+
+    Projections are rounded down to multiples of ``step``, and a window goes ``reach`` steps to each side. Rounding
+    can add a collision, but never takes one away.
+    """
 
     threshold: float
-    half_window: float
+    step: float
+    reach: int
     min_collisions: int
     signs: int
     divisions: int
@@ -65,7 +78,9 @@ class Calibration:
         signs = max(math.ceil(math.log2(max(vector_count, 1) / cell_rows)), 1)
         apart = 1 - (1 - math.acos(threshold) / math.pi) ** signs
         divisions = math.ceil(math.log(miss) / math.log(max(apart, miss)))
-        return cls(threshold, _WINDOW * math.sqrt(2 - 2 * threshold) + _SLACK, min_collisions, signs, divisions)
+        half_window = _WINDOW * math.sqrt(2 - 2 * threshold) + _SLACK
+        reach = math.ceil(half_window * _LEVELS)
+        return cls(threshold, max(half_window / reach, 0.5 / _LEVELS), reach, min_collisions, signs, divisions)
 
 
 def embedding_duplicate_groups(
@@ -81,8 +96,8 @@ def embedding_duplicate_groups(
 
     Two rows are linked if their cosine in double precision is ``threshold`` or more. No pair below it is linked, one
     right at it is found with probability ``recall``, and a closer one almost surely. Cells average at most
-    ``cell_rows`` vectors. Equal vectors are searched as one, and a cell above ``block_rows`` is dealt into blocks
-    whose pairs go to different tasks. Tasks return counts and trees, never pairs.
+    ``cell_rows`` vectors. Equal vectors are searched as one, and get its result by a 128-bit digest. A cell above
+    ``block_rows`` is dealt into blocks whose pairs go to different tasks. Tasks return counts and trees, never pairs.
 
     A vector that is null, empty or zero or has a null or non-finite component links with nothing, nor does a row
     with a null id, which is kept with a null component. Vectors of different lengths, however long, do not link.
@@ -98,23 +113,22 @@ def embedding_duplicate_groups(
 
     search = Calibration.for_recall(threshold, recall, count, cell_rows)
     spark = vectors.sparkSession
-    cells = map_column(spark, partial(_cells, search), F.col("vector"), "array<bigint>")
-    placed = materialize(distinct.withColumns({"cells": cells, "clique": F.lit(_NO_CLIQUE)}))
+    placement = map_column(spark, partial(_placements, search), F.col("vector"), _PLACEMENT).alias("placement")
+    unsettled = F.lit(_NO_CLIQUE).alias("clique")
+    placed = materialize(distinct.select("*", placement).select(*distinct.columns, "placement.*", unsettled))
     if centres := _crowd_centres(placed, block_rows):
         clique = map_column(spark, partial(_cliques, threshold, centres), F.col("vector"), "int")
         placed = materialize(placed.withColumn("clique", clique))
     members = placed.where(F.col("clique") != _NO_CLIQUE)
     cliques = members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("component").alias("least"))
     implied = members.join(F.broadcast(cliques), "clique").selectExpr("key", "size - copies", "component", "least")
+    found, _ = materialize_sized(_searched_links(placed, search, block_rows).union(implied))
 
-    def link(tile: pa.Table) -> pa.Table:
-        return _link_tile(search, tile)
-
-    tiles = _tiles(placed, block_rows).groupBy("cell", "low", "high")
-    found, _ = materialize_sized(tiles.applyInArrow(link, _LINKS).union(implied))
-    linked = placed.join(found.groupBy("key").agg(F.sum("links").alias("links")), "key", "left")
+    digest = (F.xxhash64("vector").alias("digest"), F.xxhash64(F.lit(1), "vector").alias("check"))
+    totals = found.groupBy("key").agg(F.sum("links").alias("links"))
+    linked = placed.select("key", "component", "copies", *digest).join(totals, "key", "left")
     linked = merge_components(linked, linked_components(found))
-    results = join_on(rows.where(usable), linked, ["vector"]).selectExpr(
+    results = join_on(rows.where(usable).select("node", *digest), linked, ["digest", "check"]).selectExpr(
         "node", "copies - 1 + coalesce(links, 0) AS n_links", "component"
     )
     return results.union(rows.where(~usable).selectExpr("node", "0L", "node")).selectExpr(
@@ -123,18 +137,51 @@ def embedding_duplicate_groups(
 
 
 def count_collisions(queries: np.ndarray, targets: np.ndarray, half_window: float) -> np.ndarray:
-    """For each query and target, on how many projections, the columns, the target lies in the query's window."""
-    counts, rank_type = np.zeros((len(queries), len(targets)), np.uint8), np.min_scalar_type(2 * len(targets))
-    for centres, values in zip(queries.T, targets.T):
-        order = np.argsort(values)
-        ranks = np.empty(len(order), rank_type)
-        ranks[order] = np.arange(len(order))
-        first, end = np.searchsorted(values[order], [centres - half_window, centres + half_window]).astype(rank_type)
-        # Unsigned ranks below the window wrap around to large ones, so one comparison tests both of its ends.
-        counts += (ranks - first[:, None] < (end - first)[:, None]).view(np.uint8)
+    """For each query and target, on how many projections, the columns, the target lies in the query's window.
+
+    A window is a set of bits, and each binary digit of the counts is one too, so 64 pairs are counted at a time.
+    """
+    digits: list[np.ndarray] = []
+    for added, carry in enumerate(_windows(queries, targets, half_window), 1):
+        for place, digit in enumerate(digits):
+            digits[place], carry = digit ^ carry, digit & carry
+        if added.bit_length() > len(digits):
+            digits.append(carry)
+    counts = np.zeros((len(queries), len(targets)), np.uint8)
+    for digit in reversed(digits):
+        counts += counts + np.unpackbits(digit.view(np.uint8), axis=1, count=len(targets), bitorder="little")
     return counts
 
 
+def _windows(queries: np.ndarray, targets: np.ndarray, half_window: float) -> Iterator[np.ndarray]:
+    """For each projection, the targets in each query's window: what two prefixes of the sorted targets differ by."""
+    numbers = np.arange(len(targets), dtype=np.uint64)
+    singles = np.zeros((len(targets), math.ceil(len(targets) / 64)), "<u8")
+    singles[numbers, numbers // 64] = 1 << numbers % 64
+    prefixes = np.zeros((len(targets) + 1, singles.shape[1]), "<u8")
+    for centres, values, order in zip(queries.T, targets.T, np.argsort(targets.T, kind="stable")):
+        np.bitwise_or.accumulate(singles.take(order, axis=0), out=prefixes[1:])
+        ordered = values.take(order)
+        first, end = ordered.searchsorted(centres - half_window), ordered.searchsorted(centres + half_window, "right")
+        yield prefixes.take(first, axis=0) ^ prefixes.take(end, axis=0)
+
+
+def _searched_links(placed: DataFrame, search: Calibration, block_rows: int) -> DataFrame:
+    """Screen all tiles by their sketches, then verify what is left of them on the vectors."""
+
+    def screen(tile: pa.Table) -> pa.Table:
+        queries, targets, _ = _candidates(search, tile)
+        return tile.select(_SEAT).take(np.union1d(queries, targets))
+
+    def verify(tile: pa.Table) -> pa.Table:
+        return _link_tile(search, tile)
+
+    seats = _tiles(placed, block_rows)
+    hopeful = seats.groupBy(*_TILE).applyInArrow(screen, ", ".join(f"{name} bigint" for name in _SEAT))
+    seated = placed.drop("cells").join(broadcast_if_small(*materialize_sized(hopeful)), "key")
+    return seated.groupBy(*_TILE).applyInArrow(verify, _LINKS)
+
+
 def _crowd_centres(placed: DataFrame, block_rows: int) -> list[np.ndarray]:
     """The mean directions of the first division's most crowded cells, largest first."""
     homes = placed.select(F.col("cells")[0].alias("cell"), "vector")
@@ -159,11 +206,11 @@ def _cliques(threshold: float, centres: list[np.ndarray], column: pa.Array) -> p
 
 
 def _tiles(placed: DataFrame, block_rows: int) -> DataFrame:
-    """Each vector once per cell and per block that it must meet there, with the two blocks as ``low`` and ``high``.
+    """Each sketch once per cell and per block that it must meet there, with the two blocks as ``low`` and ``high``.
 
     The largest clique of a crowded cell fills its last blocks, which need not meet each other.
     """
-    seats = placed.select("*", F.posexplode("cells").alias("division", "cell"))
+    seats = placed.select("key", "clique", "sketch", F.explode("cells").alias("cell"))
     largest = f"max(IF(clique = {_NO_CLIQUE}, NULL, struct(count, clique))) AS largest"
     sizes = seats.groupBy("cell", "clique").count().groupBy("cell").agg(F.sum("count").alias("size"), F.expr(largest))
     plans = sizes.where(F.col("size") > block_rows).selectExpr(
@@ -201,34 +248,53 @@ def _matrices(column: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield rows, _matrix(vectors.values[ranges(vectors.offsets[rows], vectors.lengths[rows])], len(rows))
 
 
-def _cells(search: Calibration, column: pa.Array) -> pa.Array:
-    """Each vector's cell in each division, as one number made of its length, the division and the signs."""
+def _placements(search: Calibration, column: pa.Array) -> pa.StructArray:
+    """Each vector's sketch, and its cell in each division: one number made of its length, the division and signs."""
+    sign_count, each = search.divisions * search.signs, np.arange(len(column) + 1)
     cells = np.zeros((len(column), search.divisions), np.int64)
+    sketches = np.zeros((len(column), _PROJECTIONS + math.ceil(sign_count / 8)), np.uint8)
     for rows, matrix in _matrices(column):
-        dimensions = matrix.shape[1]
-        signs = matrix @ _directions(_DIVIDING, dimensions, search.divisions * search.signs) > 0
+        dimensions, units = matrix.shape[1], matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+        signs = matrix @ _directions(_DIVIDING, dimensions, sign_count) > 0
         codes = signs.reshape(len(rows), search.divisions, -1) @ (1 << np.arange(search.signs))
         cells[rows] = (dimensions * search.divisions + np.arange(search.divisions)) << search.signs | codes
-    return Ragged(cells.ravel(), np.arange(len(column) + 1) * search.divisions).to_lists()
+        levels = np.floor(units @ _directions(_COUNTING, dimensions, _PROJECTIONS) / search.step)
+        sketches[rows] = np.hstack([np.clip(levels + 128, 0, 255), np.packbits(signs, axis=1)])
+    cell_lists = Ragged(cells.ravel(), each * search.divisions).to_lists()
+    packed = Ragged(sketches.ravel(), each * sketches.shape[1]).to_binary()
+    return pa.StructArray.from_arrays([cell_lists, packed], ["cells", "sketch"])
 
 
-def _link_tile(search: Calibration, tile: pa.Table) -> pa.Table:
-    """Each linked vector of a tile, with the number of rows that it links with here and the root of its tree."""
-    vectors = _matrix(tile["vector"].combine_chunks().flatten().to_numpy(), len(tile))
-    norms = np.sqrt(np.sum(vectors**2, axis=1))
-    projected = vectors @ _directions(_COUNTING, vectors.shape[1], _PROJECTIONS) / norms[:, None]
-    division, low, high = (tile[name][0].as_py() for name in ("division", "low", "high"))
+def _candidates(search: Calibration, tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's two blocks that have a candidate, and which of their pairs are candidates.
+
+    A candidate pair reaches the count, is not in one clique, and has shared no cell in an earlier division.
+    """
+    sketches = Ragged.of_bytes(tile["sketch"].combine_chunks()).values.reshape(len(tile), -1)
+    levels, cliques = sketches[:, :_PROJECTIONS].astype(np.int16), tile["clique"].to_numpy()
+    cell, low, high = (tile[name][0].as_py() for name in _TILE)
     queries, targets = (np.flatnonzero(tile["block"].to_numpy() == block) for block in (low, high))
+    passed = count_collisions(levels[queries], levels[targets], search.reach) >= search.min_collisions
+    queries, targets, passed = _involved(queries, targets, np.triu(passed, 1) if low == high else passed)
 
-    passed = count_collisions(projected[queries], projected[targets], search.half_window) >= search.min_collisions
-    passed = np.triu(passed, 1) if low == high else passed
-    cliques = tile["clique"].to_numpy()
     passed &= (cliques[queries, None] != cliques[targets]) | (cliques[targets] == _NO_CLIQUE)
-    asking, asked = passed.any(axis=1), passed.any(axis=0)
-    queries, targets, passed = queries[asking], targets[asked], passed[asking][:, asked]
-    cells = tile["cells"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
-    for earlier in cells.T[:division]:
+    division = (cell >> search.signs) % search.divisions
+    signs = np.unpackbits(sketches[:, _PROJECTIONS:], axis=1, count=division * search.signs)
+    for earlier in (signs.reshape(len(tile), division, search.signs) @ (1 << np.arange(search.signs))).T:
         passed &= earlier[queries, None] != earlier[targets]
+    return _involved(queries, targets, passed)
+
+
+def _involved(queries: np.ndarray, targets: np.ndarray, pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    asking, asked = pairs.any(axis=1), pairs.any(axis=0)
+    return queries[asking], targets[asked], pairs[asking][:, asked]
+
+
+def _link_tile(search: Calibration, tile: pa.Table) -> pa.Table:
+    """Each linked vector of a tile, with the number of rows that it links with here and the root of its tree."""
+    queries, targets, passed = _candidates(search, tile)
+    vectors = _matrix(tile["vector"].combine_chunks().flatten().to_numpy(), len(tile))
+    norms = np.sqrt(np.sum(vectors**2, axis=1))
     cosines = vectors[queries] @ vectors[targets].T / np.outer(norms[queries], norms[targets])
     left, right = np.nonzero(passed & (cosines >= search.threshold))
     left, right = queries[left], targets[right]

@@ -61,6 +61,28 @@ def test_a_crowd_of_near_copies_is_counted_without_meeting_itself(spark, monkeyp
     assert seats[0].count() <= len(matrix) * Calibration.for_recall(0.95, 0.9999, len(matrix), 512).divisions * 1.5
 
 
+def test_only_sketches_are_sent_to_every_cell(spark, monkeypatch):
+    seats, tiles = [], embedding_dedup._tiles
+    monkeypatch.setattr(embedding_dedup, "_tiles", lambda *given: seats.append(tiles(*given)) or seats[0])
+    originals = np.random.default_rng(4).normal(size=(60, 768))
+    matrix = np.concatenate([originals, originals[:10] + 0.2 * originals[10:20]])
+    found = embedding_duplicate_groups(small_frame(spark, enumerate(matrix.tolist()), COLUMNS))
+    assert sorted(found.collect()) == brute_force(range(len(matrix)), matrix)
+    assert not any(kind.startswith("array") for _, kind in seats[0].dtypes)
+    assert seats[0].selectExpr("max(length(sketch))").first()[0] < 50
+
+
+@pytest.mark.parametrize("threshold", [0.1, 0.8, 0.95, 0.9999, 1])
+def test_rounded_windows_hold_the_exact_ones(threshold):
+    search = Calibration.for_recall(threshold, 0.9999, 10**6, 512)
+    assert search.reach * search.step >= 1.6 * math.sqrt(2 - 2 * threshold)
+
+
+def test_copies_that_differ_in_the_sign_of_a_zero_are_one_vector(spark):
+    vectors = small_frame(spark, enumerate([[1.0, -0.0], [1.0, 0.0], [-0.0, 1.0]]), COLUMNS)
+    assert sorted(embedding_duplicate_groups(vectors).collect()) == [(0, 1, 0, True), (1, 1, 0, False), (2, 0, 2, True)]
+
+
 def test_odd_vectors(spark):
     broken = [None, [], [0.0, -0.0], [0.0, 0.0], [1.0, None], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     at_threshold = [[1.0, 0, 0, 0, 0], [19.0, 5, 3, 2, 1]]
