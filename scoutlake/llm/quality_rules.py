@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -98,9 +98,9 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
     ``n_ellipsis_lines``.
     """
 
-    def count(text: Column, words: Column, lines: Column) -> Column:
+    def count(text: Column, words: Column, lines: Column, marks: Column) -> Column:
         def chars_of(characters: str) -> Column:
-            return F.length(text) - F.length(F.regexp_replace(text, f"[{characters}]+", ""))
+            return F.length(marks) - F.length(F.regexp_replace(marks, f"[{characters}]+", ""))
 
         def lines_like(pattern: str) -> Column:
             return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
@@ -130,7 +130,10 @@ def text_counts(text: Column, stop_words: Collection[str] = STOP_WORDS) -> Colum
     def split(text: Column) -> Column:
         words = F.array_remove(F.split(text, f"[{_SPACE}]+"), "")
         lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
-        return let(words, lambda words: let(lines, lambda lines: count(text, words, lines)))
+        # Counting kinds of characters needs only the small rest that plain letters and spaces leave.
+        marks = F.regexp_replace(text, "[a-z ]+", "")
+        parts = F.struct(words.alias("words"), lines.alias("lines"), marks.alias("marks"))
+        return let(parts, lambda parts: count(text, parts["words"], parts["lines"], parts["marks"]))
 
     return let(text, split)
 
@@ -150,12 +153,26 @@ def _repeat_words(words: Column) -> Column:
     def window(at: Column) -> Column:
         return F.struct(F.concat_ws(" ", words[at], words[at + 1], words[at + 2]).alias("phrase"), at.alias("at"))
 
-    def covered(ordered: Column) -> Column:
-        def has_twin(each: Column, i: Column) -> Column:
-            return each["phrase"].isin(F.get(ordered, i - 1)["phrase"], F.get(ordered, i + 1)["phrase"])
+    repeated = _with_twin(F.transform(_suspect_places(words), window), lambda each: each["phrase"])
+    places = F.transform(repeated, lambda each: F.sequence(each["at"], each["at"] + 2))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(F.flatten(places)))).otherwise(0)
 
-        places = F.transform(F.filter(ordered, has_twin), lambda each: F.sequence(each["at"], each["at"] + 2))
-        return F.size(F.array_distinct(F.flatten(places)))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), window)
-    return F.when(F.size(words) > 3, let(F.sort_array(windows), covered)).otherwise(0)
+def _suspect_places(words: Column) -> Column:
+    """Where the windows start whose hash recurs. Hash and place are one number, which sorts far faster than text."""
+
+    def key(at: Column) -> Column:
+        return F.shiftleft(F.hash(words[at], words[at + 1], words[at + 2]).cast("long"), 32) + at
+
+    keys = F.transform(F.sequence(F.lit(0), F.size(words) - 3), key)
+    recurring = _with_twin(keys, lambda key: F.shiftright(key, 32))
+    return F.transform(recurring, lambda key: key.bitwiseAND(2**32 - 1).cast("int"))
+
+
+def _with_twin(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose ``key`` another one has too. Sorting the items must sort their keys."""
+
+    def of_sorted(ordered: Column) -> Column:
+        return F.filter(ordered, lambda each, i: key(each).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))))
+
+    return let(F.sort_array(items), of_sorted)

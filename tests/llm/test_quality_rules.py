@@ -34,6 +34,12 @@ def test_counts_of_odd_texts(spark):
     ]
 
 
+def test_windows_with_equal_hashes_are_no_repeats(spark):
+    # Among this many different windows, about ten pairs share a 32-bit hash.
+    text = " ".join(f"w{number}" for number in range(300_000))
+    assert by_id(apply_quality_rules(documents(spark, [text])), "quality.counts.n_repeat_words") == [0]
+
+
 def test_each_rule_names_its_fault(spark):
     good, lines = prose(1), [prose(seed, 10) for seed in range(8)]
     # Each text but the first two is spoilt on purpose.
