@@ -94,12 +94,17 @@ def near_duplicate_groups(
     crowded, crowded_count = materialize_sized(sizes.where("blocks > 1"))
     circles = circles.join(broadcast_if_small(crowded, crowded_count), "leader", "left")
 
-    within = _links_within_blocks(circles, _full_sets(texts, circles, member_count, settings), settings)
+    candidates = _texts_of(texts, circles, member_count)
+    if crowded_count:
+        # Crowds need their texts again, and a second join would read, and perhaps shuffle, the whole corpus.
+        candidates, _ = materialize_sized(candidates)
+    within = _links_within_blocks(circles, _full_sets(candidates, settings), settings)
     components = linked_components(copies.selectExpr("node AS src", "leader AS dst").union(within))
     labelled = merge_components(sketches.selectExpr("node", "n_shingles", "node AS component"), components)
     if crowded_count:
         crowds = circles.where("blocks > 1").select("leader", "node")
-        sets = materialize(merge_components(_full_sets(texts, crowds, member_count, settings), components))
+        sets = _full_sets(_texts_of(candidates, crowds, member_count), settings)
+        sets = materialize(merge_components(sets, components))
         labelled = merge_components(labelled, linked_components(_links_across_blocks(crowds, sets, settings)))
     return labelled.selectExpr(
         "node AS doc_id", "n_shingles", "component AS component_id", "node <=> component AS kept"
@@ -135,10 +140,13 @@ def _followers(rows: DataFrame, key: str) -> DataFrame:
     return join_on(rows, broadcast_if_small(*materialize_sized(leaders.where("leader < last").drop("last"))), [key])
 
 
-def _full_sets(texts: DataFrame, members: DataFrame, member_count: int, settings: MinHashSettings) -> DataFrame:
+def _texts_of(texts: DataFrame, members: DataFrame, member_count: int) -> DataFrame:
+    return texts.join(broadcast_if_small(members.select("node"), member_count), "node", "semi")
+
+
+def _full_sets(texts: DataFrame, settings: MinHashSettings) -> DataFrame:
     """Shingling the few candidates again is cheaper than storing the set of every document."""
-    wanted = texts.join(broadcast_if_small(members.select("node"), member_count), "node", "semi")
-    sets = wanted.mapInArrow(partial(_shingle, settings.shingle_words), "node bigint, shingles array<bigint>")
+    sets = texts.mapInArrow(partial(_shingle, settings.shingle_words), "node bigint, shingles array<bigint>")
     return sets.withColumn("component", F.col("node"))
 
 
