@@ -6,20 +6,25 @@ only about the parts that the worker has not met yet. The ids are those that it
 
 from __future__ import annotations
 
+import json
 import os
 import string
 from collections.abc import Callable, Sequence
-from functools import cached_property
+from functools import cached_property, partial
+from itertools import compress
 from pathlib import Path
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 from tokenizers.decoders import ByteLevel
 
 from scoutlake.llm.ragged import WHITESPACE, Ragged, Words, among, cut_before, fingerprints, offsets_of, ranges
 
 _WORDS_PER_CALL = 256
+# Rare words take four or five ids, and an evicted word leaves its own behind until the cache starts anew.
+_IDS_PER_SLOT = 8
 # The last byte but one of every white-space character outside ASCII.
 _WIDE_SPACE_BYTES = b"\xc2\x80\x81\x9a"
 # The bytes that byte-level vocabularies spell as the characters from U+0100 on, since their own are invisible.
@@ -36,11 +41,11 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordCache:
     """The ids of recently met words, in a table of fixed size that their 64-bit fingerprints address."""
 
-    def __init__(self, encode: Callable[[list[bytes]], Ragged], slot_bits: int):
+    def __init__(self, encode: Callable[[list[bytes]], Ragged], slot_bits: int, id_type: type = np.int32):
         self._encode = encode
         self._shift = 64 - slot_bits
         self._slots = np.zeros(1 << slot_bits, [("key", np.uint64), ("start", np.int32), ("length", np.int32)])
-        self._ids = np.zeros(2 << slot_bits, np.int32)
+        self._ids = np.zeros(_IDS_PER_SLOT << slot_bits, id_type)
         self._used = 0
 
     def ids(self, texts: Ragged, words: Words) -> Ragged:
@@ -54,9 +59,10 @@ class WordCache:
             new_keys, first, number = np.unique(keys[missed], return_index=True, return_inverse=True)
             data, starts, ends = texts.values.tobytes(), words.starts[missed[first]], words.ends[missed[first]]
             encoded = self._encode([data[start:end] for start, end in zip(starts.tolist(), ends.tolist())])
-            entries[missed] = self._store(new_keys, encoded)[number]
-        ids = self._ids[ranges(entries["start"], entries["length"])]
-        return Ragged(ids, offsets_of(entries["length"])[words.offsets])
+            entries.put(missed, self._store(new_keys, encoded).take(number))
+        lengths = entries["length"].astype(np.int64)
+        ids = self._ids.take(ranges(entries["start"], lengths)).astype(np.int32, copy=False)
+        return Ragged(ids, offsets_of(lengths)[words.offsets])
 
     def _store(self, keys: np.ndarray, encoded: Ragged) -> np.ndarray:
         start, self._used = self._used, self._used + len(encoded.values)
@@ -65,7 +71,7 @@ class WordCache:
         self._ids[start : self._used] = encoded.values
         entries = np.empty(len(keys), self._slots.dtype)
         entries["key"], entries["start"], entries["length"] = keys, start + encoded.offsets[:-1], encoded.lengths
-        self._slots[keys >> self._shift] = entries
+        self._slots.put((keys >> self._shift).view(np.int64), entries)
         return entries
 
 
@@ -113,8 +119,14 @@ class TextEncoder:
 
     @cached_property
     def _cache(self) -> WordCache:
-        tokenizer = self.tokenizer
-        return WordCache(lambda words: _encode_words(tokenizer, words), slot_bits=22)
+        vocabulary, encode = self.tokenizer.get_vocab(), partial(_encode_apart, self.tokenizer)
+        id_count = max(vocabulary.values(), default=0) + 1
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if suffix and self._respects_cuts and _keeps_letters(json.loads(self.tokenizer.to_str())):
+            ends_word = np.zeros(id_count, bool)
+            ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+            encode = partial(_encode_words, self.tokenizer, ends_word)
+        return WordCache(encode, slot_bits=22, id_type=np.uint16 if id_count <= 1 << 16 else np.int32)
 
     @cached_property
     def _respects_cuts(self) -> bool:
@@ -140,12 +152,58 @@ def _cut_words(texts: Ragged) -> Words:
     return cut_before(texts, cuts)
 
 
+def _keeps_letters(definition: dict[str, Any]) -> bool:
+    """Whether every run of letters is sure to yield a token that closes a word, so that those can be counted."""
+
+    def harmless(step: dict[str, Any] | None) -> bool:
+        match step:
+            case {"normalizers": steps} | {"pretokenizers": steps}:
+                return all(map(harmless, steps))
+            case {"type": "Replace", "pattern": pattern, "content": " "}:
+                return pattern == {"Regex": r"\s+"}
+            case {"type": "Split", "pattern": {"Regex": kept}, "invert": True}:
+                return r"[\p{L}]+" in kept.split("|")
+        return step is None or step["type"] in ("NFC", "Lowercase", "ByteLevel")
+
+    model = definition["model"]
+    return (
+        all(harmless(definition.get(name)) for name in ("normalizer", "pre_tokenizer"))
+        and not model.get("continuing_subword_prefix")
+        and all(byte + model["end_of_word_suffix"] in model["vocab"] for byte in pre_tokenizers.ByteLevel.alphabet())
+        and all(set(token["content"]) & set(string.punctuation) for token in definition["added_tokens"])
+    )
+
+
 def _parts(text: str) -> list[str]:
     words = _cut_words(Ragged.of_bytes(pa.array([text])))
     return [text.encode()[start:end].decode() for start, end in zip(words.starts, words.ends)]
 
 
-def _encode_words(tokenizer: Tokenizer, words: list[bytes]) -> Ragged:
+def _encode_words(tokenizer: Tokenizer, ends_word: np.ndarray, words: list[bytes]) -> Ragged:
+    """The ids of each word, for a vocabulary in which ``ends_word`` marks the tokens that close one."""
+    plain = np.array([word[0] in WHITESPACE and word[1:].decode().isalpha() for word in words])
+    joinable, others = list(compress(words, plain)), list(compress(words, ~plain))
+    parts = [
+        _encode_joined(tokenizer, ends_word, joinable[first : first + _WORDS_PER_CALL])
+        for first in range(0, len(joinable), _WORDS_PER_CALL)
+    ]
+    if others:
+        parts.append(_encode_apart(tokenizer, others))
+    ids, lengths = np.concatenate([part.values for part in parts]), np.concatenate([part.lengths for part in parts])
+    places = np.where(plain, np.cumsum(plain), len(joinable) + np.cumsum(~plain)) - 1
+    return Ragged(ids[ranges(offsets_of(lengths)[places], lengths[places])], offsets_of(lengths[places]))
+
+
+def _encode_joined(tokenizer: Tokenizer, ends_word: np.ndarray, words: list[bytes]) -> Ragged:
+    """Encode runs of letters as one text, since the library spends more on setting a text up than on merging it."""
+    ids = np.array(tokenizer.encode_batch_fast([b"".join(words).decode()], add_special_tokens=False)[0].ids, np.int32)
+    offsets = np.append(0, np.flatnonzero(ends_word[ids]) + 1)
+    if len(offsets) == len(words) + 1 and offsets[-1] == len(ids):
+        return Ragged(ids, offsets)
+    return _encode_apart(tokenizer, words)
+
+
+def _encode_apart(tokenizer: Tokenizer, words: list[bytes]) -> Ragged:
     ids, lengths = [], []
     for first in range(0, len(words), _WORDS_PER_CALL):
         some = [word.decode() for word in words[first : first + _WORDS_PER_CALL]]

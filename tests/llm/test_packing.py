@@ -10,9 +10,9 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from tokenizers import Tokenizer, pre_tokenizers
+from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
-from scoutlake.llm import jobs
+from scoutlake.llm import jobs, tokenizing
 from scoutlake.llm.packing import assemble_sequences, pack_mixture
 from scoutlake.llm.ragged import Ragged, find_runs
 from scoutlake.llm.round_robin import RoundRobin
@@ -69,6 +69,34 @@ def test_a_cache_that_overflows_and_evicts_stays_right():
         assert bytes(ids.values.tolist()).decode() == prose(seed % 7, seed % 9).replace(" ", "")
 
 
+def test_a_cache_with_free_slots_forgets_no_word():
+    asked = []
+    cache = WordCache(lambda words: asked.extend(words) or Ragged.of_ids(words), slot_bits=10)
+    texts = Ragged.of_bytes(pa.array([" ".join(map(str, range(10_000, 10_500)))]))
+    for _ in range(2):
+        asked.clear()
+        cache.ids(texts, find_runs(texts, texts.values != 0x20))
+    # Only the words that lost their slot to another are asked for again.
+    assert len(asked) < 150
+
+
+def test_new_words_of_letters_are_not_encoded_one_by_one(ids_of, monkeypatch):
+    apart, encode = [], tokenizing._encode_apart
+    monkeypatch.setattr(tokenizing, "_encode_apart", lambda model, words: apart.extend(words) or encode(model, words))
+    text = f"Begin {prose(1, 2000)}\nÉté it's 42"
+    assert [*TextEncoder(WORDS).encode(pa.array([text])).values, 1] == ids_of(text)
+    assert sorted(apart) == [b" 42", b" it's", b"Begin"]
+
+
+def test_words_that_vanish_or_split_keep_their_own_ids(tmp_path):
+    tokenizer = Tokenizer.from_file(WORDS)
+    tokenizer.normalizer = normalizers.Sequence([normalizers.Lowercase(), normalizers.Replace("q", "")])
+    tokenizer.save(str(tmp_path / "dropping.json"))
+    texts = [" q", " İ", " the", " end"]
+    encoded = TextEncoder(str(tmp_path / "dropping.json")).encode(pa.array(texts))
+    assert [row.tolist() for row in encoded.rows()] == [tokenizer.encode(text).ids for text in texts]
+
+
 @pytest.mark.parametrize("skipped", [0, 16 * 10**9])
 def test_any_window_continues_the_deficits_of_all_before_it(skipped):
     weights, window, rounds = [7, 5, 3, 1], 37, 60
