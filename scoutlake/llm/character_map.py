@@ -107,8 +107,8 @@ class Normaliser:
 
         All the bytes that a character or a rule yields have the position at which it began as their origin.
         """
-        begins = texts.values & 0xC0 != 0x80
-        origins = np.maximum.accumulate(np.arange(len(begins), dtype=np.int32) * begins)
+        origins, inside = np.arange(len(texts.values), dtype=np.int32), np.flatnonzero(texts.values & 0xC0 == 0x80)
+        origins[inside] = np.maximum.accumulate((inside - 1) * (np.diff(inside, prepend=-1) > 1))
         aligned = Aligned(texts, origins, texts.offsets[1:])
         if self.rules:
             aligned = self.rules.rewrite(aligned)

@@ -68,10 +68,11 @@ def round_trip_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | N
     """
     model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
     decoded = decode_pieces(encode_pieces(read_corpus(spark, data_dir), model), model)
-    return decoded.selectExpr(
+    # JSON spells an array out in one buffer, whereas joining its elements makes a string of every id first.
+    return decoded.selectExpr("*", "binary(to_json(pieces.ids)) AS _listed").selectExpr(
         "doc_id",
         "bigint(size(pieces.ids)) AS n_tokens",
-        "sha2(array_join(CAST(pieces.ids AS array<string>), ','), 256) AS ids_sha256",
+        "sha2(substring(_listed, 2, length(_listed) - 2), 256) AS ids_sha256",
         "sha2(decoded, 256) AS decoded_sha256",
         "bigint(coalesce(try_element_at(pieces.ends, -1) - get(pieces.starts, 0), 0)) AS aligned_bytes",
     )

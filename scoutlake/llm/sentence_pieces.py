@@ -78,10 +78,11 @@ class PieceModel:
         texts, origins, text_ends = self._normaliser.normalise(source)
         cuts = np.ones(len(texts.values), bool)
         cuts[1:] = self._separable.take(texts.values[:-1].astype(np.uint16) << 8 | texts.values[1:])
-        codes, offsets = self._cache.ids(texts, cut_before(texts, cuts))
+        ids, offsets = self._cache.ids(texts, cut_before(texts, cuts))
 
-        ids = np.where(codes < 0, np.int32(self._library.unk_id()), codes)
-        starts = origins[offsets_of(np.where(codes < 0, -codes, self._widths[ids]))[:-1]]
+        widths, unknown = self._widths.take(ids, mode="clip"), np.flatnonzero(ids < 0)
+        widths[unknown], ids[unknown] = -ids[unknown], self._library.unk_id()
+        starts = origins.take(offsets_of(widths)[:-1])
         ends, counts = np.roll(starts, -1), np.diff(offsets)
         ends[offsets[1:][counts > 0] - 1] = text_ends[counts > 0]
         bases = np.repeat(source.offsets[:-1].astype(np.int32), counts)
@@ -92,7 +93,7 @@ class PieceModel:
         ids = column.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._library)), ids, self._library.unk_id()).astype(np.int32)
         rows = Ragged(ids, offsets_of(column.value_lengths().fill_null(0).to_numpy())).rows()
-        return pa.array([self._library.decode(row.tolist()) if len(row) else "" for row in rows], pa.string())
+        return pa.array([self._library.decode(row) if len(row) else "" for row in rows], pa.string())
 
     @cached_property
     def _library(self) -> SentencePieceProcessor:
@@ -110,7 +111,8 @@ class PieceModel:
     @cached_property
     def _cache(self) -> WordCache:
         segmenter = SentencePieceProcessor(model_proto=self._content + _WITHOUT_NORMALISATION)
-        return WordCache(partial(_segment, segmenter), slot_bits=20)
+        narrow = self._trainer.get(_BYTE_FALLBACK) and len(segmenter) <= 1 << 16
+        return WordCache(partial(_segment, segmenter), slot_bits=22, id_type=np.uint16 if narrow else np.int32)
 
     @cached_property
     def _surfaces(self) -> list[bytes]:
@@ -120,7 +122,7 @@ class PieceModel:
 
     @cached_property
     def _widths(self) -> np.ndarray:
-        return np.array([len(surface) for surface in self._surfaces], np.int32)
+        return np.array([len(surface) for surface in self._surfaces], np.int64)
 
     @cached_property
     def _separable(self) -> np.ndarray:
@@ -148,11 +150,12 @@ def _segment(segmenter: SentencePieceProcessor, words: list[bytes]) -> Ragged:
     """The ids of each word. An unknown piece has no fixed length, so it is given as minus its bytes."""
     texts, unknown = [word.decode() for word in words], segmenter.unk_id()
     rows = segmenter.encode(texts, num_threads=1)
-    for text, ids in zip(texts, rows):
-        if unknown in ids:
-            pieces = segmenter.encode(text, out_type=str)
-            ids[:] = [-len(_surface(piece)) if each == unknown else each for each, piece in zip(ids, pieces)]
-    return Ragged.of_ids(rows)
+    encoded = Ragged.of_ids(rows)
+    for row in np.unique(encoded.owners[encoded.values == unknown]).tolist():
+        pieces = segmenter.encode(texts[row], out_type=str)
+        codes = [-len(_surface(piece)) if each == unknown else each for each, piece in zip(rows[row], pieces)]
+        encoded.values[encoded.offsets[row] : encoded.offsets[row + 1]] = codes
+    return encoded
 
 
 def _fields(message: bytes) -> Iterator[tuple[int, int | bytes]]:

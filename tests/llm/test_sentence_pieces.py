@@ -6,13 +6,14 @@ import hashlib
 import struct
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 
-from scoutlake.llm import jobs
+from scoutlake.llm import jobs, sentence_pieces
 from scoutlake.llm.sentence_pieces import PieceModel, decode_pieces, encode_pieces
 from scoutlake.llm.tokenizing import tokenizer_file
 from scoutlake.session import small_frame
@@ -76,6 +77,18 @@ def test_any_text_encodes_and_decodes_as_in_the_library(models, texts):
     assert ours.decode(ids).to_pylist() == [library.decode(each) if each else "" for each in ids.to_pylist()]
 
 
+def test_a_large_vocabulary_is_not_segmented_again(monkeypatch):
+    asked, segment = [], sentence_pieces._segment
+    monkeypatch.setattr(sentence_pieces, "_segment", lambda model, words: asked.extend(words) or segment(model, words))
+    # Random words, made up for the test.
+    letters = np.random.default_rng(1).integers(ord("a"), ord("z"), (200_000, 20), np.uint8)
+    letters[:, 1::2], letters[:, 0] = np.frombuffer(b"aeiou", np.uint8)[letters[:, 1::2] % 5], ord(" ")
+    model, texts = PieceModel(Path(MODEL).read_bytes()), pa.array([letters.tobytes().decode()])
+    first = model.encode(texts)
+    asked.clear()
+    assert model.encode(texts).equals(first) and len(asked) < 10_000
+
+
 def test_odd_texts(spark):
     texts = [None, "", "né 😀", "né 😀", prose(1, 100_000)]
     docs = with_clashes(documents(spark, texts), "pieces", "decoded")
