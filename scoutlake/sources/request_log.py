@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
-from scoutlake.checkpoints import materialize_counted, observed
+from scoutlake.checkpoints import materialize_counted, materialize_sized, observed
+from scoutlake.functions.sql import sql_name
 from scoutlake.functions.times import utc_now
 from scoutlake.operators.dedup import dedup_by_key
+from scoutlake.operators.ranking import rank_rows
 from scoutlake.sources.lakehouse import BRONZE, Lakehouse, Table
 from scoutlake.sources.service import Access, Fetch, Pace, lookup_scan, paged_scan
 
@@ -34,6 +36,7 @@ class RequestLog:
 
     What is still to be asked follows from the stored answers, so an extraction that is started again continues where
     it stopped, and a lost task repeats only its share of one wave. Request ids and the day's quota continue likewise.
+    The waves are planned once, and again only when the quota runs short, so a wave costs no more as the log grows.
     """
 
     def __init__(self, lake: Lakehouse, fetch: Fetch, pace: Pace):
@@ -81,20 +84,49 @@ class RequestLog:
                 first = due.select(*key).orderBy(*key).take(_NAMED_IN_ERRORS)
                 named = "; ".join("/".join(map(str, row)) for row in first)
                 raise QuotaSpent(f"Today's requests are spent. {due_count} left, by {'/'.join(key)}: {named}")
-            wave = due.orderBy(*key).limit(self._pace.rows_per_wave)
-            answers, outcome = observed(logged(wave), {"refusal": "max(IF(refused, failure, NULL))"})
-            self._lake.append(answers, log)
-            if refusal := outcome.get["refusal"]:
-                raise ServiceError(f"The service refused the access key ({refusal}). Check the key and its header.")
-            access = self._access()
+            for wave in self._waves(due, due_count, key):
+                access, ran_short = self._store(logged(wave), log, access)
+                if ran_short:
+                    break
+            else:
+                return
+
+    def _waves(self, due: DataFrame, due_count: int, key: Sequence[str]) -> Iterator[DataFrame]:
+        """The rows in the order of their keys, wave by wave. They are stored so that a wave reads only its own."""
+        size = self._pace.rows_per_wave
+        numbered = rank_rows(due, key, name="_from_end", row_count=due_count).selectExpr(
+            "* EXCEPT (_from_end)", f"({due_count} - _from_end) DIV {size} AS _wave"
+        )
+        planned, _ = materialize_sized(numbered.repartition("_wave").sortWithinPartitions("_wave", *key))
+        for number in range((due_count - 1) // size + 1):
+            yield planned.where(f"_wave = {number}").select(*map(sql_name, due.columns))
+
+    def _store(self, attempts: DataFrame, log: Table, access: Access) -> tuple[Access, bool]:
+        """Send and log one wave. Gives the next wave's access, and whether a worker's share of the quota ran out."""
+        measures = {"refusal": "max(IF(refused, failure, NULL))", "last_id": "max(request_id)"}
+        answers, outcome = observed(attempts, measures)
+        self._lake.append(answers, log)
+        if refusal := outcome.get["refusal"]:
+            raise ServiceError(f"The service refused the access key ({refusal}). Check the key and its header.")
+        if (last_id := outcome.get["last_id"]) is None:
+            return access, False
+        next_ticket = last_id - access.next_request_id + self._pace.workers
+        ran_short = access.allowance is not None and next_ticket >= access.allowance
+        allowance = self._allowance()
+        return replace(access, next_request_id=last_id + 1, allowance=allowance), ran_short or allowance == 0
 
     def _access(self) -> Access:
-        access = Access(self._fetch, self._pace, next_request_id=1, allowance=self._pace.requests_per_day)
+        return Access(self._fetch, self._pace, self._over_logs("max(request_id)") + 1, self._allowance())
+
+    def _allowance(self) -> int | None:
+        if self._pace.requests_per_day is None:
+            return None
+        today = f"day = DATE '{utc_now().date()}' AND account_id = {self._pace.account_id}"
+        return max(self._pace.requests_per_day - self._over_logs("count(*)", today), 0)
+
+    def _over_logs(self, aggregate: str, condition: str = "true") -> int:
         logs = [self._lake.read(log) for log in (LEAGUE_LOOKUPS, TEAM_LOOKUPS, PAGE_REQUESTS) if self._lake.exists(log)]
         if not logs:
-            return access
+            return 0
         sent = reduce(DataFrame.union, (log.select("request_id", "account_id", "day") for log in logs))
-        today = f"day = DATE '{utc_now().date()}' AND account_id = {self._pace.account_id}"
-        last_id, spent = sent.selectExpr("coalesce(max(request_id), 0)", f"count_if({today})").first()
-        allowance = None if access.allowance is None else max(access.allowance - spent, 0)
-        return replace(access, next_request_id=last_id + 1, allowance=allowance)
+        return sent.where(condition).selectExpr(aggregate).first()[0] or 0

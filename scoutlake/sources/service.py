@@ -38,6 +38,8 @@ REQUESTS_PER_MINUTE = 10
 
 _ROWS_PER_BATCH = 256
 _KEY_REFUSED = (401, 403)
+# A sleeping process wakes up about this many seconds late.
+_OVERSLEEP = 2.5e-4
 # What is logged of each attempt. After it, next_page is still to be asked for, unless it is null.
 _ATTEMPT = (
     "request_id bigint, requested_at timestamp_ntz, body string, failure string, refused boolean, given_up boolean, "
@@ -90,7 +92,7 @@ class Client:
         attempts: list[dict[str, Any]] = []
         while self._may_send() and not (attempts and (attempts[-1]["given_up"] or attempts[-1]["next_page"] is None)):
             if attempts:
-                time.sleep(self._pace.seconds_before_retry)
+                _wait_until(time.time() + self._pace.seconds_before_retry)
             attempt = self._attempt(endpoint, parameters)
             final = _is_final(attempt["answer"])
             given_up = not final and len(attempts) == self._pace.max_retries
@@ -129,7 +131,7 @@ class Client:
         if seconds > 0:
             now = time.time()
             self._last_turn = max(self._last_turn + 1, math.ceil((now / seconds - self._worker) / workers))
-            time.sleep(max((self._last_turn * workers + self._worker) * seconds - now, 0))
+            _wait_until((self._last_turn * workers + self._worker) * seconds)
 
 
 def http_fetch(base_url: str, headers: Mapping[str, str], timeout: float = 30.0) -> Fetch:
@@ -181,6 +183,13 @@ def _scan(rows: DataFrame, requests_for: Callable, access: Access) -> DataFrame:
     return dealt.repartitionById(workers, "_worker").drop("_worker").mapInArrow(work, schema)
 
 
+def _wait_until(moment: float) -> None:
+    """Sleep through a long wait. Watch the clock through a short one, where waking late would cost several turns."""
+    while (left := moment - time.time()) > 0:
+        if left > _OVERSLEEP:
+            time.sleep(left)
+
+
 def _json_object(body: str | None) -> dict[str, Any] | None:
     try:
         value = json.loads(body or "")

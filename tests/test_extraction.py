@@ -14,7 +14,7 @@ from scoutlake import cli
 from scoutlake.operators.quality import QualityError
 from scoutlake.plans import extraction, ingestion, publishing, quotas
 from scoutlake.session import small_frame
-from scoutlake.sources import service
+from scoutlake.sources import request_log, service
 from scoutlake.sources.request_log import LEAGUE_LOOKUPS, PAGE_REQUESTS, QuotaSpent, ServiceError
 from scoutlake.sources.service import Access, Client, Pace
 from tests.builders import RUN, answer, entry, league_lookup, page_request, record, team_lookup
@@ -109,6 +109,24 @@ def test_workers_share_the_rate_limit_whenever_they_start(monkeypatch):
     assert min(later - earlier for earlier, later in pairwise(sorted(sent))) == pytest.approx(7)
 
 
+def test_a_fast_pace_loses_no_turn_to_waking_late(monkeypatch):
+    class Clock:
+        now = 1.0
+
+        def time(self):
+            self.now += 1e-6
+            return self.now
+
+        def sleep(self, seconds):
+            self.now += seconds + 2e-4
+
+    clock, sent = Clock(), []
+    monkeypatch.setattr(service, "time", clock)
+    access = Access(lambda *_: sent.append(clock.now) or answer(total=50), Pace(2.5e-5, workers=4))
+    list(Client(access, 1).roster(7, "2024"))
+    assert [later - earlier for earlier, later in pairwise(sent)] == pytest.approx([1e-4] * 49, abs=3e-6)
+
+
 def test_http_requests_carry_parameters_and_headers(monkeypatch):
     seen = []
     monkeypatch.setattr(service.request, "urlopen", lambda asked, timeout: seen.append(asked) or io.BytesIO(b"{}"))
@@ -181,6 +199,21 @@ def test_a_spent_quota_lists_the_teams_left_and_a_rerun_asks_for_no_page_again(s
     assert len(sent) == len({row.request_id for row in sent}) == len({(row.team_id, row.page) for row in sent}) == 9
 
 
+def test_many_waves_go_in_order_from_one_look_at_the_log(spark, lake, monkeypatch):
+    looks, dedup, body = [], request_log.dedup_by_key, answer(record(1), total=2)
+    monkeypatch.setattr(request_log, "dedup_by_key", lambda *arguments: looks.append(1) or dedup(*arguments))
+    log = request_log.RequestLog(lake, lambda *_: body, replace(NO_WAITING, workers=1, rows_per_wave=2))
+    sent = log.read_pages(teams(spark, 5, 3, 1, 4, 2)).select("request_id", "team_id", "page")
+    assert sorted(sent.collect()) == [(2 * team + page - 2, team, page) for team in range(1, 6) for page in (1, 2)]
+    assert len(looks) == 1
+
+
+def test_a_team_listed_more_often_than_a_wave_holds_stops_no_other(spark, lake):
+    body = answer(record(1))
+    log = request_log.RequestLog(lake, lambda *_: body, replace(NO_WAITING, rows_per_wave=1))
+    assert {row.team_id for row in log.read_pages(teams(spark, 1, 1, 2)).collect()} == {1, 2}
+
+
 def test_extraction_stops_with_the_quota_and_resumes_the_next_day(spark, data_folder, lake):
     page = answer(record(1), total=2)
     script = [(1, 1, 1, BUSY), (1, 1, 1, page), (1, 1, 2, page), (1, 2, 2, page), (1, 3, 1, CAP), (2, 1, 1, answer())]
