@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from scoutlake.domain import silver
 from scoutlake.domain.record import FLAT_COLUMNS, LINE_KEY, PLAYER_FIRST_KEY, SILVER_COLUMNS
-from scoutlake.domain.silver import ACTIVE, BY_CLUB, BY_LOAD_ORDER, IDENTIFIED, TEAM_BUCKET
+from scoutlake.domain.silver import ACTIVE, BY_CLUB, BY_LOAD_ORDER, IDENTIFIED, TEAM_BUCKET, TEAM_BUCKETS
 from scoutlake.functions.columns import cast_numeric
 from scoutlake.functions.sql import sql_text, struct_of
 from scoutlake.functions.times import STAMP_PATTERN, parse_stamp, sql_time
@@ -24,7 +24,11 @@ from scoutlake.sources.lakehouse import BRONZE, SILVER, Lakehouse, Table
 from scoutlake.sources.service import REQUESTS_PER_DAY, REQUESTS_PER_MINUTE
 
 MERGED_SILVER = Table(
-    SILVER, "players_merged", "The latest active stat lines of all competitions, merged batch by batch.", BY_CLUB
+    SILVER,
+    "players_merged",
+    "The latest active stat lines of all competitions, merged batch by batch.",
+    BY_CLUB,
+    TEAM_BUCKETS,
 )
 COMPACTED = Table(BRONZE, "raw_players_compacted", "Bronze without the records that only repeat the one before.")
 

@@ -35,10 +35,11 @@ class KeyedTable:
         self._version = struct_of(f"{part} AS part_{index}" for index, part in enumerate(version))
         self._keep = keep or "true"
         self._tombstones = Table(
-            AUDIT, f"{table.name}_tombstones", f"Keys deleted from {table.name}.", table.partition_by
+            AUDIT, f"{table.name}_tombstones", f"Keys deleted from {table.name}.", table.partition_by, table.buckets
         )
         self._parts = [table, self._tombstones] if keep else [table]
         lake.recover(*self._parts)
+        lake.fold_buckets(*self._parts)
 
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The current rows. Given a schema, a table that was never merged into reads as empty."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from scoutlake.checkpoints import materialize
 from scoutlake.domain import silver
 from scoutlake.domain.record import LINE_KEY, PLAYER_FIRST_KEY, SILVER_COLUMNS
-from scoutlake.domain.silver import ACTIVE, BY_CLUB, BY_LOAD_ORDER, IDENTIFIED, SILVER_RULES, TEAM_BUCKET
+from scoutlake.domain.silver import ACTIVE, BY_CLUB, BY_LOAD_ORDER, IDENTIFIED, SILVER_RULES, TEAM_BUCKET, TEAM_BUCKETS
 from scoutlake.domain.target import DEFAULT_TARGET, MIN_MINUTES
 from scoutlake.functions.json import MALFORMED, WRONG_TYPE
 from scoutlake.functions.times import epoch_micros, seconds_between
@@ -31,11 +31,13 @@ from scoutlake.sources.lakehouse import AUDIT, GOLD, SILVER, Lakehouse, Table
 from scoutlake.sources.landing import LandingZone
 from scoutlake.streaming.drain import FILES_PER_BATCH, drain_available, stream_table
 
-LIVE_SILVER = Table(SILVER, "players_live", "The latest active stat lines, straight from landed lines.", BY_CLUB)
+_club_table = partial(Table, partition_by=BY_CLUB, buckets=TEAM_BUCKETS)
+
+LIVE_SILVER = _club_table(SILVER, "players_live", "The latest active stat lines, straight from landed lines.")
 LIVE_BAD_LINES = Table(AUDIT, "bad_lines_live", "Faulty lines met while feeding players_live.", ("batch_id",))
-CLUB_LINES = Table(SILVER, "club_lines_live", "What each stat line now adds to its club's totals.", BY_CLUB)
-CLUB_TOTALS = Table(GOLD, "club_totals_live", "Current totals per nationality, club name, season and bucket.", BY_CLUB)
-QUALIFICATIONS = Table(GOLD, "qualifications", "The run in which each stat line first had enough minutes.", BY_CLUB)
+CLUB_LINES = _club_table(SILVER, "club_lines_live", "What each stat line now adds to its club's totals.")
+CLUB_TOTALS = _club_table(GOLD, "club_totals_live", "Current totals per nationality, club name, season and bucket.")
+QUALIFICATIONS = _club_table(GOLD, "qualifications", "The run in which each stat line first had enough minutes.")
 RUN_QUALITY = Table(AUDIT, "run_quality", "Entries of each run that passed and failed each rule.")
 LOAD_FRESHNESS = Table(AUDIT, "load_freshness", "How many records each day loaded, and how late they were.")
 LANDING_HEALTH = Table(AUDIT, "landing_health", "The lines that each run landed, and the faulty ones.")
@@ -87,6 +89,8 @@ def stream_team_contribution(
     columns = [*LINE_KEY, "nationality", "team_name", "minutes_played", "goals_total", "assists_total"]
     records = _stream_records(spark, data_dir, columns, files_per_batch)
     lines = KeyedTable(lake, CLUB_LINES, PLAYER_FIRST_KEY, version=BY_LOAD_ORDER, keep=ACTIVE)
+    lake.recover(CLUB_TOTALS)
+    lake.fold_buckets(CLUB_TOTALS)
     club = ["nationality", "team_name", "season"]
     measures = {
         "total_players": "count(*)",
@@ -104,7 +108,7 @@ def stream_team_contribution(
 
     def apply(batch: DataFrame, _batch_id: int) -> None:
         touched = lines.merge(lines_of(batch))
-        lake.replace_partitions(totals_of(lines.read()), CLUB_TOTALS, touched)
+        lake.replace_partitions(totals_of(lines.read()).hint("rebalance", *BY_CLUB), CLUB_TOTALS, touched)
 
     drain_available(lake, CLUB_TOTALS.name, records, apply)
     stored = lake.read(CLUB_TOTALS, totals_of(lines_of(records)).schema)

@@ -10,12 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from scoutlake.portable_sql import statement
+from scoutlake.session import session_settings
 from scoutlake.sources.dataset import read_table
 from scoutlake.sources.files import list_names
 from scoutlake.streaming import players, requests
 from scoutlake.streaming.drain import drain_available
 from tests import awkward
-from tests.builders import RUN, add_file, answer, bronze_row, day, page_request, record
+from tests.builders import RUN, add_file, answer, bronze_row, day, entry, page_request, record
 from tests.compare import assert_matches_sql
 
 STREAMS = {
@@ -85,6 +86,28 @@ def test_a_request_that_is_months_late_reads_only_its_own_days(spark, lake, tmp_
     assert_matches_sql(result, statement(job.__name__), str(tmp_path))
 
 
+def test_the_files_of_club_totals_grow_neither_with_clubs_nor_with_tasks(spark, data_folder, lake):
+    folder = data_folder(raw_players=[bronze_row(record(n, entry(team_id=16 * n)), day(1)) for n in range(400)])
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        totals = players.stream_team_contribution(spark, folder, lake=lake)
+    assert_matches_sql(totals, statement("stream_team_contribution"), folder)
+    assert [len(lake.read(table).inputFiles()) for table in (players.CLUB_LINES, players.CLUB_TOTALS)] == [32, 32]
+
+
+def test_club_totals_that_were_stored_in_more_buckets_count_no_line_twice(spark, lake, tmp_path, monkeypatch):
+    def add_run(number, *minutes):
+        lines = [record(player, entry(team_id=7001, minutes_played=each)) for player, each in enumerate(minutes)]
+        add_file(tmp_path, "raw_players", [bronze_row(line, day(number)) for line in lines])
+
+    add_run(2, 0, 90, 90)
+    with monkeypatch.context() as patch:
+        patch.setattr(players, "TEAM_BUCKET", "int(pmod(team_id DIV 64, 1024)) AS team_bucket")
+        players.stream_team_contribution(spark, str(tmp_path), lake=lake)
+    add_run(1, 45, 45, 45, 45)
+    totals = players.stream_team_contribution(spark, str(tmp_path), lake=lake)
+    assert totals.select("total_players", "total_minutes").collect() == [(3, 225)]
+
+
 def test_a_session_of_many_days_is_found_again(spark, tmp_path):
     for days in ([0, 1], [2, 3], [4, 6]):
         add_file(tmp_path, "player_pages", [page_request(None, second=each * 86_400) for each in days])
