Open only a run's own files for each write in evolve_bronze_schema

Symptom: Loading run by run read every landed file once more for each schema version, so the cost grew with versions times input.
Evidence: On the large input each of the four bronze writes scanned all 151,302 lines. A stream's batch hides its files from the optimizer, so the filter on the run skipped none.
Fix: The schema pass notes the batch's file names in passing, and the writes reopen them as a plain file scan that Spark prunes by run. The list is bounded by the files per batch.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 631 -> 660 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.07 -> 5.84 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 2471 -> 2283 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 84.76 -> 35.13 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 640 -> 609 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 14.07 -> 5.84 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Iterator
 from datetime import datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -16,7 +16,7 @@ from scoutlake.functions.json import is_blank, parse_objects, storable_type
 from scoutlake.functions.times import sql_time, utc_now
 from scoutlake.sources import files
 from scoutlake.sources.lakehouse import BRONZE, Lakehouse, Table
-from scoutlake.sources.landing import PROVENANCE
+from scoutlake.sources.landing import PROVENANCE, LandingZone
 from scoutlake.sources.schemas import SchemaStore, evolve_schema, schema_versions
 
 BRONZE_PLAYERS = Table(
@@ -80,14 +80,14 @@ class BronzeTable:
         if not self._is_loaded(load_id):
             self._write([self.rows_of(lines)], load_id)
 
-    def append_run_by_run(self, lines: DataFrame, load_id: str) -> None:
-        """``append``, but one run after another, each under the schema as it stands after that run.
+    def append_run_by_run(self, lines: DataFrame, load_id: str, landing: LandingZone) -> None:
+        """``append`` whole files of ``landing`` one run after another, each under the schema as it stands after it.
 
         A run that adds no field shares a write with the one before, so a long history needs few of them. The run is
         read off the path, so each write opens its own files only.
         """
         if not self._is_loaded(load_id):
-            self._write(self._rows_by_schema(lines), load_id)
+            self._write(self._rows_by_schema(lines, landing), load_id)
 
     def import_history(self, records: DataFrame) -> None:
         """Start the table with a copy of records that were loaded elsewhere. A second call does nothing."""
@@ -99,8 +99,12 @@ class BronzeTable:
         self.lake.register(self._table, StructType([*self.column_schema(), *self._lineage]))
         return self.lake.read(self._table)
 
-    def _rows_by_schema(self, lines: DataFrame) -> Iterator[DataFrame]:
-        versions, run = schema_versions(self.record_schema(), lines), f"coalesce(run_ts, {sql_time(datetime.min)})"
+    def _rows_by_schema(self, lines: DataFrame, landing: LandingZone) -> Iterator[DataFrame]:
+        files_seen, run = Observation(), f"coalesce(run_ts, {sql_time(datetime.min)})"
+        versions = schema_versions(self.record_schema(), lines, files_seen)
+        if len(versions) > 1:
+            # A stream's batch hides its files from the optimizer, so a filter on the run would skip none of them.
+            lines = landing.reopen(files_seen.get["paths"])
         for start, end in pairwise([*versions, datetime.max]):
             yield self._parsed(lines.where(f"{run} >= {sql_time(start)} AND {run} < {sql_time(end)}"), versions[start])
         for schema in versions.values():

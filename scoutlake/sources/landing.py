@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -72,6 +74,10 @@ class LandingZone:
         """All landed lines, or those of some files: ``run_ts``, ``source_file``, ``provenance`` and ``line_text``."""
         return _with_lineage(self._spark.read.text(list(paths) or self.folder, recursiveFileLookup=True))
 
+    def reopen(self, source_files: Sequence[str]) -> DataFrame:
+        """``read`` for some values of ``source_file``. No character in their names is taken for a wildcard."""
+        return self.read([re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", unquote(uri)) for uri in source_files])
+
     def stream(self, max_files_per_batch: int | None = None) -> DataFrame:
         """The lines of ``read`` as a stream of files."""
         reader = self._spark.readStream

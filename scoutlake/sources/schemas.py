@@ -13,7 +13,7 @@ from datetime import datetime
 from operator import itemgetter
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -83,9 +83,14 @@ def evolve_schema(stored: T.StructType, lines: DataFrame) -> T.StructType:
     return versions[max(versions)]
 
 
-def schema_versions(stored: T.StructType, lines: DataFrame) -> dict[datetime, T.StructType]:
-    """The schemas that ``evolve_schema`` passes through, in order, by the run from which each is in force."""
-    shapes = _shapes_by_run(lines, (), stored)
+def schema_versions(
+    stored: T.StructType, lines: DataFrame, files_seen: Observation | None = None
+) -> dict[datetime, T.StructType]:
+    """The schemas that ``evolve_schema`` passes through, in order, by the run from which each is in force.
+
+    ``files_seen`` is given the distinct ``source_file`` values of all lines, bad ones too, as ``paths``, in passing.
+    """
+    shapes = _shapes_by_run(lines, (), stored, files_seen)
     examined: set[Steps] = set()
     while True:
         versions, schema, hidden = {datetime.min: stored}, stored, {}
@@ -121,9 +126,14 @@ def is_filled(value: Column, steps: Steps) -> Column:
     return is_filled(value[steps[0]], steps[1:])
 
 
-def _shapes_by_run(lines: DataFrame, steps: Steps, container: T.DataType) -> list[tuple[datetime, T.DataType]]:
+def _shapes_by_run(
+    lines: DataFrame, steps: Steps, container: T.DataType, files_seen: Observation | None = None
+) -> list[tuple[datetime, T.DataType]]:
     """The distinct shapes that runs have at ``steps``, each with its first run, as parts of a whole record."""
     with in_own_session(lines, _AS_JSON_SEES_KEYS) as isolated:
+        # An observation only hears of the actions of the session in which it was attached.
+        if files_seen:
+            isolated = isolated.observe(files_seen, F.collect_set("source_file").alias("paths"))
         pairs = sealed_objects(isolated, "line_text", "value")
         values = _containers_at(pairs, (None, *steps), container) if steps else pairs
         per_run = values.groupBy("run_ts").agg(F.expr("schema_of_variant_agg(value) AS shape"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 
 from scoutlake.sources.bronze import BronzeTable
@@ -21,7 +23,7 @@ def ingest_incremental(
 
     def load(lines: DataFrame, batch_id: int) -> None:
         stream_id = lines.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        append = bronze.append_run_by_run if run_by_run else bronze.append
+        append = partial(bronze.append_run_by_run, landing=landing) if run_by_run else bronze.append
         append(lines, f"{stream_id}-{batch_id:08d}")
 
     drain_available(bronze.lake, "ingest_bronze", landing.stream(max_files_per_batch), load)

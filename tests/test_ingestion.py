@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -29,6 +30,11 @@ def landed_files(lake):
     return {path: path.read_bytes() for path in Path(urlparse(lake.path("landing")).path).rglob("part-*.txt")}
 
 
+def bytes_read(spark):
+    """All that a single-machine session has read from files so far."""
+    return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+
 def test_pages_land_once_and_unchanged(spark, data_folder, lake):
     records = [record(1, entry(pass_accuracy_percent=81.0)), record("2", age="27") | {"new": [1]}, {"statistics": 3}]
     first = [page_request(answer(*records, records[0])), page_request(answer(), team_id=2)]
@@ -161,6 +167,42 @@ def test_schema_evolution(spark, data_folder):
     assert sorted(ingestion.pending_schema_changes(spark, folder).collect()) == [row[:3] for row in expected]
 
 
+def test_landed_files_are_read_twice_however_often_the_schema_widens(spark, lake, lines):
+    landing, padding = LandingZone(lake), " " * 200_000
+    texts = [json.dumps(record(number) | {f"field_{number}": 1}) + padding for number in range(4)]
+    landing.land_lines(lines(*(landed_line(text, day(number)) for number, text in enumerate(texts))))
+    before = bytes_read(spark)
+    bronze = ingest_incremental(landing, BronzeTable(lake), run_by_run=True)
+    assert round((bytes_read(spark) - before) / sum(map(len, texts))) == 2
+    assert bronze.count() == 4
+
+
+def test_loading_run_by_run_keeps_odd_files_and_loads_none_again(lake, lines):
+    def load():
+        return ingest_incremental(landing, BronzeTable(lake), run_by_run=True)
+
+    # The lines that are no JSON object are corrupted on purpose.
+    landing = LandingZone(lake)
+    landing.land_lines(lines(landed_line('{"early', day(1), file_path="early.json")))
+    assert load().count() == 1
+
+    twice = [landed_line(record(1) | {"code": 7}, day(1)) for _ in range(2)]
+    without_text = [landed_line(" ", day(3)), landed_line("", day(3), line_text=None)]
+    hollow = landed_line(record(None) | {"code": {}})
+    landing.land_lines(lines(hollow, *twice, landed_line('{"cut', day(2)), *without_text))
+    for name, player_id in {"no stamp.json": 2, "a [1] {b,c}*?+ 100%25 é_20250331_020000.json": 3}.items():
+        Path(urlparse(landing.folder).path, name).write_text(json.dumps(record(player_id)))
+    for _ in range(2):
+        assert Counter(load().select("run_ts", "player.id", "code", "_rescued_data").collect()) == {
+            (None, 2, None, None): 1,
+            (RUN, None, None, None): 1,
+            (day(1), None, None, '{"early'): 1,
+            (day(1), 1, 7, None): 2,
+            (day(1), 3, None, None): 1,
+            (day(2), None, None, '{"cut'): 1,
+        }
+
+
 def test_the_daily_job_is_safe_to_repeat(spark, data_folder, lake):
     def scored(player_id, goals):
         return record(player_id, entry(position="Attacker", goals_total=goals))
