@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from scoutlake.checkpoints import materialize
 from scoutlake.domain.record import LINE_KEY, record_schema
-from scoutlake.functions.sql import sql_name
+from scoutlake.functions.sql import choose_by, sql_name
 from scoutlake.functions.times import sql_time
 from scoutlake.operators.quality import require_rows
 from scoutlake.operators.summaries import count_rows, grouped_summary
@@ -96,20 +96,34 @@ def ingest_per_league_season(
     folders = materialize(count_rows(lines.selectExpr(f"{FOLDER} AS folder"), ["folder"]))
     if first is None:
         first = [row.folder for row in folders.orderBy(F.desc("row_count"), "folder").take(1)]
-    measures = {"rows_total": "count(*)", "rescued": "count(_rescued_data)", "players": "count(DISTINCT player.id)"}
-
-    def counted(load_no: int) -> DataFrame:
-        named = folders.selectExpr("folder", f"{league_season('folder')} AS league_season")
-        found = named.join(grouped_summary(store.read(), ["league_season"], measures), "league_season", "left")
-        counts = [f"coalesce({name}, 0) AS {name}" for name in measures]
-        return materialize(found.selectExpr(f"{load_no} AS load_no", "folder", *counts))
-
-    history = counted(0)
-    for load_no, chosen in enumerate([first, None], 1):
-        store.load(chosen)
-        history = history.union(counted(load_no))
-    added = "rows_total - lag(rows_total) OVER (PARTITION BY folder ORDER BY load_no) AS rows_added"
-    return history.selectExpr("load_no", "folder", added, *measures).where("load_no > 0")
+    loads = {1: store.load(first), 2: store.load()}
+    counts = materialize(_counts_after_loads(store.read(), loads))
+
+    named = folders.selectExpr("folder", f"{league_season('folder')} AS league_season")
+    states = ", ".join(
+        f"""struct({n} AS load_no, folder, rows_{n} - rows_{n - 1} AS rows_added,
+                   rows_{n} AS rows_total, rescued_{n} AS rescued, players_{n} AS players)"""
+        for n in loads
+    )
+    return named.join(counts, "league_season", "left").fillna(0).selectExpr(f"inline(array({states}))")
+
+
+def _counts_after_loads(bronze: DataFrame, loads: Mapping[int, Collection[str]]) -> DataFrame:
+    """Each league and season's ``rows_<n>``, ``rescued_<n>`` and ``players_<n>`` after load n, and ``rows_0`` before.
+
+    ``loads`` has the ``load_id`` values of the latest loads. Stored rows name their load and are never rewritten, so
+    one scan shows every state.
+    """
+    numbers = {load_id: str(n) for n, load_ids in loads.items() for load_id in load_ids}
+    load_no = f"{choose_by('load_id', numbers, '0')} AS load_no"
+    rows = bronze.selectExpr("league_season", "player.id AS player_id", "_rescued_data", load_no)
+    totals, players = {"rows_0": "count_if(load_no = 0)"}, {}
+    for n in loads:
+        totals[f"rows_{n}"] = f"count_if(load_no <= {n})"
+        totals[f"rescued_{n}"] = f"count_if(load_no <= {n} AND _rescued_data IS NOT NULL)"
+        players[f"players_{n}"] = f"count_if(rows_{n} > 0 AND player_id IS NOT NULL)"
+    per_player = grouped_summary(rows, ["league_season", "player_id"], totals)
+    return grouped_summary(per_player, ["league_season"], players | {name: f"sum({name})" for name in totals})
 
 
 def ingest_bronze(spark: SparkSession, data_dir: Source, lake: Lakehouse | None = None) -> DataFrame:

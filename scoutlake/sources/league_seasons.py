@@ -48,9 +48,12 @@ class LeagueSeasons:
         """Land whole files' lines, each file under its league and season."""
         self._landing.land_lines(lines.selectExpr("*", f"{league_season(FOLDER)} AS league_season"), ["league_season"])
 
-    def load(self, folders: Collection[str] | None = None, files_per_load: int = 10_000) -> None:
-        """Load the pending files of ``folders``, or of all. Other files are listed but not opened."""
-        spark = self._lake.spark
+    def load(self, folders: Collection[str] | None = None, files_per_load: int = 10_000) -> list[str]:
+        """Load the pending files of ``folders``, or of all, and give the ``load_id`` values of the new rows.
+
+        Other files are listed but not opened.
+        """
+        spark, load_ids = self._lake.spark, []
         self._lake.recover(BRONZE_BY_LEAGUE, LOADED_FILES)
         landed = spark.read.load(self._landing.folder, "binaryFile", recursiveFileLookup=True).selectExpr(
             "_metadata.file_path AS source_file",
@@ -60,7 +63,7 @@ class LeagueSeasons:
             loaded = self._lake.read(LOADED_FILES, StructType.fromDDL(_LOADED))
             pending = landed.where(_among(folders)).join(loaded, "source_file", "anti").take(files_per_load)
             if not pending:
-                return
+                return load_ids
             load_id, paths = f"load-{uuid.uuid4().hex}", [row.source_file for row in pending]
             rows = self._bronze.rows_of(self._landing.read([unquote(path) for path in paths])).selectExpr(
                 "*", _LEAGUE_SEASON_OF_FILE, f"'{load_id}' AS load_id"
@@ -68,6 +71,10 @@ class LeagueSeasons:
             with self._lake.replacing() as replacement:
                 replacement.partitions(rows, BRONZE_BY_LEAGUE)
                 replacement.partitions(small_frame(spark, [(path, load_id) for path in paths], _LOADED), LOADED_FILES)
+            load_ids.append(load_id)
+            # The folder was listed once, so only a full load can have left files pending.
+            if len(pending) < files_per_load:
+                return load_ids
 
     def read(self, folders: Collection[str] | None = None) -> DataFrame:
         """The loaded records of ``folders``, from their own files only, or those of all."""

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from collections import Counter
 from pathlib import Path
+from unittest.mock import patch
 from urllib.parse import urlparse
 
 import pytest
@@ -15,7 +16,7 @@ from scoutlake.portable_sql import expand
 from scoutlake.sources.bronze import BRONZE_PLAYERS, BronzeTable, loads_with_league
 from scoutlake.sources.dataset import LakeSource, read_table
 from scoutlake.sources.landing import LandingZone
-from scoutlake.sources.league_seasons import LeagueSeasons
+from scoutlake.sources.league_seasons import BRONZE_BY_LEAGUE, LOADED_FILES, LeagueSeasons
 from scoutlake.streaming.loading import ingest_incremental
 from tests.builders import RUN, answer, bronze_row, day, entry, landed_line, page_request, record
 from tests.compare import run_sql
@@ -284,6 +285,42 @@ def test_one_league_and_season_is_loaded_and_read_without_the_others(lake, lines
     assert store.read(["top 24/25"]).select("player.id").collect() == [(1,)]
 
 
+def test_both_loads_are_counted_in_one_reading_and_each_looks_for_files_once(spark, data_folder, lake):
+    folder = data_folder(landing_lines=[landed_line(record(1), file_path=f"{name}/x.json") for name in "ab"])
+    with patch.object(lake, "read", wraps=lake.read) as read:
+        assert ingestion.ingest_per_league_season(spark, folder, lake=lake).count() == 4
+    assert Counter(call.args[0] for call in read.call_args_list) == {BRONZE_BY_LEAGUE: 1, LOADED_FILES: 2}
+
+
+def test_rows_of_an_earlier_job_count_in_the_totals_but_not_as_added(spark, data_folder, lake):
+    def ingest(rows, first=None):
+        return ingestion.ingest_per_league_season(spark, data_folder(landing_lines=rows), first, lake)
+
+    def file(path, *contents):
+        return [landed_line(content, file_path=path) for content in contents]
+
+    # The cut-off line is corrupted on purpose.
+    old = [*file("a/1.json", record(1), record(1), '{"cut'), landed_line("", file_path="c/1.json", line_text=None)]
+    new = [*file("a/2.json", record(1), record(2), record(None)), *file("b/1.json", record(1)), *file(None, record(3))]
+    empty, earlier, later, repeated = ingest([]), ingest(old, []), ingest(new, ["b"]), ingest(old)
+    assert empty.collect() == []
+    assert sorted(earlier.collect()) == [
+        (1, "a", 0, 0, 0, 0),
+        (1, "c", 0, 0, 0, 0),
+        (2, "a", 3, 3, 1, 1),
+        (2, "c", 0, 0, 0, 0),
+    ]
+    assert later.orderBy("load_no", "folder").collect() == [
+        (1, None, 0, 0, 0, 0),
+        (1, "a", 0, 3, 1, 1),
+        (1, "b", 1, 1, 0, 1),
+        (2, None, 0, 0, 0, 0),
+        (2, "a", 3, 6, 1, 2),
+        (2, "b", 0, 1, 0, 1),
+    ]
+    assert sorted(repeated.where("folder = 'a'").collect()) == [(1, "a", 0, 6, 1, 2), (2, "a", 0, 6, 1, 2)]
+
+
 def test_a_league_skips_the_loads_that_do_not_name_it(lake, lines):
     landing = LandingZone(lake)
     for number, leagues in enumerate([[135, None], [63], [-1, 135]]):
