@@ -16,6 +16,7 @@ from scoutlake.domain.target import DEFAULT_TARGET, Target
 from scoutlake.operators.quality import quality_report
 from scoutlake.operators.summaries import sort_ascending, sort_descending
 from scoutlake.plans.inputs import read_silver
+from scoutlake.session import run_together
 from scoutlake.sources.dataset import Source
 from scoutlake.sources.lakehouse import AUDIT, GOLD, Lakehouse, Table
 
@@ -27,6 +28,7 @@ PERFORMANCE_QUALITY = Table(
 class GoldTable(NamedTuple):
     """A gold table: how it is made, the silver columns that takes, and the order in which it is shown.
 
+    It depends on the rows of the target nationality only, so ``build`` may be given just those.
     Stored files have no order, so rows are sorted when they are read, not before they are written.
     """
 
@@ -81,8 +83,14 @@ def build_gold(
 
     All are written before any is replaced, so an empty cohort or a failing task leaves every table as it was.
     """
-    written = lake.write_all({each.table(target): each.build(silver, target) for each in tables})
-    if (performance := written.get(PERFORMANCE.table(target))) is not None:
+    tables = list(tables)
+    others = [each for each in tables if each != PERFORMANCE]
+    if PERFORMANCE in tables and others:
+        _write_performance_first(lake, silver, target, others)
+    else:
+        lake.write_all({each.table(target): each.build(silver, target) for each in tables})
+    if PERFORMANCE in tables:
+        performance = lake.read(PERFORMANCE.table(target))
         lake.write(quality_report(performance, gold.performance_rules(target)), PERFORMANCE_QUALITY)
 
 
@@ -126,6 +134,15 @@ def league_nationality_summary(
     return _publish(SUMMARY, spark, data_dir, target, lake)
 
 
+def _write_performance_first(lake: Lakehouse, silver: DataFrame, target: Target, others: Iterable[GoldTable]) -> None:
+    """Scan silver once: ``player_performance`` holds the nationality's whole rows, so the others start from it."""
+    with lake.replacing() as replacement:
+        replacement.table(PERFORMANCE.build(silver, target), PERFORMANCE.table(target))
+        cohort = replacement.read(PERFORMANCE.table(target))
+        contents = {each.table(target): each.build(cohort, target) for each in others}
+        run_together(lake.spark, [partial(replacement.table, rows, table) for table, rows in contents.items()])
+
+
 def _publish(
     table: GoldTable, spark: SparkSession, data_dir: Source, target: Target, lake: Lakehouse | None
 ) -> DataFrame:

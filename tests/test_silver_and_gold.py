@@ -186,6 +186,36 @@ def test_a_task_that_fails_inside_a_write_leaves_all_six_tables(spark, league_di
     assert contents() == before
 
 
+def test_silver_is_read_once_for_all_gold_tables(spark, league_dir, lake):
+    rows, reads = cleaning.players_cleaned(spark, league_dir, lake=lake), spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted():
+        reads.add(1)
+        return True
+
+    publishing.build_gold(lake, rows.where(counted.asNondeterministic()()), Target())
+    assert reads.value == rows.count()
+
+
+def test_gold_tables_written_together_equal_those_made_from_silver_one_by_one(spark, data_folder, lake):
+    records = [
+        *[record(1, entry(position="Attacker", rating="7.1", goals_total=3, team_name="Alpha"))] * 2,
+        record(1, entry(team_id=None, season=None), entry(team_id=2, minutes_played=5), None),
+        record(2, entry(goals_total=1), name=None),
+        record(3, entry(goals_total=9), nationality=None),
+        record(4, entry(goals_total=8), nationality="Varenia"),
+        record(5),
+    ]
+    refresh.refresh_silver_gold(spark, data_folder(raw_players=[bronze_row(each) for each in records]), lake=lake)
+    assert publishing.read_gold(lake, publishing.PERFORMANCE).count() == 4
+    assert lake.read(publishing.PERFORMANCE_QUALITY).collect() == [("valid_nationality_filter", "warn", 4, 0)]
+    for table in publishing.GOLD_TABLES:
+        written, alone = lake.read(table.table()), table.build(lake.read(cleaning.PLAYERS_CLEANED), Target())
+        assert written.dtypes == alone.dtypes
+        assert_same_rows(written.collect(), alone.collect())
+
+
 def test_rule_counts_are_kept_for_every_build_even_a_failed_one(spark, data_folder, lake):
     sound = bronze_row(record(1, entry()))
     cleaning.players_cleaned(spark, data_folder(raw_players=[sound]), lake=lake)
